@@ -1,0 +1,73 @@
+"""Running a stream into stored tables so that a restart neither loses nor doubles a row."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from payloom.errors import StorageError
+from payloom.storage import files
+from payloom.storage.table import Table
+
+_LAST_BATCH = "last_batch"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch.
+
+    After a stop, Spark hands over the unfinished batch again with the same number and rows. A table
+    stores that number in the commit that holds the batch's rows, and so takes each batch exactly once.
+    """
+
+    number: int
+    rows: DataFrame
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append ``rows`` unless the table has this batch."""
+        if self._is_new_to(table):
+            table.append(rows, progress={_LAST_BATCH: self.number})
+
+    def merge(
+        self,
+        table: Table,
+        changes: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Merge ``changes`` unless the table has this batch; ``reduce`` makes one row of those of a key."""
+        if self._is_new_to(table):
+            progress = {_LAST_BATCH: self.number}
+            table.merge(changes, keys, lambda held, new: reduce(held.unionByName(new)), progress=progress)
+
+    def _is_new_to(self, table: Table) -> bool:
+        return self.number > table.progress().get(_LAST_BATCH, -1)
+
+
+def run_stream(
+    stream: DataFrame,
+    table: Table,
+    apply: Callable[[Batch], None],
+    *,
+    output_mode: str = "append",
+    interval: str | None = None,
+) -> None:
+    """Feed a stream's batches to ``apply``, keeping the stream's checkpoint beside ``table``.
+
+    Without ``interval`` it takes what has arrived and returns, and the next call goes on from there. With
+    an interval such as ``"30 seconds"`` it keeps running.
+    """
+    checkpoint = f"{table.path}/checkpoint"
+    if _LAST_BATCH in table.progress() and not files.exists(table.spark, checkpoint):
+        raise StorageError(f"{checkpoint} is gone, so new input can't be told from old; start a new table")
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        rows.persist()
+        try:
+            apply(Batch(number, rows))
+        finally:
+            rows.unpersist()
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer.foreachBatch(on_batch).trigger(**trigger).start().awaitTermination()
