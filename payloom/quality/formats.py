@@ -31,9 +31,9 @@ CODE_FORMATS = {
 # Traces of encoding damage, the worst first: the replacement character, UTF-8 that was read as Latin-1,
 # and accents stored apart from their letter.
 ENCODING_DAMAGE = {
-    "REPLACED": r"�",
-    "DOUBLE_ENCODED": r"[ÂÃ][\u0080-¿]",
-    "DECOMPOSED": r"[̀-ͯ]",
+    "REPLACED": r"\x{FFFD}",
+    "DOUBLE_ENCODED": r"[\xC2\xC3][\x80-\xBF]",
+    "DECOMPOSED": r"[\x{0300}-\x{036F}]",
 }
 
 

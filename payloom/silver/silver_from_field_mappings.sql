@@ -4,10 +4,13 @@ WITH baan AS (
     ORDER BY ban_created DESC NULLS LAST, ban_invoice_id DESC, loaded_at DESC
 ),
 records (source_system, record) AS (
-    SELECT 'SAP', to_json(bronze) FROM bronze_sap_ap_invoices AS bronze
-    UNION ALL SELECT 'ORACLE', to_json(bronze) FROM bronze_oracle_ap_invoices AS bronze
-    UNION ALL SELECT 'BAAN', to_json(baan) FROM baan
-    UNION ALL SELECT 'WORKDAY', to_json(bronze) FROM bronze_workday_ap_invoices AS bronze
+    SELECT 'SAP', to_json(texts) FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_sap_ap_invoices) AS texts
+    UNION ALL
+    SELECT 'ORACLE', to_json(texts) FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_oracle_ap_invoices) AS texts
+    UNION ALL
+    SELECT 'BAAN', to_json(texts) FROM (SELECT COLUMNS(*)::VARCHAR FROM baan) AS texts
+    UNION ALL
+    SELECT 'WORKDAY', to_json(texts) FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_workday_ap_invoices) AS texts
 ),
 source_types (source_system, source_column, column_type) AS (
     SELECT 'SAP', column_name, column_type FROM (DESCRIBE bronze_sap_ap_invoices)
