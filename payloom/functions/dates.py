@@ -16,6 +16,11 @@ def timestamp(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat()}'")
 
 
+def utc_time_of(instant: str) -> Column:
+    """A column of Spark's zoned timestamps as zone-less UTC."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')")
+
+
 def month_of(column: str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.expr(f"trunc(CAST({column} AS DATE), 'month')")

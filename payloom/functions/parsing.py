@@ -16,11 +16,9 @@ _FORMATS = {
 }
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
-_END_MARK = "payloom:end"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
+_JSON_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def typed_value(text: Column, kind: str) -> Column:
@@ -28,29 +26,30 @@ def typed_value(text: Column, kind: str) -> Column:
     return F.when(fits(text, _FORMATS[kind]), text.try_cast(kind))
 
 
-def has_sound_quotes(line: Column) -> Column:
-    """Whether a CSV line has no unclosed or stray quote."""
-    return fits(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as written, quotes included; null if it has an unclosed or stray quote.
 
+    Spark's CSV reader won't do here: it silently repairs such lines, and alters some sound ones.
+    """
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(fits(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), fields)
 
-def csv_record(line: Column, names: Sequence[str]) -> Column:
-    """A CSV line as a struct of text, with empty fields null.
 
-    Null unless the line has sound quotes and one field per name. Spark's reader repairs such lines
-    silently, so their shape is tested first.
-    """
-    well_formed = fits(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(names) - 1}}}")
-    return F.when(well_formed, F.from_csv(line, _text_struct(names), _CSV_OPTIONS))
+def csv_value(fields: str, position: int) -> Column:
+    """The text at a position in a column of ``csv_fields``. An empty field, quoted or not, is null."""
+    field = f"get({fields}, {position})"
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END""")
 
 
 def json_entries(payload: Column) -> Column:
     """The top-level keys and values of a JSON object, in order; null for anything else."""
-    return F.map_entries(_whole_object(payload, "map<string,string>"))
+    return F.when(_is_json_object(payload), F.map_entries(F.from_json(payload, "map<string,string>")))
 
 
 def json_record(payload: Column, keys: Sequence[str]) -> Column:
     """The values under ``keys`` as a struct of text; null unless the payload is one complete object."""
-    return _whole_object(payload, _text_struct([*keys, _END_MARK]))
+    return F.when(_is_json_object(payload), F.from_json(payload, _text_struct(keys)))
 
 
 def json_numbers_as_sent(payload: Column, keys: Sequence[str]) -> Column:
@@ -60,20 +59,21 @@ def json_numbers_as_sent(payload: Column, keys: Sequence[str]) -> Column:
     numbers in quotes first avoids that. Null for payloads that have no such number.
     """
     quoted = F.regexp_replace(payload, _JSON_UP_TO_NUMBER, '$1"$2"')
-    return F.when(payload.rlike(r'"\s*:\s*-?[0-9]+[.eE]'), F.from_json(quoted, _text_struct(keys)))
+    return F.when(payload.rlike(r":\s*-?[0-9]+[.eE]"), F.from_json(quoted, _text_struct(keys)))
 
 
-def _whole_object(payload: Column, schema: str) -> Column:
-    """Spark ignores whatever follows the first JSON value, so the payload is read as part of an array.
+def _is_json_object(payload: Column) -> Column:
+    """``from_json`` passes over syntax errors inside a value, and ignores whatever follows the first.
 
-    It is one complete object exactly if the next element is the end mark. The mark holds the
-    payload's hash, so no payload can supply it.
+    So the payload has to count as exactly one element of an array, whether or not another follows it. The
+    pattern rules out the single quotes and raw control characters that Spark would still tolerate.
     """
-    mark = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    readings = F.array(F.from_json(framed, f"array<{schema}>", _JSON_OPTIONS))
-    complete = F.filter(readings, lambda elements: F.get(elements, 1)[_END_MARK] == mark)
-    return F.get(F.get(complete, 0), 0)
+
+    def elements_with(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), payload, F.lit(ending)))
+
+    has_strict_strings = fits(payload, rf"""\s*+\{{(?:{_JSON_STRING}|[^"']++)*+""")
+    return has_strict_strings & (elements_with("]") == 1) & (elements_with(",0]") == 2)
 
 
 def _text_struct(names: Sequence[str]) -> str:

@@ -1,5 +1,6 @@
 """Expressions over text. Comparisons are exact: case, accents and white space count."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a Spark SQL string literal. Braces are escaped, or Spark would expand ``${...}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def is_one_of(column: str, values: Iterable[str]) -> Column:

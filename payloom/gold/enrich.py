@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, ERPS
-from payloom.functions.text import sql_string
+from payloom.erp import BAAN
 from payloom.gold.rates import RateCalendar
 from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
 from payloom.silver.rules import build_silver
+from payloom.silver.terms import standard_terms
 from payloom.sources.inputs import Inputs
 
 GOLD_COLUMNS = (
@@ -23,8 +23,6 @@ GOLD_COLUMNS = (
     "unified_cost_center",
 )
 
-_DAYS_BY_SPELLING = {spelling: days for erp in ERPS for spelling, days in erp.terms.items()}
-
 
 @dataclass(frozen=True)
 class Lookups:
@@ -46,17 +44,6 @@ class Lookups:
         return cls(rates, *tables)
 
 
-def agreed_days() -> Column:
-    """The days that a row's payment terms grant, in any system's spelling; null for unknown terms."""
-    arms = " ".join(f"WHEN {sql_string(terms)} THEN {days}" for terms, days in _DAYS_BY_SPELLING.items())
-    return F.expr(f"CASE payment_terms {arms} END")
-
-
-def standard_terms() -> Column:
-    """``NET30`` or ``NET60`` for the known spellings of payment terms. Others pass unchanged."""
-    return F.coalesce(F.concat(F.lit("NET"), agreed_days().cast("string")), F.col("payment_terms"))
-
-
 def with_account_code(invoices: DataFrame, account_map: DataFrame) -> DataFrame:
     """Add the unified ``account_code`` of the system's own ledger code."""
     return join_per_key(invoices, account_map, ["source_system", "gl_account"], "left")

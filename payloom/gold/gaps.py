@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, OLD_BAAN_COST_CENTER
 from payloom.functions.text import fits
-from payloom.gold.enrich import agreed_days, build_gold, read_history_and_lookups
+from payloom.gold.enrich import build_gold, read_history_and_lookups
 from payloom.operators.joins import broadcast_if_small
 from payloom.per_source import is_from
 from payloom.silver.rules import build_silver
+from payloom.silver.terms import agreed_days
 from payloom.sources.inputs import Inputs
 
 

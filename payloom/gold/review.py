@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from payloom.functions.dates import month_of
 from payloom.gold.rates import read_converted
 from payloom.operators.sampling import stratified_sample
-from payloom.storage.scratch import stored
+from payloom.storage.scratch import materialize, stored
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+_DOUBLES_LOSE_CENTS = 10**13
 
 
 def review_queue(gold: DataFrame) -> DataFrame:
@@ -52,19 +53,32 @@ def monthly_alerts(gold: DataFrame, expected_share: Fraction = Fraction(1, 100))
 def amount_quantiles(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimated quantiles of the dollar amounts per system and for ``ALL``, from mergeable summaries.
 
-    An estimate's rank is off by at most one ``accuracy``-th of the group's size.
+    Each estimate is an amount of the group, whose rank is off by at most one ``accuracy``-th of its size.
     """
+    amounts = gold.where("amount_usd IS NOT NULL").selectExpr(
+        "explode(array(source_system, 'ALL')) AS source_system", "amount_usd"
+    )
     estimates = F.percentile_approx("amount_usd", list(_QUANTILES.values()), accuracy)
-    return (
-        gold.where("amount_usd IS NOT NULL")
-        .rollup("source_system")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .selectExpr(
-            "coalesce(source_system, 'ALL') AS source_system",
-            "value_count",
-            *(f"estimates[{position}] AS {name}" for position, name in enumerate(_QUANTILES)),
+    quantiles = materialize(
+        amounts.groupBy("source_system").agg(
+            F.count("*").alias("value_count"),
+            *(estimates[position].alias(name) for position, name in enumerate(_QUANTILES)),
         )
     )
+    if quantiles.where(F.greatest(*map(F.abs, _QUANTILES)) >= _DOUBLES_LOSE_CENTS).isEmpty():
+        return quantiles
+    return _with_cents_restored(quantiles, amounts.where(F.abs("amount_usd") >= _DOUBLES_LOSE_CENTS))
+
+
+def _with_cents_restored(quantiles: DataFrame, huge_amounts: DataFrame) -> DataFrame:
+    """The summaries hold doubles, so a huge estimate is traded for the amount from which it was rounded."""
+    one_per_group = F.broadcast(quantiles)
+    originals = huge_amounts.join(one_per_group, "source_system").groupBy("source_system").agg(
+        *(F.expr(f"max(IF(double(amount_usd) = double({q}), amount_usd, NULL)) AS exact_{q}") for q in _QUANTILES)
+    )
+    return quantiles.join(originals, "source_system", "left").selectExpr(
+        "source_system", "value_count", *(f"coalesce(exact_{name}, {name}) AS {name}" for name in _QUANTILES)
+    )
 
 
 def draw_audit_sample(gold: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import month_of
 from payloom.functions.money import total
-from payloom.gold.enrich import agreed_days, standard_terms
 from payloom.gold.rates import RateCalendar, read_converted, read_history_and_rates
 from payloom.silver.rules import kept_rows, read_silver
+from payloom.silver.terms import agreed_days, standard_terms
 from payloom.sources.inputs import Inputs
 
 

@@ -8,7 +8,7 @@ from payloom.functions.parsing import json_entries
 from payloom.functions.text import is_one_of
 from payloom.ingest.baan import IS_RECORD, judge_lines
 from payloom.ingest.hourly import HOURLY_ERPS, first_deliveries, judge_records
-from payloom.ingest.records import MALFORMED
+from payloom.ingest.records import MALFORMED, rejected_only
 from payloom.operators.frames import union_all
 from payloom.per_source import is_from
 from payloom.sources.inputs import Inputs
@@ -48,6 +48,28 @@ def delivery_audit(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def rejections(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Every rejected line and distinct record with its reason and text, to hand back to its sender.
+
+    ``position`` is the line number in a Baan file, or the record id in an hourly batch.
+    """
+    files = judge_lines(lines.where(IS_RECORD)).selectExpr(
+        f"'{BAAN.name}' AS source_system",
+        "file_name AS delivery",
+        "line_no AS position",
+        "arrived_at",
+        "reason",
+        "raw_line AS raw_text",
+    )
+    batches = union_all(
+        judge_records(records, erp).selectExpr(
+            "source_system", "string(batch_id)", "record_id", "arrived_at", "reason", "payload"
+        )
+        for erp in HOURLY_ERPS
+    )
+    return rejected_only(files).union(first_deliveries(rejected_only(batches)))
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """Each top-level key that a connector has sent: how often, how often filled, and when first and last.
 
@@ -83,6 +105,11 @@ def landing_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_audit(*Inputs(spark, data_dir).tables("baan_extract_lines", "hourly_batch_records"))
 
 
+def landing_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest jobs would set aside, and why."""
+    return rejections(*Inputs(spark, data_dir).tables("baan_extract_lines", "hourly_batch_records"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the hourly connectors send and since when, so that renamed and new ones are noticed."""
     return schema_drift(Inputs(spark, data_dir).table("hourly_batch_records"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.erp import BAAN
-from payloom.functions.parsing import csv_record, has_sound_quotes
+from payloom.functions.dates import utc_time_of
+from payloom.functions.parsing import csv_fields, csv_value
 from payloom.ingest.records import BAD_QUOTING, MISSING_ID, WRONG_FIELD_COUNT, with_types
 from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
@@ -23,11 +24,14 @@ IS_RECORD = "line_no != 1 AND raw_line != ''"
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add Baan's typed columns to each line, and the ``reason`` to reject it, if any. Nothing is trimmed."""
-    line = F.col("raw_line")
-    records = lines.withColumn("record", csv_record(line, list(BAAN.record_types))).select("*", "record.*")
-    shapeless = F.when(has_sound_quotes(line), WRONG_FIELD_COUNT).otherwise(BAD_QUOTING)
-    fault = F.when(F.isnull("record"), shapeless).when(F.isnull("ban_invoice_id"), MISSING_ID)
-    return with_types(records, BAAN, fault).drop("record")
+    texts = {column: csv_value("fields", position) for position, column in enumerate(BAAN.record_types)}
+    records = lines.withColumn("fields", csv_fields(F.col("raw_line"))).withColumns(texts)
+    fault = (
+        F.when(F.isnull("fields"), BAD_QUOTING)
+        .when(F.size("fields") != len(texts), WRONG_FIELD_COUNT)
+        .when(F.isnull("ban_invoice_id"), MISSING_ID)
+    )
+    return with_types(records, BAAN, fault).drop("fields")
 
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
@@ -50,10 +54,9 @@ def ingest_files(landing: str, bronze: Table, quarantine: Table, interval: str |
     """
     reader = file_stream(bronze.spark, "value string", None).option("pathGlobFilter", "*.csv")
     text = reader.text(landing, lineSep="\n").select(
-        "_metadata.file_name",
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))").alias("file_name"),
         "_metadata.file_block_start",
-        F.expr("timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970')")
-        .alias("arrived_at"),
+        utc_time_of("_metadata.file_modification_time").alias("arrived_at"),
         F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
     )
 

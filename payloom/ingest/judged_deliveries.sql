@@ -23,29 +23,34 @@ split AS (
            if(source_system = 'WORKDAY',
               [object ->> key FOR key IN workday],
               [coalesce(object ->> oracle[i], object ->> oracle_second[i]) FOR i IN range(1, 18)]) AS fields,
-           object IS NULL AS is_malformed,
-           list_count(fields) = 0 AS is_void
+           CASE WHEN object IS NULL THEN 'no_json_object'
+                WHEN list_count(fields) = 0 THEN 'no_known_value'
+           END AS fault
     FROM records, json_keys
     UNION ALL BY NAME
     SELECT 'BAAN' AS source_system, file_name, line_no, file_name AS delivery, arrived_at,
            (line_no != 1 AND raw_line != '')::BIGINT AS copies,
            [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields,
-           NOT regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){16}') AS is_malformed,
-           fields[1] IS NULL AS is_void
+           CASE WHEN NOT regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN 'bad_quoting'
+                WHEN len(fields) != 16 THEN 'wrong_field_count'
+                WHEN fields[1] IS NULL THEN 'missing_id'
+           END AS fault
     FROM baan_extract_lines
 )
 SELECT *,
+       CASE WHEN fault IS NOT NULL THEN fault
+            WHEN NOT regexp_full_match(fields[5], '\d{4}-\d\d-\d\d')
+              OR try_cast(fields[5] AS DATE)::VARCHAR IS DISTINCT FROM fields[5] THEN 'unreadable:invoice_date'
+            WHEN NOT regexp_full_match(fields[6], '\d{4}-\d\d-\d\d')
+              OR try_cast(fields[6] AS DATE)::VARCHAR IS DISTINCT FROM fields[6] THEN 'unreadable:due_date'
+            WHEN NOT regexp_full_match(fields[7], '-?\d{1,16}(\.\d\d?)?') THEN 'unreadable:invoice_amount'
+            WHEN NOT regexp_full_match(fields[15], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+              OR try_cast(fields[15] AS TIMESTAMP)::VARCHAR IS DISTINCT FROM fields[15] THEN 'unreadable:created_at'
+       END AS reason,
        CASE WHEN copies = 0 THEN 'skipped'
-            WHEN is_malformed THEN 'malformed'
-            WHEN is_void
-              OR NOT regexp_full_match(fields[5], '\d{4}-\d\d-\d\d')
-              OR NOT regexp_full_match(fields[6], '\d{4}-\d\d-\d\d')
-              OR NOT regexp_full_match(fields[7], '-?\d{1,16}(\.\d\d?)?')
-              OR NOT regexp_full_match(fields[15], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
-              OR try_cast(fields[5] AS DATE)::VARCHAR IS DISTINCT FROM fields[5]
-              OR try_cast(fields[6] AS DATE)::VARCHAR IS DISTINCT FROM fields[6]
-              OR try_cast(fields[15] AS TIMESTAMP)::VARCHAR IS DISTINCT FROM fields[15] THEN 'invalid'
-            ELSE 'accepted'
+            WHEN reason IS NULL THEN 'accepted'
+            WHEN reason IN ('no_json_object', 'bad_quoting', 'wrong_field_count') THEN 'malformed'
+            ELSE 'invalid'
        END AS verdict
 FROM split

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from payloom.erp import Erp
 from payloom.functions.parsing import typed_value
+from payloom.schema import COMMON_FIELDS
 
 # A malformed record can't be split into fields at all.
 BAD_QUOTING = "bad_quoting"
@@ -12,7 +13,7 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 NO_JSON_OBJECT = "no_json_object"
 MALFORMED = (BAD_QUOTING, WRONG_FIELD_COUNT, NO_JSON_OBJECT)
 
-# An invalid one can, but its values won't do. ``UNREADABLE`` is followed by the column's name.
+# An invalid one can, but its values won't do. ``UNREADABLE`` is followed by the column's Silver name.
 MISSING_ID = "missing_id"
 NO_KNOWN_VALUE = "no_known_value"
 UNREADABLE = "unreadable:"
@@ -23,8 +24,14 @@ def with_types(records: DataFrame, erp: Erp, fault: Column) -> DataFrame:
 
     That is ``fault`` if it isn't null, else the first unreadable value, and null for an accepted row.
     """
-    typed = {
-        column: typed_value(F.col(column), kind) for column, kind in erp.record_types.items() if kind != "string"
-    }
-    unreadable = (F.when(F.isnotnull(name) & F.isnull(value), UNREADABLE + name) for name, value in typed.items())
+    typed, unreadable = {}, []
+    for column, field in zip(erp.common_columns, COMMON_FIELDS):
+        if field.type != "string":
+            typed[column] = typed_value(F.col(column), field.type)
+            unreadable.append(F.when(F.isnotnull(column) & F.isnull(typed[column]), UNREADABLE + field.name))
     return records.withColumns({"reason": F.coalesce(fault, *unreadable), **typed})
+
+
+def rejected_only(judged: DataFrame) -> DataFrame:
+    """The rows that have a ``reason``. A plain filter would be pushed down and parse each row many times."""
+    return judged.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))

@@ -18,7 +18,6 @@ from payloom.functions.text import words
 from payloom.gold.enrich import with_account_code
 from payloom.operators.joins import join_per_key
 from payloom.schema import VENDOR
-from payloom.session import all_at_once
 from payloom.silver.rules import read_silver
 from payloom.sources.inputs import Inputs
 from payloom.storage.scratch import scratch_warehouse

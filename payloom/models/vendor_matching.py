@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.text import name_key
-from payloom.gold.enrich import agreed_days
 from payloom.operators.edit_distance import close_pairs
 from payloom.operators.frames import first_per_key
 from payloom.operators.joins import join_per_key
 from payloom.schema import VENDOR
 from payloom.session import all_at_once
 from payloom.silver.rules import read_silver
+from payloom.silver.terms import agreed_days
 from payloom.storage.scratch import materialize
 
 # Legal forms at the end of a firm's name, in lower case and without dots.

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from payloom.erp import BAAN, ERPS
 from payloom.functions.money import MONEY, total
 from payloom.gold.enrich import Lookups, build_gold, read_history_and_lookups
+from payloom.gold.publish import GOLD_LAG, GOLD_TABLE
 from payloom.operators.frames import null_safe_join, small_frame
-from payloom.quality.loads import GOLD_LAG
 from payloom.silver.incremental import SilverProgress, refresh_silver
-from payloom.silver.rules import IS_BAAN
+from payloom.silver.rules import IS_BAAN, STANDARD
 from payloom.sources.inputs import Inputs
 from payloom.storage.scratch import scratch_warehouse
 from payloom.storage.table import Table, Warehouse
 
-SILVER_TABLE = "silver_ap_invoices"
-GOLD_TABLE = "gold_ap_invoices"
 LOG_TABLE = "gold_refresh_log"
 
 _LOG_SCHEMA = f"""refresh_no int, source_system string, rows_added bigint, rows_removed bigint,
@@ -64,7 +62,7 @@ def refresh_gold(
     Gold then held. A refresh that finds nothing new is logged but rewrites no rows. One that was stopped
     after Silver, or before its log entry, is finished first.
     """
-    silver, gold, log = (warehouse.table(name) for name in (SILVER_TABLE, GOLD_TABLE, LOG_TABLE))
+    silver, gold, log = (warehouse.table(name) for name in (STANDARD.table, GOLD_TABLE, LOG_TABLE))
     if not full:
         _write_log(gold, log)
         _follow_silver(silver, gold, lookups)

@@ -1,148 +1,111 @@
 """The whole flow from one entry point: ingest new deliveries, rebuild and check Silver, publish Gold."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY, Erp
+from payloom.erp import BAAN, ERPS, ORACLE, SAP, Erp
 from payloom.functions.money import total
 from payloom.gold.enrich import Lookups
-from payloom.gold.publish import publish_gold
+from payloom.gold.publish import GOLD_TABLE, publish_gold
 from payloom.ingest.baan import ingest_lines
+from payloom.ingest.bronze import ExtendedInputs
 from payloom.ingest.hourly import WORKDAY_SIGN_OFF, ingest_oracle, ingest_workday
-from payloom.ingest.sap import live_rows, merge_changes
 from payloom.operators.frames import union_all
-from payloom.per_source import for_every_source
-from payloom.plans.downstream import GOLD_TABLE, SILVER_TABLE
+from payloom.per_source import source_names
 from payloom.quality.suites import REFRESH_SUITE, run_suite
 from payloom.schema import UNKNOWN
 from payloom.session import all_at_once, side_by_side
-from payloom.silver.rules import STANDARD, latest_baan
-from payloom.sources.inputs import Inputs, conform
+from payloom.silver.rules import STANDARD, build_silver
+from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
 from payloom.storage.scratch import scratch_warehouse
-from payloom.storage.table import Progress, Table, Warehouse
+from payloom.storage.table import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# What the ingest jobs record about a row's delivery. These columns are null in the given Bronze rows.
-_DELIVERY_COLUMNS = {
-    BAAN: {"file_name": "string", "line_no": "bigint"},
-    ORACLE: {"record_id": "bigint"},
-    WORKDAY: {"record_id": "bigint", "was_held": "boolean"},
-}
 
-
-@dataclass(frozen=True)
 class LandingRun:
     """One run from the landing tables to Gold.
 
-    The given inputs are only read. On its first run, a warehouse gets Bronze tables of its own that start
-    as copies of the given ones, and deliveries are added to those. Every stage stamps its table with the
-    run's id, so starting the same run again skips the finished stages, while a new id takes up whatever
-    has landed since. Failed checks are stored and don't hold Gold back.
+    Every stage stamps its table with the run's id. Starting the same run again therefore skips the finished
+    stages, while a new id takes up whatever has landed since. Failed checks are stored, and don't hold Gold
+    back.
 
-    Attributes:
-        inputs: the folder with the Bronze, landing and lookup tables.
-        warehouse: where all results go.
+    Args:
+        given: the folder with the Bronze, landing and lookup tables, which is only read.
+        warehouse: where the extended Bronze tables and all results go.
         run_id: any name for this run, such as its date.
         signed_off_at: when Workday's data sharing was signed off. Without it, its deliveries wait.
     """
 
-    inputs: Inputs
-    warehouse: Warehouse
-    run_id: str
-    signed_off_at: datetime | None = None
+    def __init__(self, given: Inputs, warehouse: Warehouse, run_id: str, signed_off_at: datetime | None = None):
+        self._spark = given.spark
+        self._inputs = ExtendedInputs(given, warehouse)
+        self._landing = StreamInputs(given.spark, given.location)
+        self._warehouse = warehouse
+        self._silver, self._gold = warehouse.table(STANDARD.table), warehouse.table(GOLD_TABLE)
+        self._stamp = {"run_id": run_id}
+        self._signed_off_at = signed_off_at
 
     def run(self) -> DataFrame:
         """Do the stages that aren't finished, layer by layer, and summarize the run per system."""
-        spark = self.inputs.spark
-        side_by_side(spark, self._ingest, ERPS)
+        side_by_side(self._spark, self._ingest, ERPS)
         self._build_silver()
-        all_at_once(spark, self._check_silver, self._build_gold)
+        all_at_once(self._spark, self._check_silver, self._build_gold)
         return self._summary()
 
-    @property
-    def _stamp(self) -> Progress:
-        return {"run_id": self.run_id}
-
-    def _is_finished(self, table: Table) -> bool:
-        finished = table.progress().get("run_id") == self.run_id
-        log.info("run %s: %s %s", self.run_id, "skipping" if finished else "writing", table.path)
-        return finished
-
-    def _quarantine(self, erp: Erp) -> Table:
-        return self.warehouse.table(f"quarantine_{erp.name.lower()}")
+    def _is_due(self, table: Table) -> bool:
+        is_due = table.progress().get("run_id") != self._stamp["run_id"]
+        log.info("%s %s", "writing" if is_due else "skipping finished", table.path)
+        return is_due
 
     def _ingest(self, erp: Erp) -> None:
-        bronze = self.warehouse.table(erp.table)
-        if self._is_finished(bronze):
+        bronze = self._warehouse.table(erp.table)
+        if not self._is_due(bronze):
             return
         if erp is SAP:
-            merge_changes(*self.inputs.tables(SAP.table, "sap_change_feed"), bronze, self._stamp)
-            return
-        if not bronze.exists():
-            unknown = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _DELIVERY_COLUMNS[erp].items())
-            bronze.replace(self.inputs.table(erp.table).selectExpr("*", *unknown))
-        landing, quarantine = StreamInputs(self.inputs.spark, self.inputs.location), self._quarantine(erp)
-        if erp is BAAN:
-            ingest_lines(landing.table("baan_extract_lines"), bronze, quarantine)
+            self._inputs.merge_sap_changes()
+        elif erp is BAAN:
+            ingest_lines(self._landing.table("baan_extract_lines"), *self._inputs.ingest_targets(erp))
         elif erp is ORACLE:
-            ingest_oracle(landing.table("hourly_batch_records"), bronze, quarantine)
+            ingest_oracle(self._landing.table("hourly_batch_records"), *self._inputs.ingest_targets(erp))
         else:
-            ingest_workday(landing.table("hourly_batch_records"), bronze, quarantine, self.signed_off_at)
+            records = self._landing.table("hourly_batch_records")
+            ingest_workday(records, *self._inputs.ingest_targets(erp), self._signed_off_at)
         bronze.note_progress(self._stamp)
 
-    def _bronze_rows(self, erp: Erp) -> DataFrame:
-        table = self.warehouse.table(erp.table)
-        return live_rows(table) if erp is SAP else table.read()
-
     def _build_silver(self) -> None:
-        """An extract may hold different lines with one id, so the later file and line settle Baan's ties."""
-        silver = self.warehouse.table(SILVER_TABLE)
-        if self._is_finished(silver):
-            return
-        origin = list(_DELIVERY_COLUMNS[BAAN])
-        baan = latest_baan(conform(BAAN, self._bronze_rows(BAAN), origin), origin).drop(*origin)
-        others = (conform(erp, self._bronze_rows(erp)) for erp in ERPS if erp is not BAAN)
-        silver.replace(STANDARD.project(union_all([*others, baan])), partition_by="source_system", progress=self._stamp)
+        if self._is_due(self._silver):
+            rows = build_silver(self._inputs.history())
+            self._silver.replace(rows, partition_by="source_system", progress=self._stamp)
 
     def _check_silver(self) -> None:
-        if not self._is_finished(REFRESH_SUITE.verdicts(self.warehouse)):
-            run_suite(REFRESH_SUITE, self.warehouse.table(SILVER_TABLE).read(), self.warehouse, self._stamp)
+        if self._is_due(REFRESH_SUITE.verdicts(self._warehouse)):
+            run_suite(REFRESH_SUITE, self._silver.read(), self._warehouse, self._stamp)
 
     def _build_gold(self) -> None:
-        gold = self.warehouse.table(GOLD_TABLE)
-        if not self._is_finished(gold):
-            publish_gold(self.warehouse.table(SILVER_TABLE).read(), Lookups.read(self.inputs), gold, self._stamp)
+        if self._is_due(self._gold):
+            publish_gold(self._silver.read(), Lookups.read(self._inputs), self._gold, self._stamp)
 
     def _summary(self) -> DataFrame:
-        def tagged(rows: DataFrame, layer: str, source: str, flag: str = "false", usd: str = "NULL") -> DataFrame:
-            return rows.selectExpr(
-                f"'{layer}' AS layer", f"{source} AS source_system", f"{flag} AS flag", f"{usd} AS usd"
-            )
-
-        silver, gold = self.warehouse.table(SILVER_TABLE).read(), self.warehouse.table(GOLD_TABLE).read()
+        """Each stored table contributes flags for the figures that it knows, and one pass counts them all."""
         layers = [
-            tagged(silver, "silver", "source_system", f"approval_status = '{UNKNOWN}'"),
-            tagged(gold, "gold", "source_system", "is_high_value", "amount_usd"),
+            source_names(self._spark).withColumn("rejected", F.lit(False)),
+            self._inputs.history().selectExpr("source_system", "true AS input_rows"),
+            self._silver.read().selectExpr(
+                "source_system", "true AS silver_rows", f"approval_status = '{UNKNOWN}' AS unknown_status_rows"
+            ),
+            self._gold.read().selectExpr("source_system", "is_high_value AS high_value_rows", "amount_usd"),
         ]
         for erp in ERPS:
-            layers.append(tagged(self._bronze_rows(erp), "bronze", f"'{erp.name}'"))
-            if (quarantine := self._quarantine(erp)).exists():
-                layers.append(tagged(quarantine.read(), "quarantine", f"'{erp.name}'"))
-        figures = union_all(layers).groupBy("source_system").agg(
-            F.expr("count_if(layer = 'quarantine') AS rejected"),
-            F.expr("count_if(layer = 'bronze') AS input_rows"),
-            F.expr("count_if(layer = 'silver') AS silver_rows"),
-            F.expr("count_if(layer = 'silver' AND flag) AS unknown_status_rows"),
-            F.expr("count_if(layer = 'gold' AND flag) AS high_value_rows"),
-            total("usd").alias("total_usd"),
-        )
-        return for_every_source(figures)
+            if (quarantine := self._inputs.quarantine(erp)).exists():
+                layers.append(quarantine.read().selectExpr(f"'{erp.name}' AS source_system", "true AS rejected"))
+        counted = ("rejected", "input_rows", "silver_rows", "unknown_status_rows", "high_value_rows")
+        per_system = union_all(layers, fill_missing=True).groupBy("source_system")
+        return per_system.agg(*(F.count_if(name).alias(name) for name in counted), total("amount_usd").alias("total_usd"))
 
 
 def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import epoch_seconds, month_of, seconds_between, timestamp
+from payloom.gold.publish import GOLD_LAG
 from payloom.per_source import by_source, for_every_source
 from payloom.sources.inputs import read_history
 
-# How far Gold may trail the sources.
-GOLD_LAG = timedelta(hours=2)
-
 _LAG_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
 

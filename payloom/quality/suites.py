@@ -141,22 +141,29 @@ def _findings(find: Finder, subject: Subject) -> DataFrame:
         return small_frame(subject.rows.sparkSession, [(None, reason, None, 1)], FINDING_SCHEMA)
 
 
-def _publish_and_check(spark: SparkSession, data_dir: str, suite: Suite) -> DataFrame:
-    warehouse = scratch_warehouse(spark)
-    silver = publish_silver(Inputs(spark, data_dir), warehouse.table("silver"), suite.definition)
+def _publish_and_check(warehouse: Warehouse, data_dir: str, suite: Suite) -> DataFrame:
+    definition = suite.definition
+    silver = publish_silver(Inputs(warehouse.spark, data_dir), warehouse.table(definition.table), definition)
     return run_suite(suite, silver, warehouse)
 
 
 def silver_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the nine checks that follow each refresh of the standard Silver table."""
-    return _publish_and_check(spark, data_dir, REFRESH_SUITE)
+    return _publish_and_check(scratch_warehouse(spark), data_dir, REFRESH_SUITE)
+
+
+def silver_validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values, columns and keys behind the violations that those nine checks count."""
+    warehouse = scratch_warehouse(spark)
+    _publish_and_check(warehouse, data_dir, REFRESH_SUITE)
+    return REFRESH_SUITE.details(warehouse).read()
 
 
 def traceable_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the six checks that belong to the traceable Silver table."""
-    return _publish_and_check(spark, data_dir, TRACEABLE_SUITE)
+    return _publish_and_check(scratch_warehouse(spark), data_dir, TRACEABLE_SUITE)
 
 
 def onboarding_review_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the seven checks by which newly added sources are accepted."""
-    return _publish_and_check(spark, data_dir, ONBOARDING_SUITE)
+    return _publish_and_check(scratch_warehouse(spark), data_dir, ONBOARDING_SUITE)

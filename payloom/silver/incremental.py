@@ -89,9 +89,9 @@ def refresh_silver(
         loaded_before=limit,
         taken_through={**taken, **{source: loaded_at.isoformat() for source, loaded_at in newest}},
     )
-    changes = definition.project(new_rows, ["loaded_at"]).withColumn("refresh_no", F.lit(progress.refresh_no))
+    changes = definition.project(kept_rows(new_rows), ["loaded_at", f"{progress.refresh_no} AS refresh_no"])
     if not last:
-        table.replace(kept_rows(changes), partition_by="source_system", progress=asdict(progress))
+        table.replace(changes, partition_by="source_system", progress=asdict(progress))
     elif newest:
         table.merge(changes, ["invoice_number"], _keep_winners, partition=BAAN.name, progress=asdict(progress))
     else:

@@ -49,11 +49,9 @@ def superseded_rows(history: DataFrame) -> DataFrame:
     ``COPY`` and ``RESENT`` are harmless. ``NULL_REF``, ``OTHER_VENDOR`` and ``OTHER_SIGN`` mean that a
     different document may have been lost to a shared number.
     """
-    own = ["invoice_id", "invoice_number", "vendor_id", "invoice_amount", "currency_code", "created_at"]
-    records = history.where(IS_BAAN).groupBy(*own, "loaded_at").agg(F.count("*").alias("copies"))
-    kept = latest_baan(history.where(IS_BAAN)).selectExpr(
-        "invoice_number", "struct(invoice_id, loaded_at, vendor_id, invoice_amount) AS kept"
-    )
+    own = ["invoice_id", "invoice_number", "vendor_id", "invoice_amount", "currency_code", "created_at", "loaded_at"]
+    records = history.where(IS_BAAN).groupBy(*own).agg(F.count("*").alias("copies"))
+    kept = latest_baan(history.where(IS_BAAN)).select("invoice_number", F.struct(*own).alias("kept"))
     reason = (
         F.when(F.col("is_kept"), "COPY")
         .when(F.isnull("invoice_number"), "NULL_REF")
@@ -63,10 +61,9 @@ def superseded_rows(history: DataFrame) -> DataFrame:
     )
     judged = (
         join_per_key(records, kept, ["invoice_number"], match_nulls=True)
-        .withColumn("is_kept", F.expr("invoice_id = kept.invoice_id AND loaded_at = kept.loaded_at"))
+        .withColumn("is_kept", F.struct(*own) == F.col("kept"))
         .select(
             *own,
-            "loaded_at",
             F.col("kept.invoice_id").alias("kept_invoice_id"),
             F.col("kept.invoice_amount").alias("kept_amount"),
             reason.alias("reason"),

@@ -10,25 +10,24 @@ from payloom.functions.text import sql_string
 from payloom.operators.frames import first_per_key, small_frame, union_all
 from payloom.per_source import is_from
 from payloom.schema import COMMON_COLUMNS, COMMON_TYPES, UNKNOWN
-from payloom.session import side_by_side
-from payloom.silver.rules import BAAN_PRECEDENCE
+from payloom.session import all_at_once, side_by_side
+from payloom.silver.rules import BAAN_ORIGIN, BAAN_PRECEDENCE
 from payloom.sources.inputs import Inputs
 from payloom.sources.schemas import as_ddl
-from payloom.storage.scratch import scratch_warehouse
+from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 
 _FINDING_SCHEMA = "source_system string, source_column string, target_column string, finding string"
 
 
-def map_silver(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Silver for the systems that ``field_mappings`` names, and the findings about that specification.
+def map_silver(inputs: Inputs, mappings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Silver for the systems that ``mappings`` names, and the findings about that specification.
 
     A mapping row is usable if both of its columns exist and have the same type. Of several usable rows
     for one Silver column, that with the least source column wins; with none, the column is null. Findings
     name the rows that are unusable, and the Silver columns left unmapped.
     """
     spark = inputs.spark
-    mappings = inputs.table("field_mappings")
     named = {name for (name,) in mappings.where(is_from(*ERPS)).select("source_system").distinct().collect()}
     erps = [erp for erp in ERPS if erp.name in named]
     bronze = dict(zip(erps, side_by_side(spark, inputs.as_stored, [erp.table for erp in erps])))
@@ -50,11 +49,14 @@ def map_silver(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     return silver, findings.unionByName(judged.where("finding IS NOT NULL").select(*findings.columns))
 
 
-def publish_mapped_silver(inputs: Inputs, target: Table, findings_table: Table) -> DataFrame:
+def publish_mapped_silver(inputs: Inputs, mappings: DataFrame, target: Table, findings_table: Table) -> DataFrame:
     """Write the Silver table that the specification describes, and the findings about it."""
-    silver, findings = map_silver(inputs)
-    findings_table.replace(findings)
-    target.replace(silver, partition_by="source_system")
+    silver, findings = map_silver(inputs, mappings)
+    all_at_once(
+        inputs.spark,
+        lambda: target.replace(silver, partition_by="source_system"),
+        lambda: findings_table.replace(findings),
+    )
     return target.read()
 
 
@@ -81,7 +83,8 @@ def _project(erp: Erp, bronze: DataFrame, winners: Mapping[tuple[str, str], Row]
     """Which Baan rows are kept is a rule of Silver, so it rests on Bronze columns and not on mappings."""
     if erp is BAAN:
         stored_as = dict(zip(COMMON_COLUMNS, erp.common_columns))
-        order = [F.desc_nulls_last(stored_as.get(column, column)) for column in BAAN_PRECEDENCE]
+        precedence = [*BAAN_PRECEDENCE, *(column for column in BAAN_ORIGIN if column in bronze.columns)]
+        order = [F.desc_nulls_last(stored_as.get(column, column)) for column in precedence]
         bronze = first_per_key(bronze, [stored_as["invoice_number"]], order)
     values = (f"{_value(winners.get((erp.name, name)), kind)} AS {name}" for name, kind in COMMON_TYPES.items())
     return bronze.selectExpr(*values, f"'{erp.name}' AS source_system")
@@ -103,5 +106,5 @@ def _value(mapping: Row | None, kind: str) -> str:
 
 def silver_from_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table as the mapping specification describes it."""
-    warehouse = scratch_warehouse(spark)
-    return publish_mapped_silver(Inputs(spark, data_dir), warehouse.table("silver"), warehouse.table("findings"))
+    inputs = Inputs(spark, data_dir)
+    return publish_mapped_silver(inputs, inputs.table("field_mappings"), scratch_table(spark), scratch_table(spark))

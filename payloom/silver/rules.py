@@ -23,6 +23,9 @@ IS_NOT_BAAN = f"source_system != '{BAAN.name}'"
 # in these columns, null being least. Rows that are equal in all three are copies.
 BAAN_PRECEDENCE = ("created_at", "invoice_id", "loaded_at")
 
+# Freshly ingested extracts may break that rule, so their rows bring along what settles the remaining ties.
+BAAN_ORIGIN = ("file_name", "line_no")
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -30,11 +33,13 @@ class Definition:
 
     Attributes:
         name: what the command line calls it.
+        table: its table's name in a warehouse.
         columns: its columns, in order.
         unmapped_status: for each system, SQL for what becomes of a status that it isn't known to use.
     """
 
     name: str
+    table: str
     columns: tuple[str, ...]
     unmapped_status: Mapping[Erp, str]
 
@@ -53,11 +58,12 @@ class Definition:
 
 
 # Sixteen columns, with nothing system-specific and only three statuses.
-STANDARD = Definition("standard", SILVER_COLUMNS, dict.fromkeys(ERPS, sql_string(UNKNOWN)))
+STANDARD = Definition("standard", "silver_ap_invoices", SILVER_COLUMNS, dict.fromkeys(ERPS, sql_string(UNKNOWN)))
 
 # Seventeen columns: keeps the company or tenant, and lets unmapped and missing statuses show.
 TRACEABLE = Definition(
     "traceable",
+    "silver_ap_invoices_traceable",
     (*SILVER_COLUMNS, "source_identifier"),
     dict.fromkeys((SAP, ORACLE, BAAN), "approval_status") | {WORKDAY: "upper(approval_status)"},
 )
@@ -70,9 +76,13 @@ def baan_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
     return [F.desc_nulls_last(column) for column in (*BAAN_PRECEDENCE, *tie_breakers)]
 
 
-def latest_baan(baan_rows: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """The winning row of each Baan invoice number. Rows without a number compete with each other."""
-    return first_per_key(baan_rows, ["invoice_number"], baan_order(tie_breakers))
+def latest_baan(baan_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The winning row of each Baan invoice number, overall or for each value of the columns ``within``.
+
+    Rows without a number compete with each other.
+    """
+    origin = [column for column in BAAN_ORIGIN if column in baan_rows.columns]
+    return first_per_key(baan_rows, ["invoice_number", *within], baan_order(origin))
 
 
 def kept_rows(history: DataFrame) -> DataFrame:

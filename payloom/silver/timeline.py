@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from payloom.functions.dates import epoch_seconds, month_of
 from payloom.functions.money import total
-from payloom.operators.frames import first_per_key
 from payloom.operators.windows import with_preceding
-from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, baan_order
+from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, latest_baan
 from payloom.sources.inputs import read_history
 from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
@@ -29,7 +28,7 @@ def version_history(history: DataFrame) -> DataFrame:
     strength = F.struct(*BAAN_PRECEDENCE)
     minute = F.floor(epoch_seconds("loaded_at") / 60)
 
-    best_per_load = first_per_key(history.where(IS_BAAN), [*number, "loaded_at"], baan_order())
+    best_per_load = latest_baan(history.where(IS_BAAN), within=["loaded_at"])
     contested = with_preceding(
         best_per_load, "holder", F.max, strength, keys=number, order=[F.asc("loaded_at")], block=minute
     )
@@ -60,7 +59,7 @@ def month_end_snapshots(history: DataFrame, months: Sequence[date]) -> DataFrame
     by_month = Window.partitionBy("invoice_number").orderBy("entered")
     strength = F.struct(*BAAN_PRECEDENCE)
     baan = (
-        first_per_key(dated.where(IS_BAAN), ["invoice_number", "entered"], baan_order())
+        latest_baan(dated.where(IS_BAAN), within=["entered"])
         .withColumn("wins", strength == F.max(strength).over(by_month))
         .where("wins")
         .withColumn("left", F.lead("entered").over(by_month))

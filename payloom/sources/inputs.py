@@ -59,9 +59,13 @@ class Inputs:
         """Several tables, listed and checked at the same time."""
         return side_by_side(self.spark, self.table, names)
 
+    def history_of(self, erp: Erp) -> DataFrame:
+        """One system's Bronze rows in the shape of the history."""
+        return conform(erp, self.table(erp.table))
+
     def history(self, erps: Sequence[Erp] = ERPS) -> DataFrame:
         """All Bronze rows of these systems. The tables of the others aren't touched."""
-        return union_all(side_by_side(self.spark, lambda erp: conform(erp, self.table(erp.table)), erps))
+        return union_all(side_by_side(self.spark, self.history_of, erps), fill_missing=True)
 
 
 class CatalogInputs(Inputs):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from payloom.sources.inputs import Inputs
 from payloom.sources.schemas import DECLARED, as_ddl, stored_names
-from payloom.storage.files import source_files
+from payloom.storage.files import is_file, source_files
 from payloom.storage.scratch import scratch_folder
 
 
@@ -37,8 +37,10 @@ class StreamInputs(Inputs):
         return file_stream(self.spark, schema, files_per_batch).parquet(path)
 
     def _deliveries(self, name: str, present: DataFrame) -> tuple[str, int | None]:
-        """The path to watch and the files per batch. As a pattern, the path may also be a single file."""
-        return f"{self.location}/{{{name}.parquet}}", self.files_per_batch
+        """The path to watch and the files per batch. Spark streams a single file only through a pattern."""
+        if is_file(self.spark, self.address(name)):
+            return f"{self.location}/{{{name}.parquet}}", self.files_per_batch
+        return self.address(name), self.files_per_batch
 
 
 class BackfillInputs(StreamInputs):

@@ -25,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).isFile()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``."""
+    store, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in store.listStatus(location)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that fits a glob pattern."""
     store, location = _locate(spark, pattern)

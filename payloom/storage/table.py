@@ -127,6 +127,16 @@ class Table:
 
         self.merge(rows, keys, overwrite, progress=progress)
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends as few, keeping rows and progress."""
+        commit = self._last_commit()
+        self._commit(commit, [self._write(commit, self.read())], None)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer reads, for whoever applies the retention policy."""
+        used = {_folder_of(part) for part in self._last_commit().parts}
+        return [f"{self._data}/{name}" for name in sorted(files.names_in(self.spark, self._data)) if name not in used]
+
     def _files_holding(
         self,
         commit: _Commit,

@@ -1,5 +1,6 @@
 """Building small made-up tables, and comparing results."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -134,6 +135,16 @@ def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
     assert_matches_sql(result, data_dir, sql_definition(name))
 
 
+def assert_near_ranks(ascending: list, estimates: Mapping[float, object], tolerance: float) -> None:
+    """Each estimate is one of the values, at a position within ``tolerance`` of its quantile."""
+    assert list(estimates.values()) == sorted(estimates.values())
+    slack = tolerance * len(ascending) + 1
+    for quantile, estimate in estimates.items():
+        first, last = bisect_left(ascending, estimate) + 1, bisect_right(ascending, estimate)
+        assert first <= last
+        assert first - slack <= quantile * len(ascending) <= last + slack
+
+
 @contextmanager
 def spark_settings(spark, settings: Mapping[str, object]):
     for name, value in settings.items():
