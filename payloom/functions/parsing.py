@@ -27,19 +27,18 @@ def typed_value(text: Column, kind: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line as written, quotes included; null if it has an unclosed or stray quote.
+    """The fields of a CSV line, without their quoting; null if the line has an unclosed or stray quote.
 
     Spark's CSV reader won't do here: it silently repairs such lines, and alters some sound ones.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(fits(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), fields)
 
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
 
-def csv_value(fields: str, position: int) -> Column:
-    """The text at a position in a column of ``csv_fields``. An empty field, quoted or not, is null."""
-    field = f"get({fields}, {position})"
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END""")
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    has_sound_quotes = fits(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(has_sound_quotes, F.transform(written, unquoted))
 
 
 def json_entries(payload: Column) -> Column:
@@ -48,18 +47,27 @@ def json_entries(payload: Column) -> Column:
 
 
 def json_record(payload: Column, keys: Sequence[str]) -> Column:
-    """The values under ``keys`` as a struct of text; null unless the payload is one complete object."""
-    return F.when(_is_json_object(payload), F.from_json(payload, _text_struct(keys)))
+    """The values under ``keys`` as a struct of text; null unless the payload is one complete object.
 
+    A value that isn't a string counts as its JSON text. Spark would read a bare 12345678.90 through a double
+    and render it as 1.23456789E7, so payloads with bare fractions take a slower way that keeps the digits.
+    """
+    schema = "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
+    has_fractions = payload.rlike(r":\s*-?[0-9]+[.eE]")
+    exact = F.when(has_fractions, _with_values_as_strings(payload)).otherwise(payload)
+    return F.when(_is_json_object(payload), F.from_json(exact, schema))
 
-def json_numbers_as_sent(payload: Column, keys: Sequence[str]) -> Column:
-    """A second reading for payloads with bare fractions, in which numbers keep their digits.
 
-    Spark reads a bare 12345678.90 through a double and renders it as 1.23456789E7. Putting the
-    numbers in quotes first avoids that. Null for payloads that have no such number.
-    """
-    quoted = F.regexp_replace(payload, _JSON_UP_TO_NUMBER, '$1"$2"')
-    return F.when(payload.rlike(r":\s*-?[0-9]+[.eE]"), F.from_json(quoted, _text_struct(keys)))
+def _with_values_as_strings(payload: Column) -> Column:
+    """The same object with every value in quotes. Objects and arrays keep their nested numbers bare."""
+    numbers_quoted = F.regexp_replace(payload, _JSON_UP_TO_NUMBER, '$1"$2"')
+    plain, quoted = (F.map_entries(F.from_json(text, "map<string,string>")) for text in (payload, numbers_quoted))
+
+    def member(as_read: Column, as_quoted: Column) -> Column:
+        value = F.when(as_read["value"].rlike(r"\A[\[{]"), as_read["value"]).otherwise(as_quoted["value"])
+        return F.btrim(F.to_json(F.create_map(as_read["key"], value)), F.lit("{}"))
+
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(plain, quoted, member), ","), F.lit("}"))
 
 
 def _is_json_object(payload: Column) -> Column:
@@ -74,7 +82,3 @@ def _is_json_object(payload: Column) -> Column:
 
     has_strict_strings = fits(payload, rf"""\s*+\{{(?:{_JSON_STRING}|[^"']++)*+""")
     return has_strict_strings & (elements_with("]") == 1) & (elements_with(",0]") == 2)
-
-
-def _text_struct(names: Sequence[str]) -> str:
-    return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"

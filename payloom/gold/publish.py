@@ -12,7 +12,6 @@ from payloom.schema import SILVER_COLUMNS
 from payloom.session import all_at_once
 from payloom.silver.publish import publish_silver
 from payloom.sources.inputs import Inputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Progress, Table
 
 log = logging.getLogger(__name__)
@@ -58,9 +57,9 @@ def publish_gold(silver: DataFrame, lookups: Lookups, target: Table, progress: P
 
 def gold_ap_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold invoice table, built from the stored Silver table."""
-    inputs, target = Inputs(spark, data_dir), scratch_table(spark)
+    inputs, target = Inputs(spark, data_dir), Table.scratch(spark)
     silver, lookups = all_at_once(
-        spark, lambda: publish_silver(inputs, scratch_table(spark)), lambda: Lookups.read(inputs)
+        spark, lambda: publish_silver(inputs, Table.scratch(spark)), lambda: Lookups.read(inputs)
     )
     publish_gold(silver, lookups, target)
     return target.read()

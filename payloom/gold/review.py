@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from payloom.functions.dates import month_of
 from payloom.gold.rates import read_converted
 from payloom.operators.sampling import stratified_sample
-from payloom.storage.scratch import materialize, stored
+from payloom.storage.scratch import materialize
+from payloom.storage.table import stored
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 _DOUBLES_LOSE_CENTS = 10**13

@@ -8,7 +8,7 @@ from payloom.functions.parsing import json_entries
 from payloom.functions.text import is_one_of
 from payloom.ingest.baan import IS_RECORD, judge_lines
 from payloom.ingest.hourly import HOURLY_ERPS, first_deliveries, judge_records
-from payloom.ingest.records import MALFORMED, rejected_only
+from payloom.ingest.records import MALFORMED
 from payloom.operators.frames import union_all
 from payloom.per_source import is_from
 from payloom.sources.inputs import Inputs
@@ -67,7 +67,7 @@ def rejections(lines: DataFrame, records: DataFrame) -> DataFrame:
         )
         for erp in HOURLY_ERPS
     )
-    return rejected_only(files).union(first_deliveries(rejected_only(batches)))
+    return files.where("reason IS NOT NULL").union(first_deliveries(batches.where("reason IS NOT NULL")))
 
 
 def schema_drift(records: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from payloom.erp import BAAN
 from payloom.functions.dates import utc_time_of
-from payloom.functions.parsing import csv_fields, csv_value
+from payloom.functions.parsing import csv_fields
 from payloom.ingest.records import BAD_QUOTING, MISSING_ID, WRONG_FIELD_COUNT, with_types
 from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
 from payloom.sources.streams import StreamInputs, file_stream
-from payloom.storage.scratch import materialize, scratch_table
+from payloom.storage.scratch import materialize
 from payloom.storage.table import Table
 from payloom.streaming.runner import Batch, run_stream
 
@@ -23,8 +23,8 @@ IS_RECORD = "line_no != 1 AND raw_line != ''"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add Baan's typed columns to each line, and the ``reason`` to reject it, if any. Nothing is trimmed."""
-    texts = {column: csv_value("fields", position) for position, column in enumerate(BAAN.record_types)}
+    """Add Baan's typed columns to each line, and the ``reason`` to reject it, if any. Empty fields are null."""
+    texts = {column: F.expr(f"nullif(get(fields, {at}), '')") for at, column in enumerate(BAAN.record_types)}
     records = lines.withColumn("fields", csv_fields(F.col("raw_line"))).withColumns(texts)
     fault = (
         F.when(F.isnull("fields"), BAD_QUOTING)
@@ -92,6 +92,6 @@ def _store(batch: Batch, judged: DataFrame, bronze: Table, quarantine: Table) ->
 
 def baan_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that Baan's extracts give when they are delivered as a table of lines."""
-    bronze = scratch_table(spark)
-    ingest_lines(StreamInputs(spark, data_dir).table("baan_extract_lines"), bronze, scratch_table(spark))
+    bronze = Table.scratch(spark)
+    ingest_lines(StreamInputs(spark, data_dir).table("baan_extract_lines"), bronze, Table.scratch(spark))
     return bronze.read()

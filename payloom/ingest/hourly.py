@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from payloom.erp import ORACLE, WORKDAY, Erp
 from payloom.functions.dates import as_utc, timestamp
-from payloom.functions.parsing import json_numbers_as_sent, json_record
+from payloom.functions.parsing import json_record
 from payloom.ingest.records import NO_JSON_OBJECT, NO_KNOWN_VALUE, with_types
 from payloom.operators.frames import first_per_key
 from payloom.per_source import is_from
 from payloom.session import all_at_once
 from payloom.sources.streams import StreamInputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 from payloom.streaming.runner import Batch, run_stream
 
@@ -37,18 +36,10 @@ def judge_records(records: DataFrame, erp: Erp) -> DataFrame:
     """
     keys = {name: [key.upper() for key in (name, erp.aliases.get(name)) if key] for name in erp.record_types}
     all_keys = [key for names in keys.values() for key in names]
-    payload = F.col("payload")
-    parsed = records.where(is_from(erp)).withColumns(
-        {"record": json_record(payload, all_keys), "as_sent": json_numbers_as_sent(payload, all_keys)}
-    )
-    texts = (f"coalesce({', '.join(map(_text_under, names))}) AS {column}" for column, names in keys.items())
+    parsed = records.where(is_from(erp)).withColumn("record", json_record(F.col("payload"), all_keys))
+    texts = (f"coalesce({', '.join(f'record.{key}' for key in names)}) AS {column}" for column, names in keys.items())
     fault = F.when(F.isnull("record"), NO_JSON_OBJECT).when(F.isnull(F.coalesce(*keys)), NO_KNOWN_VALUE)
-    return with_types(parsed.selectExpr("*", *texts), erp, fault).drop("record", "as_sent")
-
-
-def _text_under(key: str) -> str:
-    """The second reading quotes nested numbers too, so objects and arrays are taken from the first."""
-    return f"IF(left(as_sent.{key}, 1) NOT IN ('{{', '['), as_sent.{key}, record.{key})"
+    return with_types(parsed.selectExpr("*", *texts), erp, fault).drop("record")
 
 
 def ingest_oracle(records: DataFrame, bronze: Table, quarantine: Table, interval: str | None = None) -> None:
@@ -108,8 +99,8 @@ def _append_new(table: Table, records: DataFrame) -> None:
 
 def oracle_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that Oracle's landed batches give."""
-    bronze = scratch_table(spark)
-    ingest_oracle(StreamInputs(spark, data_dir).table("hourly_batch_records"), bronze, scratch_table(spark))
+    bronze = Table.scratch(spark)
+    ingest_oracle(StreamInputs(spark, data_dir).table("hourly_batch_records"), bronze, Table.scratch(spark))
     return bronze.read()
 
 
@@ -117,6 +108,6 @@ def workday_gated_ingest(
     spark: SparkSession, data_dir: str, signed_off_at: datetime = WORKDAY_SIGN_OFF
 ) -> DataFrame:
     """The Bronze rows that Workday's landed batches give after the sign-off."""
-    records, bronze = StreamInputs(spark, data_dir).table("hourly_batch_records"), scratch_table(spark)
-    ingest_workday(records, bronze, scratch_table(spark), signed_off_at)
+    records, bronze = StreamInputs(spark, data_dir).table("hourly_batch_records"), Table.scratch(spark)
+    ingest_workday(records, bronze, Table.scratch(spark), signed_off_at)
     return bronze.read()

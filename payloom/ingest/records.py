@@ -24,14 +24,12 @@ def with_types(records: DataFrame, erp: Erp, fault: Column) -> DataFrame:
 
     That is ``fault`` if it isn't null, else the first unreadable value, and null for an accepted row.
     """
-    typed, unreadable = {}, []
-    for column, field in zip(erp.common_columns, COMMON_FIELDS):
-        if field.type != "string":
-            typed[column] = typed_value(F.col(column), field.type)
-            unreadable.append(F.when(F.isnotnull(column) & F.isnull(typed[column]), UNREADABLE + field.name))
-    return records.withColumns({"reason": F.coalesce(fault, *unreadable), **typed})
-
-
-def rejected_only(judged: DataFrame) -> DataFrame:
-    """The rows that have a ``reason``. A plain filter would be pushed down and parse each row many times."""
-    return judged.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
+    fields = {column: field for column, field in zip(erp.common_columns, COMMON_FIELDS) if field.type != "string"}
+    typed = records.withColumns({f"_{name}": typed_value(F.col(name), field.type) for name, field in fields.items()})
+    unreadable = (
+        F.when(F.expr(f"{name} IS NOT NULL AND _{name} IS NULL"), UNREADABLE + field.name)
+        for name, field in fields.items()
+    )
+    # Spark pushes no filter below an explode. One on the reason would otherwise repeat the parsing per field.
+    judged = typed.withColumn("reason", F.explode(F.array(F.coalesce(fault, *unreadable))))
+    return judged.selectExpr(*(f"_{name} AS {name}" if name in fields else name for name in records.columns), "reason")

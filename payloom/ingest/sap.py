@@ -13,7 +13,6 @@ from payloom.operators.joins import join_per_key
 from payloom.operators.windows import with_group_stats
 from payloom.schema import APPROVED, COMMON_COLUMNS, PENDING
 from payloom.sources.inputs import Inputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Progress, Table
 
 IS_DELETE = "change_type = 'D'"
@@ -85,7 +84,7 @@ def approval_times(feed: DataFrame) -> DataFrame:
 
 def sap_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """SAP's Bronze table with the change feed's inserts, updates and deletes applied."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     merge_changes(*Inputs(spark, data_dir).tables(SAP.table, "sap_change_feed"), table)
     return live_rows(table).drop("change_seq")
 

@@ -20,7 +20,6 @@ from payloom.operators.joins import join_per_key
 from payloom.schema import VENDOR
 from payloom.silver.rules import read_silver
 from payloom.sources.inputs import Inputs
-from payloom.storage.scratch import scratch_warehouse
 from payloom.storage.table import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -125,4 +124,4 @@ def _with_features(invoices: DataFrame) -> DataFrame:
 def account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested accounts for recent invoices and for those with an unmapped ledger code."""
     account_map = Inputs(spark, data_dir).table("gl_account_map")
-    return suggest_accounts(read_silver(spark, data_dir), account_map, scratch_warehouse(spark))
+    return suggest_accounts(read_silver(spark, data_dir), account_map, Warehouse.scratch(spark))

@@ -42,32 +42,40 @@ def anomaly_scores(gold: DataFrame) -> DataFrame:
     stats = {"vendor_invoices": F.count("*")}
     for name in _MEASURES:
         stats[f"{name}_count"] = F.count(name)
-        stats[f"{name}_sum"] = F.sum(name)
-        stats[f"{name}_squares"] = F.sum(F.col(name) * F.col(name))
-    rows = with_group_stats(features, VENDOR, stats, {f"same_{name}": name for name in _CODES})
-
-    aspects = {
-        "amount": _surprise("amount"),
-        **{name: F.expr(f"ln(vendor_invoices / same_{name})") for name in _CODES},
-        "timing": F.greatest(_surprise("days_to_pay"), _surprise("days_to_book")),
+        stats[f"{name}_mean"] = F.avg(name)
+        stats[f"{name}_variance"] = F.var_pop(name)
+    rows = with_group_stats(features, VENDOR, stats, frequencies_of=list(_CODES))
+    rows = rows.withColumns({name: _squared_deviation(name) for name in _MEASURES})
+
+    scores = {
+        "amount": _surprise(F.col("amount")),
+        **{name: F.expr(f"ln(1 / {name}_frequency)") for name in _CODES},
+        "timing": _surprise(F.greatest("days_to_pay", "days_to_book")),
     }
-    heaviest = ", ".join(f"struct({name}_score AS score, '{name.upper()}' AS aspect)" for name in aspects)
+    heaviest = F.greatest(*(f"{name}_score" for name in scores))
+    reasons = (F.when(F.col(f"{name}_score") == heaviest, name.upper()) for name in scores)
     return (
-        rows.select(*shown, "vendor_invoices", *(F.round(s, 3).alias(f"{name}_score") for name, s in aspects.items()))
-        .withColumn("anomaly_score", F.round(F.expr(" + ".join(f"{name}_score" for name in aspects)), 3))
-        .withColumn("main_reason", F.expr(f"IF(anomaly_score > 0, greatest({heaviest}).aspect, NULL)"))
+        rows.select(*shown, "vendor_invoices", *(_rounded(s).alias(f"{name}_score") for name, s in scores.items()))
+        .withColumn("anomaly_score", _rounded(F.expr(" + ".join(f"{name}_score" for name in scores))))
+        .withColumn("main_reason", F.when(heaviest > 0, F.coalesce(*reasons)))
     )
 
 
-def _surprise(name: str) -> Column:
-    """The invoice is compared with the vendor's other ones, so that an outlier can't hide behind itself."""
-    value, spread = F.col(name), _MEASURES[name][1]
-    others = F.expr(f"nullif({name}_count - 1, 0)")
-    mean = (F.col(f"{name}_sum") - value) / others
-    scatter = F.col(f"{name}_squares") - value * value - others * mean * mean
-    variance = (scatter + _PRIOR_INVOICES * spread**2) / (others - 1 + _PRIOR_INVOICES) * (1 + 1 / others)
-    surprise = (_TAIL_DEGREES + 1) / 2 * F.log1p((value - mean) ** 2 / variance / _TAIL_DEGREES)
-    return F.coalesce(surprise, F.lit(0.0))
+def _squared_deviation(name: str) -> Column:
+    """How far the invoice lies from the vendor's other ones, so that an outlier can't hide behind itself."""
+    count = F.nullif(F.col(f"{name}_count"), F.lit(1))
+    own_scatter = (F.col(name) - F.col(f"{name}_mean")) ** 2 * count / (count - 1)
+    others_scatter = F.col(f"{name}_variance") * count - own_scatter
+    assumed_scatter = _PRIOR_INVOICES * _MEASURES[name][1] ** 2
+    return own_scatter * (count - 2 + _PRIOR_INVOICES) / (others_scatter + assumed_scatter)
+
+
+def _surprise(squared_deviation: Column) -> Column:
+    return F.coalesce((_TAIL_DEGREES + 1) / 2 * F.log1p(squared_deviation / _TAIL_DEGREES), F.lit(0.0))
+
+
+def _rounded(score: Column) -> Column:
+    return F.rint(score * 1000) / 1000
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

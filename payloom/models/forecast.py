@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payloom.gold.rates import read_converted
 from payloom.per_source import source_names
-from payloom.storage.scratch import materialize, scratch_warehouse
+from payloom.storage.scratch import materialize
 from payloom.storage.table import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,9 @@ _DAY = ["source_system", "created_date"]
 _MONTH_END_DAYS = 3
 _ALERT_QUANTILE = 0.99
 
+# With only this many high-value invoices behind it, a system is taken to follow half of the rhythm.
+_CASES_FOR_HALF_TRUST = 20
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -55,21 +58,23 @@ def expectations(daily: DataFrame, last_known_day: date) -> DataFrame:
     system = Window.partitionBy("source_system")
     like_days = Window.partitionBy(F.dayofweek("created_date"), is_month_end)
 
-    def without_bursts(column: str) -> Column:
+    def capped(column: str, headroom: int = 1) -> Column:
         """The rare extreme days are what alerts are for, so they must not shape what counts as normal."""
-        ceiling = F.percentile(column, _ALERT_QUANTILE).over(system)
+        ceiling = headroom * F.greatest(F.percentile(column, _ALERT_QUANTILE).over(system), F.lit(1.0))
         return F.when(F.col(column) > ceiling, ceiling).otherwise(F.col(column))
 
-    excess = F.sum(F.col("deviation") ** 2 - 1).over(system)
+    seen = F.sum("actual_count").over(system)
+    trust = seen / (seen + _CASES_FOR_HALF_TRUST)
+    excess_scatter = F.sum(F.col("deviation") ** 2 - 1).over(system)
     return (
         daily.withColumns({name: F.when(is_known, F.col(name)) for name in ("invoices", "actual_count")})
-        .withColumn("invoices", without_bursts("invoices"))
+        .withColumns({"invoices": capped("invoices"), "actual_count": capped("actual_count", headroom=3)})
         .withColumn("busyness", F.try_divide("invoices", F.avg("invoices").over(system)))
         .withColumn("rhythm", F.coalesce(F.avg("busyness").over(like_days), F.lit(1.0)))
-        .withColumn("expected_count", F.col("rhythm") * F.avg("actual_count").over(system))
+        .withColumn("expected_count", F.avg("actual_count").over(system) * (1 + trust * (F.col("rhythm") - 1)))
         .withColumn("deviation", F.expr("try_divide(actual_count - expected_count, sqrt(expected_count))"))
-        .withColumn("deviation", without_bursts("deviation"))
-        .withColumn("dispersion", F.greatest(F.try_divide(excess, F.sum("actual_count").over(system)), F.lit(0.0)))
+        .withColumn("deviation", capped("deviation"))
+        .withColumn("dispersion", F.greatest(F.try_divide(excess_scatter, seen), F.lit(0.0)))
         .where(~is_known)
         .select(*_DAY, "expected_count", _upper_limit(F.col("expected_count"), F.col("dispersion")))
     )
@@ -112,9 +117,10 @@ def _upper_limit(mean: Column, dispersion: Column) -> Column:
     z = NormalDist().inv_cdf(_ALERT_QUANTILE)
     variance_ratio = 1 + dispersion * mean
     quantile = mean + z * F.sqrt(mean * variance_ratio) + (z * z - 1) / 6 * (2 * variance_ratio - 1)
-    return F.greatest(F.round(quantile), mean).alias("upper_limit")
+    always_worth_a_look = 5 * mean + 2
+    return F.greatest(F.least(F.round(quantile), always_worth_a_look), mean).alias("upper_limit")
 
 
 def high_value_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and actual high-value invoices per system and day of the predicted quarter."""
-    return forecast_high_values(read_converted(spark, data_dir), scratch_warehouse(spark))
+    return forecast_high_values(read_converted(spark, data_dir), Warehouse.scratch(spark))

@@ -1,21 +1,24 @@
 """Which vendor records in different systems are one firm, with a probability for each candidate pair.
 
-This is the record-linkage model of Fellegi and Sunter (1969), which needs no labels. Each pair is graded
-on name, amounts, terms and wording. Pairs drawn at random show how unrelated vendors compare, and
-expectation-maximization learns how matches do. Spark finds, grades and counts the pairs; the fit itself
-sees only the count of each combination of grades, of which there are at most a few hundred.
+This is the record-linkage model of Fellegi and Sunter (1969), which needs no labels. A pair starts with the
+odds that its shared name is no coincidence, which follow from how rare the name's words are. Billing habits
+then move those odds: pairs drawn at random show how the habits of unrelated vendors compare, and
+expectation-maximization learns how those of one firm do. Spark finds, grades and counts the pairs. The fit sees
+only the count of each combination of grades, of which there are a few thousand at most.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.text import name_key
+from payloom.functions.text import name_key, words
 from payloom.operators.edit_distance import close_pairs
 from payloom.operators.frames import first_per_key
 from payloom.operators.joins import join_per_key
+from payloom.operators.windows import with_group_stats
 from payloom.schema import VENDOR
 from payloom.session import all_at_once
 from payloom.silver.rules import read_silver
@@ -25,122 +28,143 @@ from payloom.storage.scratch import materialize
 # Legal forms at the end of a firm's name, in lower case and without dots.
 _LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "nv", "plc", "sa")
 
-_ASPECTS = ("name_agreement", "amount_agreement", "terms_agreement", "wording_agreement")
+# Allowing a typo makes a coincidence about this many times as likely. Short names aren't allowed any.
+_LOOKALIKES_PER_TYPO = 10
+_MIN_LENGTH_FOR_TYPOS = 8
+_MAX_NAME_LOG_ODDS = 10
+
+_HABITS = ("amount_agreement", "terms_agreement", "wording_agreement")
 _GRADES = 4
 _WORD_BINS = 32
-_MIN_STEM_FOR_TYPOS = 8
-_VENDORS_PER_RANDOM_GROUP = 8
+_NAMES_PER_RANDOM_GROUP = 8
 _FIT_STEPS = 100
 
 
 def match_vendors(silver: DataFrame) -> DataFrame:
-    """Candidate pairs across systems, with their grades from 0 to 3 and their ``match_probability``.
+    """Candidate pairs across systems, with their evidence and their ``match_probability``.
 
     Candidates have used the same name, apart from its legal form and up to two typos. A name may be shared
     by any number of records, so each is paired with that name's main record in every other system, through
-    which all its bearers are connected. A grade is null where a vendor gives no evidence.
+    which all its bearers are connected. Habits are graded from 0 to 3, or null where a vendor shows none.
     """
-    invoices = silver.where("vendor_id IS NOT NULL").withColumn("vendor", F.struct(*VENDOR))
-    names, habits = all_at_once(
-        silver.sparkSession, lambda: materialize(_names(invoices)), lambda: materialize(_habits(invoices))
-    )
-    pairs = _candidates(names).withColumn("is_candidate", F.lit(True))
-    pairs = pairs.unionByName(_random_pairs(names).withColumn("is_candidate", F.lit(False)))
+    invoices = silver.where("vendor_id IS NOT NULL")
+    pairs, habits = all_at_once(silver.sparkSession, lambda: _pairs(invoices), lambda: _habits(invoices))
     graded = materialize(_grade(pairs, habits))
 
-    prior, weights = fit_weights(graded.groupBy("is_candidate", *_ASPECTS).count().collect())
-    evidence = (
-        F.coalesce(F.get(F.lit(by_grade.tolist()), aspect), F.lit(0.0)) for aspect, by_grade in zip(_ASPECTS, weights)
-    )
-    return graded.where("is_candidate").select(
+    weights = fit_weights(graded.groupBy("name_log_odds", *_HABITS).count().collect())
+    log_odds = F.col("name_log_odds")
+    for habit, by_grade in zip(_HABITS, weights):
+        log_odds += F.coalesce(F.get(F.lit(by_grade.tolist()), habit), F.lit(0.0))
+    return graded.where("name_log_odds IS NOT NULL").select(
         *(F.col(f"{side}.{part}").alias(f"{part}_{side}") for side in "ab" for part in VENDOR),
-        *_ASPECTS,
-        (1 / (1 + F.exp(-sum(evidence, F.lit(prior))))).alias("match_probability"),
+        "name_log_odds",
+        *_HABITS,
+        (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
     )
 
 
-def fit_weights(counts: Sequence[Sequence]) -> tuple[float, np.ndarray]:
-    """The log-odds of a match before any evidence, and what each grade of each aspect adds to them.
+def fit_weights(counts: Sequence[Sequence]) -> np.ndarray:
+    """What each grade of each habit adds to the log-odds of a match.
 
-    ``counts`` has rows of whether the pairs are candidates, their grades, and their number. A few
-    imaginary pairs, agreeing for matches and disagreeing for others, keep sparse grades in their place.
+    ``counts`` has rows of the name's log-odds (None for random pairs), the grades, and the number of such
+    pairs. One imaginary pair per grade keeps a grade that was never seen from being taken as proof.
     """
-    is_candidate = np.array([row[0] for row in counts], dtype=float)
+    name_log_odds = np.array([-np.inf if row[0] is None else row[0] for row in counts])
     pairs = np.array([row[-1] for row in counts], dtype=float)
     has_grade = np.array([[[found == grade for grade in range(_GRADES)] for found in row[1:-1]] for row in counts])
-    has_grade = has_grade.reshape(len(counts), len(_ASPECTS), _GRADES)
-    agreeing = 2.0 ** np.arange(_GRADES)
+    has_grade = has_grade.reshape(len(counts), len(_HABITS), _GRADES)
 
-    def log_shares(weighted_pairs: np.ndarray, imaginary: np.ndarray) -> np.ndarray:
-        seen = np.tensordot(weighted_pairs, has_grade, 1) + imaginary
+    def log_shares(weighted_pairs: np.ndarray) -> np.ndarray:
+        seen = np.tensordot(weighted_pairs, has_grade, 1) + 1
         return np.log(seen / seen.sum(axis=1, keepdims=True))
 
-    matches = pairs * is_candidate / 2
+    weights = np.zeros((len(_HABITS), _GRADES))
     for _ in range(_FIT_STEPS):
-        weights = log_shares(matches, agreeing) - log_shares(pairs - matches, agreeing[::-1])
-        prior = np.log((matches.sum() + 1) / (pairs @ is_candidate - matches.sum() + 1))
-        matches = pairs * is_candidate / (1 + np.exp(-prior - np.tensordot(has_grade, weights, 2)))
-    return float(prior), weights
+        matches = pairs / (1 + np.exp(-name_log_odds - np.tensordot(has_grade, weights, 2)))
+        weights = log_shares(matches) - log_shares(pairs - matches)
+    return weights
+
+
+def _pairs(invoices: DataFrame) -> DataFrame:
+    """Pairs of vendors ``a`` and ``b``: candidates with their ``name_log_odds``, and random ones without."""
+    spellings = materialize(_spellings(invoices))
+    name_count = max(spellings.count(), 1)
+    names = materialize(_with_rarity(spellings, name_count))
+
+    lots = math.ceil(name_count / _NAMES_PER_RANDOM_GROUP)
+    shuffled = names.withColumn("lot", F.pmod(F.xxhash64("vendor"), F.lit(lots)))
+    unrelated = _pair_up(shuffled, _main_records(shuffled, "lot"), "lot").select("a", "b")
+    return _candidates(names).unionByName(unrelated, allowMissingColumns=True)
 
 
-def _names(invoices: DataFrame) -> DataFrame:
-    """Each name that a vendor has used: its ``key``, its ``stem`` without legal form, and its invoices."""
+def _spellings(invoices: DataFrame) -> DataFrame:
+    """Each name that a vendor has used, as its ``stem`` without legal form and as its ``parts``."""
     undotted = F.translate(F.lower("vendor_name"), ".", "")
-    bare = F.regexp_replace(undotted, rf"(?:[\s,&]+(?:{'|'.join(_LEGAL_FORMS)})\b)++\s*\z", "")
+    bare = F.regexp_replace(undotted, rf"(?:[\s,&]++(?:{'|'.join(_LEGAL_FORMS)})\b)++\s*\z", "")
+    parts = F.array_distinct(F.regexp_extract_all("bare", F.lit(r"[\p{L}0-9]+"), 0))
     return (
-        invoices.groupBy("vendor", "vendor_name")
+        invoices.groupBy(*VENDOR, "vendor_name")
         .count()
         .withColumn("bare", bare)
-        .select("vendor", name_key("vendor_name").alias("key"), name_key("bare").alias("stem"), "count")
+        .groupBy(F.struct(*VENDOR).alias("vendor"), name_key("bare").alias("stem"))
+        .agg(F.sum("count").alias("invoices"), F.min(parts).alias("parts"))
         .where("stem != ''")
     )
 
 
-def _habits(invoices: DataFrame) -> DataFrame:
-    """How each vendor bills: its typical amount and terms, and a histogram of its descriptions' first words."""
-    first_word = F.nullif(F.lower(F.regexp_extract("line_description", r"\p{L}+", 0)), F.lit(""))
-    word_bin = F.when(first_word.isNotNull(), F.pmod(F.xxhash64(first_word), F.lit(_WORD_BINS)))
-    histogram = ", ".join(f"count_if(word_bin = {number})" for number in range(_WORD_BINS))
-    return (
-        invoices.withColumn("word_bin", word_bin)
-        .groupBy("vendor")
-        .agg(
-            F.struct(
-                F.avg(F.log(F.abs("invoice_amount"))).alias("log_amount"),
-                F.avg(agreed_days()).alias("days"),
-                F.expr(f"CAST(array({histogram}) AS ARRAY<DOUBLE>)").alias("words"),
-            ).alias("habits")
-        )
-    )
+def _with_rarity(spellings: DataFrame, name_count: int) -> DataFrame:
+    """Add ``rarity``: minus the logarithm of how many names would be like this one if words met by chance."""
+    uses = with_group_stats(spellings.withColumn("parts", F.explode("parts")), ["parts"], {"users": F.count("*")})
+    rarity = -F.sum(F.log(F.col("users") / name_count)) - math.log(name_count)
+    return uses.groupBy("vendor", "stem", "invoices").agg(rarity.alias("rarity"))
 
 
 def _main_records(names: DataFrame, group: str) -> DataFrame:
-    order = [F.desc("count"), F.asc("vendor"), F.asc("key")]
-    mains = first_per_key(names, [group, "vendor.source_system"], order)
-    return mains.selectExpr(group, "vendor AS main", "key AS main_key")
+    mains = first_per_key(names, [group, "vendor.source_system"], [F.desc("invoices"), F.asc("vendor"), F.asc("stem")])
+    return mains.selectExpr(group, "vendor AS main", "rarity AS main_rarity", "0 AS typos")
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    stems = names.where(F.length("stem") >= _MIN_LENGTH_FOR_TYPOS).selectExpr("stem AS text")
+    lookalikes = close_pairs(stems).selectExpr("stack(2, a, b, b, a) AS (stem, lookalike)", "edit_distance")
+    mains = _main_records(names, "stem")
+    through_typos = mains.join(lookalikes, "stem").select("lookalike", "main", "main_rarity", "edit_distance")
+    return _pair_up(names, mains.union(through_typos), "stem")
 
 
 def _pair_up(names: DataFrame, mains: DataFrame, group: str) -> DataFrame:
+    log_odds = F.max(F.least("rarity", "main_rarity") - F.col("typos") * math.log(_LOOKALIKES_PER_TYPO))
+    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_NAME_LOG_ODDS)), F.lit(-_MAX_NAME_LOG_ODDS))
     return (
         join_per_key(names, mains, [group])
         .where("vendor.source_system != main.source_system")
         .groupBy(F.least("vendor", "main").alias("a"), F.greatest("vendor", "main").alias("b"))
-        .agg(F.expr("min(levenshtein(key, main_key) / greatest(length(key), length(main_key)))").alias("name_gap"))
+        .agg(F.round(bounded).cast("int").alias("name_log_odds"))
     )
 
 
-def _candidates(names: DataFrame) -> DataFrame:
-    stems = names.where(F.length("stem") >= _MIN_STEM_FOR_TYPOS).selectExpr("stem AS text")
-    typos = close_pairs(stems).selectExpr("stack(2, a, b, b, a) AS (stem, misspelled)")
-    mains = _main_records(names, "stem")
-    through_typos = mains.join(typos, "stem").selectExpr("misspelled AS stem", "main", "main_key")
-    return _pair_up(names, mains.unionByName(through_typos), "stem")
-
+def _habits(invoices: DataFrame) -> DataFrame:
+    """How each vendor bills: its typical amount and terms, and which words it uses more than others do.
 
-def _random_pairs(names: DataFrame) -> DataFrame:
-    groups = max(1, names.count() // _VENDORS_PER_RANDOM_GROUP)
-    shuffled = names.withColumn("lot", F.pmod(F.xxhash64("vendor"), F.lit(groups)))
-    return _pair_up(shuffled, _main_records(shuffled, "lot"), "lot")
+    Words are hashed into a fixed number of bins, so a vendor's habits stay small however much it bills.
+    """
+    bins_used = f"aggregate(words, 0L, (bins, word) -> bins | shiftleft(1L, pmod(hash(word), {_WORD_BINS})))"
+    shares = (f"try_divide(sum(bit_get(bins_used, {n})), count_if(bins_used != 0))" for n in range(_WORD_BINS))
+    habits = materialize(
+        invoices.withColumn("words", words("line_description"))
+        .withColumn("bins_used", F.expr(bins_used))
+        .groupBy(*VENDOR)
+        .agg(
+            F.avg(F.log(F.abs("invoice_amount"))).alias("log_amount"),
+            F.avg(agreed_days()).alias("days"),
+            F.array(*map(F.expr, shares)).alias("shares"),
+        )
+    )
+    usual = habits.selectExpr(*(f"avg(shares[{number}])" for number in range(_WORD_BINS))).first()
+    wording = F.zip_with("shares", F.lit(list(usual)).cast("array<double>"), lambda own, others: own - others)
+    return habits.select(
+        F.struct(*VENDOR).alias("vendor"), F.struct("log_amount", "days", wording.alias("words")).alias("habits")
+    )
 
 
 def _grade(pairs: DataFrame, habits: DataFrame) -> DataFrame:
@@ -154,13 +178,12 @@ def _grade(pairs: DataFrame, habits: DataFrame) -> DataFrame:
         pairs = join_per_key(pairs, habits.selectExpr(f"vendor AS {side}", f"habits AS of_{side}"), [side])
     cosine = f"try_divide({dot('of_a', 'of_b')}, sqrt({dot('of_a', 'of_a')} * {dot('of_b', 'of_b')}))"
     grades = (
-        grade("name_gap", 0.0, 0.1, 0.3),
         grade("abs(of_a.log_amount - of_b.log_amount)", 0.3, 0.7, 1.5),
         grade("abs(of_a.days - of_b.days)", 3, 8, 16),
-        grade("wording_gap", 0.25, 0.5, 0.75),
+        grade("wording_gap", 0.4, 0.6, 0.8),
     )
     return pairs.withColumn("wording_gap", 1 - F.expr(cosine)).select(
-        "a", "b", "is_candidate", *(value.alias(aspect) for aspect, value in zip(_ASPECTS, grades))
+        "a", "b", "name_log_odds", *(value.alias(habit) for habit, value in zip(_HABITS, grades))
     )
 
 

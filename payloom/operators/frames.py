@@ -50,15 +50,18 @@ def repeat_rows(rows: DataFrame, times: str, run_length: int = 100_000) -> DataF
     return runs.repartition(*runs.columns).withColumn("copy_no", F.explode(copies)).drop("_first")
 
 
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of these columns. Spark's own skips nulls, and would mix up (null, 'a') and ('a', null)."""
+    return F.expr(f"xxhash64({seed}L, {', '.join(f'{column}, {column} IS NULL' for column in columns)})")
+
+
 def have_same_rows(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> bool:
     """Whether two frames hold the same rows equally often, looking at ``columns`` only.
 
-    Compares row counts and sums of 64-bit row hashes, so it takes one scan and shuffles no rows.
+    Compares row counts and sums of row hashes, so it takes one scan and shuffles no rows.
     """
-    # xxhash64 skips nulls, so the null flags tell (null, 'a') from ('a', null).
-    row_hash = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
     signed = union_all(
-        rows.selectExpr(f"{sign} AS sign", f"CAST({row_hash} AS DECIMAL(20)) AS row_hash")
+        rows.select(F.lit(sign).alias("sign"), row_hash(columns).cast("decimal(20,0)").alias("row_hash"))
         for sign, rows in ((1, first), (-1, second))
     )
     return not any(signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.frames import repeat_rows
+from payloom.operators.frames import repeat_rows, row_hash
 from payloom.operators.joins import join_per_key
 from payloom.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     single = counted.where("_copies = 1").withColumn("copy_no", F.col("_copies"))
     lots = (
         single.unionByName(repeat_rows(counted.where("_copies > 1"), "_copies"))
-        .withColumn("_lot", F.xxhash64(F.lit(seed), "copy_no", *rows.columns))
+        .withColumn("_lot", row_hash(["copy_no", *rows.columns], seed))
         .withColumn("_slot", F.shiftright("_lot", 64 - _SLOT_BITS))
     )
 

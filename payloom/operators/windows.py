@@ -19,29 +19,23 @@ def with_group_stats(
     rows: DataFrame,
     keys: Sequence[str],
     stats: Mapping[str, Column],
-    value_counts: Mapping[str, str] | None = None,
+    frequencies_of: Sequence[str] = (),
 ) -> DataFrame:
     """Give every row aggregates over its group. Null keys form groups of their own.
 
     Args:
         stats: new columns and their aggregates, such as sums, counts, minima and maxima.
-        value_counts: new columns that count the group's rows sharing the row's value in a column.
+        frequencies_of: columns for which to add ``<column>_frequency``: how often the row's value occurs in
+            the group, relative to the group's commonest value.
     """
-    value_counts = value_counts or {}
-    windowed = {name: stat.over(Window.partitionBy(*keys)) for name, stat in stats.items()}
-    for name, column in value_counts.items():
-        windowed[name] = F.count("*").over(Window.partitionBy(*keys, column))
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumns(windowed)
-
-    hot_rows = rows.where(hot)
-    one_per_hot_key = hot_rows.groupBy(*keys).agg(*(stat.alias(name) for name, stat in stats.items()))
-    joined = null_safe_join(hot_rows, F.broadcast(one_per_hot_key), keys)
-    for name, column in value_counts.items():
-        counts = materialize(hot_rows.groupBy(*keys, column).agg(F.count("*").alias(name)))
-        joined = join_per_key(joined, counts, [*keys, column], match_nulls=True)
-    return rows.where(~hot).withColumns(windowed).unionByName(joined)
+        result = _stats_by_window(rows, keys, stats, frequencies_of)
+    else:
+        ordinary = _stats_by_window(rows.where(~hot), keys, stats, frequencies_of)
+        result = ordinary.unionByName(_stats_by_join(rows.where(hot), keys, stats, frequencies_of))
+    frequencies = (f"_count_{column} / _top_{column} AS {column}_frequency" for column in frequencies_of)
+    return result.selectExpr(*rows.columns, *stats, *frequencies)
 
 
 def with_preceding(
@@ -82,6 +76,36 @@ def with_lower_median(rows: DataFrame, keys: Sequence[str], column: str, block:
     return ordinary.unionByName(null_safe_join(hot_rows, F.broadcast(one_per_hot_key), keys))
 
 
+def _stats_by_window(
+    rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str]
+) -> DataFrame:
+    if frequencies_of:
+        # Partitioning by the keys alone serves the finer windows too, so they need no shuffle of their own.
+        rows = rows.repartition(*keys)
+    aggregates = dict(stats)
+    for column in frequencies_of:
+        rows = rows.withColumn(f"_count_{column}", F.count("*").over(Window.partitionBy(*keys, column)))
+        aggregates[f"_top_{column}"] = F.max(f"_count_{column}")
+    return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
+
+
+def _stats_by_join(
+    hot_rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str]
+) -> DataFrame:
+    def with_aggregates(rows: DataFrame, source: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        one_per_hot_key = source.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return null_safe_join(rows, F.broadcast(one_per_hot_key), keys)
+
+    if frequencies_of:
+        hot_rows = materialize(hot_rows)
+    joined = with_aggregates(hot_rows, hot_rows, stats)
+    for column in frequencies_of:
+        counts = materialize(hot_rows.groupBy(*keys, column).agg(F.count("*").alias(f"_count_{column}")))
+        joined = join_per_key(joined, counts, [*keys, column], match_nulls=True)
+        joined = with_aggregates(joined, counts, {f"_top_{column}": F.max(f"_count_{column}")})
+    return joined
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

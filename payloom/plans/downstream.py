@@ -4,10 +4,11 @@ Silver has no schedule of its own here. Start ``refresh_gold`` as often as Gold'
 Gold already holds aren't looked up again, so rebuild in full after a lookup table has been restated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from decimal import Decimal
+from decimal import Decimal, localcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from payloom.operators.frames import null_safe_join, small_frame
 from payloom.silver.incremental import SilverProgress, refresh_silver
 from payloom.silver.rules import IS_BAAN, STANDARD
 from payloom.sources.inputs import Inputs
-from payloom.storage.scratch import scratch_warehouse
 from payloom.storage.table import Table, Warehouse
 
 LOG_TABLE = "gold_refresh_log"
@@ -32,20 +32,38 @@ _QUARTER_CLOSE = datetime(2025, 3, 31, 23)
 QUARTER_CLOSE_LIMITS = (_QUARTER_CLOSE, _QUARTER_CLOSE + GOLD_LAG, _QUARTER_CLOSE + 2 * GOLD_LAG, None)
 
 
+class _Figures(NamedTuple):
+    """One system's line in a log entry. The dollars are text, so that they survive being stored as JSON."""
+
+    rows_added: int = 0
+    rows_removed: int = 0
+    row_count: int = 0
+    total_usd: str = "0"
+
+    def after(self, added: int = 0, removed: int = 0, usd_change: Decimal = Decimal(0)) -> "_Figures":
+        with localcontext(prec=38):
+            return _Figures(added, removed, self.row_count + added - removed, str(Decimal(self.total_usd) + usd_change))
+
+
 @dataclass(frozen=True)
-class _GoldProgress:
-    """The state of Silver that Gold reflects, and per system the four figures of its last log entry."""
+class _LogEntry:
+    """The state of Silver that Gold reflects, with Gold's figures. It is committed together with Gold's rows."""
 
     build_id: str
     refresh_no: int
-    figures: dict[str, list]
+    figures: Mapping[str, _Figures]
 
     @classmethod
-    def of(cls, table: Table) -> "_GoldProgress | None":
-        try:
-            return cls(**table.progress())
-        except TypeError:
+    def of(cls, table: Table) -> "_LogEntry | None":
+        saved = table.progress()
+        if "figures" not in saved:
             return None
+        figures = {system: _Figures(*line) for system, line in saved["figures"].items()}
+        return cls(saved["build_id"], saved["refresh_no"], figures)
+
+    def followed_by(self, refresh_no: int, changes: Mapping[str, Sequence]) -> "_LogEntry":
+        figures = {system: line.after(*changes.get(system, ())) for system, line in self.figures.items()}
+        return _LogEntry(self.build_id, refresh_no, figures)
 
 
 def refresh_gold(
@@ -65,75 +83,62 @@ def refresh_gold(
     silver, gold, log = (warehouse.table(name) for name in (STANDARD.table, GOLD_TABLE, LOG_TABLE))
     if not full:
         _write_log(gold, log)
-        _follow_silver(silver, gold, lookups)
-        _write_log(gold, log)
+        _follow_silver(silver, gold, log, lookups)
     refresh_silver(history, silver, loaded_before, full=full)
-    _follow_silver(silver, gold, lookups)
-    _write_log(gold, log)
+    _follow_silver(silver, gold, log, lookups)
     return log.read()
 
 
-def _follow_silver(silver: Table, gold: Table, lookups: Lookups) -> None:
+def _follow_silver(silver: Table, gold: Table, log: Table, lookups: Lookups) -> None:
     """Carry over the Silver rows of the refreshes that Gold hasn't seen, or all after a full rebuild."""
-    target, last = SilverProgress.of(silver), _GoldProgress.of(gold)
+    target, last = SilverProgress.of(silver), _LogEntry.of(gold)
     if target is None:
         return
-    if last and last.build_id != target.build_id:
-        last = None
-    if last and last.refresh_no == target.refresh_no:
-        return
+    if last is None or last.build_id != target.build_id:
+        rows = silver.read().selectExpr(*STANDARD.columns)
+        nothing_yet = _LogEntry(target.build_id, -1, {erp.name: _Figures() for erp in ERPS})
+        entry = nothing_yet.followed_by(target.refresh_no, _measure(lookups.rates.convert(rows)))
+        gold.replace(build_gold(rows, lookups), partition_by="source_system", progress=asdict(entry))
+    elif last.refresh_no < target.last_change:
+        rows = silver.read().where(F.col("refresh_no") > last.refresh_no).selectExpr(*STANDARD.columns)
+        changes = _measure(lookups.rates.convert(rows), _baan_rows(gold.read(), rows, "left_semi"))
+        _add_to_gold(gold, build_gold(rows, lookups), last.followed_by(target.refresh_no, changes))
+    elif last.refresh_no < target.refresh_no:
+        gold.note_progress(asdict(last.followed_by(target.refresh_no, {})))
+    _write_log(gold, log)
 
-    def progress(changes: dict[str, Sequence]) -> dict:
-        return asdict(_GoldProgress(target.build_id, target.refresh_no, _figures_after(last, changes)))
 
-    if last and last.refresh_no + 1 == target.refresh_no and not target.changed:
-        gold.note_progress(progress({}))
-        return
-    new_rows = silver.read().where(F.col("refresh_no") > (last.refresh_no if last else -1))
-    new_rows = new_rows.drop("loaded_at", "refresh_no")
-    displaced = _displaced(gold.read(), new_rows, "left_semi") if last else None
-    noted = progress(_measure(lookups.rates.convert(new_rows), displaced))
-    added = build_gold(new_rows, lookups)
-    if last:
-        gold.merge(added, ["invoice_number"], _take_over, partition=BAAN.name, progress=noted)
+def _add_to_gold(gold: Table, added: DataFrame, entry: _LogEntry) -> None:
+    def take_over(held: DataFrame, new: DataFrame) -> DataFrame:
+        return _baan_rows(held, new, "left_anti").unionByName(new)
+
+    if entry.figures[BAAN.name].rows_removed:
+        gold.merge(added, ["invoice_number"], take_over, partition=BAAN.name, progress=asdict(entry))
     else:
-        gold.replace(added, partition_by="source_system", progress=noted)
+        gold.append(added, progress=asdict(entry))
 
 
-def _displaced(held: DataFrame, added: DataFrame, how: str) -> DataFrame:
+def _baan_rows(held: DataFrame, added: DataFrame, how: str) -> DataFrame:
     """The held Baan rows whose number has a new winner (``left_semi``), or the others (``left_anti``)."""
     numbers = added.where(IS_BAAN).select("invoice_number")
     return null_safe_join(held.where(IS_BAAN), numbers, ["invoice_number"], how)
 
 
-def _take_over(held_baan: DataFrame, added: DataFrame) -> DataFrame:
-    return _displaced(held_baan, added, "left_anti").unionByName(added)
-
-
-def _measure(added: DataFrame, displaced: DataFrame | None) -> dict[str, Sequence]:
+def _measure(added: DataFrame, displaced: DataFrame | None = None) -> dict[str, Sequence]:
     """Per system: rows added, rows removed and the change in dollars."""
     moves = added.selectExpr("source_system", "true AS comes", "amount_usd")
     if displaced is not None:
         moves = moves.union(displaced.selectExpr("source_system", "false", "-amount_usd"))
     sums = moves.groupBy("source_system").agg(F.count_if("comes"), F.count_if(~F.col("comes")), total("amount_usd"))
-    return {source: change for source, *change in sums.collect()}
-
-
-def _figures_after(last: _GoldProgress | None, changes: dict[str, Sequence]) -> dict[str, list]:
-    figures = {}
-    for erp in ERPS:
-        *_, rows, usd = last.figures[erp.name] if last else (0, 0)
-        added, removed, usd_change = changes.get(erp.name, (0, 0, 0))
-        figures[erp.name] = [added, removed, rows + added - removed, str(Decimal(usd) + usd_change)]
-    return figures
+    return {system: change for system, *change in sums.collect()}
 
 
 def _write_log(gold: Table, log: Table) -> None:
     """Copy the entry that was committed with Gold's rows into the log. A full rebuild starts a new log."""
-    entry = _GoldProgress.of(gold)
-    if entry is None or entry == (logged := _GoldProgress.of(log)):
+    entry, logged = _LogEntry.of(gold), _LogEntry.of(log)
+    if entry is None or entry == logged:
         return
-    rows = [(entry.refresh_no, name, *counts, Decimal(usd)) for name, (*counts, usd) in entry.figures.items()]
+    rows = [(entry.refresh_no, system, *counts, Decimal(usd)) for system, (*counts, usd) in entry.figures.items()]
     write = log.append if logged and logged.build_id == entry.build_id else log.replace
     write(small_frame(log.spark, rows, _LOG_SCHEMA), progress=asdict(entry))
 
@@ -143,7 +148,7 @@ def gold_downstream_refresh(
 ) -> DataFrame:
     """The log of one Gold refresh per limit: by default a full load, two on the lag, and a catch-up."""
     history, lookups = read_history_and_lookups(Inputs(spark, data_dir))
-    warehouse = scratch_warehouse(spark)
+    warehouse = Warehouse.scratch(spark)
     for limit in limits:
         refresh_gold(history, lookups, warehouse, limit)
     return warehouse.table(LOG_TABLE).read()

@@ -21,7 +21,6 @@ from payloom.session import all_at_once, side_by_side
 from payloom.silver.rules import STANDARD, build_silver
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
-from payloom.storage.scratch import scratch_warehouse
 from payloom.storage.table import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -104,10 +103,13 @@ class LandingRun:
             if (quarantine := self._inputs.quarantine(erp)).exists():
                 layers.append(quarantine.read().selectExpr(f"'{erp.name}' AS source_system", "true AS rejected"))
         counted = ("rejected", "input_rows", "silver_rows", "unknown_status_rows", "high_value_rows")
-        per_system = union_all(layers, fill_missing=True).groupBy("source_system")
-        return per_system.agg(*(F.count_if(name).alias(name) for name in counted), total("amount_usd").alias("total_usd"))
+        return (
+            union_all(layers, fill_missing=True)
+            .groupBy("source_system")
+            .agg(*(F.count_if(name).alias(name) for name in counted), total("amount_usd").alias("total_usd"))
+        )
 
 
 def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of a first run from the landing tables to Gold."""
-    return LandingRun(Inputs(spark, data_dir), scratch_warehouse(spark), "first", WORKDAY_SIGN_OFF).run()
+    return LandingRun(Inputs(spark, data_dir), Warehouse.scratch(spark), "first", WORKDAY_SIGN_OFF).run()

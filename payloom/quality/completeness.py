@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, WORKDAY
 from payloom.functions.text import is_filled
+from payloom.operators.frames import row_hash
 from payloom.per_source import by_source, for_every_source
 from payloom.schema import REQUIRED_COLUMNS, SILVER_COLUMNS
 from payloom.silver.rules import TRACEABLE, read_silver
@@ -49,11 +50,15 @@ def optional_fill_rates(silver: DataFrame, tolerance: Decimal = Decimal("0.05"))
 
 
 def duplicate_keys(silver: DataFrame) -> DataFrame:
-    """Ids that a system holds more than once. One distinct row means copies; more mean conflicts."""
+    """Ids that a system holds more than once. One distinct row means copies; more mean conflicts.
+
+    Rows with one id are told apart by 128 bits of hash, so that their text needn't be shuffled.
+    """
+    key = ["invoice_id", "source_system"]
     return (
-        silver.groupBy(*SILVER_COLUMNS)
+        silver.groupBy(*key, *(row_hash(SILVER_COLUMNS, seed).alias(f"hash_{seed}") for seed in (1, 2)))
         .count()
-        .groupBy("invoice_id", "source_system")
+        .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .where("row_count > 1")
     )

@@ -28,11 +28,12 @@ def freshness(
     latest = history.groupBy("source_system").agg(
         F.max("loaded_at").alias("last_loaded_at"), F.max("created_at").alias("last_created_at")
     )
-    four_systems = Window.partitionBy()
-    now = timestamp(checked_at) if checked_at else F.max("last_loaded_at").over(four_systems)
+    now = timestamp(checked_at) if checked_at else F.max("last_loaded_at")
     return (
         for_every_source(latest, fill_with_zero=False)
-        .withColumn("lag_seconds", seconds_between(F.col("last_loaded_at"), now))
+        .agg(F.collect_list(F.struct(*latest.columns)).alias("four_systems"), now.alias("now"))
+        .selectExpr("inline(four_systems)", "now")
+        .select(*latest.columns, seconds_between(F.col("last_loaded_at"), F.col("now")).alias("lag_seconds"))
         .withColumn("limit_seconds", limit.cast("bigint"))
         .withColumn("is_stale", F.expr("(lag_seconds > limit_seconds) IS NOT FALSE"))
     )

@@ -7,7 +7,6 @@ from payloom.functions.dates import month_of
 from payloom.per_source import by_source
 from payloom.schema import COMMON_COLUMNS, COMMON_FIELDS
 from payloom.sources.inputs import read_history
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 
 # Sketches keep 2**14 hashes: exact below that many values, and with a standard error of 0.8% above.
@@ -78,6 +77,6 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each system's growth in distinct invoices and vendors."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     update_monthly_sketches(read_history(spark, data_dir), table)
     return distinct_growth(table.read())

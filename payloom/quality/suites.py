@@ -17,7 +17,6 @@ from payloom.schema import APPROVED, PENDING, UNKNOWN
 from payloom.silver.publish import publish_silver
 from payloom.silver.rules import STANDARD, TRACEABLE, Definition
 from payloom.sources.inputs import Inputs
-from payloom.storage.scratch import scratch_warehouse
 from payloom.storage.table import Progress, Table, Warehouse
 
 
@@ -149,21 +148,21 @@ def _publish_and_check(warehouse: Warehouse, data_dir: str, suite: Suite) -> Dat
 
 def silver_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the nine checks that follow each refresh of the standard Silver table."""
-    return _publish_and_check(scratch_warehouse(spark), data_dir, REFRESH_SUITE)
+    return _publish_and_check(Warehouse.scratch(spark), data_dir, REFRESH_SUITE)
 
 
 def silver_validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values, columns and keys behind the violations that those nine checks count."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = Warehouse.scratch(spark)
     _publish_and_check(warehouse, data_dir, REFRESH_SUITE)
     return REFRESH_SUITE.details(warehouse).read()
 
 
 def traceable_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the six checks that belong to the traceable Silver table."""
-    return _publish_and_check(scratch_warehouse(spark), data_dir, TRACEABLE_SUITE)
+    return _publish_and_check(Warehouse.scratch(spark), data_dir, TRACEABLE_SUITE)
 
 
 def onboarding_review_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the seven checks by which newly added sources are accepted."""
-    return _publish_and_check(scratch_warehouse(spark), data_dir, ONBOARDING_SUITE)
+    return _publish_and_check(Warehouse.scratch(spark), data_dir, ONBOARDING_SUITE)

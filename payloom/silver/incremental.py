@@ -17,7 +17,6 @@ from payloom.erp import BAAN, ERPS
 from payloom.functions.dates import as_utc, timestamp
 from payloom.silver.rules import STANDARD, Definition, kept_rows
 from payloom.sources.inputs import read_history
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 
 MONTHLY_LIMITS = (datetime(2025, 4, 1), datetime(2025, 5, 1), datetime(2025, 6, 1), None)
@@ -31,16 +30,16 @@ class SilverProgress:
         build_id: identifies the full load from which the table grew.
         definition: the name of the Silver definition.
         refresh_no: the last refresh; 0 is the full load.
-        changed: whether that refresh found new Bronze rows.
         loaded_before: its limit, or None if it took all there was.
+        last_change: the last refresh that changed any rows.
         taken_through: the latest ``loaded_at`` taken from each system.
     """
 
     build_id: str
     definition: str
     refresh_no: int
-    changed: bool
     loaded_before: str | None
+    last_change: int
     taken_through: Mapping[str, str]
 
     @classmethod
@@ -77,23 +76,26 @@ def refresh_silver(
     limit = as_utc(loaded_before).isoformat() if loaded_before else None
     taken = last.taken_through if last else {}
     new_rows = _not_yet_taken(history, taken, loaded_before)
-    newest = new_rows.groupBy("source_system").agg(F.max("loaded_at")).collect()
+    newest = dict(new_rows.groupBy("source_system").agg(F.max("loaded_at")).collect())
     if last and not newest and last.reaches(limit):
         return
 
+    refresh_no = last.refresh_no + 1 if last else 0
     progress = SilverProgress(
         build_id=last.build_id if last else uuid4().hex,
         definition=definition.name,
-        refresh_no=last.refresh_no + 1 if last else 0,
-        changed=bool(newest),
+        refresh_no=refresh_no,
         loaded_before=limit,
-        taken_through={**taken, **{source: loaded_at.isoformat() for source, loaded_at in newest}},
+        last_change=last.last_change if last and not newest else refresh_no,
+        taken_through={**taken, **{source: loaded_at.isoformat() for source, loaded_at in newest.items()}},
     )
     changes = definition.project(kept_rows(new_rows), ["loaded_at", f"{progress.refresh_no} AS refresh_no"])
     if not last:
         table.replace(changes, partition_by="source_system", progress=asdict(progress))
-    elif newest:
+    elif BAAN.name in newest:
         table.merge(changes, ["invoice_number"], _keep_winners, partition=BAAN.name, progress=asdict(progress))
+    elif newest:
+        table.append(changes, progress=asdict(progress))
     else:
         table.note_progress(asdict(progress))
 
@@ -117,7 +119,7 @@ def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, limits: tuple[datetime | None, ...] = MONTHLY_LIMITS
 ) -> DataFrame:
     """Silver after one refresh per limit, with the number of the refresh that brought each row."""
-    history, table = read_history(spark, data_dir), scratch_table(spark)
+    history, table = read_history(spark, data_dir), Table.scratch(spark)
     for limit in limits:
         refresh_silver(history, table, limit)
     return table.read().drop("loaded_at")

@@ -8,12 +8,13 @@ from payloom.errors import VerificationError
 from payloom.functions.money import total
 from payloom.operators.frames import have_same_rows, repeat_rows, union_all
 from payloom.operators.joins import join_per_key
+from payloom.operators.windows import with_group_stats
 from payloom.schema import SILVER_COLUMNS
 from payloom.silver.publish import store_silver
-from payloom.silver.rules import IS_BAAN, STANDARD, TRACEABLE, build_silver, kept_rows, latest_baan
+from payloom.silver.rules import IS_BAAN, STANDARD, TRACEABLE, baan_precedence, build_silver, kept_rows, latest_baan
 from payloom.sources.inputs import OWN_COLUMN_ROLES, read_history
-from payloom.storage.scratch import materialize, scratch_table, stored
-from payloom.storage.table import Table, same_row_count
+from payloom.storage.scratch import materialize
+from payloom.storage.table import Table, same_row_count, stored
 
 
 def with_system_columns(silver: DataFrame, history: DataFrame) -> DataFrame:
@@ -50,27 +51,25 @@ def superseded_rows(history: DataFrame) -> DataFrame:
     different document may have been lost to a shared number.
     """
     own = ["invoice_id", "invoice_number", "vendor_id", "invoice_amount", "currency_code", "created_at", "loaded_at"]
-    records = history.where(IS_BAAN).groupBy(*own).agg(F.count("*").alias("copies"))
-    kept = latest_baan(history.where(IS_BAAN)).select("invoice_number", F.struct(*own).alias("kept"))
+    contender = F.struct(*baan_precedence(history), "vendor_id", "invoice_amount")
+    rows = history.where(IS_BAAN).select(*own, contender.alias("contender"))
+    contests = with_group_stats(rows, ["invoice_number"], {"kept": F.max("contender"), "contenders": F.count("*")})
     reason = (
-        F.when(F.col("is_kept"), "COPY")
+        F.when(F.expr("contender = kept"), "COPY")
         .when(F.isnull("invoice_number"), "NULL_REF")
         .when(F.expr("vendor_id != kept.vendor_id"), "OTHER_VENDOR")
         .when(F.expr("sign(invoice_amount) * sign(kept.invoice_amount) < 0"), "OTHER_SIGN")
         .otherwise("RESENT")
     )
-    judged = (
-        join_per_key(records, kept, ["invoice_number"], match_nulls=True)
-        .withColumn("is_kept", F.struct(*own) == F.col("kept"))
-        .select(
-            *own,
-            F.col("kept.invoice_id").alias("kept_invoice_id"),
-            F.col("kept.invoice_amount").alias("kept_amount"),
-            reason.alias("reason"),
-            F.expr("copies - CAST(is_kept AS INT)").alias("dropped"),
-        )
+    judged = contests.where("contenders > 1").select(
+        *own,
+        F.col("kept.invoice_id").alias("kept_invoice_id"),
+        F.col("kept.invoice_amount").alias("kept_amount"),
+        reason.alias("reason"),
     )
-    return repeat_rows(judged, "dropped").drop("dropped", "copy_no")
+    # The kept row can't be told from its copies, so they are counted, and one is left out.
+    counted = judged.groupBy(*judged.columns).agg(F.expr("count(*) - int(reason = 'COPY')").alias("dropped"))
+    return repeat_rows(counted, "dropped").select(*judged.columns)
 
 
 def control_totals(history: DataFrame, silver: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def definition_differences(history: DataFrame) -> DataFrame:
 def bronze_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Silver table with the system-specific columns looked up in Bronze."""
     history = read_history(spark, data_dir)
-    return publish_lookback(store_silver(history, scratch_table(spark)), history, scratch_table(spark))
+    return publish_lookback(store_silver(history, Table.scratch(spark)), history, Table.scratch(spark))
 
 
 def baan_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +140,7 @@ def baan_superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that the stored Silver table holds all of Bronze's rows and money but for Baan's re-sends."""
     history = read_history(spark, data_dir)
-    return reconcile(history, store_silver(history, scratch_table(spark)))
+    return reconcile(history, store_silver(history, Table.scratch(spark)))
 
 
 def silver_definition_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,9 @@ from payloom.operators.frames import first_per_key, small_frame, union_all
 from payloom.per_source import is_from
 from payloom.schema import COMMON_COLUMNS, COMMON_TYPES, UNKNOWN
 from payloom.session import all_at_once, side_by_side
-from payloom.silver.rules import BAAN_ORIGIN, BAAN_PRECEDENCE
+from payloom.silver.rules import baan_precedence
 from payloom.sources.inputs import Inputs
 from payloom.sources.schemas import as_ddl
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 
 _FINDING_SCHEMA = "source_system string, source_column string, target_column string, finding string"
@@ -83,8 +82,7 @@ def _project(erp: Erp, bronze: DataFrame, winners: Mapping[tuple[str, str], Row]
     """Which Baan rows are kept is a rule of Silver, so it rests on Bronze columns and not on mappings."""
     if erp is BAAN:
         stored_as = dict(zip(COMMON_COLUMNS, erp.common_columns))
-        precedence = [*BAAN_PRECEDENCE, *(column for column in BAAN_ORIGIN if column in bronze.columns)]
-        order = [F.desc_nulls_last(stored_as.get(column, column)) for column in precedence]
+        order = [F.desc_nulls_last(stored_as.get(column, column)) for column in baan_precedence(bronze)]
         bronze = first_per_key(bronze, [stored_as["invoice_number"]], order)
     values = (f"{_value(winners.get((erp.name, name)), kind)} AS {name}" for name, kind in COMMON_TYPES.items())
     return bronze.selectExpr(*values, f"'{erp.name}' AS source_system")
@@ -107,4 +105,4 @@ def _value(mapping: Row | None, kind: str) -> str:
 def silver_from_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table as the mapping specification describes it."""
     inputs = Inputs(spark, data_dir)
-    return publish_mapped_silver(inputs, inputs.table("field_mappings"), scratch_table(spark), scratch_table(spark))
+    return publish_mapped_silver(inputs, inputs.table("field_mappings"), Table.scratch(spark), Table.scratch(spark))

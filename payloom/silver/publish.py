@@ -12,7 +12,7 @@ from payloom.session import side_by_side
 from payloom.silver.rules import STANDARD, TRACEABLE, Definition, build_silver
 from payloom.sources.inputs import CatalogInputs, Inputs, read_history
 from payloom.storage.catalog import CatalogTable, register_files, scratch_schema
-from payloom.storage.scratch import scratch_folder, scratch_table
+from payloom.storage.scratch import scratch_folder
 from payloom.storage.table import Table
 
 
@@ -46,7 +46,7 @@ def silver_before(history: DataFrame, moment: datetime, definition: Definition =
 
 def silver_ap_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices of all four systems in the 16-column Silver table."""
-    return publish_silver(Inputs(spark, data_dir), scratch_table(spark))
+    return publish_silver(Inputs(spark, data_dir), Table.scratch(spark))
 
 
 def silver_ap_invoices_traceable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def silver_gated_sources(
     spark: SparkSession, data_dir: str, cleared: Iterable[str] = ("SAP", "ORACLE", "BAAN")
 ) -> DataFrame:
     """Silver from the cleared systems only; by default Workday awaits its data-sharing agreement."""
-    return publish_silver(Inputs(spark, data_dir), scratch_table(spark), cleared=cleared)
+    return publish_silver(Inputs(spark, data_dir), Table.scratch(spark), cleared=cleared)
 
 
 def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 1)) -> DataFrame:

@@ -71,9 +71,9 @@ TRACEABLE = Definition(
 DEFINITIONS = {definition.name: definition for definition in (STANDARD, TRACEABLE)}
 
 
-def baan_order(tie_breakers: Sequence[str] = ()) -> list[Column]:
-    """The sort order that puts the winning row of a Baan invoice number first."""
-    return [F.desc_nulls_last(column) for column in (*BAAN_PRECEDENCE, *tie_breakers)]
+def baan_precedence(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that decide, one after the other, which Baan row wins."""
+    return [*BAAN_PRECEDENCE, *(column for column in BAAN_ORIGIN if column in rows.columns)]
 
 
 def latest_baan(baan_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -81,8 +81,8 @@ def latest_baan(baan_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Rows without a number compete with each other.
     """
-    origin = [column for column in BAAN_ORIGIN if column in baan_rows.columns]
-    return first_per_key(baan_rows, ["invoice_number", *within], baan_order(origin))
+    order = [F.desc_nulls_last(column) for column in baan_precedence(baan_rows)]
+    return first_per_key(baan_rows, ["invoice_number", *within], order)
 
 
 def kept_rows(history: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from payloom.functions.money import total
 from payloom.operators.windows import with_preceding
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, latest_baan
 from payloom.sources.inputs import read_history
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 
 _SNAPSHOT_KEYS = ("source_system", "currency_code", "approval_status")
@@ -86,9 +85,9 @@ def publish_snapshots(history: DataFrame, table: Table, months: Sequence[date] |
 
 def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of Silver's rows, each with the period in which it was current."""
-    return publish_version_history(read_history(spark, data_dir), scratch_table(spark))
+    return publish_version_history(read_history(spark, data_dir), Table.scratch(spark))
 
 
 def silver_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time series of what Silver held at each month's end."""
-    return publish_snapshots(read_history(spark, data_dir), scratch_table(spark))
+    return publish_snapshots(read_history(spark, data_dir), Table.scratch(spark))

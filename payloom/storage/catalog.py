@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.functions.text import sql_string
+from payloom.storage.files import create_folder
 from payloom.storage.scratch import scratch_folder
 
 
@@ -41,8 +42,11 @@ class CatalogTable:
         build = f"{self.name}_{build_id}"
         declared = declared or ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        location = f"LOCATION {sql_string(f'{self.folder}/build=b{build_id}')}" if self.folder else ""
-        self.spark.sql(f"CREATE TABLE {build} ({declared}) USING parquet {layout} {location}")
+        if self.folder:
+            location = f"{self.folder}/build=b{build_id}"
+            create_folder(self.spark, location)
+            layout += f" LOCATION {sql_string(location)}"
+        self.spark.sql(f"CREATE TABLE {build} ({declared}) USING parquet {layout}")
         rows.selectExpr(*self.spark.table(build).columns).write.insertInto(build)
         return build
 

@@ -67,6 +67,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise StorageError(f"{path} was written by another job in the meantime")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, along with any missing parents."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payloom.errors import StorageError
 from payloom.storage import files
-from payloom.storage.table import Table, Warehouse
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,23 +22,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.create_temporary_folder(spark, _shared_folder(spark), "payloom")
 
 
-def scratch_table(spark: SparkSession) -> Table:
-    """A new table for a one-off run of a job."""
-    return Table(spark, scratch_folder(spark))
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse for a one-off run of a job."""
-    return Warehouse(spark, scratch_folder(spark))
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as a new scratch table, and return what the table holds."""
-    table = scratch_table(rows.sparkSession)
-    table.replace(rows)
-    return table.read()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from scratch space.
 

@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 
 from payloom.errors import StorageError, VerificationError
 from payloom.operators.frames import null_safe_join, small_frame
+from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
 from payloom.storage import files
+from payloom.storage.scratch import materialize, scratch_folder
 
 Progress = Mapping[str, Any]
 Verdict = TypeVar("Verdict")
@@ -45,6 +47,11 @@ class Table:
         self.path = path.rstrip("/")
         self._data = f"{self.path}/data"
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Table":
+        """A new table in scratch space, for a one-off run of a job."""
+        return cls(spark, scratch_folder(spark))
+
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._last_commit().version > 0
@@ -103,21 +110,33 @@ class Table:
     ) -> None:
         """Rewrite only the files that hold a key of ``changes``, creating the table if need be.
 
-        ``combine(held, changes)`` gets all rows of those files and returns the rows that take their
-        place, so it must pass through held rows whose key has no change. Null keys match each other.
-        With ``partition``, keys are matched in that partition only and no other is rewritten.
+        ``combine(held, changes)`` returns the rows that take the place of ``held``, and must pass through any
+        whose key has no change. A small table is simply combined whole. In a large one, a scan of the keys finds
+        the files; their other rows are copied apart from the changed ones, so that old files stay old. Null keys
+        match each other. With ``partition``, keys are matched in that partition only and no other is rewritten.
         """
         commit = self._last_commit()
         if not commit.version:
             self.replace(combine(changes.limit(0), changes), progress=progress)
             return
-        all_files = self._files(commit)
-        stale = self._files_holding(commit, all_files, changes, keys, partition)
-        written = self._write(commit, combine(self._rows(commit, sorted(stale)), changes))
-        opened = {_folder_of(file) for file in stale}
-        whole_parts = [part for part in commit.parts if _folder_of(part) not in opened]
-        spared_files = [file for file in all_files if _folder_of(file) in opened and file not in stale]
-        self._commit(commit, [*whole_parts, *spared_files, written], progress)
+        stale = all_files = self._files(commit)
+        in_scope = changes
+        if partition is not None:
+            stale = [file for file in all_files if f"/{commit.partition_by}={partition}/" in file]
+            in_scope = changes.where(F.col(commit.partition_by) == partition)
+
+        if files.are_small(self.spark, (f"{self._data}/{file}" for file in stale)):
+            rows = combine(self._rows(commit, stale), changes)
+        else:
+            changed_keys = materialize(in_scope.select(*keys).distinct())
+            stale = self._files_holding(commit, stale, changed_keys)
+            touched, untouched = (
+                join_per_key(self._rows(commit, stale), changed_keys, keys, how, match_nulls=True)
+                for how in ("left_semi", "left_anti")
+            )
+            rows = untouched.unionByName(combine(touched, changes))
+        kept = _parts_without(commit.parts, all_files, set(stale))
+        self._commit(commit, [*kept, self._write(commit, rows)], progress)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: Progress | None = None) -> None:
         """Put ``rows`` in the place of all held rows with the same keys."""
@@ -137,24 +156,11 @@ class Table:
         used = {_folder_of(part) for part in self._last_commit().parts}
         return [f"{self._data}/{name}" for name in sorted(files.names_in(self.spark, self._data)) if name not in used]
 
-    def _files_holding(
-        self,
-        commit: _Commit,
-        candidates: Sequence[str],
-        changes: DataFrame,
-        keys: Sequence[str],
-        partition: str | None,
-    ) -> set[str]:
-        """Scan the key columns for changed keys. A small table is cheaper to rewrite than to search."""
-        if partition is not None:
-            candidates = [file for file in candidates if f"/{commit.partition_by}={partition}/" in file]
-            changes = changes.where(F.col(commit.partition_by) == partition)
-        if files.are_small(self.spark, (f"{self._data}/{file}" for file in candidates)):
-            return set(candidates)
-        held = self._scan(commit, candidates).select(*keys, F.col("_metadata.file_name").alias("_file"))
-        hits = null_safe_join(held, changes.select(*keys).distinct(), keys, "left_semi")
-        names = {row["_file"] for row in hits.select("_file").distinct().collect()}
-        return {file for file in candidates if file.rpartition("/")[2] in names}
+    def _files_holding(self, commit: _Commit, candidates: Sequence[str], keys: DataFrame) -> list[str]:
+        held = self._scan(commit, candidates).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        hits = join_per_key(held, keys, keys.columns, "left_semi", match_nulls=True)
+        names = {name for (name,) in hits.select("_file").distinct().collect()}
+        return [file for file in candidates if file.rpartition("/")[2] in names]
 
     def _files(self, commit: _Commit) -> list[str]:
         paths = files.source_files(self._scan(commit, commit.parts))
@@ -193,6 +199,20 @@ def _folder_of(part: str) -> str:
     return part.partition("/")[0]
 
 
+def _parts_without(parts: Sequence[str], all_files: Sequence[str], stale: set[str]) -> list[str]:
+    """A folder that loses a file is replaced by the files that it keeps."""
+    opened = {_folder_of(file) for file in stale}
+    whole_parts = [part for part in parts if _folder_of(part) not in opened]
+    return whole_parts + [file for file in all_files if _folder_of(file) in opened and file not in stale]
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Publish ``rows`` as a new scratch table, and return what the table holds."""
+    table = Table.scratch(rows.sparkSession)
+    table.replace(rows)
+    return table.read()
+
+
 def same_row_count(source: DataFrame) -> Callable[[DataFrame], None]:
     """A ``verify`` step for ``Table.replace``: the table must have as many rows as ``source``."""
 
@@ -211,6 +231,11 @@ class Warehouse:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Warehouse":
+        """A new, empty warehouse in scratch space, for a one-off run of a job."""
+        return cls(spark, scratch_folder(spark))
+
     def table(self, name: str) -> Table:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, f"{self.path.rstrip('/')}/{name}")

@@ -17,7 +17,6 @@ from payloom.schema import REQUIRED_COLUMNS, UNKNOWN
 from payloom.silver.rules import STANDARD
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 from payloom.streaming.runner import run_stream
 
@@ -66,13 +65,13 @@ def _keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], interval:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after the four Bronze tables have been streamed."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     monitor_quality(StreamInputs(spark, data_dir).history(), table)
     return table.read()
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after the four Bronze tables have been streamed."""
-    table, rates = scratch_table(spark), RateCalendar(Inputs(spark, data_dir).table("fx_rates"))
+    table, rates = Table.scratch(spark), RateCalendar(Inputs(spark, data_dir).table("fx_rates"))
     raise_alerts(StreamInputs(spark, data_dir).history(), rates, table)
     return table.read()

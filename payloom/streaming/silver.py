@@ -12,7 +12,6 @@ from payloom.ingest.sap import IS_DELETE, latest_changes, live_rows
 from payloom.schema import SILVER_COLUMNS
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD
 from payloom.sources.streams import BackfillInputs, StreamInputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 from payloom.streaming.runner import Batch, run_stream
 
@@ -59,20 +58,20 @@ def follow_sap_changes(feed: DataFrame, table: Table, interval: str | None = Non
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table after SAP, Oracle and Workday have been streamed into it."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     append_to_silver(StreamInputs(spark, data_dir).history(APPEND_ONLY_ERPS), table)
     return table.read()
 
 
 def stream_baan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest copy of every Baan invoice after Bronze has been streamed in several batches."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     keep_latest_baan(BackfillInputs(spark, data_dir).history([BAAN]), table)
     return table.read().drop("loaded_at")
 
 
 def stream_sap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every changed SAP invoice after the feed has been streamed in several batches."""
-    table = scratch_table(spark)
+    table = Table.scratch(spark)
     follow_sap_changes(BackfillInputs(spark, data_dir).table("sap_change_feed"), table)
     return live_rows(table)

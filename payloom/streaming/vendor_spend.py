@@ -7,10 +7,9 @@ from payloom.functions.money import total
 from payloom.gold.rates import RateCalendar
 from payloom.operators.frames import null_safe_join
 from payloom.schema import PENDING, VENDOR
-from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, baan_order, latest_baan
+from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, latest_baan
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import BackfillInputs
-from payloom.storage.scratch import scratch_table
 from payloom.storage.table import Table
 from payloom.streaming.runner import Batch, run_stream
 
@@ -53,7 +52,8 @@ def _takeovers(counted: DataFrame, challengers: DataFrame) -> DataFrame:
     number = ["invoice_number"]
     holders = null_safe_join(counted, challengers.select(*number), number, "left_semi")
     contest = holders.selectExpr("*", "1 AS counted").unionByName(challengers.selectExpr("*", "0 AS counted"))
-    wins = F.row_number().over(Window.partitionBy(*number).orderBy(*baan_order(["counted"]))) == 1
+    best_first = Window.partitionBy(*number).orderBy(*map(F.desc_nulls_last, (*BAAN_PRECEDENCE, "counted")))
+    wins = F.row_number().over(best_first) == 1
     return contest.withColumn("sign", wins.cast("int") - F.col("counted")).where("sign != 0").drop("counted")
 
 
@@ -71,6 +71,6 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 def stream_gold_vendor_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per vendor after the four Bronze tables have been streamed in several batches."""
-    totals, rates = scratch_table(spark), RateCalendar(Inputs(spark, data_dir).table("fx_rates"))
-    track_vendor_spend(BackfillInputs(spark, data_dir).history(), rates, totals, scratch_table(spark))
+    totals, rates = Table.scratch(spark), RateCalendar(Inputs(spark, data_dir).table("fx_rates"))
+    track_vendor_spend(BackfillInputs(spark, data_dir).history(), rates, totals, Table.scratch(spark))
     return totals.read()

@@ -1,21 +1,22 @@
 """Invoices that look wrong for their vendor: booked twice, or far above the usual amount."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.erp import ERPS
 from payloom.functions.money import amount_band
 from payloom.functions.text import name_key
 from payloom.operators.joins import join_per_key
-from payloom.operators.windows import with_lower_median
+from payloom.operators.windows import with_group_stats, with_lower_median
 from payloom.per_source import is_from
 from payloom.schema import VENDOR
 from payloom.silver.rules import read_silver
 from payloom.storage.scratch import materialize
 
-_BILL = ("name_key", "currency_code", "invoice_amount")
+_MONEY = ("invoice_amount", "currency_code")
+_BILL = ("name_key", *_MONEY)
 
 
 def double_bookings(silver: DataFrame, days_apart: int = 7) -> DataFrame:
@@ -25,43 +26,34 @@ def double_bookings(silver: DataFrame, days_apart: int = 7) -> DataFrame:
     They are counted and never paired: a row's twins are all like rows of the surrounding days, less those
     with its own system and number. Both counts slide over daily totals, which the calendar bounds.
     """
-    shown = ["source_system", "invoice_id", "invoice_number", "name_key", "invoice_date", *reversed(_BILL[1:])]
-    rows = (
+    shown = ["source_system", "invoice_id", "invoice_number", "name_key", "invoice_date", *_MONEY]
+    bills = (
         silver.where("invoice_amount > 0")
         .dropna(subset=["invoice_number", "currency_code", "invoice_date", "vendor_name"])
         .withColumn("name_key", name_key("vendor_name"))
         .select(*shown)
     )
-
-    def surrounding_days(keys: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(F.unix_date("invoice_date")).rangeBetween(-days_apart, days_apart)
-
-    day = [*_BILL, "invoice_date"]
-    nearby = (
-        rows.groupBy(*day)
-        .agg(*(F.count_if(is_from(erp)).alias(erp.name) for erp in ERPS))
-        .withColumns({erp.name: F.sum(erp.name).over(surrounding_days(_BILL)) for erp in ERPS})
-        .withColumn("alike", F.expr(" + ".join(erp.name for erp in ERPS)))
-        .where("alike > 1")
-    )
-    candidates = materialize(join_per_key(rows, nearby, day)).where("name_key != ''")
+    # Most bills occur only once on any date, so one pass leaves few rows for the remaining steps.
+    recurring = with_group_stats(bills, _BILL, {"occurrences": F.count("*")}).where("occurrences > 1")
+    candidates = materialize(recurring.select(*shown)).where("name_key != ''")
 
     document = [*_BILL, "source_system", "invoice_number"]
-    repeats = (
-        candidates.groupBy(*document, "invoice_date")
-        .count()
-        .select(*document, "invoice_date", F.sum("count").over(surrounding_days(document)).alias("itself"))
-    )
-    in_own_source = F.coalesce(*(F.when(is_from(erp), F.col(erp.name)) for erp in ERPS))
-    return (
-        join_per_key(candidates, repeats, [*document, "invoice_date"])
-        .where("alike > itself")
-        .select(
-            *shown,
-            F.expr("alike - itself").alias("match_count"),
-            (F.col("alike") - in_own_source).alias("other_source_count"),
-        )
-    )
+    per_system = {erp.name: F.count_if(is_from(erp)) for erp in ERPS}
+    counted = candidates
+    for keys, counts in ((_BILL, per_system), (document, {"itself": F.count("*")})):
+        counted = join_per_key(counted, _nearby_counts(candidates, keys, counts, days_apart), [*keys, "invoice_date"])
+    alike = F.expr(" + ".join(per_system))
+    in_own_system = F.coalesce(*(F.when(is_from(erp), F.col(erp.name)) for erp in ERPS))
+    return counted.select(
+        *shown, (alike - F.col("itself")).alias("match_count"), (alike - in_own_system).alias("other_source_count")
+    ).where("match_count > 0")
+
+
+def _nearby_counts(rows: DataFrame, keys: Sequence[str], counts: Mapping[str, Column], days: int) -> DataFrame:
+    """Per key and invoice date: ``counts`` over the key's rows that are at most ``days`` away."""
+    nearby = Window.partitionBy(*keys).orderBy(F.unix_date("invoice_date")).rangeBetween(-days, days)
+    daily = rows.groupBy(*keys, "invoice_date").agg(*(count.alias(name) for name, count in counts.items()))
+    return daily.withColumns({name: F.sum(name).over(nearby) for name in counts})
 
 
 def amount_outliers(silver: DataFrame, min_rows: int = 10, factor: int = 20) -> DataFrame:

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from payloom.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from payloom.sources.inputs import read_history
 from payloom.storage.table import Table, Warehouse
 from tests.messy import write_messy_tables
-from tests.support import spark_settings, write_tables
+from tests.support import LARGE_PLANS, spark_settings, write_tables
+
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -65,8 +68,7 @@ def data_dir(request):
 
 @pytest.fixture
 def large_plans(spark):
-    """Make small tables take the plans for large, skewed ones."""
-    with spark_settings(spark, {SMALL_TABLE_BYTES: 0, HOT_KEY_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with spark_settings(spark, LARGE_PLANS):
         yield
 
 

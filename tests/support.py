@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame
 from payloom.erp import Erp
 from payloom.operators.frames import small_frame
 from payloom.schema import COMMON_COLUMNS, COMMON_TYPES
+from payloom.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from payloom.sources.inputs import OWN_COLUMN_ROLES
 from payloom.sources.schemas import DECLARED, as_ddl
 from payloom.sql_definitions import sql_definition
 from payloom.storage import files
 
+# Settings that make small tables take the plans for large, skewed ones.
+LARGE_PLANS = {SMALL_TABLE_BYTES: 0, HOT_KEY_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

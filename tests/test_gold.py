@@ -36,7 +36,9 @@ def test_conversion(spark, last_year):
         ("USD", None, "500000.01", "500000.01", True),
         ("usd", date(2025, 1, 13), "1", None, None),
     ]
-    rows = (invoice(SAP, currency_code=code, invoice_date=day, invoice_amount=amount) for code, day, amount, *_ in cases)
+    rows = (
+        invoice(SAP, currency_code=code, invoice_date=day, invoice_amount=amount) for code, day, amount, *_ in cases
+    )
     converted = RateCalendar(small_frame(spark, rates, as_ddl(DECLARED["fx_rates"]))).convert(history_of(spark, rows))
     assert bag(converted.select("currency_code", "invoice_date", "amount_usd", "is_high_value")) == bag(
         (code, day, usd and Decimal(usd), is_high) for code, day, _, usd, is_high in cases

@@ -53,16 +53,18 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, large_plans, how, match
 def test_group_stats(skewed, either_plan):
     rows, frame = skewed
     groups = values_by_key(rows)
-    result = with_group_stats(frame, ["key"], {"sum": F.sum("value")}, {"alike": "value"})
-    assert bag(result) == bag((key, at, value, sum(groups[key]), groups[key].count(value)) for key, at, value in rows)
+    result = with_group_stats(frame, ["key"], {"sum": F.sum("value")}, frequencies_of=["value"])
+    assert bag(result) == bag(
+        (key, position, value, sum(groups[key]), groups[key].count(value) / max(Counter(groups[key]).values()))
+        for key, position, value in rows
+    )
 
 
 @pytest.mark.parametrize(("combine", "plain"), [(F.max, max), (F.sum, sum)], ids=["max", "sum"])
 def test_running_aggregates(skewed, either_plan, combine, plain):
     rows, frame = skewed
-    result = with_preceding(
-        frame, "so_far", combine, F.col("value"), keys=["key"], order=[F.asc("position")], block=F.expr("position DIV 7")
-    )
+    order, block = [F.asc("position")], F.expr("position DIV 7")
+    result = with_preceding(frame, "so_far", combine, F.col("value"), keys=["key"], order=order, block=block)
     earlier = [[value for other, _, value in rows[:position] if other == key] for key, position, _ in rows]
     assert bag(result) == bag((*row, plain(values) if values else None) for row, values in zip(rows, earlier))
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom.functions.dates import seconds_between, timestamp
-from payloom.functions.parsing import csv_fields, csv_value, json_entries, json_record, typed_value
+from payloom.functions.parsing import csv_fields, json_entries, json_record, typed_value
 from payloom.functions.text import sql_string
 from payloom.operators.frames import small_frame
 
@@ -56,10 +56,8 @@ def test_csv_fields_survive_a_round_trip(spark):
 
     records = [["".join(dice.choices(signs, k=dice.randrange(4))) for _ in range(3)] for _ in range(5000)]
     records.append(["a", '"x,' * 50_000, "c"])
-    expected = {",".join(map(written, record)): tuple(value or None for value in record) for record in records}
-    lines = small_frame(spark, zip(expected), "text string").withColumn("fields", csv_fields(F.col(TEXT)))
-    values = F.struct(*(csv_value("fields", position) for position in range(3)))
-    assert dict(lines.select(TEXT, values).collect()) == expected
+    expected = {",".join(map(written, record)): record for record in records}
+    assert read(spark, expected, csv_fields(F.col(TEXT))) == expected
 
 
 def test_every_short_line_is_split_rightly_or_refused_for_its_quotes(spark):

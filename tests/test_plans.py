@@ -71,8 +71,9 @@ def test_a_restarted_run_skips_finished_stages(spark, messy_dir, warehouse):
 def test_the_next_run_takes_new_deliveries_and_the_released_backlog(spark, tmp_path, warehouse):
     def extract(name, *vendors):
         """Made-up lines that tie in id, number, creation and arrival."""
+        file = {"file_name": name, "arrived_at": WORKDAY_SIGN_OFF}
         return [
-            {"file_name": name, "line_no": number, "arrived_at": WORKDAY_SIGN_OFF, "raw_line": f"1,R,{vendor}" + "," * 13}
+            file | {"line_no": number, "raw_line": f"1,R,{vendor}" + "," * 13}
             for number, vendor in enumerate(vendors, start=2)
         ]
 

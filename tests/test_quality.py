@@ -19,13 +19,18 @@ from tests.support import assert_matches_sql, assert_near_ranks, bag, column, hi
 @pytest.mark.parametrize("name", SUITES)
 def test_sound_rows_pass_every_suite(spark, warehouse, name):
     suite = SUITES[name]
-    assert all_passed(run_suite(suite, build_silver(history_of(spark, map(invoice, ERPS)), suite.definition), warehouse))
+    silver = build_silver(history_of(spark, map(invoice, ERPS)), suite.definition)
+    assert all_passed(run_suite(suite, silver, warehouse))
     assert suite.details(warehouse).read().isEmpty()
 
 
 @pytest.mark.parametrize(
     ("name", "violations"),
-    [("refresh", [1, 3, 2, 1, 1, 2, 1, 2, 2]), ("traceable", [1, 2, 2, 2, 1, 2]), ("onboarding", [2, 4, 2, 1, 1, 2, 1])],
+    [
+        ("refresh", [1, 3, 2, 1, 1, 2, 1, 2, 2]),
+        ("traceable", [1, 2, 2, 2, 1, 2]),
+        ("onboarding", [2, 4, 2, 1, 1, 2, 1]),
+    ],
 )
 def test_every_check_can_fail(spark, warehouse, name, violations):
     unprocessed = [
@@ -46,7 +51,8 @@ def test_a_check_that_cannot_run_fails_alone(spark, warehouse):
 
 
 def test_findings_add_up_to_the_verdicts(spark, messy_dir):
-    totals = silver_validation_findings(spark, messy_dir).groupBy("check_no").agg(F.sum("violations").alias("violations"))
+    findings = silver_validation_findings(spark, messy_dir)
+    totals = findings.groupBy("check_no").agg(F.sum("violations").alias("violations"))
     verdicts = "SELECT check_no, violations FROM ${silver_validation_suite} WHERE NOT passed"
     assert_matches_sql(totals, messy_dir, expand(verdicts))
 

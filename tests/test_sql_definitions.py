@@ -1,5 +1,6 @@
 """Every job that has an SQL definition of its name returns exactly that definition's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
@@ -7,7 +8,7 @@ from pkgutil import iter_modules
 import pytest
 
 import payloom
-from tests.support import assert_as_defined
+from tests.support import LARGE_PLANS, assert_as_defined, spark_settings
 
 
 def _defined_jobs():
@@ -19,16 +20,30 @@ def _defined_jobs():
                 yield job
 
 
-pytestmark = pytest.mark.parametrize("job", list(_defined_jobs()), ids=lambda job: job.__name__)
+JOBS = list(_defined_jobs())
 
+CASES = {
+    "sample tables": ("sample_dir", {}),
+    "messy tables": ("messy_dir", {}),
+    "messy tables, large plans": ("messy_dir", LARGE_PLANS),
+    "empty tables": ("empty_dir", {}),
+}
 
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_as_defined(job(spark, sample_dir), sample_dir, job.__name__)
 
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark):
+    """The outcome of comparing each selected job. Small jobs mostly wait, so several run at a time."""
+    fixture, settings = CASES[request.param]
+    data_dir = request.getfixturevalue(fixture)
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
 
-def test_on_messy_tables_with_plans_for_large_data(spark, messy_dir, large_plans, job):
-    assert_as_defined(job(spark, messy_dir), messy_dir, job.__name__)
+    def compare(job):
+        assert_as_defined(job(spark, data_dir), data_dir, job.__name__)
 
+    with spark_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in JOBS if job in selected}
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_as_defined(job(spark, empty_dir), empty_dir, job.__name__)
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_returns_the_rows_of_its_definition(comparisons, job):
+    comparisons[job].result()

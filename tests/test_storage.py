@@ -15,7 +15,7 @@ from tests.support import bag, column, stopped_before_commit_to
 
 
 def keyed(spark, *rows):
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS rows (key, value)").selectExpr("int(key) AS key", "value")
+    return spark.sql(f"SELECT int(key) AS key, value FROM VALUES {', '.join(rows)} AS rows (key, value)")
 
 
 def test_reading_a_missing_table_says_so(table):

@@ -70,8 +70,8 @@ def test_high_value_alerts(run_with_a_stop, table, messy_dir, rates):
 
 @pytest.mark.parametrize("stop_at", ["totals", "counted"])
 def test_vendor_spend(run_with_a_stop, warehouse, messy_dir, rates, stop_at):
-    totals, counted = warehouse.table("totals"), warehouse.table("counted")
-    run_with_a_stop(lambda streams: track_vendor_spend(streams.history(), rates, totals, counted), warehouse.table(stop_at))
+    totals, counted, stopped = map(warehouse.table, ("totals", "counted", stop_at))
+    run_with_a_stop(lambda streams: track_vendor_spend(streams.history(), rates, totals, counted), stopped)
     assert_as_defined(totals.read(), messy_dir, "stream_gold_vendor_spend")
 
 
