@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.money import MONEY
+from payloom.operators.joins import salted_join
 from payloom.session import all_at_once
 from payloom.silver.rules import build_silver
 from payloom.sources.inputs import Inputs
@@ -28,22 +29,23 @@ class RateCalendar:
 
         next_change = F.lead("rate_date").over(Window.partitionBy("currency_code").orderBy("rate_date"))
         periods = fx_rates.withColumn("until", F.coalesce(F.date_sub(next_change, 1), self._last_day))
-        days = periods.selectExpr(
-            "currency_code AS rate_currency", "explode(sequence(rate_date, until)) AS rate_day", "usd_rate AS rate"
-        )
-        most_rows = currencies * ((last_day - first_day).days + 1) if currencies else 0
-        self._days = F.broadcast(days) if most_rows <= _BROADCAST_ROWS else days.hint("merge")
+        self._days = periods.selectExpr("currency_code", "explode(sequence(rate_date, until)) AS rate_day", "usd_rate")
+        self._most_rows = currencies * ((last_day - first_day).days + 1) if currencies else 0
 
     def convert(self, invoices: DataFrame) -> DataFrame:
         """Add ``usd_rate``, ``amount_usd`` and ``is_high_value``. Without a rate all three are null."""
-        invoice_date = F.col("invoice_date")
-        day = F.when(invoice_date > self._last_day, self._last_day).otherwise(invoice_date)
+        invoice_date, keys = F.col("invoice_date"), ["currency_code", "rate_day"]
+        rate_day = F.when(invoice_date > self._last_day, self._last_day).otherwise(invoice_date)
+        dated = invoices.withColumn("rate_day", rate_day)
+        if self._most_rows <= _BROADCAST_ROWS:
+            rated = dated.join(F.broadcast(self._days), keys, "left")
+        else:
+            # Spark would judge the calendar by the size of the rate table, and broadcast it after all.
+            rated = salted_join(dated, self._days.hint("merge"), keys, "left")
         return (
-            invoices.join(self._days, F.expr("currency_code = rate_currency") & (day == F.col("rate_day")), "left")
-            .withColumn("usd_rate", F.expr("IF(currency_code = 'USD', CAST(1 AS DECIMAL(12,6)), rate)"))
+            rated.selectExpr(*invoices.columns, "IF(currency_code = 'USD', 1BD, usd_rate) AS usd_rate")
             .withColumn("amount_usd", F.expr(f"CAST(round(invoice_amount * usd_rate, 2) AS {MONEY})"))
             .withColumn("is_high_value", F.expr(f"amount_usd > {HIGH_VALUE_USD}"))
-            .drop("rate_currency", "rate_day", "rate")
         )
 
 

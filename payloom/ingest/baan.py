@@ -16,8 +16,8 @@ from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
 from payloom.sources.streams import StreamInputs, file_stream
 from payloom.storage.scratch import materialize
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
-from payloom.streaming.runner import Batch, run_stream
 
 IS_RECORD = "line_no != 1 AND raw_line != ''"
 
@@ -42,8 +42,11 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
 
 def ingest_lines(lines: DataFrame, bronze: Table, quarantine: Table, interval: str | None = None) -> None:
     """Append a stream of extract lines to Bronze, and the rejected ones to the quarantine."""
-    judged = judge_lines(lines.where(IS_RECORD))
-    run_stream(judged, bronze, lambda batch: _store(batch, batch.rows, bronze, quarantine), interval=interval)
+
+    def apply(batch: Batch) -> None:
+        _load(batch, batch.rows, bronze, quarantine)
+
+    run_stream(lines, bronze, apply, interval=interval)
 
 
 def ingest_files(landing: str, bronze: Table, quarantine: Table, interval: str | None = None) -> None:
@@ -61,7 +64,7 @@ def ingest_files(landing: str, bronze: Table, quarantine: Table, interval: str |
     )
 
     def apply(batch: Batch) -> None:
-        _store(batch, judge_lines(_number_lines(batch.rows).where(IS_RECORD)), bronze, quarantine)
+        _load(batch, _number_lines(batch.rows), bronze, quarantine)
 
     run_stream(text, bronze, apply, interval=interval)
 
@@ -84,10 +87,14 @@ def _number_lines(text: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_name", "id + shift AS line_no", "arrived_at", "raw_line")
 
 
-def _store(batch: Batch, judged: DataFrame, bronze: Table, quarantine: Table) -> None:
+def _load(batch: Batch, lines: DataFrame, bronze: Table, quarantine: Table) -> None:
+    judged = judge_lines(lines.where(IS_RECORD)).persist()
     accepted = accepted_rows(judged)
     rejected = judged.where("reason IS NOT NULL").select("file_name", "line_no", "arrived_at", "raw_line", "reason")
-    all_at_once(bronze.spark, lambda: batch.append(bronze, accepted), lambda: batch.append(quarantine, rejected))
+    try:
+        all_at_once(bronze.spark, lambda: batch.append(bronze, accepted), lambda: batch.append(quarantine, rejected))
+    finally:
+        judged.unpersist()
 
 
 def baan_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from payloom.operators.frames import first_per_key
 from payloom.per_source import is_from
 from payloom.session import all_at_once
 from payloom.sources.streams import StreamInputs
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
-from payloom.streaming.runner import Batch, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ def _ingest(judged: DataFrame, columns: list[str], bronze: Table, quarantine: Ta
         )
         all_at_once(bronze.spark, lambda: _append_new(bronze, accepted), lambda: _append_new(quarantine, rejected))
 
-    run_stream(judged, bronze, apply, interval=interval)
+    run_stream(judged, bronze, apply, cache=True, interval=interval)
 
 
 def _append_new(table: Table, records: DataFrame) -> None:

@@ -83,6 +83,7 @@ def _split_by_deletions(cuts: DataFrame) -> DataFrame:
 
 
 def _compare(cuts: DataFrame) -> DataFrame:
+    """The hint keeps Spark from broadcasting the cuts, whose size it takes to be that of the texts."""
     shorter = cuts.where("is_own").selectExpr("bucket", "text AS other")
     return (
         cuts.join(shorter.hint("merge"), "bucket")

@@ -26,17 +26,35 @@ def join_per_key(
 ) -> DataFrame:
     """Join ``rows`` to a frame that has one row, or a bounded few, for each key.
 
-    A small ``per_key`` is broadcast. Otherwise the rows of hot keys are salted with the partition they
-    come from, which also spreads identical rows and is the same when a task is run again, and their
-    partners are repeated for every salt. ``how`` is inner, left, left_semi or left_anti.
+    A small ``per_key`` is broadcast, and a larger one takes the salted join. ``how`` is inner, left, left_semi
+    or left_anti.
     """
     if is_small(per_key):
-        per_key = F.broadcast(per_key)
-    elif (hot := find_hot_keys(rows, keys)) is not None:
-        salts = shuffle_partitions(rows.sparkSession)
-        rows = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-        last_salt = F.when(hot, salts - 1).otherwise(0)
-        per_key = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        keys = [*keys, "_salt"]
-    joined = null_safe_join(rows, per_key, keys, how) if match_nulls else rows.join(per_key, list(keys), how)
-    return joined.drop("_salt")
+        return _join(rows, F.broadcast(per_key), keys, how, match_nulls)
+    return salted_join(rows, per_key, keys, how, match_nulls=match_nulls)
+
+
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A join that spreads the ``rows`` of hot keys over all tasks, and repeats their partners for each.
+
+    The salt is the partition that a row comes from. That spreads identical rows too, and is the same when a
+    task is run again.
+    """
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return _join(rows, per_key, keys, how, match_nulls)
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    return _join(salted, repeated, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    return null_safe_join(left, right, keys, how) if match_nulls else left.join(right, list(keys), how)

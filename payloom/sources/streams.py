@@ -9,11 +9,16 @@ from payloom.sources.schemas import DECLARED, as_ddl, stored_names
 from payloom.storage.files import is_file, source_files
 from payloom.storage.scratch import scratch_folder
 
+# A large backlog is worked off in batches of this size, so that a stop loses only so much work.
+_BYTES_PER_BATCH = 256 * 1024**3
+
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark would skip those dated a week before the newest."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 class StreamInputs(Inputs):

@@ -50,19 +50,21 @@ def run_stream(
     apply: Callable[[Batch], None],
     *,
     output_mode: str = "append",
+    cache: bool = False,
     interval: str | None = None,
 ) -> None:
     """Feed a stream's batches to ``apply``, keeping the stream's checkpoint beside ``table``.
 
     Without ``interval`` it takes what has arrived and returns, and the next call goes on from there. With
-    an interval such as ``"30 seconds"`` it keeps running.
+    an interval such as ``"30 seconds"`` it keeps running. Use ``cache`` if ``apply`` reads costly rows repeatedly.
     """
     checkpoint = f"{table.path}/checkpoint"
     if _LAST_BATCH in table.progress() and not files.exists(table.spark, checkpoint):
         raise StorageError(f"{checkpoint} is gone, so new input can't be told from old; start a new table")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        rows.persist()
+        if cache:
+            rows.persist()
         try:
             apply(Batch(number, rows))
         finally:

@@ -62,9 +62,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes to the table don't affect the returned frame."""
-        commit = self._last_commit()
-        if not commit.version:
-            raise StorageError(f"there is no table at {self.path}")
+        commit = self._existing_commit()
         return self._rows(commit, commit.parts)
 
     def replace(
@@ -96,7 +94,7 @@ class Table:
 
     def note_progress(self, progress: Progress) -> None:
         """Record progress that changed no rows."""
-        commit = self._last_commit()
+        commit = self._existing_commit()
         self._commit(commit, commit.parts, progress)
 
     def merge(
@@ -148,12 +146,12 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the small files of many appends as few, keeping rows and progress."""
-        commit = self._last_commit()
-        self._commit(commit, [self._write(commit, self.read())], None)
+        commit = self._existing_commit()
+        self._commit(commit, [self._write(commit, self._rows(commit, commit.parts))], None)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the table no longer reads, for whoever applies the retention policy."""
-        used = {_folder_of(part) for part in self._last_commit().parts}
+        """The data folders that the table doesn't read: earlier states, and writes stopped or still running."""
+        used = {_folder_of(part) for part in self._existing_commit().parts}
         return [f"{self._data}/{name}" for name in sorted(files.names_in(self.spark, self._data)) if name not in used]
 
     def _files_holding(self, commit: _Commit, candidates: Sequence[str], keys: DataFrame) -> list[str]:
@@ -188,6 +186,12 @@ class Table:
         path = files.last_match(self.spark, f"{self.path}/commits/*.json")
         return _Commit(**json.loads(files.read_text(self.spark, path))) if path else _Commit()
 
+    def _existing_commit(self) -> _Commit:
+        commit = self._last_commit()
+        if not commit.version:
+            raise StorageError(f"there is no table at {self.path}")
+        return commit
+
     def _commit(self, base: _Commit, parts: Sequence[str], progress: Progress | None) -> None:
         noted = {**base.progress, **(progress or {})}
         commit = replace(base, version=base.version + 1, parts=parts, progress=noted)

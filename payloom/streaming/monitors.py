@@ -17,8 +17,8 @@ from payloom.schema import REQUIRED_COLUMNS, UNKNOWN
 from payloom.silver.rules import STANDARD
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
-from payloom.streaming.runner import run_stream
 
 LATE_AFTER = timedelta(hours=48)
 
@@ -60,7 +60,10 @@ def raise_alerts(history: DataFrame, rates: RateCalendar, table: Table, interval
 
 
 def _keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], interval: str | None) -> None:
-    run_stream(totals, table, lambda batch: table.upsert(batch.rows, keys), output_mode="update", interval=interval)
+    def apply(batch: Batch) -> None:
+        table.upsert(batch.rows, keys)
+
+    run_stream(totals, table, apply, output_mode="update", cache=True, interval=interval)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from payloom.ingest.sap import IS_DELETE, latest_changes, live_rows
 from payloom.schema import SILVER_COLUMNS
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD
 from payloom.sources.streams import BackfillInputs, StreamInputs
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
-from payloom.streaming.runner import Batch, run_stream
 
 APPEND_ONLY_ERPS = (SAP, ORACLE, WORKDAY)
 

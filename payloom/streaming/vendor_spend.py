@@ -10,8 +10,8 @@ from payloom.schema import PENDING, VENDOR
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, latest_baan
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import BackfillInputs
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
-from payloom.streaming.runner import Batch, run_stream
 
 
 def track_vendor_spend(
@@ -44,7 +44,7 @@ def track_vendor_spend(
         batch.merge(totals, differences, VENDOR, _add_up)
         batch.merge(counted_baan, baan, ["invoice_number"], latest_baan)
 
-    run_stream(arrivals, totals, apply, interval=interval)
+    run_stream(arrivals, totals, apply, cache=True, interval=interval)
 
 
 def _takeovers(counted: DataFrame, challengers: DataFrame) -> DataFrame:
