@@ -11,9 +11,6 @@ from payloom.storage.table import Table, Warehouse
 from tests.messy import write_messy_tables
 from tests.support import LARGE_PLANS, spark_settings, write_tables
 
-# Thousands of tiny queries never repay the JVM's optimizing compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +19,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
