@@ -83,7 +83,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select(*block, (through_block - F.col("last_id")).alias("shift"))
     )
-    numbered = join_per_key(lines, shifts, block)
+    numbered = join_per_key(lines, materialize(shifts), block)
     return numbered.selectExpr("file_name", "id + shift AS line_no", "arrived_at", "raw_line")
 
 

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.joins import join_per_key
+from payloom.operators.joins import join_per_key, salted_join
 from payloom.settings import shuffle_partitions
 from payloom.storage.scratch import materialize
 
@@ -74,11 +74,12 @@ def _cuts(texts: DataFrame) -> DataFrame:
 
 
 def _split_by_deletions(cuts: DataFrame) -> DataFrame:
-    """Finer buckets. A position past the end deletes nothing."""
+    """Finer buckets. A position past the end deletes nothing; in a run of one letter, all delete the same."""
     return (
         cuts.selectExpr("*", "explode(sequence(1, length(free) + 1)) AS p")
         .selectExpr("*", "explode(sequence(p + 1, greatest(p, length(free)) + 1)) AS q")
         .selectExpr("text", "is_own", "xxhash64(bucket, overlay(overlay(free, '', q, 1), '', p, 1)) AS bucket")
+        .distinct()
     )
 
 
@@ -86,7 +87,7 @@ def _compare(cuts: DataFrame) -> DataFrame:
     """The hint keeps Spark from broadcasting the cuts, whose size it takes to be that of the texts."""
     shorter = cuts.where("is_own").selectExpr("bucket", "text AS other")
     return (
-        cuts.join(shorter.hint("merge"), "bucket")
+        salted_join(cuts, shorter.hint("merge"), ["bucket"])
         .where("text != other")
         .selectExpr(
             "least(text, other) AS a",

@@ -1,5 +1,6 @@
 """The check suites that follow a Silver refresh, and how they are run."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from payloom.silver.rules import STANDARD, TRACEABLE, Definition
 from payloom.sources.inputs import Inputs
 from payloom.storage.table import Progress, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -143,7 +146,9 @@ def _findings(find: Finder, subject: Subject) -> DataFrame:
 def _publish_and_check(warehouse: Warehouse, data_dir: str, suite: Suite) -> DataFrame:
     definition = suite.definition
     silver = publish_silver(Inputs(warehouse.spark, data_dir), warehouse.table(definition.table), definition)
-    return run_suite(suite, silver, warehouse)
+    verdicts = run_suite(suite, silver, warehouse)
+    log.info("the %s suite %s", suite.name, "passed" if all_passed(verdicts) else "failed")
+    return verdicts
 
 
 def silver_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,11 @@ def test_close_pairs_finds_exactly_the_true_pairs(spark, crowd_size):
     assert bag(found) == bag(pair for pair in distances if pair[2] <= 2)
 
 
+def test_close_pairs_copes_with_long_runs_of_one_letter(spark, either_plan):
+    texts = [chr(ord("A") + number) + "z" * 300 for number in range(40)]
+    assert close_pairs(small_frame(spark, zip(texts), "text string")).count() == math.comb(40, 2)
+
+
 def test_samples_have_exact_sizes_and_count_copies_separately(spark):
     sizes = {"one": 1, "ten": 10, "eleven": 11, None: 6000}
     rows = [(stratum, 0 if number % 2 else number) for stratum, size in sizes.items() for number in range(1, size + 1)]
