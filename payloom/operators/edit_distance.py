@@ -15,9 +15,11 @@ from payloom.operators.joins import join_per_key, salted_join
 from payloom.settings import shuffle_partitions
 from payloom.storage.scratch import materialize
 
-MAX_EDITS = 2
-
 _SEGMENTS = 6
+_LONG_TEXT = 64
+
+# Gives -1 for more than two edits.
+_DISTANCE = "levenshtein(a, b, 2)"
 
 # How much longer the two free segments can be in the longer text of a pair. For neighbouring segments
 # only the sum matters, which also covers two edits within one segment.
@@ -28,15 +30,19 @@ _GROWTH_APART = (*_GROWTH_OF_NEIGHBOURS, (0, 1), (1, -1))
 def close_pairs(texts: DataFrame, crowd_size: int = 32) -> DataFrame:
     """Every pair ``a`` < ``b`` of values of the column ``text`` at an ``edit_distance`` of 1 or 2.
 
-    ``crowd_size`` is the number of texts with one rest above which they are split further.
+    Texts with one rest are split further if there are more than ``crowd_size``. Splitting costs each text the
+    square of its free characters, so beyond ten of those the bar rises in step. Either way the work per text
+    depends on its length, and not on how many texts there are.
     """
     distinct = materialize(texts.select("text").dropna().distinct())
     cuts = _cuts(distinct.repartition(shuffle_partitions(texts.sparkSession), "text"))
-    crowded = materialize(cuts.where("is_own").groupBy("bucket").count().where(F.col("count") > crowd_size))
-    pairs = _compare(join_per_key(cuts, crowded, ["bucket"], "left_anti"))
+    sizes = cuts.where("is_own").groupBy("bucket", F.length("free").alias("width")).count()
+    crowded = materialize(sizes.where(f"count > {crowd_size} * greatest(1, pow(width / 10, 2))").select("bucket"))
+    pairs = _likely_pairs(join_per_key(cuts, crowded, ["bucket"], "left_anti"))
     if not crowded.isEmpty():
-        pairs = pairs.union(_compare(_split_by_deletions(join_per_key(cuts, crowded, ["bucket"], "left_semi"))))
-    return pairs.distinct()
+        pairs = pairs.union(_likely_pairs(_split_by_deletions(join_per_key(cuts, crowded, ["bucket"], "left_semi"))))
+    # Unlike a filter, the explode isn't moved ahead of the distinct.
+    return pairs.distinct().withColumn("edit_distance", F.explode(F.expr(f"array_remove(array({_DISTANCE}), -1)")))
 
 
 def _cuts(texts: DataFrame) -> DataFrame:
@@ -83,16 +89,13 @@ def _split_by_deletions(cuts: DataFrame) -> DataFrame:
     )
 
 
-def _compare(cuts: DataFrame) -> DataFrame:
-    """The hint keeps Spark from broadcasting the cuts, whose size it takes to be that of the texts."""
-    shorter = cuts.where("is_own").selectExpr("bucket", "text AS other")
+def _likely_pairs(cuts: DataFrame) -> DataFrame:
+    """The close pairs within each bucket. Long texts are all let through, to be compared once per pair later."""
+    # Spark takes the cuts to be as small as the texts, and would broadcast them without the hint.
+    shorter = cuts.where("is_own").selectExpr("bucket", "text AS other").hint("merge")
     return (
-        salted_join(cuts, shorter.hint("merge"), ["bucket"])
+        salted_join(cuts, shorter, ["bucket"])
         .where("text != other")
-        .selectExpr(
-            "least(text, other) AS a",
-            "greatest(text, other) AS b",
-            f"levenshtein(text, other, {MAX_EDITS}) AS edit_distance",
-        )
-        .where("edit_distance > 0")
+        .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
+        .where(f"length(a) > {_LONG_TEXT} OR {_DISTANCE} > 0")
     )

@@ -159,7 +159,13 @@ def test_close_pairs_finds_exactly_the_true_pairs(spark, crowd_size):
 
 def test_close_pairs_copes_with_long_runs_of_one_letter(spark, either_plan):
     texts = [chr(ord("A") + number) + "z" * 300 for number in range(40)]
-    assert close_pairs(small_frame(spark, zip(texts), "text string")).count() == math.comb(40, 2)
+    too_far = "z111" + "z" * 297
+    assert close_pairs(small_frame(spark, zip([*texts, too_far]), "text string")).count() == math.comb(40, 2)
+
+
+def test_equal_deletions_from_a_run_give_each_pair_once(spark):
+    texts = small_frame(spark, [(chr(ord("A") + number) + "z" * 40,) for number in range(40)], "text string")
+    assert close_pairs(texts, crowd_size=0).count() == math.comb(40, 2)
 
 
 def test_samples_have_exact_sizes_and_count_copies_separately(spark):
