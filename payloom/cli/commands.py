@@ -31,7 +31,8 @@ from payloom.streaming.silver import APPEND_ONLY_ERPS, append_to_silver, follow_
 
 def run(context: Context) -> None:
     """Ingest all new deliveries, rebuild and check Silver, publish Gold and summarize the run."""
-    _show(LandingRun(context.inputs.given, context.warehouse, context.args.run_id, context.args.signed_off_at).run())
+    args, cleared = context.args, erps_named(context.args.sources)
+    _show(LandingRun(context.inputs.given, context.warehouse, args.run_id, args.signed_off_at, cleared).run())
     _show(REFRESH_SUITE.verdicts(context.warehouse).read().orderBy("check_no"))
 
 
@@ -115,8 +116,10 @@ def ingest_oracle(context: Context) -> None:
 
 def ingest_workday(context: Context) -> None:
     """Append the new hourly batches to Workday's Bronze table, once data sharing is signed off."""
-    args, records = context.args, context.streams.table("hourly_batch_records")
-    hourly.ingest_workday(records, *context.inputs.ingest_targets(WORKDAY), args.signed_off_at, args.interval)
+    args = context.args
+    if hourly.is_signed_off(args.signed_off_at):
+        records = context.streams.table("hourly_batch_records")
+        hourly.ingest_workday(records, *context.inputs.ingest_targets(WORKDAY), args.signed_off_at, args.interval)
 
 
 def ingest_sap(context: Context) -> None:

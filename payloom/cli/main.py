@@ -51,7 +51,7 @@ _BATCH = ("--input", "--input-in-catalog")
 _STREAM = ("--input", "--interval", "--files-per-batch")
 
 _COMMANDS = {
-    commands.run: ("--input", "--run-id", "--signed-off-at"),
+    commands.run: ("--input", "--run-id", "--signed-off-at", "--sources"),
     commands.silver: (*_BATCH, "--definition", "--sources", "--catalog-table"),
     commands.silver_refresh: (*_BATCH, "--definition", "--sources", "--loaded-before", "--full"),
     commands.silver_mapped: (*_BATCH, "--sheet"),

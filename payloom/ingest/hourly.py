@@ -48,6 +48,14 @@ def ingest_oracle(records: DataFrame, bronze: Table, quarantine: Table, interval
     _ingest(judged, list(ORACLE.bronze_types), bronze, quarantine, interval)
 
 
+def is_signed_off(signed_off_at: datetime | None) -> bool:
+    """Whether Workday's data sharing has been signed off by now. Warns if not."""
+    if signed_off_at and as_utc(signed_off_at) <= as_utc(datetime.now(timezone.utc)):
+        return True
+    log.warning("Workday's records stay in landing until data sharing is signed off")
+    return False
+
+
 def ingest_workday(
     records: DataFrame,
     bronze: Table,
@@ -61,8 +69,7 @@ def ingest_workday(
     waits where it landed. The first run afterwards releases it, marked ``was_held`` and loaded as of the
     sign-off.
     """
-    if signed_off_at is None or as_utc(signed_off_at) > as_utc(datetime.now(timezone.utc)):
-        log.warning("Workday's records stay in landing until data sharing is signed off")
+    if not is_signed_off(signed_off_at):
         return False
     arrived_at, sign_off = F.col("arrived_at"), timestamp(signed_off_at)
     judged = judge_records(records, WORKDAY).withColumns(

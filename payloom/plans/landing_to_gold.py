@@ -1,18 +1,19 @@
 """The whole flow from one entry point: ingest new deliveries, rebuild and check Silver, publish Gold."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, ERPS, ORACLE, SAP, Erp
+from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY, Erp
 from payloom.functions.money import total
 from payloom.gold.enrich import Lookups
 from payloom.gold.publish import GOLD_TABLE, publish_gold
 from payloom.ingest.baan import ingest_lines
 from payloom.ingest.bronze import ExtendedInputs
-from payloom.ingest.hourly import WORKDAY_SIGN_OFF, ingest_oracle, ingest_workday
+from payloom.ingest.hourly import WORKDAY_SIGN_OFF, ingest_oracle, ingest_workday, is_signed_off
 from payloom.operators.frames import union_all
 from payloom.per_source import source_names
 from payloom.quality.suites import REFRESH_SUITE, run_suite
@@ -38,9 +39,17 @@ class LandingRun:
         warehouse: where the extended Bronze tables and all results go.
         run_id: any name for this run, such as its date.
         signed_off_at: when Workday's data sharing was signed off. Without it, its deliveries wait.
+        cleared: the systems to ingest and to take into Silver.
     """
 
-    def __init__(self, given: Inputs, warehouse: Warehouse, run_id: str, signed_off_at: datetime | None = None):
+    def __init__(
+        self,
+        given: Inputs,
+        warehouse: Warehouse,
+        run_id: str,
+        signed_off_at: datetime | None = None,
+        cleared: Sequence[Erp] = ERPS,
+    ):
         self._spark = given.spark
         self._inputs = ExtendedInputs(given, warehouse)
         self._landing = StreamInputs(given.spark, given.location)
@@ -48,10 +57,11 @@ class LandingRun:
         self._silver, self._gold = warehouse.table(STANDARD.table), warehouse.table(GOLD_TABLE)
         self._stamp = {"run_id": run_id}
         self._signed_off_at = signed_off_at
+        self._cleared = cleared
 
     def run(self) -> DataFrame:
         """Do the stages that aren't finished, layer by layer, and summarize the run per system."""
-        side_by_side(self._spark, self._ingest, ERPS)
+        side_by_side(self._spark, self._ingest, self._cleared)
         self._build_silver()
         all_at_once(self._spark, self._check_silver, self._build_gold)
         return self._summary()
@@ -63,7 +73,7 @@ class LandingRun:
 
     def _ingest(self, erp: Erp) -> None:
         bronze = self._warehouse.table(erp.table)
-        if not self._is_due(bronze):
+        if (erp is WORKDAY and not is_signed_off(self._signed_off_at)) or not self._is_due(bronze):
             return
         if erp is SAP:
             self._inputs.merge_sap_changes()
@@ -78,7 +88,7 @@ class LandingRun:
 
     def _build_silver(self) -> None:
         if self._is_due(self._silver):
-            rows = build_silver(self._inputs.history())
+            rows = build_silver(self._inputs.history(self._cleared))
             self._silver.replace(rows, partition_by="source_system", progress=self._stamp)
 
     def _check_silver(self) -> None:
@@ -93,7 +103,7 @@ class LandingRun:
         """Each stored table contributes flags for the figures that it knows, and one pass counts them all."""
         layers = [
             source_names(self._spark).withColumn("rejected", F.lit(False)),
-            self._inputs.history().selectExpr("source_system", "true AS input_rows"),
+            self._inputs.history(self._cleared).selectExpr("source_system", "true AS input_rows"),
             self._silver.read().selectExpr(
                 "source_system", "true AS silver_rows", f"approval_status = '{UNKNOWN}' AS unknown_status_rows"
             ),

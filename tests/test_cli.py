@@ -8,12 +8,12 @@ import pytest
 from payloom.cli.context import Context
 from payloom.cli.main import main
 from payloom.cli.reports import REPORTS
-from payloom.erp import ERPS
+from payloom.erp import ERPS, WORKDAY
 from payloom.silver.rules import TRACEABLE
 from payloom.sql_definitions import expand
 from payloom.storage.catalog import register_files, scratch_schema
 from payloom.storage.table import Warehouse
-from tests.support import add_invoices, assert_as_defined, assert_matches_sql
+from tests.support import add_invoices, assert_as_defined, assert_matches_sql, bag, column
 
 
 def payloom(warehouse, command, data_dir=None):
@@ -51,6 +51,47 @@ def test_commands_store_their_results(built, messy_dir, command, table, definiti
     assert_as_defined(built.table("silver_ap_invoices").read(), messy_dir, "silver_ap_invoices")
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-baan", "baan_latest"),
+        ("stream-sap", "sap_changed"),
+        ("suggest-accounts --train-before 2025-02-01", "account_suggestions"),
+    ],
+)
+def test_results_can_be_shown_and_compacted(built, messy_dir, capsys, command, table):
+    assert payloom(built, command, messy_dir) == 0
+    rows = bag(built.table(table).read())
+    assert [payloom(built, f"{upkeep} {table}") for upkeep in ("show", "compact", "unused")] == [0, 0, 0]
+    assert f"{built.path}/{table}/data/" in capsys.readouterr().out
+    assert rows and bag(built.table(table).read()) == rows
+
+
+def test_commands_that_need_only_the_warehouse(spark, built):
+    assert payloom(built, "forecast --train-from 2024-11-01 --train-before 2025-04-01 --days 10") == 0
+    assert built.table("high_value_expectations").read().count() == 4 * 10
+    with scratch_schema(spark) as schema:
+        assert payloom(built, f"silver-typed --typed-table {schema}.typed") == 0
+        loaded = spark.table(f"{schema}.typed").count() + spark.table(f"{schema}.typed_quarantine").count()
+    assert loaded == built.table("silver_ap_invoices").read().count()
+
+
+def test_landed_files_reach_silver_through_a_mapping_sheet(warehouse, empty_dir, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "night.csv").write_text("HEADER\nBAN-001" + "," * 15)
+    (tmp_path / "sheet.csv").write_text("a,b,c,d,e,f,g,h,i\nBaan IV,BAN_INVOICE_ID,,PO_NUMBER,,Yes,,,")
+    assert payloom(warehouse, f"ingest-baan --landing {tmp_path}/landing", empty_dir) == 0
+    assert payloom(warehouse, f"silver-mapped --sheet {tmp_path}/sheet.csv", empty_dir) == 0
+    assert column(warehouse.table("silver_ap_invoices").read(), "po_number") == ["BAN-001"]
+
+
+def test_nothing_of_workday_is_stored_before_it_is_cleared(warehouse, messy_dir):
+    assert payloom(warehouse, "ingest-workday", messy_dir) == 0
+    assert payloom(warehouse, "run --run-id monday --sources SAP", messy_dir) == 0
+    assert not warehouse.table(WORKDAY.table).exists()
+    assert set(column(warehouse.table("gold_ap_invoices").read(), "source_system")) == {"SAP"}
+
+
 def test_every_report_fits_the_stored_tables(spark, built, messy_dir):
     args = Namespace(input=messy_dir, input_in_catalog=False, warehouse=built.path, at=datetime(2025, 1, 1), seed=0)
     assert all(report(Context(spark, args)).columns for report in REPORTS.values())
