@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payloom.operators.joins import join_per_key, salted_join
 from payloom.settings import shuffle_partitions
+from payloom.storage.files import is_small
 from payloom.storage.scratch import materialize
 
 _SEGMENTS = 6
@@ -35,7 +36,10 @@ def close_pairs(texts: DataFrame, crowd_size: int = 32) -> DataFrame:
     depends on its length, and not on how many texts there are.
     """
     distinct = materialize(texts.select("text").dropna().distinct())
-    cuts = _cuts(distinct.repartition(shuffle_partitions(texts.sparkSession), "text"))
+    # Every text becomes dozens of cuts, so the texts are spread more thinly than their size would suggest.
+    spark = texts.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(distinct) else shuffle_partitions(spark)
+    cuts = _cuts(distinct.repartition(tasks, "text"))
     sizes = cuts.where("is_own").groupBy("bucket", F.length("free").alias("width")).count()
     crowded = materialize(sizes.where(f"count > {crowd_size} * greatest(1, pow(width / 10, 2))").select("bucket"))
     pairs = _likely_pairs(join_per_key(cuts, crowded, ["bucket"], "left_anti"))

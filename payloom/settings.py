@@ -1,10 +1,15 @@
 """Tuning settings, read from the Spark session. They change plans, never results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SMALL_TABLE_BYTES = "spark.payloom.smallTableBytes"
 HOT_KEY_ROWS = "spark.payloom.hotKeyRows"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def small_table_bytes(spark: SparkSession) -> int:
     """Size on disk below which a table may be broadcast, rewritten whole or taken as free of skew."""
@@ -19,4 +24,15 @@ def hot_key_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions that a shuffle starts with, before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(initial or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the session another number of shuffle partitions for the length of the block."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -1,11 +1,13 @@
 """Running a stream into stored tables so that a restart neither loses nor doubles a row."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from payloom.errors import StorageError
+from payloom.settings import using_shuffle_partitions
 from payloom.storage import files
 from payloom.storage.table import Table
 
@@ -49,14 +51,18 @@ def run_stream(
     table: Table,
     apply: Callable[[Batch], None],
     *,
-    output_mode: str = "append",
     cache: bool = False,
+    state_partitions: int | None = None,
     interval: str | None = None,
 ) -> None:
     """Feed a stream's batches to ``apply``, keeping the stream's checkpoint beside ``table``.
 
-    Without ``interval`` it takes what has arrived and returns, and the next call goes on from there. With
-    an interval such as ``"30 seconds"`` it keeps running. Use ``cache`` if ``apply`` reads costly rows repeatedly.
+    Args:
+        cache: whether ``apply`` reads a batch's rows often enough to keep them.
+        state_partitions: for an aggregating stream, its own number of shuffle partitions. Its batches hold the
+            groups that changed.
+        interval: such as ``"30 seconds"``, to keep running. Without one, the call takes what has arrived and
+            returns, and the next call goes on from there.
     """
     checkpoint = f"{table.path}/checkpoint"
     if _LAST_BATCH in table.progress() and not files.exists(table.spark, checkpoint):
@@ -71,5 +77,8 @@ def run_stream(
             rows.unpersist()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(on_batch).trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    # A stream copies the session's settings as it starts.
+    with using_shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        query = writer.foreachBatch(on_batch).trigger(**trigger).start()
+    query.awaitTermination()

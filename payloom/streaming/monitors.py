@@ -1,11 +1,5 @@
-"""Quality metrics and high-value alerts raised while Bronze rows stream in.
+"""Quality metrics and high-value alerts raised while Bronze rows stream in. Late rows always count."""
 
-Both are streaming aggregations without a watermark, so late rows always count. Their state is small: one
-entry per system and day, or per high-value invoice. Each batch writes the new totals of the keys that it
-touched, so writing a batch twice does no harm.
-"""
-
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +16,11 @@ from payloom.storage.table import Table
 
 LATE_AFTER = timedelta(hours=48)
 
+# One entry per system and day needs no more, and every partition writes state files in every batch.
+_METRICS_STATE_PARTITIONS = 4
+
+_INVOICE = ("source_system", "invoice_number")
+
 
 def daily_faults(history: DataFrame) -> DataFrame:
     """Rows per system and load date, and how many have an unknown status, gaps, an odd currency or came late."""
@@ -35,35 +34,44 @@ def daily_faults(history: DataFrame) -> DataFrame:
     )
 
 
-def alerts_per_invoice(history: DataFrame, rates: RateCalendar) -> DataFrame:
-    """One alert per system and invoice number that ever arrived with a high value. None is withdrawn."""
-    return (
-        rates.convert(history)
-        .where("is_high_value")
-        .groupBy("source_system", "invoice_number")
-        .agg(
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("amount_usd").alias("max_amount_usd"),
-            F.count("*").alias("high_rows"),
-        )
-    )
+def monitor_quality(history: DataFrame, table: Table, interval: str | None = None) -> None:
+    """Keep the daily fault counts of a streaming Bronze history in ``table``.
 
+    The counts are the state of a streaming aggregation, which the calendar bounds. Each batch brings the new
+    totals of the days that it touched, so storing a batch twice does no harm.
+    """
 
-def monitor_quality(history: DataFrame, table: Table, interval: str | None = None) -> None:
-    """Keep the daily fault counts of a streaming Bronze history in ``table``."""
-    _keep_totals(daily_faults(history), table, ["source_system", "load_date"], interval)
+    def apply(batch: Batch) -> None:
+        table.upsert(batch.rows, ["source_system", "load_date"])
+
+    totals = daily_faults(history)
+    run_stream(totals, table, apply, cache=True, state_partitions=_METRICS_STATE_PARTITIONS, interval=interval)
 
 
 def raise_alerts(history: DataFrame, rates: RateCalendar, table: Table, interval: str | None = None) -> None:
-    """Store each high-value alert of a streaming Bronze history once, and update it on re-sends."""
-    _keep_totals(alerts_per_invoice(history, rates), table, ["source_system", "invoice_number"], interval)
+    """Keep one alert in ``table`` per system and invoice number that ever arrived with a high value.
 
+    A re-send updates its alert, and a later, smaller version withdraws nothing. Alerts accumulate without end,
+    so each batch is merged with the table instead of with a second copy in Spark's state store.
+    """
+    high_rows = (
+        rates.convert(history)
+        .where("is_high_value")
+        .selectExpr(*_INVOICE, "loaded_at AS first_loaded_at", "amount_usd AS max_amount_usd", "1L AS high_rows")
+    )
 
-def _keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], interval: str | None) -> None:
     def apply(batch: Batch) -> None:
-        table.upsert(batch.rows, keys)
+        batch.merge(table, batch.rows, _INVOICE, _one_per_invoice)
+
+    run_stream(high_rows, table, apply, cache=True, interval=interval)
 
-    run_stream(totals, table, apply, output_mode="update", cache=True, interval=interval)
+
+def _one_per_invoice(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy(*_INVOICE).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("max_amount_usd").alias("max_amount_usd"),
+        F.sum("high_rows").alias("high_rows"),
+    )
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

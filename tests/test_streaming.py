@@ -58,9 +58,10 @@ def test_sap_changes(run_with_a_stop, table, messy_dir):
     assert_as_defined(live_rows(table), messy_dir, "stream_sap_changes")
 
 
-def test_quality_metrics(run_with_a_stop, table, messy_dir, either_plan):
+def test_quality_metrics(spark, run_with_a_stop, table, messy_dir, either_plan):
     run_with_a_stop(lambda streams: monitor_quality(streams.history(), table), table)
     assert_as_defined(table.read(), messy_dir, "stream_quality_monitor")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_high_value_alerts(run_with_a_stop, table, messy_dir, rates):
