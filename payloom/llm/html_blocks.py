@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML's elements, by what they mean for the text.
@@ -46,16 +47,19 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # An element that calls itself the article is believed if it has this share of the page's running text.
 _CREDIBLE_SHARE = 0.1
+# The headline's section is the smallest element around it that has this share.
+_SECTION_SHARE = 0.2
 
 
 class Zone(IntEnum):
-    """Where the page's own markup puts a block."""
+    """Where the page's own markup puts a block. The headline matters only if no element is named as the article."""
 
     FURNITURE = 0
     BESIDE_CONTENT = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
+    AWAY_FROM_HEADLINE = 2
+    UNMARKED = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Block(NamedTuple):
@@ -66,11 +70,11 @@ class Block(NamedTuple):
     """
 
     text: str
+    zone: int
     words: int
     link_density: float
     parent_share: float
     is_heading: bool
-    zone: int
 
 
 @dataclass(slots=True)
@@ -91,19 +95,24 @@ class _Element(NamedTuple):
     furniture: _Furniture | None = None
     unseen: bool = False
     link: bool = False
-    heading: bool = False
+    heading: str = ""
 
     def final_zone(self) -> Zone:
         return Zone.FURNITURE if self.furniture and not self.furniture.wraps_content else self.zone
 
 
 class _Flattener(HTMLParser):
-    """Collects ``runs``: for each block, its pieces of text with the elements that they lie in."""
+    """Collects ``runs``: for each block, its pieces of text with the elements that they lie in.
+
+    ``joints`` has, for each block with text, the number of elements that it shares with the one before.
+    """
 
     def __init__(self):
         super().__init__()
         self.runs: list[list[tuple[str, _Element]]] = [[]]
+        self.joints: list[int] = []
         self._open = [_Element()]
+        self._stayed_open = 0
         self._depths: dict[str, list[int]] = {}
         self._boxes = 0
         self._after_break = False
@@ -132,9 +141,14 @@ class _Flattener(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self.runs[-1].append((data, self._open[-1]))
-            self._after_break &= data.isspace()
+        is_blank = not data.strip()
+        if self._open[-1].unseen or is_blank and not self.runs[-1]:
+            return
+        if not self.runs[-1]:
+            self.joints.append(self._stayed_open)
+        self.runs[-1].append((data, self._open[-1]))
+        self._stayed_open = len(self._open)
+        self._after_break &= is_blank
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         outer = self._open[-1]
@@ -149,7 +163,7 @@ class _Flattener(HTMLParser):
         hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"] or "")
         unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
         link = outer.link or tag == "a" and "href" in attributes
-        heading = outer.heading or tag in _HEADINGS
+        heading = tag if tag in _HEADINGS else outer.heading
         return _Element(tag, box, parent, max(named, outer.zone), furniture, unseen, link, heading)
 
     def _depth(self, *tags: str) -> int:
@@ -159,6 +173,7 @@ class _Flattener(HTMLParser):
     def _close(self, depth: int) -> None:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop().tag].pop()
+        self._stayed_open = min(self._stayed_open, len(self._open))
 
     def _end_block(self) -> None:
         if self.runs[-1]:
@@ -199,22 +214,54 @@ def flatten(html: str) -> list[Block]:
     parser.feed(_OVERLONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
     parser.close()
 
-    measured, by_parent, by_zone = [], Counter(), Counter()
-    for run in parser.runs:
-        if words := "".join(piece for piece, _ in run).split():
-            sizes = [len(piece.strip()) for piece, _ in run]
-            element = run[sizes.index(max(sizes))][1]
-            linked = sum(size for size, (_, inside) in zip(sizes, run, strict=True) if inside.link) / sum(sizes)
-            measured.append((words, linked, element))
-            if element.final_zone() != Zone.FURNITURE:
-                by_parent[element.parent] += len(words) * (1 - linked)
-                by_zone[element.zone] += len(words) * (1 - linked)
-
+    measured = [_measure(run) for run in parser.runs if run]
+    by_parent, by_zone = Counter(), Counter()
+    for block in measured:
+        by_parent[block.element.parent] += block.running_words
+        by_zone[block.element.zone] += block.running_words
     total = by_zone.total() or 1
     content = max((zone for zone, size in by_zone.items() if size >= _CREDIBLE_SHARE * total), default=Zone.UNMARKED)
+
     blocks = []
-    for words, linked, element in measured:
-        zone = Zone.BESIDE_CONTENT if Zone.FURNITURE < element.final_zone() < content else element.final_zone()
+    for (words, linked, _, element), near in zip(measured, _with_headline(measured, parser.joints), strict=True):
+        zone = element.final_zone()
+        if Zone.FURNITURE < zone < content:
+            zone = Zone.BESIDE_CONTENT
+        elif Zone.FURNITURE < zone < Zone.ARTICLE and not near:
+            zone = Zone.AWAY_FROM_HEADLINE
         share = by_parent[element.parent] / total
-        blocks.append(Block(" ".join(words), len(words), linked, share, element.heading, int(zone)))
+        blocks.append(Block(" ".join(words), int(zone), len(words), linked, share, bool(element.heading)))
     return blocks
+
+
+class _Measured(NamedTuple):
+    """A block on its own, with the element of its longest piece of text."""
+
+    words: list[str]
+    link_density: float
+    running_words: float
+    element: _Element
+
+
+def _measure(run: list[tuple[str, _Element]]) -> _Measured:
+    words, sizes = "".join(piece for piece, _ in run).split(), [len(piece.strip()) for piece, _ in run]
+    element = run[sizes.index(max(sizes))][1]
+    linked = sum(size for size, (_, inside) in zip(sizes, run, strict=True) if inside.link) / sum(sizes)
+    return _Measured(words, linked, 0 if element.final_zone() == Zone.FURNITURE else len(words) * (1 - linked), element)
+
+
+def _with_headline(blocks: list[_Measured], joints: list[int]) -> list[bool]:
+    """The headline is the last ``h1`` in the first half of the running text; any before it is the site's name."""
+    so_far = list(accumulate((block.running_words for block in blocks), initial=0))
+    headlines = [at for at, block in enumerate(blocks) if block.element.heading == "h1" and 2 * so_far[at] < so_far[-1]]
+    if not headlines:
+        return [True] * len(blocks)
+    at = headlines[-1]
+    shared = [*list(accumulate(joints[at:0:-1], min))[::-1], max(joints), *accumulate(joints[at + 1 :], min)]
+    by_depth = Counter()
+    for depth, block in zip(shared, blocks, strict=True):
+        by_depth[depth] += 0 if block.element.heading else block.running_words
+    outward = sorted(by_depth, reverse=True)
+    gathered = zip(outward, accumulate(map(by_depth.get, outward)), strict=True)
+    section = next(depth for depth, words in gathered if words >= _SECTION_SHARE * by_depth.total())
+    return [depth >= section for depth in shared]

@@ -25,7 +25,7 @@ MEASURES = Block._fields[1:]
 
 def text_blocks(html: Column | str) -> Column:
     """A page's blocks with their measures, as an array; to be labelled for ``fit_block_tree``."""
-    block = "text: string, words: long, link_density: double, parent_share: double, is_heading: boolean, zone: int"
+    block = "text: string, zone: int, words: long, link_density: double, parent_share: double, is_heading: boolean"
 
     def compute(pages: pa.Array) -> dict:
         return {"blocks": [flatten(page) for page in pages.to_pylist()]}

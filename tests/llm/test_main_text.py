@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom.llm.decision_tree import grow_tree
-from payloom.llm.html_blocks import flatten
-from payloom.llm.main_text import default_labels, fit_block_tree, main_text, page_texts, text_blocks
+from payloom.llm.html_blocks import Zone, flatten
+from payloom.llm.main_text import MEASURES, default_labels, fit_block_tree, main_text, page_texts, text_blocks
 from tests.llm.support import applied, by_id, docs_of, made_up_words, read_rows
 
 _DICE = random.Random(0)
@@ -53,6 +53,15 @@ def test_unseen_layouts_give_their_article(spark, tree):
     assert found == dict.fromkeys(LAYOUTS, EXPECTED)
 
 
+def test_clear_markup_decides_whatever_the_other_measures_are(tree):
+    features = np.random.default_rng(0).random((3000, len(MEASURES) + 4))
+    features[:, [MEASURES.index("words"), -4, -2]] *= 100
+    features[:, MEASURES.index("link_density")] *= 0.3
+    for zone, verdict in ((Zone.FURNITURE, False), (Zone.BESIDE_CONTENT, False), (Zone.ARTICLE, True)):
+        features[:, MEASURES.index("zone")] = zone
+        assert set(tree.predict(features)) == {verdict}
+
+
 def test_empty_broken_and_very_long_pages(spark, tree):
     pages = {
         None: "",
