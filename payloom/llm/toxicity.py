@@ -78,12 +78,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
     texts = docs.select("doc_id", "text")
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = verdicts.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    toxic, harmless = (
-        verdicts.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows_per_class)
-        for side in ("toxic", "NOT toxic")
-    )
-    drawn = texts.join(F.broadcast(toxic.unionByName(harmless)), "doc_id")
+    verdicts = materialize(verdicts.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sizes, lot = dict(verdicts.groupBy("toxic").count().collect()), F.xxhash64("doc_id")
+
+    def lowest_lots(toxic: bool) -> DataFrame:
+        """Only lots that stand a chance are ranked, so that no task gathers candidates from all the others."""
+        share = (2 * max_rows_per_class + 100) / sizes.get(toxic, 1)
+        likely = verdicts.where((F.col("toxic") == toxic) & (lot < (share - 0.5) * 2.0**64))
+        return likely.orderBy(lot, "doc_id").limit(max_rows_per_class)
+
+    drawn = texts.join(F.broadcast(lowest_lots(True).unionByName(lowest_lots(False))), "doc_id")
     return first_per_key(drawn, ["doc_id"], [F.desc("text")])
 
 
