@@ -3,17 +3,20 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payloom.cli.context import Context
 from payloom.cli.reports import REPORTS
-from payloom.erp import BAAN, ORACLE, WORKDAY, erps_named
+from payloom.erp import BAAN, ORACLE, SAP, WORKDAY, erps_named
 from payloom.gold.enrich import Lookups
 from payloom.gold.publish import GOLD_TABLE, publish_gold
-from payloom.ingest import baan, hourly
+from payloom.gold.restatement import RESTATEMENT_LOG, restate_gold
+from payloom.ingest import baan, hourly, sap
 from payloom.models import accounts
 from payloom.models.forecast import Horizon, forecast_high_values
 from payloom.plans.downstream import refresh_gold
 from payloom.plans.landing_to_gold import LandingRun
+from payloom.plans.withdrawal import withdraw_loads
 from payloom.quality.suites import REFRESH_SUITE, SUITES, all_passed, run_suite
 from payloom.silver.incremental import refresh_silver
 from payloom.silver.lineage import publish_lookback
@@ -23,9 +26,10 @@ from payloom.silver.publish import publish_silver
 from payloom.silver.rules import DEFINITIONS, STANDARD, TRACEABLE
 from payloom.silver.timeline import publish_snapshots
 from payloom.silver.typed import load_typed
+from payloom.silver.withdrawn import recorded_withdrawals
 from payloom.sources.mapping_sheet import read_mapping_sheet
 from payloom.storage.catalog import CatalogTable
-from payloom.streaming import monitors, vendor_spend
+from payloom.streaming import layers, monitors, vendor_spend
 from payloom.streaming.silver import APPEND_ONLY_ERPS, append_to_silver, follow_sap_changes, keep_latest_baan
 
 
@@ -46,8 +50,9 @@ def silver(context: Context) -> None:
 def silver_refresh(context: Context) -> None:
     """Merge the newly loaded Bronze rows into the Silver table."""
     args, definition = context.args, DEFINITIONS[context.args.definition]
-    history = context.inputs.history(erps_named(args.sources))
-    refresh_silver(history, context.table(definition.table), args.loaded_before, definition, full=args.full)
+    arrivals, table = context.inputs.arrivals(erps_named(args.sources)), context.table(definition.table)
+    withdrawn = recorded_withdrawals(context.warehouse)
+    refresh_silver(arrivals, table, args.loaded_before, definition, withdrawn=withdrawn, full=args.full)
 
 
 def silver_mapped(context: Context) -> None:
@@ -80,10 +85,11 @@ def lookback(context: Context) -> None:
 
 
 def check(context: Context) -> bool:
-    """Run a check suite on the stored Silver table. The exit status is 1 if any check fails."""
+    """Run a check suite on the stored Silver table and show its evidence. The exit status is 1 if any check fails."""
     suite, name = SUITES[context.args.suite], context.args.catalog_table
     rows = context.spark.table(name) if name else context.silver(suite.definition)
     verdicts = run_suite(suite, rows, context.warehouse)
+    _show_whole(suite.evidence(context.warehouse).read().orderBy("line_no"))
     _show(verdicts.orderBy("check_no"))
     passed = all_passed(verdicts)
     print(f"{suite.name} suite: {'PASSED' if passed else 'FAILED'}")
@@ -96,13 +102,32 @@ def gold(context: Context) -> None:
 
 
 def gold_refresh(context: Context) -> None:
-    """Update Silver and then Gold from the newly loaded Bronze rows, and log the change."""
+    """Update Silver and then Gold from the newly loaded Bronze rows and any changed lookups, and log the change."""
     args, lookups = context.args, Lookups.read(context.inputs)
-    history = context.inputs.history(erps_named(args.sources))
-    log = refresh_gold(history, lookups, context.warehouse, args.loaded_before, full=args.full)
+    arrivals = context.inputs.arrivals(erps_named(args.sources))
+    log = refresh_gold(arrivals, lookups, context.warehouse, args.loaded_before, full=args.full)
     _show(log.orderBy(["refresh_no", "source_system"], ascending=[False, True]))
 
 
+def gold_restate(context: Context) -> None:
+    """Look the stored Gold rows up again if a lookup table has changed, and log their old and new values."""
+    restate_gold(Lookups.read(context.inputs), context.warehouse)
+    if (log := context.table(RESTATEMENT_LOG)).exists():
+        _show(log.read().groupBy("refresh_no").count().orderBy("refresh_no", ascending=False))
+
+
+def withdraw(context: Context) -> None:
+    """Take loads back out of Silver and Gold, restore the rows that they displaced, and keep them out from now on."""
+    inputs, streamed = context.inputs, layers.streamed_sources(context.table(STANDARD.table))
+    if streamed:
+        arrivals = layers.history_and_changes(inputs.given, erps_named(streamed))
+    else:
+        arrivals = inputs.arrivals(erps_named(context.args.sources))
+    log = withdraw_loads(context.args.loads, arrivals, Lookups.read(inputs), context.warehouse)
+    figures = ["withdrawal_no", "source_system", "action"]
+    _show(log.groupBy(*figures).count().orderBy(figures, ascending=[False, True, True]))
+
+
 def ingest_baan(context: Context) -> None:
     """Append the new CSV files of a landing folder to Baan's Bronze table."""
     baan.ingest_files(context.args.landing, *context.inputs.ingest_targets(BAAN), context.args.interval)
@@ -123,8 +148,14 @@ def ingest_workday(context: Context) -> None:
 
 
 def ingest_sap(context: Context) -> None:
-    """Merge the change feed into a current-state copy of SAP's Bronze table."""
-    context.inputs.merge_sap_changes()
+    """Take the new files of the change feed, whose changes then supersede SAP's Bronze rows."""
+    sap.ingest_changes(context.streams.table("sap_change_feed"), context.table(SAP.table), context.args.interval)
+
+
+def stream(context: Context) -> None:
+    """Feed the Silver table from all Bronze tables and SAP's changes as they arrive, and keep Gold and checks up."""
+    args, lookups = context.args, Lookups.read(context.inputs)
+    layers.follow_sources(context.streams, lookups, context.warehouse, erps_named(args.sources), args.interval)
 
 
 def stream_silver(context: Context) -> None:
@@ -174,10 +205,11 @@ def forecast(context: Context) -> None:
 
 
 def report(context: Context) -> None:
-    """Create or replace the table of a report, and show its first rows."""
+    """Create or replace the table of a report, and show its first rows in the order of its columns."""
     table = context.table(context.args.name)
     table.replace(REPORTS[context.args.name](context))
-    _show(table.read())
+    rows = table.read()
+    _show(rows.orderBy(*map(F.asc_nulls_last, rows.columns)))
 
 
 def show(context: Context) -> None:
@@ -188,7 +220,7 @@ def show(context: Context) -> None:
 
 
 def compact(context: Context) -> None:
-    """Rewrite a stored table's small files as few."""
+    """Rewrite a stored table in few files and without its replaced rows."""
     context.table(context.args.table).compact()
 
 
@@ -199,3 +231,9 @@ def unused(context: Context) -> None:
 
 def _show(rows: DataFrame) -> None:
     rows.show(truncate=40)
+
+
+def _show_whole(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*map(repr, row), sep="\t")

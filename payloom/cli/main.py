@@ -15,6 +15,7 @@ from payloom.errors import PayloomError
 from payloom.quality.suites import REFRESH_SUITE, SUITES
 from payloom.session import get_session
 from payloom.silver.rules import DEFINITIONS, STANDARD
+from payloom.silver.withdrawn import WithdrawnLoads
 
 _SYSTEMS = [erp.name for erp in ERPS]
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
@@ -44,6 +45,7 @@ _ARGUMENTS = {
     "--at": {**_TIME, "help": "the moment for as-of, freshness and aging reports; by default now"},
     "--seed": {"type": int, "default": 0, "help": "seed of the audit sample"},
     "name": {"choices": sorted(REPORTS), "metavar": "name", "help": "one of: %(choices)s"},
+    "loads": {"type": WithdrawnLoads.parse, "nargs": "+", "help": "a system, or SYSTEM,FROM,BEFORE with load times"},
     "table": {"help": "name of a table in the warehouse"},
 }
 
@@ -62,10 +64,13 @@ _COMMANDS = {
     commands.check: ("--suite", "--catalog-table"),
     commands.gold: _BATCH,
     commands.gold_refresh: (*_BATCH, "--sources", "--loaded-before", "--full"),
+    commands.gold_restate: _BATCH,
+    commands.withdraw: ("loads", *_BATCH, "--sources"),
     commands.ingest_baan: (*_BATCH, "--landing", "--interval"),
     commands.ingest_oracle: _STREAM,
     commands.ingest_workday: (*_STREAM, "--signed-off-at"),
-    commands.ingest_sap: _BATCH,
+    commands.ingest_sap: _STREAM,
+    commands.stream: (*_STREAM, "--sources"),
     commands.stream_silver: _STREAM,
     commands.stream_baan: _STREAM,
     commands.stream_sap: _STREAM,

@@ -19,6 +19,8 @@ _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\.)*+"'
 _JSON_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+# Unicode keeps these code points for a program's own use, so no delivered text begins with them.
+_NUMBER_MARK = "\ufdd0\ufdef"
 
 
 def typed_value(text: Column, kind: str) -> Column:
@@ -53,21 +55,21 @@ def json_record(payload: Column, keys: Sequence[str]) -> Column:
     and render it as 1.23456789E7, so payloads with bare fractions take a slower way that keeps the digits.
     """
     schema = "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
-    has_fractions = payload.rlike(r":\s*-?[0-9]+[.eE]")
+    has_fractions = payload.rlike(r"[:,\[]\s*-?[0-9]+[.eE]")
     exact = F.when(has_fractions, _with_values_as_strings(payload)).otherwise(payload)
     return F.when(_is_json_object(payload), F.from_json(exact, schema))
 
 
 def _with_values_as_strings(payload: Column) -> Column:
-    """The same object with every value in quotes. Objects and arrays keep their nested numbers bare."""
-    numbers_quoted = F.regexp_replace(payload, _JSON_UP_TO_NUMBER, '$1"$2"')
-    plain, quoted = (F.map_entries(F.from_json(text, "map<string,string>")) for text in (payload, numbers_quoted))
+    """The same object with every value in quotes. Numbers pass through the parser as marked strings, at any depth."""
+    numbers_marked = F.regexp_replace(payload, _JSON_UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    entries = F.map_entries(F.from_json(numbers_marked, "map<string,string>"))
 
-    def member(as_read: Column, as_quoted: Column) -> Column:
-        value = F.when(as_read["value"].rlike(r"\A[\[{]"), as_read["value"]).otherwise(as_quoted["value"])
-        return F.btrim(F.to_json(F.create_map(as_read["key"], value)), F.lit("{}"))
+    def member(entry: Column) -> Column:
+        value = F.regexp_replace(entry["value"], rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"', "$1")
+        return F.btrim(F.to_json(F.create_map(entry["key"], value)), F.lit("{}"))
 
-    return F.concat(F.lit("{"), F.array_join(F.zip_with(plain, quoted, member), ","), F.lit("}"))
+    return F.concat(F.lit("{"), F.array_join(F.transform(entries, member), ","), F.lit("}"))
 
 
 def _is_json_object(payload: Column) -> Column:

@@ -1,12 +1,15 @@
 """What Gold adds to Silver. Lookups never add or drop a row; what they can't resolve stays null."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.erp import BAAN
+from payloom.errors import VerificationError
 from payloom.gold.rates import RateCalendar
+from payloom.operators.frames import row_hash, union_all
 from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
 from payloom.silver.rules import build_silver
@@ -43,6 +46,25 @@ class Lookups:
         )
         return cls(rates, *tables)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A sum of row hashes that changes when a row of any of the four tables is added, corrected or removed."""
+        tables = (self.rates.fx_rates, self.account_map, self.chart, self.cost_center_map)
+        hashes = union_all(rows.select(row_hash(rows.columns, seed).alias("hash")) for seed, rows in enumerate(tables))
+        return str(hashes.selectExpr("sum(CAST(hash AS DECIMAL(20)))").first()[0])
+
+    def verify(self) -> None:
+        """Raise ``VerificationError`` if a table repeats a key, which would multiply the invoices that have it."""
+        keys = (
+            self.rates.fx_rates.select("currency_code", "rate_date"),
+            self.account_map.select("source_system", "gl_account"),
+            self.chart.select("account_code"),
+            self.cost_center_map.select("old_cost_center"),
+        )
+        named = union_all(rows.select(F.to_json(F.struct("*")).alias("key")) for rows in keys)
+        if repeated := named.groupBy("key").count().where("count > 1").first():
+            raise VerificationError(f"a lookup table has {repeated['count']} rows for {repeated.key}")
+
 
 def with_account_code(invoices: DataFrame, account_map: DataFrame) -> DataFrame:
     """Add the unified ``account_code`` of the system's own ledger code."""

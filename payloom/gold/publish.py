@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 GOLD_TABLE = "gold_ap_invoices"
 
+# Set in Gold's progress by a job that changes its rows without updating the figures of the refresh log.
+NEEDS_RECOUNT = "needs_recount"
+
 # How far Gold may trail the sources.
 GOLD_LAG = timedelta(hours=2)
 

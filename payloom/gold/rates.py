@@ -23,6 +23,7 @@ class RateCalendar:
     """
 
     def __init__(self, fx_rates: DataFrame):
+        self.fx_rates = fx_rates
         span = fx_rates.selectExpr("count(DISTINCT currency_code)", "min(rate_date)", "max(rate_date)")
         currencies, first_day, last_day = span.first()
         self._last_day = F.lit(last_day).cast("date")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from payloom.erp import BAAN
 from payloom.functions.dates import utc_time_of
 from payloom.functions.parsing import csv_fields
-from payloom.ingest.records import BAD_QUOTING, MISSING_ID, WRONG_FIELD_COUNT, with_types
+from payloom.ingest.records import BAD_QUOTING, MISSING_ID, WRONG_FIELD_COUNT, as_one_load, with_types
 from payloom.operators.joins import join_per_key
 from payloom.session import all_at_once
+from payloom.sources.inputs import LOAD_ID
 from payloom.sources.streams import StreamInputs, file_stream
 from payloom.storage.scratch import materialize
 from payloom.storage.stream_sink import Batch, run_stream
@@ -66,7 +67,7 @@ def ingest_files(landing: str, bronze: Table, quarantine: Table, interval: str |
     def apply(batch: Batch) -> None:
         _load(batch, _number_lines(batch.rows), bronze, quarantine)
 
-    run_stream(text, bronze, apply, interval=interval)
+    run_stream(text, bronze, apply, prefix="files_", interval=interval)
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 def _load(batch: Batch, lines: DataFrame, bronze: Table, quarantine: Table) -> None:
     judged = judge_lines(lines.where(IS_RECORD)).persist()
-    accepted = accepted_rows(judged)
+    accepted = as_one_load(accepted_rows(judged))
     rejected = judged.where("reason IS NOT NULL").select("file_name", "line_no", "arrived_at", "raw_line", "reason")
     try:
         all_at_once(bronze.spark, lambda: batch.append(bronze, accepted), lambda: batch.append(quarantine, rejected))
@@ -101,4 +102,4 @@ def baan_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that Baan's extracts give when they are delivered as a table of lines."""
     bronze = Table.scratch(spark)
     ingest_lines(StreamInputs(spark, data_dir).table("baan_extract_lines"), bronze, Table.scratch(spark))
-    return bronze.read()
+    return bronze.read().drop(LOAD_ID)

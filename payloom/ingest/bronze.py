@@ -1,26 +1,25 @@
-"""A warehouse's own Bronze tables: copies of the given ones, extended by what has been ingested since."""
+"""Bronze as a warehouse sees it: the given tables, together with the rows that it has ingested itself."""
 
 from pyspark.sql import DataFrame
 
-from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY, Erp
-from payloom.ingest.sap import live_rows, merge_changes
+from payloom.erp import BAAN, ERPS, SAP, Erp
+from payloom.ingest.sap import CHANGE_COLUMNS, CURRENT_STATE
+from payloom.operators.frames import union_all
 from payloom.silver.rules import BAAN_ORIGIN
-from payloom.sources.inputs import Inputs, conform
+from payloom.silver.withdrawn import recorded_withdrawals, without_withdrawn
+from payloom.sources.inputs import LOAD_ID, Inputs, conform
 from payloom.storage.table import Table, Warehouse
 
-# What the ingest jobs record about a row's delivery. These columns are null in the copied rows.
-_DELIVERY_COLUMNS = {
-    BAAN: {"file_name": "string", "line_no": "bigint"},
-    ORACLE: {"record_id": "bigint"},
-    WORKDAY: {"record_id": "bigint", "was_held": "boolean"},
-}
+_ERP_OF_TABLE = {erp.table: erp for erp in ERPS}
+
+# What settles whether an ingested row replaces others.
+_RANKING_COLUMNS = {BAAN: BAAN_ORIGIN, SAP: CHANGE_COLUMNS}
 
 
 class ExtendedInputs(Inputs):
-    """The given inputs, with the warehouse's Bronze table in place of the given one wherever it has one.
+    """The given inputs, with the warehouse's ingested rows added to Bronze and its withdrawn loads left out.
 
-    The given tables are never written to. A system's table is copied when its first deliveries are
-    ingested, and from then on the copy is its Bronze.
+    The given tables are neither written to nor copied, so rows that reach them later count too.
     """
 
     def __init__(self, given: Inputs, warehouse: Warehouse):
@@ -29,29 +28,35 @@ class ExtendedInputs(Inputs):
         self.warehouse = warehouse
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table with whatever columns it has."""
-        own = self.warehouse.table(name)
-        if name not in {erp.table for erp in ERPS} or not own.exists():
+        """A table with whatever columns it has. SAP's is in its current state."""
+        erp, ingested = _ERP_OF_TABLE.get(name), self.warehouse.table(name)
+        if erp is None:
             return self.given.as_stored(name)
-        return live_rows(own) if name == SAP.table else own.read()
+        withdrawn = recorded_withdrawals(self.warehouse)
+        if not ingested.exists():
+            return without_withdrawn(self.given.as_stored(name), erp, withdrawn)
+        extended = union_all([self.given.table(name), ingested.read()], fill_missing=True)
+        rows = without_withdrawn(extended, erp, withdrawn)
+        return CURRENT_STATE.show(CURRENT_STATE.reduce(rows)) if erp is SAP else rows
 
     def history_of(self, erp: Erp) -> DataFrame:
         """One system's Bronze rows in the shape of the history. Ingested Baan rows keep their origin."""
-        own = self.warehouse.table(erp.table)
-        return conform(erp, own.read(), BAAN_ORIGIN) if erp is BAAN and own.exists() else super().history_of(erp)
+        if erp is BAAN and self.warehouse.table(erp.table).exists():
+            return conform(erp, self.as_stored(erp.table), BAAN_ORIGIN)
+        return super().history_of(erp)
+
+    def arrivals_of(self, erp: Erp) -> DataFrame:
+        """All given and ingested rows, load by load. Withdrawals and SAP's changes are for the refresh to apply."""
+        given, ingested = self.given.arrivals_of(erp), self.warehouse.table(erp.table)
+        if not ingested.exists():
+            return given
+        own = conform(erp, ingested.read(), [LOAD_ID, *_RANKING_COLUMNS.get(erp, ())])
+        return union_all([given, own], fill_missing=True)
 
     def quarantine(self, erp: Erp) -> Table:
         """The table of a system's rejected deliveries."""
         return self.warehouse.table(f"quarantine_{erp.name.lower()}")
 
     def ingest_targets(self, erp: Erp) -> tuple[Table, Table]:
-        """The Bronze table and the quarantine to which Baan's, Oracle's or Workday's deliveries go."""
-        bronze = self.warehouse.table(erp.table)
-        if not bronze.exists():
-            unknown = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _DELIVERY_COLUMNS[erp].items())
-            bronze.replace(self.given.table(erp.table).selectExpr("*", *unknown))
-        return bronze, self.quarantine(erp)
-
-    def merge_sap_changes(self) -> None:
-        """Apply the given change feed to the warehouse's SAP table."""
-        merge_changes(*self.given.tables(SAP.table, "sap_change_feed"), self.warehouse.table(SAP.table))
+        """The table and the quarantine to which Baan's, Oracle's or Workday's deliveries go."""
+        return self.warehouse.table(erp.table), self.quarantine(erp)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from payloom.erp import ORACLE, WORKDAY, Erp
 from payloom.functions.dates import as_utc, timestamp
 from payloom.functions.parsing import json_record
-from payloom.ingest.records import NO_JSON_OBJECT, NO_KNOWN_VALUE, with_types
+from payloom.ingest.records import NO_JSON_OBJECT, NO_KNOWN_VALUE, as_one_load, with_types
 from payloom.operators.frames import first_per_key
 from payloom.per_source import is_from
 from payloom.session import all_at_once
+from payloom.sources.inputs import LOAD_ID
 from payloom.sources.streams import StreamInputs
 from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
@@ -81,7 +82,7 @@ def ingest_workday(
 
 def _ingest(judged: DataFrame, columns: list[str], bronze: Table, quarantine: Table, interval: str | None) -> None:
     def apply(batch: Batch) -> None:
-        accepted = first_deliveries(batch.rows.where("reason IS NULL")).selectExpr("record_id", *columns)
+        accepted = as_one_load(first_deliveries(batch.rows.where("reason IS NULL")).selectExpr("record_id", *columns))
         rejected = first_deliveries(batch.rows.where("reason IS NOT NULL")).selectExpr(
             "record_id", "batch_id", "arrived_at", "payload", "reason"
         )
@@ -108,7 +109,7 @@ def oracle_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that Oracle's landed batches give."""
     bronze = Table.scratch(spark)
     ingest_oracle(StreamInputs(spark, data_dir).table("hourly_batch_records"), bronze, Table.scratch(spark))
-    return bronze.read()
+    return bronze.read().drop(LOAD_ID)
 
 
 def workday_gated_ingest(
@@ -117,4 +118,4 @@ def workday_gated_ingest(
     """The Bronze rows that Workday's landed batches give after the sign-off."""
     records, bronze = StreamInputs(spark, data_dir).table("hourly_batch_records"), Table.scratch(spark)
     ingest_workday(records, bronze, Table.scratch(spark), signed_off_at)
-    return bronze.read()
+    return bronze.read().drop(LOAD_ID)

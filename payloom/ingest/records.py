@@ -1,11 +1,14 @@
 """Typing delivered records, and the reasons for which they are rejected."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.erp import Erp
 from payloom.functions.parsing import typed_value
 from payloom.schema import COMMON_FIELDS
+from payloom.sources.inputs import LOAD_ID
 
 # A malformed record can't be split into fields at all.
 BAD_QUOTING = "bad_quoting"
@@ -19,6 +22,11 @@ NO_KNOWN_VALUE = "no_known_value"
 UNREADABLE = "unreadable:"
 
 
+def as_one_load(accepted: DataFrame) -> DataFrame:
+    """Give the rows of a batch a new ``load_id``, by which incremental jobs know them even after compaction."""
+    return accepted.withColumn(LOAD_ID, F.xxhash64(F.lit(uuid4().hex)))
+
+
 def with_types(records: DataFrame, erp: Erp, fault: Column) -> DataFrame:
     """Turn the system's columns from text into their Bronze types, and add the ``reason`` to reject a row.
 

@@ -8,35 +8,30 @@ from pyspark.sql import functions as F
 
 from payloom.erp import SAP
 from payloom.functions.dates import seconds_between
-from payloom.operators.frames import first_per_key
-from payloom.operators.joins import join_per_key
+from payloom.ingest.records import as_one_load
+from payloom.operators.frames import first_per_key, union_all
 from payloom.operators.windows import with_group_stats
 from payloom.schema import APPROVED, COMMON_COLUMNS, PENDING
 from payloom.sources.inputs import Inputs
+from payloom.storage.merging import Merging, Rule
+from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Progress, Table
 
 IS_DELETE = "change_type = 'D'"
 
+# What tells a change from a Bronze row, which has nulls here.
+CHANGE_COLUMNS = ("change_seq", "is_deleted")
+IS_LIVE = "is_deleted IS NOT TRUE"
 
-def latest_changes(changes: DataFrame, key: str = "invoice_id") -> DataFrame:
-    """The last change of each invoice."""
-    return first_per_key(changes, [key], [F.desc("change_seq")])
+_BRONZE_ID = SAP.common_columns[0]
 
+# A changed id ends with one row, which is a marker after a delete. Other rows stay, repeats included.
+CURRENT_STATE = Merging([Rule([_BRONZE_ID], ["change_seq"], spares_unranked=True)], IS_LIVE, ["is_deleted"])
 
-def live_rows(table: Table) -> DataFrame:
-    """The invoices of a table that follows the change feed, without the markers of deleted ones."""
-    return table.read().where("NOT is_deleted").drop("is_deleted")
 
-
-def merge_changes(bronze: DataFrame, feed: DataFrame, table: Table, progress: Progress | None = None) -> None:
-    """Upsert and delete by ``feed`` in a current-state table that starts as a copy of ``bronze``.
-
-    A changed id ends with one row, or none after a delete; other rows stay, repeats included. The table
-    keeps each id's ``change_seq`` and a marker for each delete, so the feed can be given whole, in parts,
-    in any order or again. Read it with ``live_rows``. Bronze and the feed aren't touched.
-    """
-    key = SAP.common_columns[0]
-    changes = feed.selectExpr(
+def as_bronze_rows(feed: DataFrame) -> DataFrame:
+    """The changes under SAP's Bronze names, loaded when they arrived, followed by ``CHANGE_COLUMNS``."""
+    return feed.selectExpr(
         *(f"{name} AS {column}" for name, column in zip(COMMON_COLUMNS, SAP.common_columns)),
         *SAP.own_columns,
         "arrived_at AS loaded_at",
@@ -44,17 +39,25 @@ def merge_changes(bronze: DataFrame, feed: DataFrame, table: Table, progress: Pr
         f"{IS_DELETE} AS is_deleted",
     )
 
-    def apply(held: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_ids = changes.select(key).distinct()
-        never_changed = join_per_key(held.where("change_seq IS NULL"), changed_ids, [key], "left_anti")
-        changed = latest_changes(held.where("change_seq IS NOT NULL").unionByName(changes), key)
-        return never_changed.unionByName(changed)
 
-    if table.exists():
-        table.merge(changes, [key], apply, progress=progress)
-    else:
-        start = bronze.selectExpr("*", "CAST(NULL AS BIGINT) AS change_seq", "false AS is_deleted")
-        table.replace(apply(start, changes), progress=progress)
+def merge_changes(bronze: DataFrame, feed: DataFrame, table: Table, progress: Progress | None = None) -> None:
+    """Upsert and delete by ``feed`` in a current-state table that starts as a copy of ``bronze``.
+
+    The table keeps each id's ``change_seq`` and a hidden marker for each delete, so the feed can be given whole, in
+    parts, in any order or again. After the first call only the changes are written. Bronze and the feed aren't touched.
+    """
+    changes = as_bronze_rows(feed)
+    rows = changes if table.exists() else union_all([bronze, changes], fill_missing=True)
+    table.merge(rows, CURRENT_STATE, progress=progress)
+
+
+def ingest_changes(feed: DataFrame, table: Table, interval: str | None = None) -> None:
+    """Append each invoice's last change in every batch of a streamed feed, as rows that supersede Bronze's."""
+
+    def apply(batch: Batch) -> None:
+        batch.append(table, as_one_load(first_per_key(batch.rows, [_BRONZE_ID], [F.desc("change_seq")])))
+
+    run_stream(as_bronze_rows(feed), table, apply, interval=interval)
 
 
 def approval_times(feed: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def sap_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """SAP's Bronze table with the change feed's inserts, updates and deletes applied."""
     table = Table.scratch(spark)
     merge_changes(*Inputs(spark, data_dir).tables(SAP.table, "sap_change_feed"), table)
-    return live_rows(table).drop("change_seq")
+    return table.read().drop("change_seq")
 
 
 def sap_approval_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from payloom.operators.joins import join_per_key
 from payloom.schema import VENDOR
 from payloom.silver.rules import read_silver
 from payloom.sources.inputs import Inputs
+from payloom.storage.scratch import materialize
 from payloom.storage.table import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -103,13 +104,14 @@ def suggest_accounts(
     model, suggestions, report = (
         warehouse.table(name) for name in ("account_model", "account_suggestions", "account_accuracy")
     )
-    rows = with_account_code(silver, account_map).withColumnRenamed("account_code", "known_account")
+    shown = ["source_system", "invoice_id", "invoice_number", "invoice_date", "gl_account"]
+    needed = materialize(silver.select(*shown, "vendor_id", "line_description", "invoice_amount"))
+    rows = with_account_code(needed, account_map).withColumnRenamed("account_code", "known_account")
     is_training = (F.isnotnull("known_account") & (F.col("invoice_date") < train_before)).eqNullSafe(True)
     train(rows.where(is_training), model)
 
-    shown = ["source_system", "invoice_id", "invoice_number", "invoice_date", "gl_account", "known_account"]
     scored = predict(rows.where(~is_training), model)
-    suggestions.replace(scored.select(*shown, "predicted_account", "confidence", "baseline_account"))
+    suggestions.replace(scored.select(*shown, "known_account", "predicted_account", "confidence", "baseline_account"))
     report.replace(accuracy(suggestions.read()))
     log.info("account suggestions on held-out invoices: %s", report.read().first().asDict())
     return suggestions.read().drop("baseline_account")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.gold.enrich import read_gold
+from payloom.operators.joins import join_per_key
 from payloom.operators.windows import with_group_stats
 from payloom.schema import VENDOR
+from payloom.storage.scratch import materialize, materialize_if_large
 
 # Measures, compared on a logarithmic scale, each with the spread assumed while a vendor has few invoices.
 _MEASURES = {
@@ -39,12 +41,8 @@ def anomaly_scores(gold: DataFrame) -> DataFrame:
         *(f"asinh({value}) AS {name}" for name, (value, _) in _MEASURES.items()),
         *(f"{value} AS {name}" for name, value in _CODES.items()),
     )
-    stats = {"vendor_invoices": F.count("*")}
-    for name in _MEASURES:
-        stats[f"{name}_count"] = F.count(name)
-        stats[f"{name}_mean"] = F.avg(name)
-        stats[f"{name}_variance"] = F.var_pop(name)
-    rows = with_group_stats(features, VENDOR, stats, frequencies_of=list(_CODES))
+    features = materialize(features)
+    rows = join_per_key(features, materialize(_habits(features)), [*VENDOR, *_CODES], match_nulls=True)
     rows = rows.withColumns({name: _squared_deviation(name) for name in _MEASURES})
 
     scores = {
@@ -61,6 +59,26 @@ def anomaly_scores(gold: DataFrame) -> DataFrame:
     )
 
 
+def _habits(features: DataFrame) -> DataFrame:
+    """The vendor's statistics for each combination of codes that it uses. The invoices are only summed, not sorted."""
+    sums = {"invoices": F.count("*")}
+    for name in _MEASURES:
+        sums |= {f"{name}_{power}": F.sum(F.col(name) ** power) for power in (0, 1, 2)}
+    by_codes = features.groupBy(*VENDOR, *_CODES).agg(*(value.alias(name) for name, value in sums.items()))
+    totals = {f"vendor_{name}": F.sum(name) for name in sums}
+    by_vendor = with_group_stats(materialize_if_large(by_codes), VENDOR, totals, list(_CODES), weight="invoices")
+    moments = (
+        moment
+        for name in _MEASURES
+        for moment in (
+            f"vendor_{name}_0 AS {name}_count",
+            f"vendor_{name}_1 / vendor_{name}_0 AS {name}_mean",
+            f"vendor_{name}_2 / vendor_{name}_0 - pow({name}_mean, 2) AS {name}_variance",
+        )
+    )
+    return by_vendor.selectExpr(*VENDOR, *_CODES, "vendor_invoices", *(f"{c}_frequency" for c in _CODES), *moments)
+
+
 def _squared_deviation(name: str) -> Column:
     """How far the invoice lies from the vendor's other ones, so that an outlier can't hide behind itself."""
     count = F.nullif(F.col(f"{name}_count"), F.lit(1))

@@ -51,16 +51,20 @@ def daily_counts(gold: DataFrame, horizon: Horizon) -> DataFrame:
     return source_names(gold.sparkSession).withColumn("created_date", days).join(counts, _DAY, "left").fillna(0)
 
 
-def expectations(daily: DataFrame, last_known_day: date) -> DataFrame:
-    """The ``expected_count`` and its ``upper_limit`` for each later day. Later counts are never looked at."""
+def expectations(daily: DataFrame, last_known_day: date, normal_share: float = _ALERT_QUANTILE) -> DataFrame:
+    """The ``expected_count`` and its ``upper_limit`` for each later day. Later counts are never looked at.
+
+    The rare extreme days are what alerts are for, so they shouldn't shape what counts as normal. The estimates are
+    therefore winsorized: the known days beyond the quantile ``normal_share`` count as lying at it, or for the number
+    of high-value invoices at three times it. With 1, every day counts as it was.
+    """
     is_known = F.col("created_date") <= last_known_day
     is_month_end = F.datediff(F.last_day("created_date"), "created_date") < _MONTH_END_DAYS
     system = Window.partitionBy("source_system")
     like_days = Window.partitionBy(F.dayofweek("created_date"), is_month_end)
 
-    def capped(column: str, headroom: int = 1) -> Column:
-        """The rare extreme days are what alerts are for, so they must not shape what counts as normal."""
-        ceiling = headroom * F.greatest(F.percentile(column, _ALERT_QUANTILE).over(system), F.lit(1.0))
+    def winsorized(column: str, headroom: int = 1) -> Column:
+        ceiling = headroom * F.greatest(F.percentile(column, normal_share).over(system), F.lit(1.0))
         return F.when(F.col(column) > ceiling, ceiling).otherwise(F.col(column))
 
     seen = F.sum("actual_count").over(system)
@@ -68,12 +72,12 @@ def expectations(daily: DataFrame, last_known_day: date) -> DataFrame:
     excess_scatter = F.sum(F.col("deviation") ** 2 - 1).over(system)
     return (
         daily.withColumns({name: F.when(is_known, F.col(name)) for name in ("invoices", "actual_count")})
-        .withColumns({"invoices": capped("invoices"), "actual_count": capped("actual_count", headroom=3)})
+        .withColumns({"invoices": winsorized("invoices"), "actual_count": winsorized("actual_count", headroom=3)})
         .withColumn("busyness", F.try_divide("invoices", F.avg("invoices").over(system)))
         .withColumn("rhythm", F.coalesce(F.avg("busyness").over(like_days), F.lit(1.0)))
         .withColumn("expected_count", F.avg("actual_count").over(system) * (1 + trust * (F.col("rhythm") - 1)))
         .withColumn("deviation", F.expr("try_divide(actual_count - expected_count, sqrt(expected_count))"))
-        .withColumn("deviation", capped("deviation"))
+        .withColumn("deviation", winsorized("deviation"))
         .withColumn("dispersion", F.greatest(F.try_divide(excess_scatter, seen), F.lit(0.0)))
         .where(~is_known)
         .select(*_DAY, "expected_count", _upper_limit(F.col("expected_count"), F.col("dispersion")))
@@ -102,11 +106,13 @@ def held_out_error(daily: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def forecast_high_values(gold: DataFrame, warehouse: Warehouse, horizon: Horizon = Horizon()) -> DataFrame:
+def forecast_high_values(
+    gold: DataFrame, warehouse: Warehouse, horizon: Horizon = Horizon(), normal_share: float = _ALERT_QUANTILE
+) -> DataFrame:
     """Store the expectations and their held-out error, and return the predicted days with their alerts."""
     expected, report = warehouse.table("high_value_expectations"), warehouse.table("high_value_forecast_error")
     daily = materialize(daily_counts(gold, horizon))
-    expected.replace(expectations(daily, horizon.last_known_day))
+    expected.replace(expectations(daily, horizon.last_known_day, normal_share))
     report.replace(held_out_error(daily, expected.read()))
     log.info("high-value forecast on held-out days: %s", report.read().first().asDict())
     return with_alerts(daily, expected.read())
@@ -117,8 +123,7 @@ def _upper_limit(mean: Column, dispersion: Column) -> Column:
     z = NormalDist().inv_cdf(_ALERT_QUANTILE)
     variance_ratio = 1 + dispersion * mean
     quantile = mean + z * F.sqrt(mean * variance_ratio) + (z * z - 1) / 6 * (2 * variance_ratio - 1)
-    always_worth_a_look = 5 * mean + 2
-    return F.greatest(F.least(F.round(quantile), always_worth_a_look), mean).alias("upper_limit")
+    return F.greatest(F.round(quantile), mean).alias("upper_limit")
 
 
 def high_value_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from payloom.functions.text import name_key, words
 from payloom.operators.edit_distance import close_pairs
-from payloom.operators.frames import first_per_key
 from payloom.operators.joins import join_per_key
 from payloom.operators.windows import with_group_stats
 from payloom.schema import VENDOR
 from payloom.session import all_at_once
+from payloom.settings import shuffle_partitions
 from payloom.silver.rules import read_silver
 from payloom.silver.terms import agreed_days
 from payloom.storage.scratch import materialize
@@ -31,7 +31,12 @@ _LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd"
 # Allowing a typo makes a coincidence about this many times as likely. Short names aren't allowed any.
 _LOOKALIKES_PER_TYPO = 10
 _MIN_LENGTH_FOR_TYPOS = 8
-_MAX_NAME_LOG_ODDS = 10
+
+# However rare a name is, about one pair in twenty that shares it is two firms, such as a buyer and the firm it took
+# over. So a name alone never settles a match, and habits can overrule it.
+_MAX_NAME_LOG_ODDS = 3
+_MIN_NAME_LOG_ODDS = -10
+_RECORDS_PER_SALT = 100
 
 _HABITS = ("amount_agreement", "terms_agreement", "wording_agreement")
 _GRADES = 4
@@ -43,9 +48,8 @@ _FIT_STEPS = 100
 def match_vendors(silver: DataFrame) -> DataFrame:
     """Candidate pairs across systems, with their evidence and their ``match_probability``.
 
-    Candidates have used the same name, apart from its legal form and up to two typos. A name may be shared
-    by any number of records, so each is paired with that name's main record in every other system, through
-    which all its bearers are connected. Habits are graded from 0 to 3, or null where a vendor shows none.
+    Candidates have used the same name, apart from its legal form and up to two typos. Every such pair is
+    scored, however many records share the name. Habits are graded from 0 to 3, or null where a vendor shows none.
     """
     invoices = silver.where("vendor_id IS NOT NULL")
     pairs, habits = all_at_once(silver.sparkSession, lambda: _pairs(invoices), lambda: _habits(invoices))
@@ -93,7 +97,7 @@ def _pairs(invoices: DataFrame) -> DataFrame:
 
     lots = math.ceil(name_count / _NAMES_PER_RANDOM_GROUP)
     shuffled = names.withColumn("lot", F.pmod(F.xxhash64("vendor"), F.lit(lots)))
-    unrelated = _pair_up(shuffled, _main_records(shuffled, "lot"), "lot").select("a", "b")
+    unrelated = _pair_up(shuffled, _as_partners(shuffled, "lot"), "lot").select("a", "b")
     return _candidates(names).unionByName(unrelated, allowMissingColumns=True)
 
 
@@ -119,26 +123,33 @@ def _with_rarity(spellings: DataFrame, name_count: int) -> DataFrame:
     return uses.groupBy("vendor", "stem", "invoices").agg(rarity.alias("rarity"))
 
 
-def _main_records(names: DataFrame, group: str) -> DataFrame:
-    mains = first_per_key(names, [group, "vendor.source_system"], [F.desc("invoices"), F.asc("vendor"), F.asc("stem")])
-    return mains.selectExpr(group, "vendor AS main", "rarity AS main_rarity", "0 AS typos")
+def _as_partners(names: DataFrame, block: str) -> DataFrame:
+    return names.selectExpr(block, "vendor AS partner", "rarity AS partner_rarity", "0 AS typos")
 
 
 def _candidates(names: DataFrame) -> DataFrame:
     stems = names.where(F.length("stem") >= _MIN_LENGTH_FOR_TYPOS).selectExpr("stem AS text")
-    lookalikes = close_pairs(stems).selectExpr("stack(2, a, b, b, a) AS (stem, lookalike)", "edit_distance")
-    mains = _main_records(names, "stem")
-    through_typos = mains.join(lookalikes, "stem").select("lookalike", "main", "main_rarity", "edit_distance")
-    return _pair_up(names, mains.union(through_typos), "stem")
-
-
-def _pair_up(names: DataFrame, mains: DataFrame, group: str) -> DataFrame:
-    log_odds = F.max(F.least("rarity", "main_rarity") - F.col("typos") * math.log(_LOOKALIKES_PER_TYPO))
-    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_NAME_LOG_ODDS)), F.lit(-_MAX_NAME_LOG_ODDS))
+    partners = _as_partners(names, "stem")
+    through_typos = partners.join(close_pairs(stems).withColumnRenamed("a", "stem"), "stem")
+    through_typos = through_typos.select("b", "partner", "partner_rarity", "edit_distance")
+    return _pair_up(names, partners.union(through_typos), "stem")
+
+
+def _pair_up(names: DataFrame, partners: DataFrame, block: str) -> DataFrame:
+    """Every record with every partner of its block in another system. A large block is salted over many tasks."""
+    sizes = names.groupBy(block).agg(F.ceil(F.count("*") / _RECORDS_PER_SALT).alias("salts")).where("salts > 1")
+    salts, tasks = F.coalesce("salts", F.lit(1)), shuffle_partitions(names.sparkSession)
+    one_salt, every_salt = F.pmod(F.xxhash64("vendor"), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, repeated = (
+        join_per_key(side, sizes, [block], "left").withColumn("salt", salt).repartition(tasks, block, "salt")
+        for side, salt in ((names, one_salt), (partners, every_salt))
+    )
+    log_odds = F.max(F.least("rarity", "partner_rarity") - F.col("typos") * math.log(_LOOKALIKES_PER_TYPO))
+    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_NAME_LOG_ODDS)), F.lit(_MIN_NAME_LOG_ODDS))
     return (
-        join_per_key(names, mains, [group])
-        .where("vendor.source_system != main.source_system")
-        .groupBy(F.least("vendor", "main").alias("a"), F.greatest("vendor", "main").alias("b"))
+        salted.join(repeated, [block, "salt"])
+        .where("vendor.source_system != partner.source_system")
+        .groupBy(F.least("vendor", "partner").alias("a"), F.greatest("vendor", "partner").alias("b"))
         .agg(F.round(bounded).cast("int").alias("name_log_odds"))
     )
 

@@ -5,28 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payloom.operators.frames import repeat_rows, row_hash
-from payloom.operators.joins import join_per_key
+from payloom.operators.frames import first_per_key, repeat_rows, row_hash
+from payloom.operators.joins import broadcast_if_small, join_per_key
 from payloom.storage.scratch import materialize
 
 _SLOT_BITS = 16
 
+# A large stratum's sample lies in the lowest 1 / one_in of all lots, give or take much less than this factor.
+_LIKELY_MARGIN = 1.5
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw exactly ``n / one_in`` rows, rounded up, from each stratum of n rows, and add their ``weight``.
 
-    Each row gets a lot number by hashing its content, and the lowest lots are drawn. Identical rows are
-    numbered first, so that each has a lot of its own. No stratum is sorted whole: a histogram of the
-    lots' leading bits tells how many to take from each slot, and only slots that give any are ranked.
+    Each row gets a lot number by hashing its content, and the lowest lots are drawn. Identical rows are numbered
+    first, so that each has a lot of its own. For that only their hashes are shuffled. A row's values travel along
+    only if its lot is low enough to be likely, and a second scan fetches the few others that are drawn after all.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    values = [name for name in rows.columns if name not in strata]
+    hashed = rows.select(*strata, row_hash(rows.columns, seed).alias("_hash"), F.struct(*values).alias("_values"))
+    is_likely = F.col("_hash") < (_LIKELY_MARGIN / one_in - 0.5) * 2.0**64
+    slim = hashed.groupBy(*strata, "_hash", F.when(is_likely, F.col("_values")).alias("_values"))
+    counted = materialize(slim.agg(F.count("*").alias("_copies")))
+
     single = counted.where("_copies = 1").withColumn("copy_no", F.col("_copies"))
-    lots = (
-        single.unionByName(repeat_rows(counted.where("_copies > 1"), "_copies"))
-        .withColumn("_lot", row_hash(["copy_no", *rows.columns], seed))
-        .withColumn("_slot", F.shiftright("_lot", 64 - _SLOT_BITS))
-    )
+    copies = single.unionByName(repeat_rows(counted.where("_copies > 1"), "_copies"))
+    lots = copies.withColumn("_lot", F.expr("IF(copy_no = 1, _hash, xxhash64(_hash, copy_no))"))
+    drawn = materialize(_lowest_lots(lots, strata, one_in).select(*strata, "_hash", "_values", "weight"))
+
+    unlikely = drawn.where("_values IS NULL").select("_hash", "weight")
+    fetched = hashed.join(broadcast_if_small(materialize(unlikely.select("_hash").distinct())), "_hash", "left_semi")
+    completed = unlikely.join(first_per_key(fetched, ["_hash"], [F.col("_values")]), "_hash")
+    sample = drawn.where("_values IS NOT NULL").unionByName(completed)
+    return sample.select(*strata, "_values.*", "weight").select(*rows.columns, "weight")
+
 
+def _lowest_lots(lots: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
+    """No stratum is sorted whole: a histogram of the lots' leading bits tells how many to take from each slot."""
+    lots = lots.withColumn("_slot", F.shiftright("_lot", 64 - _SLOT_BITS))
     stratum = Window.partitionBy(*strata)
     in_earlier_slots = F.sum("count").over(stratum.orderBy("_slot")) - F.col("count")
     quotas = (
@@ -38,10 +54,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         .where("_quota > 0")
         .selectExpr(*strata, "_slot", "_quota", "size / wanted AS weight")
     )
-    within_slot = Window.partitionBy(*strata, "_slot").orderBy("_lot", *rows.columns)
+    within_slot = Window.partitionBy(*strata, "_slot").orderBy("_lot", "_hash")
     return (
         join_per_key(lots, materialize(quotas), [*strata, "_slot"], match_nulls=True)
         .withColumn("_rank", F.row_number().over(within_slot))
         .where("_rank <= _quota")
-        .select(*rows.columns, "weight")
     )

@@ -20,6 +20,7 @@ def with_group_stats(
     keys: Sequence[str],
     stats: Mapping[str, Column],
     frequencies_of: Sequence[str] = (),
+    weight: str = "1",
 ) -> DataFrame:
     """Give every row aggregates over its group. Null keys form groups of their own.
 
@@ -27,13 +28,14 @@ def with_group_stats(
         stats: new columns and their aggregates, such as sums, counts, minima and maxima.
         frequencies_of: columns for which to add ``<column>_frequency``: how often the row's value occurs in
             the group, relative to the group's commonest value.
+        weight: an SQL expression for how many occurrences a row stands for in those frequencies.
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        result = _stats_by_window(rows, keys, stats, frequencies_of)
+        result = _stats_by_window(rows, keys, stats, frequencies_of, weight)
     else:
-        ordinary = _stats_by_window(rows.where(~hot), keys, stats, frequencies_of)
-        result = ordinary.unionByName(_stats_by_join(rows.where(hot), keys, stats, frequencies_of))
+        ordinary = _stats_by_window(rows.where(~hot), keys, stats, frequencies_of, weight)
+        result = ordinary.unionByName(_stats_by_join(rows.where(hot), keys, stats, frequencies_of, weight))
     frequencies = (f"_count_{column} / _top_{column} AS {column}_frequency" for column in frequencies_of)
     return result.selectExpr(*rows.columns, *stats, *frequencies)
 
@@ -77,20 +79,20 @@ def with_lower_median(rows: DataFrame, keys: Sequence[str], column: str, block:
 
 
 def _stats_by_window(
-    rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str], weight: str
 ) -> DataFrame:
     if frequencies_of:
         # Partitioning by the keys alone serves the finer windows too, so they need no shuffle of their own.
         rows = rows.repartition(*keys)
     aggregates = dict(stats)
     for column in frequencies_of:
-        rows = rows.withColumn(f"_count_{column}", F.count("*").over(Window.partitionBy(*keys, column)))
+        rows = rows.withColumn(f"_count_{column}", F.sum(F.expr(weight)).over(Window.partitionBy(*keys, column)))
         aggregates[f"_top_{column}"] = F.max(f"_count_{column}")
     return rows.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
 
 
 def _stats_by_join(
-    hot_rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str]
+    hot_rows: DataFrame, keys: Sequence[str], stats: Mapping[str, Column], frequencies_of: Sequence[str], weight: str
 ) -> DataFrame:
     def with_aggregates(rows: DataFrame, source: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         one_per_hot_key = source.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
@@ -100,7 +102,7 @@ def _stats_by_join(
         hot_rows = materialize(hot_rows)
     joined = with_aggregates(hot_rows, hot_rows, stats)
     for column in frequencies_of:
-        counts = materialize(hot_rows.groupBy(*keys, column).agg(F.count("*").alias(f"_count_{column}")))
+        counts = materialize(hot_rows.groupBy(*keys, column).agg(F.sum(F.expr(weight)).alias(f"_count_{column}")))
         joined = join_per_key(joined, counts, [*keys, column], match_nulls=True)
         joined = with_aggregates(joined, counts, {f"_top_{column}": F.max(f"_count_{column}")})
     return joined

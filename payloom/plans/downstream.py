@@ -1,11 +1,11 @@
 """Refreshing Gold from new Bronze rows only, pulling Silver along when Gold asks for it.
 
-Silver has no schedule of its own here. Start ``refresh_gold`` as often as Gold's lag requires. Rows that
-Gold already holds aren't looked up again, so rebuild in full after a lookup table has been restated.
+Silver has no schedule of its own here. Start ``refresh_gold`` as often as Gold's lag requires. Gold has the same merge
+rules as Silver, so it too only appends the rows of a refresh.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from decimal import Decimal, localcontext
 from typing import NamedTuple
@@ -13,15 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, ERPS
+from payloom.erp import ERPS
 from payloom.functions.money import MONEY, total
-from payloom.gold.enrich import Lookups, build_gold, read_history_and_lookups
-from payloom.gold.publish import GOLD_LAG, GOLD_TABLE
-from payloom.operators.frames import null_safe_join, small_frame
+from payloom.gold.enrich import GOLD_COLUMNS, Lookups, build_gold
+from payloom.gold.publish import GOLD_LAG, GOLD_TABLE, NEEDS_RECOUNT
+from payloom.gold.restatement import restate_gold
+from payloom.operators.frames import small_frame
+from payloom.session import all_at_once
 from payloom.silver.incremental import SilverProgress, refresh_silver
-from payloom.silver.rules import IS_BAAN, STANDARD
+from payloom.silver.rules import STANDARD
+from payloom.silver.withdrawn import LAST_WITHDRAWAL, WITHDRAWAL_LOG, is_withdrawn, recorded_withdrawals
 from payloom.sources.inputs import Inputs
-from payloom.storage.table import Table, Warehouse
+from payloom.storage.merging import Merging
+from payloom.storage.scratch import short_lived_scratch
+from payloom.storage.table import Progress, Table, Warehouse
 
 LOG_TABLE = "gold_refresh_log"
 
@@ -67,61 +72,99 @@ class _LogEntry:
 
 
 def refresh_gold(
-    history: DataFrame,
+    arrivals: DataFrame,
     lookups: Lookups,
     warehouse: Warehouse,
     loaded_before: datetime | None = None,
     *,
     full: bool = False,
 ) -> DataFrame:
-    """Bring Silver and then Gold up to the rows loaded before a limit, and return the refresh log.
+    """Bring Silver and then Gold up to the ``Inputs.arrivals`` loaded before a limit, and return the refresh log.
 
     The log tells per refresh and system how many Gold rows came and went, and the rows and dollars that
     Gold then held. A refresh that finds nothing new is logged but rewrites no rows. One that was stopped
-    after Silver, or before its log entry, is finished first.
+    after Silver, or before its log entry, is finished first. Withdrawn loads stay out.
     """
-    silver, gold, log = (warehouse.table(name) for name in (STANDARD.table, GOLD_TABLE, LOG_TABLE))
     if not full:
-        _write_log(gold, log)
-        _follow_silver(silver, gold, log, lookups)
-    refresh_silver(history, silver, loaded_before, full=full)
-    _follow_silver(silver, gold, log, lookups)
-    return log.read()
+        follow_silver(lookups, warehouse)
+    silver, withdrawn = warehouse.table(STANDARD.table), recorded_withdrawals(warehouse)
+    refresh_silver(arrivals, silver, loaded_before, withdrawn=withdrawn, full=full)
+    follow_silver(lookups, warehouse)
+    return warehouse.table(LOG_TABLE).read()
+
 
+def follow_silver(lookups: Lookups, warehouse: Warehouse) -> None:
+    """Make Gold what a rebuild from the incrementally kept Silver table and the present lookups would give.
 
-def _follow_silver(silver: Table, gold: Table, log: Table, lookups: Lookups) -> None:
-    """Carry over the Silver rows of the refreshes that Gold hasn't seen, or all after a full rebuild."""
+    That finishes a stopped withdrawal, restates the held rows if a lookup table has changed, and carries over the
+    rows of the refreshes that Gold hasn't seen, or all after Silver was rebuilt.
+    """
+    silver, gold, log = (warehouse.table(name) for name in (STANDARD.table, GOLD_TABLE, LOG_TABLE))
     target, last = SilverProgress.of(silver), _LogEntry.of(gold)
     if target is None:
         return
-    if last is None or last.build_id != target.build_id:
-        rows = silver.read().selectExpr(*STANDARD.columns)
-        nothing_yet = _LogEntry(target.build_id, -1, {erp.name: _Figures() for erp in ERPS})
-        entry = nothing_yet.followed_by(target.refresh_no, _measure(lookups.rates.convert(rows)))
-        gold.replace(build_gold(rows, lookups), partition_by="source_system", progress=asdict(entry))
-    elif last.refresh_no < target.last_change:
-        rows = silver.read().where(F.col("refresh_no") > last.refresh_no).selectExpr(*STANDARD.columns)
-        changes = _measure(lookups.rates.convert(rows), _baan_rows(gold.read(), rows, "left_semi"))
-        _add_to_gold(gold, build_gold(rows, lookups), last.followed_by(target.refresh_no, changes))
-    elif last.refresh_no < target.refresh_no:
-        gold.note_progress(asdict(last.followed_by(target.refresh_no, {})))
     _write_log(gold, log)
+    with short_lived_scratch(warehouse.spark):
+        _finish_withdrawal(warehouse, silver, gold)
+        if last is None or last.build_id != target.build_id:
+            _rebuild(gold, silver, lookups, target)
+        else:
+            restate_gold(lookups, warehouse)
+            if last.refresh_no < target.refresh_no:
+                _extend(gold, silver, lookups, target, last)
+    _write_log(gold, log)
+
+
+def _rebuild(gold: Table, silver: Table, lookups: Lookups, target: SilverProgress) -> None:
+    merging = replace(silver.merging(), hidden=[*silver.merging().hidden, "loaded_at", "refresh_no"])
+
+    def progress(written: DataFrame) -> Progress:
+        return asdict(_counted(target.build_id, target.refresh_no, written, merging)) | {"lookups": lookups.fingerprint}
+
+    rows = build_gold(silver.read(with_hidden=True), lookups)
+    gold.replace(rows, partition_by="source_system", merging=merging, progress=progress)
 
 
-def _add_to_gold(gold: Table, added: DataFrame, entry: _LogEntry) -> None:
-    def take_over(held: DataFrame, new: DataFrame) -> DataFrame:
-        return _baan_rows(held, new, "left_anti").unionByName(new)
+def _extend(gold: Table, silver: Table, lookups: Lookups, target: SilverProgress, last: _LogEntry) -> None:
+    """The figures come from the rows as written, and from one narrow scan for the held rows that they displace."""
+    merging, held = gold.merging(), gold.read(with_hidden=True)
+    if gold.progress().get(NEEDS_RECOUNT):
+        last = _counted(last.build_id, last.refresh_no, held, merging)
 
-    if entry.figures[BAAN.name].rows_removed:
-        gold.merge(added, ["invoice_number"], take_over, partition=BAAN.name, progress=asdict(entry))
+    def progress(changes: Mapping[str, Sequence]) -> Progress:
+        return asdict(last.followed_by(target.refresh_no, changes)) | {NEEDS_RECOUNT: False}
+
+    def measured(written: DataFrame) -> Progress:
+        return progress(_measure(merging.show(written), merging.show(merging.displaced(held, written))))
+
+    if last.refresh_no < target.last_change:
+        gold.append(build_gold(silver.read_few(f"refresh_no > {last.refresh_no}"), lookups), progress=measured)
     else:
-        gold.append(added, progress=asdict(entry))
+        gold.note_progress(progress({}))
+
 
+def _finish_withdrawal(warehouse: Warehouse, silver: Table, gold: Table) -> None:
+    record, log = warehouse.table(LAST_WITHDRAWAL), warehouse.table(WITHDRAWAL_LOG)
+    stamp = {"withdrawals": record.progress().get("withdrawals", 0)}
 
-def _baan_rows(held: DataFrame, added: DataFrame, how: str) -> DataFrame:
-    """The held Baan rows whose number has a new winner (``left_semi``), or the others (``left_anti``)."""
-    numbers = added.where(IS_BAAN).select("invoice_number")
-    return null_safe_join(held.where(IS_BAAN), numbers, ["invoice_number"], how)
+    def is_behind(table: Table) -> bool:
+        return table.progress().get("withdrawals", 0) < stamp["withdrawals"]
+
+    if not is_behind(log):
+        return
+    moving, leaves = record.read(), is_withdrawn(recorded_withdrawals(warehouse))
+    restored = moving.where("action = 'RESTORED'").drop("action")
+    for table, rows in ((silver, restored.drop(*GOLD_COLUMNS)), (gold, restored)):
+        if is_behind(table) and table.progress().get("build_id") == record.progress()["build_id"]:
+            noted = {**stamp, NEEDS_RECOUNT: True}
+            table.rewrite(lambda held: held.where(leaves), lambda held: held.where(~leaves), rows, progress=noted)
+    shown = ("action", *STANDARD.columns, *GOLD_COLUMNS, "loaded_at", f"{stamp['withdrawals']} AS withdrawal_no")
+    log.append(moving.where(record.progress()["visible"]).selectExpr(*shown), progress=stamp)
+
+
+def _counted(build_id: str, refresh_no: int, rows: DataFrame, merging: Merging) -> _LogEntry:
+    nothing = _LogEntry(build_id, refresh_no, {erp.name: _Figures() for erp in ERPS})
+    return nothing.followed_by(refresh_no, _measure(merging.show(rows)))
 
 
 def _measure(added: DataFrame, displaced: DataFrame | None = None) -> dict[str, Sequence]:
@@ -143,12 +186,19 @@ def _write_log(gold: Table, log: Table) -> None:
     write(small_frame(log.spark, rows, _LOG_SCHEMA), progress=asdict(entry))
 
 
+def read_arrivals_and_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
+    """The arrivals and the lookup tables of a folder, prepared at the same time."""
+    inputs = Inputs(spark, data_dir)
+    arrivals, lookups = all_at_once(spark, inputs.arrivals, lambda: Lookups.read(inputs))
+    return arrivals, lookups
+
+
 def gold_downstream_refresh(
     spark: SparkSession, data_dir: str, limits: Sequence[datetime | None] = QUARTER_CLOSE_LIMITS
 ) -> DataFrame:
     """The log of one Gold refresh per limit: by default a full load, two on the lag, and a catch-up."""
-    history, lookups = read_history_and_lookups(Inputs(spark, data_dir))
+    arrivals, lookups = read_arrivals_and_lookups(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     for limit in limits:
-        refresh_gold(history, lookups, warehouse, limit)
+        refresh_gold(arrivals, lookups, warehouse, limit)
     return warehouse.table(LOG_TABLE).read()

@@ -14,6 +14,7 @@ from payloom.gold.publish import GOLD_TABLE, publish_gold
 from payloom.ingest.baan import ingest_lines
 from payloom.ingest.bronze import ExtendedInputs
 from payloom.ingest.hourly import WORKDAY_SIGN_OFF, ingest_oracle, ingest_workday, is_signed_off
+from payloom.ingest.sap import ingest_changes
 from payloom.operators.frames import union_all
 from payloom.per_source import source_names
 from payloom.quality.suites import REFRESH_SUITE, run_suite
@@ -36,7 +37,7 @@ class LandingRun:
 
     Args:
         given: the folder with the Bronze, landing and lookup tables, which is only read.
-        warehouse: where the extended Bronze tables and all results go.
+        warehouse: where the rows that extend Bronze and all results go.
         run_id: any name for this run, such as its date.
         signed_off_at: when Workday's data sharing was signed off. Without it, its deliveries wait.
         cleared: the systems to ingest and to take into Silver.
@@ -76,7 +77,7 @@ class LandingRun:
         if (erp is WORKDAY and not is_signed_off(self._signed_off_at)) or not self._is_due(bronze):
             return
         if erp is SAP:
-            self._inputs.merge_sap_changes()
+            ingest_changes(self._landing.table("sap_change_feed"), bronze)
         elif erp is BAAN:
             ingest_lines(self._landing.table("baan_extract_lines"), *self._inputs.ingest_targets(erp))
         elif erp is ORACLE:
@@ -84,7 +85,8 @@ class LandingRun:
         else:
             records = self._landing.table("hourly_batch_records")
             ingest_workday(records, *self._inputs.ingest_targets(erp), self._signed_off_at)
-        bronze.note_progress(self._stamp)
+        if bronze.exists():
+            bronze.note_progress(self._stamp)
 
     def _build_silver(self) -> None:
         if self._is_due(self._silver):

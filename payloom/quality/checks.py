@@ -1,7 +1,8 @@
 """The kinds of check that the suites are made of.
 
 A check turns a Silver table into *findings*: rows of ``source_system``, the offending value or column as
-``finding``, the ``row_count`` concerned, and the ``violations`` that they amount to.
+``finding``, the ``row_count`` concerned, and the ``violations`` that they amount to. Most also give
+*evidence*, whether they pass or fail: the ``row_count`` of each ``item`` in a system, and whether it ``is_expected``.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,47 +44,56 @@ class Subject:
         return cls(silver, materialize(silver.groupBy(*coded).agg(F.count("*").alias("row_count"), *null_counts)))
 
 
-Finder = Callable[[Subject], DataFrame]
+@dataclass(frozen=True)
+class Check:
+    """How to get a check's findings, and its evidence if it rests on counts."""
+
+    find: Callable[[Subject], DataFrame]
+    count: Callable[[Subject], DataFrame] | None = None
 
 
-def missing_sources(erps: Sequence[Erp]) -> Finder:
-    """One violation for each of these systems that has no rows."""
+def missing_sources(erps: Sequence[Erp]) -> Check:
+    """One violation for each of these systems that has no rows. The evidence is the rows of every system."""
 
     def find(subject: Subject) -> DataFrame:
         missing = source_names(subject.rows.sparkSession, erps).join(subject.summary, "source_system", "anti")
         return missing.selectExpr("source_system", "'no rows' AS finding", "0L AS row_count", "1L AS violations")
 
-    return find
+    def count(subject: Subject) -> DataFrame:
+        return subject.summary.selectExpr("source_system", "string(NULL) AS item", "row_count", "true AS is_expected")
+
+    return Check(find, count)
 
 
-def null_cells(columns: Sequence[str], erps: Sequence[Erp]) -> Finder:
+def null_cells(columns: Sequence[str], erps: Sequence[Erp]) -> Check:
     """One violation for each null in these columns of these systems' rows."""
     cells = ", ".join(f"'{column}', null_{column}" for column in columns)
 
-    def find(subject: Subject) -> DataFrame:
-        summary = subject.summary.where(is_from(*erps))
-        return _per_row(summary.selectExpr("source_system", f"stack({len(columns)}, {cells}) AS (finding, rows)"))
+    def count(subject: Subject) -> DataFrame:
+        stacked = f"stack({len(columns)}, {cells}) AS (item, row_count)"
+        nulls = _only(subject.summary, erps).selectExpr("source_system", stacked)
+        return nulls.withColumn("is_expected", F.col("row_count") == 0)
 
-    return find
+    return _per_unexpected_row(count)
 
 
-def unidentified_rows(subject: Subject) -> DataFrame:
+def unidentified_rows() -> Check:
     """One violation for each row that lacks its id or its source system."""
-    rows = "IF(source_system IS NULL, row_count, null_invoice_id) AS rows"
-    return _per_row(subject.summary.selectExpr("source_system", "'no id or system' AS finding", rows))
 
+    def count(subject: Subject) -> DataFrame:
+        rows = "IF(source_system IS NULL, row_count, null_invoice_id) AS row_count"
+        unidentified = subject.summary.selectExpr("source_system", "'no id or system' AS item", rows)
+        return unidentified.withColumn("is_expected", F.col("row_count") == 0)
 
-def offending_rows(column: str, offends: Callable[[], Column], erps: Sequence[Erp] | None = None) -> Finder:
-    """One violation for each row whose status, currency or terms offend, in these systems or in any."""
+    return _per_unexpected_row(count)
 
-    def find(subject: Subject) -> DataFrame:
-        summary = _only(subject.summary, erps).where(offends())
-        return _per_row(summary.selectExpr("source_system", f"{column} AS finding", "row_count AS rows"))
 
-    return find
+def offending_rows(column: str, offends: Callable[[], Column], erps: Sequence[Erp] | None = None) -> Check:
+    """One violation for each row whose status, currency or terms offend, in these systems or in any."""
+    return _per_unexpected_row(lambda subject: _distribution(_only(subject.summary, erps), column, offends()))
 
 
-def offending_values(column: str, offends: Callable[[], Column]) -> Finder:
+def offending_values(column: str, offends: Callable[[], Column]) -> Check:
     """One violation for each distinct status, currency or terms that offend, whichever systems use them."""
 
     def find(subject: Subject) -> DataFrame:
@@ -92,10 +102,10 @@ def offending_values(column: str, offends: Callable[[], Column]) -> Finder:
             "CAST(NULL AS STRING) AS source_system", "finding", "row_count", "1L AS violations"
         )
 
-    return find
+    return Check(find, lambda subject: _distribution(subject.summary, column, offends()))
 
 
-def repeated_values(column: str, erps: Sequence[Erp] | None = None) -> Finder:
+def repeated_values(column: str, erps: Sequence[Erp] | None = None) -> Check:
     """One violation for each value that one system holds more than once. Nulls count as one value."""
 
     def find(subject: Subject) -> DataFrame:
@@ -104,10 +114,10 @@ def repeated_values(column: str, erps: Sequence[Erp] | None = None) -> Finder:
             "source_system", "finding", "count AS row_count", "1L AS violations"
         )
 
-    return find
+    return Check(find)
 
 
-def leaked_columns(erps: Sequence[Erp] = ERPS) -> Finder:
+def leaked_columns(erps: Sequence[Erp] = ERPS) -> Check:
     """One violation for each of these systems' own columns that the table has."""
 
     def find(subject: Subject) -> DataFrame:
@@ -115,13 +125,21 @@ def leaked_columns(erps: Sequence[Erp] = ERPS) -> Finder:
         leaked = [(erp.name, column, None, 1) for erp in erps for column in erp.own_columns if column in present]
         return small_frame(subject.rows.sparkSession, leaked, FINDING_SCHEMA)
 
-    return find
+    return Check(find)
 
 
 def _only(rows: DataFrame, erps: Sequence[Erp] | None) -> DataFrame:
     return rows if erps is None else rows.where(is_from(*erps))
 
 
-def _per_row(counts: DataFrame) -> DataFrame:
-    findings = counts.where("rows > 0").groupBy("source_system", "finding")
-    return findings.agg(F.sum("rows").alias("row_count"), F.sum("rows").alias("violations"))
+def _distribution(summary: DataFrame, column: str, offends: Column) -> DataFrame:
+    is_expected = ~offends.eqNullSafe(True)
+    return summary.select("source_system", F.col(column).alias("item"), "row_count", is_expected.alias("is_expected"))
+
+
+def _per_unexpected_row(count: Callable[[Subject], DataFrame]) -> Check:
+    def find(subject: Subject) -> DataFrame:
+        findings = count(subject).where("NOT is_expected").groupBy("source_system", F.col("item").alias("finding"))
+        return findings.agg(F.sum("row_count").alias("row_count"), F.sum("row_count").alias("violations"))
+
+    return Check(find, count)

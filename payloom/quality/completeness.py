@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, WORKDAY
 from payloom.functions.text import is_filled
-from payloom.operators.frames import row_hash
+from payloom.operators.joins import join_per_key
 from payloom.per_source import by_source, for_every_source
 from payloom.schema import REQUIRED_COLUMNS, SILVER_COLUMNS
 from payloom.silver.rules import TRACEABLE, read_silver
+from payloom.storage.scratch import materialize_if_large
 
 # The share of invoices that a system is expected to send with a purchase order.
 EXPECTED_PO_RATES = {BAAN: Decimal("0.85"), WORKDAY: Decimal("0.90")}
 
 
 def rows_by_source(silver: DataFrame) -> DataFrame:
-    """The rows of each of the four systems. One without rows is listed too, and fails."""
+    """The rows of each of the four systems, in name order. One without rows is listed too, and fails."""
     counts = silver.groupBy("source_system").agg(F.count("*").alias("row_count"))
-    return for_every_source(counts).selectExpr("*", "row_count > 0 AS passed")
+    return for_every_source(counts).selectExpr("*", "row_count > 0 AS passed").orderBy("source_system")
 
 
 def required_nulls(silver: DataFrame) -> DataFrame:
@@ -52,15 +53,16 @@ def optional_fill_rates(silver: DataFrame, tolerance: Decimal = Decimal("0.05"))
 def duplicate_keys(silver: DataFrame) -> DataFrame:
     """Ids that a system holds more than once. One distinct row means copies; more mean conflicts.
 
-    Rows with one id are told apart by 128 bits of hash, so that their text needn't be shuffled.
+    A pass over the keys finds the repeated ones, and only their rows are shuffled and compared in full.
     """
     key = ["invoice_id", "source_system"]
+    repeated = materialize_if_large(silver.groupBy(*key).count().where("count > 1").select(*key))
     return (
-        silver.groupBy(*key, *(row_hash(SILVER_COLUMNS, seed).alias(f"hash_{seed}") for seed in (1, 2)))
+        join_per_key(silver, repeated, key, match_nulls=True)
+        .groupBy(*SILVER_COLUMNS)
         .count()
         .groupBy(*key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
     )
 
 

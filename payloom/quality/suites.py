@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, ERPS, NEW_ERPS
@@ -13,8 +14,9 @@ from payloom.functions.text import is_one_of, sql_string
 from payloom.operators.frames import small_frame, union_all
 from payloom.per_source import has_expected_currency, has_expected_terms
 from payloom.quality import checks
-from payloom.quality.checks import FINDING_SCHEMA, Finder, Subject
+from payloom.quality.checks import FINDING_SCHEMA, Check, Subject
 from payloom.schema import APPROVED, PENDING, UNKNOWN
+from payloom.session import all_at_once
 from payloom.silver.publish import publish_silver
 from payloom.silver.rules import STANDARD, TRACEABLE, Definition
 from payloom.sources.inputs import Inputs
@@ -29,12 +31,16 @@ class Suite:
 
     name: str
     definition: Definition
-    checks: Mapping[str, Finder]
+    checks: Mapping[str, Check]
 
     def details(self, warehouse: Warehouse) -> Table:
         """The table of the suite's findings."""
         return warehouse.table(f"{self.name}_check_details")
 
+    def evidence(self, warehouse: Warehouse) -> Table:
+        """The table of the counts that the suite's checks rest on, as a report with numbered lines."""
+        return warehouse.table(f"{self.name}_check_evidence")
+
     def verdicts(self, warehouse: Warehouse) -> Table:
         """The table of the suite's verdicts, one per check."""
         return warehouse.table(f"{self.name}_check_verdicts")
@@ -48,6 +54,8 @@ _CURRENCIES = sorted({currency for erp in ERPS for currency in erp.currencies})
 _foreign_statuses = checks.offending_rows(
     _STATUS, lambda: ~is_one_of(_STATUS, (APPROVED, PENDING, UNKNOWN)), NEW_ERPS
 )
+# This one lists its offenders only; the check above has the distribution.
+_unknown_statuses = Check(checks.offending_rows(_STATUS, lambda: is_one_of(_STATUS, [UNKNOWN])).find)
 _foreign_terms = checks.offending_rows("payment_terms", lambda: ~has_expected_terms(), NEW_ERPS)
 _repeated_baan_numbers = checks.repeated_values("invoice_number", [BAAN])
 _repeated_keys = checks.repeated_values("invoice_id")
@@ -60,7 +68,7 @@ REFRESH_SUITE = Suite(
         "new sources fill the core columns": checks.null_cells(_CORE_COLUMNS, NEW_ERPS),
         "new sources have standard statuses": _foreign_statuses,
         "Baan invoice numbers are unique": _repeated_baan_numbers,
-        "every status is mapped": checks.offending_rows(_STATUS, lambda: is_one_of(_STATUS, [UNKNOWN])),
+        "every status is mapped": _unknown_statuses,
         "new sources use their currencies": checks.offending_rows(
             "currency_code", lambda: ~has_expected_currency(), NEW_ERPS
         ),
@@ -81,7 +89,7 @@ TRACEABLE_SUITE = Suite(
         "currencies are known": checks.offending_values(
             "currency_code", lambda: ~is_one_of("currency_code", _CURRENCIES)
         ),
-        "rows have an id and a source": checks.unidentified_rows,
+        "rows have an id and a source": checks.unidentified_rows(),
     },
 )
 
@@ -105,24 +113,25 @@ SUITES = {suite.name: suite for suite in (REFRESH_SUITE, TRACEABLE_SUITE, ONBOAR
 
 
 def run_suite(suite: Suite, silver: DataFrame, warehouse: Warehouse, progress: Progress | None = None) -> DataFrame:
-    """Run every check on a stored Silver table, store the findings and verdicts, and return the verdicts.
+    """Run every check on a stored Silver table, store the evidence, findings and verdicts, and return the verdicts.
 
     No check stops another. One that can't run, say for a missing column, fails with that as its finding.
     """
-    subject = Subject.of(silver)
+    spark, subject = silver.sparkSession, Subject.of(silver)
     numbered = list(enumerate(suite.checks, start=1))
     details, verdicts = suite.details(warehouse), suite.verdicts(warehouse)
-    details.replace(
-        union_all(
-            _findings(suite.checks[name], subject).selectExpr(
-                f"{number} AS check_no", f"{sql_string(name)} AS check_name", "*"
-            )
-            for number, name in numbered
-        )
+    findings = (
+        _findings(suite.checks[name], subject).selectExpr(f"{no} AS check_no", f"{sql_string(name)} AS check_name", "*")
+        for no, name in numbered
+    )
+    all_at_once(
+        spark,
+        lambda: details.replace(union_all(findings)),
+        lambda: suite.evidence(warehouse).replace(_evidence(suite, subject)),
     )
-    every_check = small_frame(silver.sparkSession, numbered, "check_no int, check_name string")
     totals = (
-        every_check.unionByName(details.read(), allowMissingColumns=True)
+        small_frame(spark, numbered, "check_no int, check_name string")
+        .unionByName(details.read(), allowMissingColumns=True)
         .groupBy("check_no", "check_name")
         .agg(F.expr("coalesce(sum(violations), 0)").alias("violations"))
     )
@@ -135,19 +144,34 @@ def all_passed(verdicts: DataFrame) -> bool:
     return verdicts.where("NOT passed").isEmpty()
 
 
-def _findings(find: Finder, subject: Subject) -> DataFrame:
+def _findings(check: Check, subject: Subject) -> DataFrame:
     try:
-        return find(subject)
+        return check.find(subject)
     except AnalysisException as error:
         reason = f"could not run: {str(error).splitlines()[0]}"
         return small_frame(subject.rows.sparkSession, [(None, reason, None, 1)], FINDING_SCHEMA)
 
 
+def _evidence(suite: Suite, subject: Subject) -> DataFrame:
+    """There is a line per distinct code and not per invoice, so one task can number them."""
+    schema = "check_no int, source_system string, item string, row_count bigint, is_expected boolean"
+    counts = [small_frame(subject.rows.sparkSession, [], schema)]
+    for number, check in enumerate(suite.checks.values(), start=1):
+        if check.count:
+            with suppress(AnalysisException):
+                counts.append(check.count(subject).withColumn("check_no", F.lit(number)))
+    order = ("check_no", "source_system", "item")
+    sums = F.sum("row_count").alias("row_count"), F.every("is_expected").alias("is_expected")
+    line_no = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, order)))
+    return union_all(counts).groupBy(*order).agg(*sums).select(line_no.cast("bigint").alias("line_no"), "*")
+
+
 def _publish_and_check(warehouse: Warehouse, data_dir: str, suite: Suite) -> DataFrame:
     definition = suite.definition
     silver = publish_silver(Inputs(warehouse.spark, data_dir), warehouse.table(definition.table), definition)
     verdicts = run_suite(suite, silver, warehouse)
-    log.info("the %s suite %s", suite.name, "passed" if all_passed(verdicts) else "failed")
+    if log.isEnabledFor(logging.INFO):
+        log.info("the %s suite %s", suite.name, "passed" if all_passed(verdicts) else "failed")
     return verdicts
 
 
@@ -163,6 +187,13 @@ def silver_validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return REFRESH_SUITE.details(warehouse).read()
 
 
+def silver_check_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that those nine checks rest on, whether they pass or fail, as one ordered report."""
+    warehouse = Warehouse.scratch(spark)
+    _publish_and_check(warehouse, data_dir, REFRESH_SUITE)
+    return REFRESH_SUITE.evidence(warehouse).read().orderBy("line_no")
+
+
 def traceable_validation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts of the six checks that belong to the traceable Silver table."""
     return _publish_and_check(Warehouse.scratch(spark), data_dir, TRACEABLE_SUITE)

@@ -20,9 +20,8 @@ TENANT_CURRENCIES = {"WD-T1": ("USD",), "WD-T2": ("GBP", "EUR")}
 
 def status_distribution(silver: DataFrame) -> DataFrame:
     """Each system's statuses with their shares, marking those that are standard."""
-    return _value_counts(silver, "approval_status").withColumns(
-        {"share": _share_of("source_system"), "is_standard": is_one_of("approval_status", (APPROVED, PENDING))}
-    )
+    is_standard = is_one_of("approval_status", (APPROVED, PENDING))
+    return _value_counts(silver, "approval_status", share=_share_of("source_system"), is_standard=is_standard)
 
 
 def unmapped_statuses(history: DataFrame) -> DataFrame:
@@ -41,12 +40,12 @@ def unmapped_statuses(history: DataFrame) -> DataFrame:
 
 def currency_codes(silver: DataFrame) -> DataFrame:
     """Each system's currency codes, marking those that it is expected to bill in."""
-    return _value_counts(silver, "currency_code").withColumn("is_expected", has_expected_currency())
+    return _value_counts(silver, "currency_code", is_expected=has_expected_currency())
 
 
 def payment_terms(silver: DataFrame) -> DataFrame:
     """Each system's payment terms, marking those in its own usual spelling."""
-    return _value_counts(silver, "payment_terms").withColumn("is_expected", has_expected_terms())
+    return _value_counts(silver, "payment_terms", is_expected=has_expected_terms())
 
 
 def amount_signs(silver: DataFrame) -> DataFrame:
@@ -77,8 +76,10 @@ def tenant_currencies(history: DataFrame) -> DataFrame:
     )
 
 
-def _value_counts(silver: DataFrame, column: str) -> DataFrame:
-    return silver.groupBy("source_system", column).agg(F.count("*").alias("row_count"))
+def _value_counts(silver: DataFrame, column: str, **more: Column) -> DataFrame:
+    """The rows per system and value, in that order with nulls last."""
+    counts = silver.groupBy("source_system", column).agg(F.count("*").alias("row_count"))
+    return counts.withColumns(more).orderBy("source_system", F.asc_nulls_last(column))
 
 
 def _share_of(group: str) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -25,7 +26,7 @@ def all_at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in running]
 
 

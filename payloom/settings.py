@@ -6,16 +6,22 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SMALL_TABLE_BYTES = "spark.payloom.smallTableBytes"
+SMALL_TABLE_ROWS = "spark.payloom.smallTableRows"
 HOT_KEY_ROWS = "spark.payloom.hotKeyRows"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """Size on disk below which a table may be broadcast, rewritten whole or taken as free of skew."""
+    """Size on disk below which a table may be broadcast, read twice or taken as free of skew."""
     return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 * 1024 * 1024)))
 
 
+def small_table_rows(spark: SparkSession) -> int:
+    """Number of rows above which a table isn't small, however well it compresses."""
+    return int(spark.conf.get(SMALL_TABLE_ROWS, "1000000"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Number of rows from which one key is worth spreading over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))

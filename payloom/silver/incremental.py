@@ -1,125 +1,146 @@
 """Keeping Silver current from newly loaded Bronze rows only.
 
-The table remembers, per system, the latest ``loaded_at`` that it has taken, and stores that in the same
-commit as the rows. This assumes that each system's loads become visible whole and in time order; after
-a backdated load, rebuild in full.
+A refresh appends its rows and reads none that the table holds. Which of them replace others is settled by the table's
+merge rules. The ledger of the loads taken so far is named in the same commit as the rows.
 """
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, ERPS
+from payloom.erp import SAP
 from payloom.functions.dates import as_utc, timestamp
-from payloom.silver.rules import STANDARD, Definition, kept_rows
-from payloom.sources.inputs import read_history
-from payloom.storage.table import Table
+from payloom.ingest.sap import CHANGE_COLUMNS, IS_LIVE
+from payloom.silver.ledger import LEDGER_SCHEMA, after_taking, rows_not_taken
+from payloom.silver.rules import BAAN_ORIGIN, IS_BAAN, STANDARD, Definition, baan_precedence
+from payloom.silver.withdrawn import WithdrawnLoads, is_withdrawn
+from payloom.sources.inputs import Inputs
+from payloom.storage.merging import Merging, Rule
+from payloom.storage.table import Progress, Table
 
 MONTHLY_LIMITS = (datetime(2025, 4, 1), datetime(2025, 5, 1), datetime(2025, 6, 1), None)
 
 
 @dataclass(frozen=True)
 class SilverProgress:
-    """How far an incrementally kept Silver table has got. Times are ISO text.
+    """How far an incrementally kept Silver table has got.
 
     Attributes:
         build_id: identifies the full load from which the table grew.
-        definition: the name of the Silver definition.
+        columns: those of its definition, and those that rank its rows.
         refresh_no: the last refresh; 0 is the full load.
-        loaded_before: its limit, or None if it took all there was.
-        last_change: the last refresh that changed any rows.
-        taken_through: the latest ``loaded_at`` taken from each system.
+        last_change: the last refresh that brought any rows.
+        loaded_before: the last refresh's limit as ISO text, or None if it took all there was.
+        ledger: the folder, within the table's, of its ledger. A table that a stream feeds has none.
     """
 
     build_id: str
-    definition: str
-    refresh_no: int
-    loaded_before: str | None
-    last_change: int
-    taken_through: Mapping[str, str]
+    columns: Sequence[str]
+    refresh_no: int = -1
+    last_change: int = -1
+    loaded_before: str | None = None
+    ledger: str | None = None
 
     @classmethod
     def of(cls, table: Table) -> "SilverProgress | None":
         """The progress stored with a table, or None if it has none that is usable."""
-        try:
-            return cls(**table.progress())
-        except TypeError:
-            return None
+        saved, names = table.progress(), [field.name for field in fields(cls)]
+        return cls(*(saved[name] for name in names)) if all(name in saved for name in names) else None
+
+    @classmethod
+    def new_build(cls, arrivals: DataFrame, definition: Definition) -> "SilverProgress":
+        """The progress of a table that is yet to be loaded."""
+        return cls(uuid4().hex, [*definition.columns, *_ranking_columns(arrivals)])
+
+    def next(self, has_rows: bool = True) -> "SilverProgress":
+        """The progress after one more refresh."""
+        number = self.refresh_no + 1
+        return replace(self, refresh_no=number, last_change=number if has_rows else self.last_change)
 
     def reaches(self, limit: str | None) -> bool:
         """Whether the last refresh already looked as far as ``limit``."""
         return self.loaded_before is None or (limit is not None and limit <= self.loaded_before)
 
+    def read_ledger(self, table: Table) -> DataFrame | None:
+        """The ledger of the loads that ``table`` has taken, if it has one."""
+        return table.spark.read.schema(LEDGER_SCHEMA).parquet(f"{table.path}/{self.ledger}") if self.ledger else None
+
 
 def refresh_silver(
-    history: DataFrame,
+    arrivals: DataFrame,
     table: Table,
     loaded_before: datetime | None = None,
     definition: Definition = STANDARD,
     *,
+    withdrawn: Sequence[WithdrawnLoads] = (),
     full: bool = False,
 ) -> None:
-    """Bring ``table`` to what a full rebuild over the rows loaded before a limit would give.
+    """Bring ``table`` to what a full rebuild over the rows of ``Inputs.arrivals`` loaded before a limit would give.
 
-    Rows of SAP, Oracle and Workday are appended. A Baan row replaces the held row of its invoice number
-    only if it wins, and only files holding such a number are rewritten. Besides the definition's columns
-    the table keeps each row's ``loaded_at``, which settles ties, and the ``refresh_no`` that brought it.
-    Repeating a refresh changes nothing. Without usable progress, or with ``full``, the table is rebuilt.
+    A Baan row replaces the held row of its invoice number if it wins, and other rows are added. Besides the
+    definition's columns the table shows each row's ``loaded_at`` and the ``refresh_no`` that brought it. Repeating a
+    refresh changes nothing. The table is rebuilt with ``full``, without usable progress, and when a load that it has
+    taken is no longer among the arrivals, such as that of a system whose clearance has ended.
     """
-    last = None if full else SilverProgress.of(table)
-    if last and last.definition != definition.name:
-        last = None
+    fresh, last = SilverProgress.new_build(arrivals, definition), SilverProgress.of(table)
+    ledger = last.read_ledger(table) if last and last.columns == fresh.columns and not full else None
+    waiting = None if ledger is None else rows_not_taken(arrivals, ledger)
+    if waiting is None:
+        last, ledger, waiting = fresh, None, arrivals
+
     limit = as_utc(loaded_before).isoformat() if loaded_before else None
-    taken = last.taken_through if last else {}
-    new_rows = _not_yet_taken(history, taken, loaded_before)
-    newest = dict(new_rows.groupBy("source_system").agg(F.max("loaded_at")).collect())
-    if last and not newest and last.reaches(limit):
+    due = waiting.where(F.col("loaded_at") < timestamp(loaded_before)) if loaded_before else waiting
+    has_rows = last is fresh or not due.isEmpty()
+    if not has_rows:
+        if not last.reaches(limit):
+            table.note_progress(asdict(replace(last.next(has_rows), loaded_before=limit)))
         return
+    progress = replace(last.next(), loaded_before=limit, ledger=f"ledgers/{uuid4().hex}")
+    after_taking(waiting, loaded_before, ledger).write.parquet(f"{table.path}/{progress.ledger}")
+    add_to_silver(due.where(~is_withdrawn(withdrawn)), table, definition, progress)
 
-    refresh_no = last.refresh_no + 1 if last else 0
-    progress = SilverProgress(
-        build_id=last.build_id if last else uuid4().hex,
-        definition=definition.name,
-        refresh_no=refresh_no,
-        loaded_before=limit,
-        last_change=last.last_change if last and not newest else refresh_no,
-        taken_through={**taken, **{source: loaded_at.isoformat() for source, loaded_at in newest.items()}},
-    )
-    changes = definition.project(kept_rows(new_rows), ["loaded_at", f"{progress.refresh_no} AS refresh_no"])
-    if not last:
-        table.replace(changes, partition_by="source_system", progress=asdict(progress))
-    elif BAAN.name in newest:
-        table.merge(changes, ["invoice_number"], _keep_winners, partition=BAAN.name, progress=asdict(progress))
-    elif newest:
-        table.append(changes, progress=asdict(progress))
+
+def add_to_silver(
+    arrivals: DataFrame, table: Table, definition: Definition, progress: SilverProgress, stamp: Progress | None = None
+) -> None:
+    """Commit the rows of one refresh with its progress. Those of refresh 0 replace the table."""
+    merging, noted = _merging(arrivals), {**asdict(progress), **(stamp or {})}
+    rows = merging.reduce(as_stored_rows(arrivals, definition, progress))
+    if progress.refresh_no:
+        table.append(rows, progress=noted)
     else:
-        table.note_progress(asdict(progress))
+        table.replace(rows, partition_by="source_system", merging=merging, progress=noted)
+
+
+def as_stored_rows(arrivals: DataFrame, definition: Definition, progress: SilverProgress) -> DataFrame:
+    """Arrivals with all the columns of an incrementally kept Silver table."""
+    ranking = progress.columns[len(definition.columns) :]
+    return definition.project(arrivals, ["loaded_at", f"{progress.refresh_no} AS refresh_no", *ranking])
 
 
-def _not_yet_taken(history: DataFrame, taken: Mapping[str, str], limit: datetime | None) -> DataFrame:
-    """The condition folds to a plain range on ``loaded_at`` for each table, and reaches its scan."""
-    per_source = (
-        f"source_system = '{erp.name}'"
-        + (f" AND loaded_at > TIMESTAMP_NTZ '{taken[erp.name]}'" if erp.name in taken else "")
-        for erp in ERPS
-    )
-    rows = history.where(" OR ".join(per_source))
-    return rows.where(F.col("loaded_at") < timestamp(limit)) if limit else rows
+def _ranking_columns(arrivals: DataFrame) -> list[str]:
+    return [name for name in (*BAAN_ORIGIN, *CHANGE_COLUMNS) if name in arrivals.columns]
 
 
-def _keep_winners(held: DataFrame, changes: DataFrame) -> DataFrame:
-    return kept_rows(held.unionByName(changes))
+def _merging(arrivals: DataFrame) -> Merging:
+    """A held Baan row stays if its copy comes later. SAP needs a rule only if its changes are among the arrivals."""
+    baan = Rule(["invoice_number"], [*baan_precedence(arrivals), "-refresh_no"], scope=IS_BAAN)
+    if "change_seq" not in arrivals.columns:
+        return Merging([baan], hidden=_ranking_columns(arrivals))
+    is_sap = f"source_system = '{SAP.name}'"
+    sap = Rule(["invoice_id"], ["change_seq", "-refresh_no"], scope=is_sap, spares_unranked=True)
+    return Merging([baan, sap], IS_LIVE, _ranking_columns(arrivals))
 
 
 def silver_incremental_refresh(
     spark: SparkSession, data_dir: str, limits: tuple[datetime | None, ...] = MONTHLY_LIMITS
 ) -> DataFrame:
     """Silver after one refresh per limit, with the number of the refresh that brought each row."""
-    history, table = read_history(spark, data_dir), Table.scratch(spark)
+    arrivals, table = Inputs(spark, data_dir).arrivals(), Table.scratch(spark)
     for limit in limits:
-        refresh_silver(history, table, limit)
+        refresh_silver(arrivals, table, limit)
     return table.read().drop("loaded_at")

@@ -12,6 +12,7 @@ from payloom.session import side_by_side
 from payloom.silver.rules import STANDARD, TRACEABLE, Definition, build_silver
 from payloom.sources.inputs import CatalogInputs, Inputs, read_history
 from payloom.storage.catalog import CatalogTable, register_files, scratch_schema
+from payloom.storage.files import is_file
 from payloom.storage.scratch import scratch_folder
 from payloom.storage.table import Table
 
@@ -56,6 +57,8 @@ def silver_ap_invoices_traceable(spark: SparkSession, data_dir: str) -> DataFram
         catalog = CatalogInputs(spark, schema)
 
         def register(table: str) -> None:
+            if not is_file(spark, files.address(table)):
+                files.table(table)  # A view would hide which of several files lacks a column.
             register_files(spark, catalog.address(table), files.address(table))
 
         side_by_side(spark, register, [erp.table for erp in ERPS])

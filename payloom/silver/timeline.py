@@ -79,7 +79,12 @@ def publish_snapshots(history: DataFrame, table: Table, months: Sequence[date] |
     """Write the snapshots of ``months``, by default of every month with a load. Other months stay."""
     if months is None:
         months = [month for (month,) in history.select(month_of("loaded_at")).distinct().collect()]
-    table.upsert(month_end_snapshots(history, months), ["snapshot_month"])
+    snapshots = month_end_snapshots(history, months)
+    if table.exists():
+        is_redone = F.col("snapshot_month").isin([month.replace(day=1) for month in months])
+        table.rewrite(lambda held: held.where(is_redone), lambda held: held.where(~is_redone), snapshots)
+    else:
+        table.replace(snapshots)
     return table.read()
 
 

@@ -9,16 +9,22 @@ filter on ``source_system`` removes the other sources' scans from the plan.
 from collections.abc import Sequence
 from itertools import zip_longest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.erp import ERPS, Erp
 from payloom.operators.frames import union_all
 from payloom.schema import COMMON_COLUMNS
 from payloom.session import side_by_side
+from payloom.sources.parquet import read_files, with_namings_joined
 from payloom.sources.schemas import stored_names
 
 OWN_COLUMN_ROLES = ("source_identifier", "document_kind")
 
+# Within a system, rows with one value here became visible together: they are one file, or one ingested batch.
+LOAD_ID = "load_id"
+
 
 def conform(erp: Erp, bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One system's Bronze rows in the shape of the history, followed by the columns in ``keep``."""
@@ -44,8 +50,8 @@ class Inputs:
         return f"{self.location}/{name}.parquet"
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table with whatever columns it has."""
-        return self.spark.read.parquet(self.address(name))
+        """A table with whatever columns it has. Raises ``SchemaError`` if its files disagree on a declared one."""
+        return read_files(self.spark, self.address(name), name)
 
     def table(self, name: str) -> DataFrame:
         """A table with exactly its declared columns. Raises ``SchemaError`` if it doesn't have them."""
@@ -67,6 +73,21 @@ class Inputs:
         """All Bronze rows of these systems. The tables of the others aren't touched."""
         return union_all(side_by_side(self.spark, self.history_of, erps), fill_missing=True)
 
+    def arrivals_of(self, erp: Erp) -> DataFrame:
+        """One system's history with each row's ``load_id``. A file that is overwritten becomes another load."""
+        rows = self.table(erp.table)
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        try:
+            rows = rows.withColumn(LOAD_ID, file)
+        except AnalysisException:
+            # A view tells only the names of its files, and only as it reads them.
+            rows = rows.withColumn(LOAD_ID, F.xxhash64(F.input_file_name()))
+        return conform(erp, rows, [LOAD_ID])
+
+    def arrivals(self, erps: Sequence[Erp] = ERPS) -> DataFrame:
+        """What incremental jobs start from. A filter on ``load_id`` removes the other files from the scan."""
+        return union_all(side_by_side(self.spark, self.arrivals_of, erps), fill_missing=True)
+
 
 class CatalogInputs(Inputs):
     """Input tables in a schema of Spark's catalog; the location is ``catalog.schema``."""
@@ -77,7 +98,7 @@ class CatalogInputs(Inputs):
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns it has."""
-        return self.spark.table(self.address(name))
+        return with_namings_joined(self.spark.table(self.address(name)), name)
 
 
 def read_history(spark: SparkSession, data_dir: str, erps: Sequence[Erp] = ERPS) -> DataFrame:

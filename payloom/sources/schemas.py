@@ -51,24 +51,27 @@ def as_ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
-def stored_names(table: str, found: Mapping[str, str]) -> dict[str, str]:
-    """For each declared column of ``table``, its name among the columns and types ``found``.
+def accepted_names(table: str) -> dict[str, list[str]]:
+    """For each declared column of ``table``, the names that a file may have it under, in upper or lower case."""
+    second_names = _SECOND_NAMES.get(table, {})
+    return {column: [column, *filter(None, [second_names.get(column)])] for column in DECLARED.get(table, {})}
 
-    A column may be stored under its second name, and in upper or lower case.
+
+def stored_names(table: str, found: Mapping[str, str], file: str | None = None) -> dict[str, str]:
+    """For each declared column of ``table``, its name among the columns and types ``found``.
 
     Raises:
-        SchemaError: naming every declared column that is missing or has another type.
+        SchemaError: naming the table or its ``file``, and every declared column that is missing or has another type.
     """
     spelled = {name.lower(): name for name in found}
-    second_names = _SECOND_NAMES.get(table, {})
     names, problems = {}, []
-    for column, kind in DECLARED[table].items():
-        name = spelled.get(column) or spelled.get(second_names.get(column))
-        if name is None:
+    for column, accepted in accepted_names(table).items():
+        kind, present = DECLARED[table][column], [spelled[name] for name in accepted if name in spelled]
+        if present:
+            names[column] = present[0]
+        else:
             problems.append(f"column {column} is missing")
-        elif found[name] != kind:
-            problems.append(f"column {name} is {found[name]}, not {kind}")
-        names[column] = name
+        problems += [f"column {name} is {found[name]}, not {kind}" for name in present if found[name] != kind]
     if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+        raise SchemaError(f"{file or table}: {'; '.join(problems)}")
     return names

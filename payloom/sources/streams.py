@@ -3,17 +3,18 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from payloom.sources.inputs import Inputs
-from payloom.sources.schemas import DECLARED, as_ddl, stored_names
-from payloom.storage.files import is_file, source_files
-from payloom.storage.scratch import scratch_folder
+from payloom.sources.parquet import declared_columns, marking_schema
+from payloom.sources.schemas import stored_names
+from payloom.storage.files import is_file
 
 # A large backlog is worked off in batches of this size, so that a stop loses only so much work.
 _BYTES_PER_BATCH = 256 * 1024**3
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file. By default Spark would skip those dated a week before the newest."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -29,37 +30,16 @@ class StreamInputs(Inputs):
         self.files_per_batch = files_per_batch
 
     def as_stored(self, name: str) -> DataFrame:
-        """A stream with the table's declared schema. Files that are already there are checked against it."""
+        """The table's ``stream``, once the files that are already there have been checked."""
         try:
-            present = super().as_stored(name)
+            stored_names(name, dict(super().as_stored(name).dtypes))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            return file_stream(self.spark, as_ddl(DECLARED[name]), self.files_per_batch).parquet(self.address(name))
-        names = stored_names(name, dict(present.dtypes))
-        schema = as_ddl({names[column]: kind for column, kind in DECLARED[name].items()})
-        path, files_per_batch = self._deliveries(name, present)
-        return file_stream(self.spark, schema, files_per_batch).parquet(path)
+        return self.stream(name)
 
-    def _deliveries(self, name: str, present: DataFrame) -> tuple[str, int | None]:
-        """The path to watch and the files per batch. Spark streams a single file only through a pattern."""
-        if is_file(self.spark, self.address(name)):
-            return f"{self.location}/{{{name}.parquet}}", self.files_per_batch
-        return self.address(name), self.files_per_batch
-
-
-class BackfillInputs(StreamInputs):
-    """The present rows of the input tables, streamed in about ``batches`` batches instead of one."""
-
-    def __init__(self, spark: SparkSession, location: str, batches: int = 3):
-        super().__init__(spark, location)
-        self.batches = batches
-
-    def _deliveries(self, name: str, present: DataFrame) -> tuple[str, int | None]:
-        """A batch is made of whole files, so a table with too few is first cut up in scratch space."""
-        file_count = len(source_files(present))
-        if file_count >= self.batches:
-            return self.address(name), file_count // self.batches
-        pieces = f"{scratch_folder(self.spark)}/{name}"
-        present.repartition(self.batches).write.parquet(pieces)
-        return pieces, 1
+    def stream(self, name: str) -> DataFrame:
+        """A stream of the table's declared columns, under either naming. A file that lacks one stops it."""
+        # Spark streams a single file only through a pattern.
+        path = f"{self.location}/{{{name}.parquet}}" if is_file(self.spark, self.address(name)) else self.address(name)
+        return declared_columns(file_stream(self.spark, marking_schema(name), self.files_per_batch).parquet(path), name)

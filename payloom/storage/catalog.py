@@ -57,7 +57,7 @@ class CatalogTable:
 
 def register_files(spark: SparkSession, name: str, path: str) -> None:
     """Give Parquet files a qualified name. It is a view, so nothing done to it can touch the files."""
-    spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+    spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}` WITH (mergeSchema = true)")
 
 
 @contextmanager

@@ -3,7 +3,8 @@
 They go through Hadoop's ``FileSystem``, so they work on any store that Spark itself can read.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -11,7 +12,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.errors import StorageError
-from payloom.settings import small_table_bytes
+from payloom.settings import small_table_bytes, small_table_rows
+
+# Up to this many footers are read sooner than a Spark job can count the rows.
+_MOST_FOOTERS = 16
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -82,23 +86,44 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return folder
 
 
-def source_files(rows: DataFrame) -> list[str]:
-    """The files that ``rows`` is read from, as paths that a reader accepts."""
-    return [unquote(uri) for uri in rows.inputFiles()]
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early. Any path that ``create_temporary_folder`` didn't make in this run is left alone."""
+    store, location = _locate(spark, folder)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
+def source_files(rows: DataFrame) -> Iterator[str]:
+    """The files that ``rows`` is read from, one at a time, as paths that a reader accepts."""
+    return map(unquote, rows._jdf.inputFiles())
 
 
-def are_small(spark: SparkSession, paths: Iterable[str]) -> bool:
-    """Whether these files together stay below the small-table size. Stops looking once they don't."""
-    room = small_table_bytes(spark)
-    for path in paths:
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is known to come from files with few bytes and few rows. Rows from no file don't count.
+
+    Bytes alone won't do, because millions of like rows compress to almost nothing.
+    """
+    spark, paths = rows.sparkSession, []
+    room, most_rows = small_table_bytes(spark), small_table_rows(spark)
+    for path in source_files(rows):
         store, location = _locate(spark, path)
         room -= store.getFileStatus(location).getLen()
         if room < 0:
             return False
-    return True
+        paths.append(path)
+    if len(paths) > _MOST_FOOTERS or not all(path.endswith(".parquet") for path in paths):
+        return rows.count() <= most_rows
+    return bool(paths) and sum(_row_count(spark, path) for path in paths) <= most_rows
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is known to come from small files. Rows that come from no file don't count."""
-    paths = source_files(rows)
-    return bool(paths) and are_small(rows.sparkSession, paths)
+def _row_count(spark: SparkSession, parquet_file: str) -> int:
+    _, location = _locate(spark, parquet_file)
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        return reader.getRecordCount()

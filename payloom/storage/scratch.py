@@ -1,12 +1,17 @@
 """Scratch space that outlives any executor: folders under the cluster's ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.errors import StorageError
 from payloom.storage import files
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,8 +23,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts as long as the Spark application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), "payloom")
+    """A new folder that lasts as long as the Spark application, or the ``short_lived_scratch`` block around it."""
+    folder = files.create_temporary_folder(spark, _shared_folder(spark), "payloom")
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that the block makes as soon as it ends. No frame over them may leave the block."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,3 +51,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless ``rows`` come from files so small that computing them again costs less."""
+    return rows if files.is_small(rows) else materialize(rows)

@@ -1,17 +1,19 @@
 """Running a stream into stored tables so that a restart neither loses nor doubles a row."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from payloom.errors import StorageError
+from payloom.errors import SchemaError, StorageError
 from payloom.settings import using_shuffle_partitions
 from payloom.storage import files
-from payloom.storage.table import Table
-
-_LAST_BATCH = "last_batch"
+from payloom.storage.merging import Merging
+from payloom.storage.scratch import short_lived_scratch
+from payloom.storage.table import Progress, Table
 
 
 @dataclass(frozen=True)
@@ -24,26 +26,26 @@ class Batch:
 
     number: int
     rows: DataFrame
+    counter: str
+
+    @property
+    def stamp(self) -> Progress:
+        """The progress to commit with the batch's rows."""
+        return {self.counter: self.number}
+
+    def is_new_to(self, table: Table) -> bool:
+        """Whether the table has yet to take this batch."""
+        return self.number > table.progress().get(self.counter, -1)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append ``rows`` unless the table has this batch."""
-        if self._is_new_to(table):
-            table.append(rows, progress={_LAST_BATCH: self.number})
+        if self.is_new_to(table):
+            table.append(rows, progress=self.stamp)
 
-    def merge(
-        self,
-        table: Table,
-        changes: DataFrame,
-        keys: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Merge ``changes`` unless the table has this batch; ``reduce`` makes one row of those of a key."""
-        if self._is_new_to(table):
-            progress = {_LAST_BATCH: self.number}
-            table.merge(changes, keys, lambda held, new: reduce(held.unionByName(new)), progress=progress)
-
-    def _is_new_to(self, table: Table) -> bool:
-        return self.number > table.progress().get(_LAST_BATCH, -1)
+    def merge(self, table: Table, changes: DataFrame, merging: Merging) -> None:
+        """Merge ``changes`` unless the table has this batch."""
+        if self.is_new_to(table):
+            table.merge(changes, merging, progress=self.stamp)
 
 
 def run_stream(
@@ -51,28 +53,33 @@ def run_stream(
     table: Table,
     apply: Callable[[Batch], None],
     *,
+    prefix: str = "",
     cache: bool = False,
     state_partitions: int | None = None,
     interval: str | None = None,
 ) -> None:
     """Feed a stream's batches to ``apply``, keeping the stream's checkpoint beside ``table``.
 
+    The scratch space that a batch uses is freed after it.
+
     Args:
+        prefix: tells this stream's checkpoint and batches from those of another into the same table.
         cache: whether ``apply`` reads a batch's rows often enough to keep them.
         state_partitions: for an aggregating stream, its own number of shuffle partitions. Its batches hold the
             groups that changed.
         interval: such as ``"30 seconds"``, to keep running. Without one, the call takes what has arrived and
             returns, and the next call goes on from there.
     """
-    checkpoint = f"{table.path}/checkpoint"
-    if _LAST_BATCH in table.progress() and not files.exists(table.spark, checkpoint):
+    checkpoint, counter = f"{table.path}/{prefix}checkpoint", f"{prefix}last_batch"
+    if counter in table.progress() and not files.exists(table.spark, checkpoint):
         raise StorageError(f"{checkpoint} is gone, so new input can't be told from old; start a new table")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if cache:
             rows.persist()
         try:
-            apply(Batch(number, rows))
+            with short_lived_scratch(table.spark):
+                apply(Batch(number, rows, counter))
         finally:
             rows.unpersist()
 
@@ -81,4 +88,9 @@ def run_stream(
     # A stream copies the session's settings as it starts.
     with using_shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.foreachBatch(on_batch).trigger(**trigger).start()
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if refusal := re.search(rf"{SchemaError.__name__}: (.*?) SQLSTATE", str(error)):
+            raise SchemaError(refusal[1]) from error
+        raise

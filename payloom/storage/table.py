@@ -1,16 +1,19 @@
 """Parquet tables that change in one step.
 
 Spark's own overwrite deletes the old files first, and its append can stop halfway. Here Spark writes
-every change to a new folder under ``data/``, and a small file under ``commits/`` then names the data
-that makes up the table, together with the writing job's progress. A job that stops before that file
+every change to a new folder under ``data/``, and a small file under ``commits/`` then names the folders
+that make up the table, together with the writing job's progress. A job that stops before that file
 exists has changed nothing, and rows and progress can never disagree. No data file is ever altered
 or removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,26 +21,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.errors import StorageError, VerificationError
-from payloom.operators.frames import null_safe_join, small_frame
-from payloom.operators.joins import join_per_key
+from payloom.operators.frames import small_frame
 from payloom.session import all_at_once
 from payloom.storage import files
-from payloom.storage.scratch import materialize, scratch_folder
+from payloom.storage.merging import Merging, Rule
+from payloom.storage.scratch import scratch_folder
 
 Progress = Mapping[str, Any]
+# Progress, or a function that takes it from the rows just written.
+ProgressOfWrite = Progress | Callable[[DataFrame], Progress] | None
+Transform = Callable[[DataFrame], DataFrame]
 Verdict = TypeVar("Verdict")
 
+# With more writes than this in a table, the smaller ones are rewritten as one.
+MOST_WRITES = 32
+
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table. ``parts`` are folders or single files, relative to ``data/``."""
+    """One state of a table. ``parts`` has the bytes of each folder under ``data/``: a write, or a partition of one."""
 
     version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    parts: Sequence[str] = ()
+    merging: Merging = Merging()
+    parts: Mapping[str, int] = field(default_factory=dict)
     progress: Progress = field(default_factory=dict)
 
+    def writes(self) -> Counter:
+        sizes = Counter()
+        for part, size in self.parts.items():
+            sizes[_write_of(part)] += size
+        return sizes
+
 
 class Table:
     """A table at a path on any file system that Spark can write to."""
@@ -46,6 +62,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._data = f"{self.path}/data"
+        self._seen = _Commit()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Table":
@@ -60,131 +77,151 @@ class Table:
         """What the last writer noted about how far it got; empty if nothing."""
         return self._last_commit().progress
 
-    def read(self) -> DataFrame:
+    def merging(self) -> Merging:
+        """How the rows of the table's writes replace each other."""
+        return self._existing_commit().merging
+
+    def read(self, *, with_hidden: bool = False) -> DataFrame:
         """The rows as of now. Later changes to the table don't affect the returned frame."""
         commit = self._existing_commit()
-        return self._rows(commit, commit.parts)
+        rows = self._rows(commit, commit.parts)
+        if len(commit.writes()) > 1:
+            rows = commit.merging.reduce(rows)
+        return rows if with_hidden else commit.merging.show(rows)
+
+    def read_few(self, condition: str) -> DataFrame:
+        """``read(with_hidden=True).where(condition)``, in a cheaper way if few rows meet the condition."""
+        commit = self._existing_commit()
+        return commit.merging.survivors(self._rows(commit, commit.parts), condition)
 
     def replace(
         self,
         rows: DataFrame,
         *,
         partition_by: str | None = None,
-        progress: Progress | None = None,
+        merging: Merging = Merging(),
+        progress: ProgressOfWrite = None,
         verify: Callable[[DataFrame], Verdict] | None = None,
     ) -> Verdict | None:
-        """Create or replace the table.
+        """Create or replace the table, with rows that ``merging`` has nothing left to reduce in.
 
         ``verify`` sees the written rows before anyone else, and may raise to keep the table as it was.
         What it returns is passed on.
         """
-        commit = _Commit(self._last_commit().version, rows.schema.jsonValue(), partition_by)
-        parts = [self._write(commit, rows)]
-        verdict = verify(self._rows(commit, parts)) if verify else None
-        self._commit(commit, parts, progress)
+        commit = _Commit(self._last_commit().version, rows.schema.jsonValue(), partition_by, merging)
+        written = self._write(commit, rows)
+        verdict = verify(self._rows(commit, written)) if verify else None
+        self._commit(commit, written, progress)
         return verdict
 
-    def append(self, rows: DataFrame, *, progress: Progress | None = None) -> None:
-        """Add rows, creating the table if need be."""
+    def append(self, rows: DataFrame, *, progress: ProgressOfWrite = None) -> None:
+        """Add rows, creating the table if need be. In a merged table they must be reduced among themselves."""
         commit = self._last_commit()
         if commit.version:
-            self._commit(commit, [*commit.parts, self._write(commit, rows)], progress)
+            self._commit(commit, self._write(commit, rows), progress)
+            self._compact_small_writes()
         else:
             self.replace(rows, progress=progress)
 
-    def note_progress(self, progress: Progress) -> None:
-        """Record progress that changed no rows."""
-        commit = self._existing_commit()
-        self._commit(commit, commit.parts, progress)
+    def merge(self, changes: DataFrame, merging: Merging, *, progress: Progress | None = None) -> None:
+        """Reduce ``changes`` and append them. No held row is read: readers and compaction settle the rest."""
+        if self.exists():
+            self.append(merging.reduce(changes), progress=progress)
+        else:
+            self.replace(merging.reduce(changes), merging=merging, progress=progress)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: Progress | None = None) -> None:
+        """Merge one row per key into a table that only upserts write to. Each replaces the held row of its key."""
+        stamped = rows.withColumn("_version", F.lit(self._last_commit().version))
+        self.merge(stamped, Merging([Rule(keys, ["_version"])], hidden=["_version"]), progress=progress)
 
-    def merge(
+    def rewrite(
         self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        affected: Transform,
+        change: Transform,
+        added: DataFrame | None = None,
         *,
-        partition: str | None = None,
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite only the files that hold a key of ``changes``, creating the table if need be.
+        """Pass the folders that hold any ``affected`` row through ``change``, and add more rows in the same commit.
 
-        ``combine(held, changes)`` returns the rows that take the place of ``held``, and must pass through any
-        whose key has no change. A small table is simply combined whole. In a large one, a scan of the keys finds
-        the files; their other rows are copied apart from the changed ones, so that old files stay old. Null keys
-        match each other. With ``partition``, keys are matched in that partition only and no other is rewritten.
+        Both functions judge each row on its own. They see hidden columns, and also rows that have been replaced.
         """
-        commit = self._last_commit()
-        if not commit.version:
-            self.replace(combine(changes.limit(0), changes), progress=progress)
+        commit, stale = self._existing_commit(), []
+        if commit.parts:
+            part = F.regexp_extract("_metadata.file_path", r".*/(write_id=.*)/", 1)
+            located = self._rows(commit, commit.parts).withColumn("_part", part)
+            stale = [unquote(name) for (name,) in affected(located).select("_part").distinct().collect()]
+        if not stale and added is None:
+            self._commit(commit, {}, progress)
             return
-        stale = all_files = self._files(commit)
-        in_scope = changes
-        if partition is not None:
-            stale = [file for file in all_files if f"/{commit.partition_by}={partition}/" in file]
-            in_scope = changes.where(F.col(commit.partition_by) == partition)
-
-        if files.are_small(self.spark, (f"{self._data}/{file}" for file in stale)):
-            rows = combine(self._rows(commit, stale), changes)
-        else:
-            changed_keys = materialize(in_scope.select(*keys).distinct())
-            stale = self._files_holding(commit, stale, changed_keys)
-            touched, untouched = (
-                join_per_key(self._rows(commit, stale), changed_keys, keys, how, match_nulls=True)
-                for how in ("left_semi", "left_anti")
-            )
-            rows = untouched.unionByName(combine(touched, changes))
-        kept = _parts_without(commit.parts, all_files, set(stale))
-        self._commit(commit, [*kept, self._write(commit, rows)], progress)
+        rows = change(self._rows(commit, stale))
+        self._swap(commit, stale, rows if added is None else rows.unionByName(added), progress)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: Progress | None = None) -> None:
-        """Put ``rows`` in the place of all held rows with the same keys."""
-
-        def overwrite(held: DataFrame, changes: DataFrame) -> DataFrame:
-            return null_safe_join(held, changes.select(*keys), keys, "left_anti").unionByName(changes)
-
-        self.merge(rows, keys, overwrite, progress=progress)
+    def note_progress(self, progress: Progress) -> None:
+        """Record progress that changed no rows."""
+        self._commit(self._existing_commit(), {}, progress)
 
     def compact(self) -> None:
-        """Rewrite the small files of many appends as few, keeping rows and progress."""
+        """Rewrite the whole table in few files and without replaced rows, so that readers have nothing to settle."""
         commit = self._existing_commit()
-        self._commit(commit, [self._write(commit, self._rows(commit, commit.parts))], None)
+        self._swap(commit, commit.parts, self._rows(commit, commit.parts))
 
     def unused_folders(self) -> list[str]:
         """The data folders that the table doesn't read: earlier states, and writes stopped or still running."""
-        used = {_folder_of(part) for part in self._existing_commit().parts}
+        used = self._existing_commit().writes()
         return [f"{self._data}/{name}" for name in sorted(files.names_in(self.spark, self._data)) if name not in used]
 
-    def _files_holding(self, commit: _Commit, candidates: Sequence[str], keys: DataFrame) -> list[str]:
-        held = self._scan(commit, candidates).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        hits = join_per_key(held, keys, keys.columns, "left_semi", match_nulls=True)
-        names = {name for (name,) in hits.select("_file").distinct().collect()}
-        return [file for file in candidates if file.rpartition("/")[2] in names]
-
-    def _files(self, commit: _Commit) -> list[str]:
-        paths = files.source_files(self._scan(commit, commit.parts))
-        return [path.rpartition("/data/")[2] for path in paths]
-
-    def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{part}" for part in parts))
-
-    def _rows(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
+    def _compact_small_writes(self) -> None:
+        """A write takes part only if it is at most half of the result, so each row is rewritten O(log n) times."""
+        commit = self._existing_commit()
+        writes = commit.writes()
+        if len(writes) <= MOST_WRITES:
+            return
+        for name, size in writes.most_common():
+            if 2 * size <= writes.total():
+                small = [part for part in commit.parts if _write_of(part) in writes]
+                self._swap(commit, small, self._rows(commit, small))
+                return
+            del writes[name]
+
+    def _swap(self, commit: _Commit, stale: Collection[str], rows: DataFrame, progress: Progress | None = None) -> None:
+        kept = {part: size for part, size in commit.parts.items() if part not in stale}
+        self._commit(replace(commit, parts=kept), self._write(commit, commit.merging.reduce(rows)), progress)
+
+    def _rows(self, commit: _Commit, parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not parts:
             return small_frame(self.spark, [], schema)
-        return self._scan(commit, parts).selectExpr(*(f"`{name}`" for name in schema.names))
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{part}" for part in parts))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+    def _write(self, commit: _Commit, rows: DataFrame) -> dict[str, int]:
         expected = {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit.schema)}
         if dict(rows.dtypes) != expected:
             raise StorageError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
         folder = f"write_id=w{uuid4().hex}"
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=commit.partition_by)
-        return folder
+        parts = [folder]
+        if commit.partition_by:
+            parts = [f"{folder}/{name}" for name in files.names_in(self.spark, f"{self._data}/{folder}") if "=" in name]
+        return {part: files.folder_bytes(self.spark, f"{self._data}/{part}") for part in parts}
 
     def _last_commit(self) -> _Commit:
-        path = files.last_match(self.spark, f"{self.path}/commits/*.json")
-        return _Commit(**json.loads(files.read_text(self.spark, path))) if path else _Commit()
+        """Commits are numbered without gaps, so the last is found by doubling and halving instead of a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        seen, step = self._seen.version, 1
+        while not is_missing(seen + step):
+            step *= 2
+        if step > 1:
+            last = bisect_left(range(seen + step), True, seen + step // 2 + 1, key=is_missing) - 1
+            saved = json.loads(files.read_text(self.spark, self._commit_path(last)))
+            self._seen = _Commit(**saved | {"merging": Merging.from_dict(saved["merging"])})
+        return self._seen
 
     def _existing_commit(self) -> _Commit:
         commit = self._last_commit()
@@ -192,22 +229,18 @@ class Table:
             raise StorageError(f"there is no table at {self.path}")
         return commit
 
-    def _commit(self, base: _Commit, parts: Sequence[str], progress: Progress | None) -> None:
-        noted = {**base.progress, **(progress or {})}
+    def _commit(self, base: _Commit, written: Mapping[str, int], progress: ProgressOfWrite) -> None:
+        noted = progress(self._rows(base, written)) if callable(progress) else progress or {}
+        parts, noted = {**base.parts, **written}, {**base.progress, **noted}
         commit = replace(base, version=base.version + 1, parts=parts, progress=noted)
-        path = f"{self.path}/commits/{commit.version:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(commit)))
+        files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
-
-def _folder_of(part: str) -> str:
-    return part.partition("/")[0]
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
 
-def _parts_without(parts: Sequence[str], all_files: Sequence[str], stale: set[str]) -> list[str]:
-    """A folder that loses a file is replaced by the files that it keeps."""
-    opened = {_folder_of(file) for file in stale}
-    whole_parts = [part for part in parts if _folder_of(part) not in opened]
-    return whole_parts + [file for file in all_files if _folder_of(file) in opened and file not in stale]
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from payloom.schema import REQUIRED_COLUMNS, UNKNOWN
 from payloom.silver.rules import STANDARD
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
+from payloom.storage.merging import Merging, Rule
 from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
 
@@ -20,6 +21,7 @@ LATE_AFTER = timedelta(hours=48)
 _METRICS_STATE_PARTITIONS = 4
 
 _INVOICE = ("source_system", "invoice_number")
+_ONE_ALERT = Merging([Rule(_INVOICE, totals={"first_loaded_at": "min", "max_amount_usd": "max", "high_rows": "sum"})])
 
 
 def daily_faults(history: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def monitor_quality(history: DataFrame, table: Table, interval: str | None = Non
         table.upsert(batch.rows, ["source_system", "load_date"])
 
     totals = daily_faults(history)
-    run_stream(totals, table, apply, cache=True, state_partitions=_METRICS_STATE_PARTITIONS, interval=interval)
+    run_stream(totals, table, apply, state_partitions=_METRICS_STATE_PARTITIONS, interval=interval)
 
 
 def raise_alerts(history: DataFrame, rates: RateCalendar, table: Table, interval: str | None = None) -> None:
@@ -59,19 +61,7 @@ def raise_alerts(history: DataFrame, rates: RateCalendar, table: Table, interval
         .where("is_high_value")
         .selectExpr(*_INVOICE, "loaded_at AS first_loaded_at", "amount_usd AS max_amount_usd", "1L AS high_rows")
     )
-
-    def apply(batch: Batch) -> None:
-        batch.merge(table, batch.rows, _INVOICE, _one_per_invoice)
-
-    run_stream(high_rows, table, apply, cache=True, interval=interval)
-
-
-def _one_per_invoice(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(*_INVOICE).agg(
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("max_amount_usd").alias("max_amount_usd"),
-        F.sum("high_rows").alias("high_rows"),
-    )
+    run_stream(high_rows, table, lambda batch: batch.merge(table, batch.rows, _ONE_ALERT), interval=interval)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

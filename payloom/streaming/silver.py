@@ -1,22 +1,26 @@
 """Silver's rows kept current from streams.
 
 A re-send or a change may come after any delay, so no watermark is safe and no key may be forgotten. The
-stored table therefore serves as the state, instead of a second copy of it in Spark's state store.
+stored table therefore serves as the state, instead of a second copy of it in Spark's state store. A batch
+only appends its own winners, so its cost doesn't depend on the size of the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, ORACLE, SAP, WORKDAY
-from payloom.ingest.sap import IS_DELETE, latest_changes, live_rows
-from payloom.schema import SILVER_COLUMNS
+from payloom.ingest.sap import IS_DELETE, IS_LIVE
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD
-from payloom.sources.streams import BackfillInputs, StreamInputs
-from payloom.storage.stream_sink import Batch, run_stream
+from payloom.sources.streams import StreamInputs
+from payloom.storage.merging import Merging, Rule
+from payloom.storage.stream_sink import run_stream
 from payloom.storage.table import Table
 
 APPEND_ONLY_ERPS = (SAP, ORACLE, WORKDAY)
 
+_LATEST_BAAN = Merging([Rule(["invoice_number"], BAAN_PRECEDENCE, totals={"rows_seen": "sum"})])
+_LATEST_CHANGE = Merging([Rule(["invoice_id"], ["change_seq"])], visible=IS_LIVE, hidden=["is_deleted"])
+
 
 def append_to_silver(history: DataFrame, table: Table, interval: str | None = None) -> None:
     """Append every arriving SAP, Oracle and Workday row to ``table`` in Silver's form, however late."""
@@ -30,30 +34,17 @@ def keep_latest_baan(history: DataFrame, table: Table, interval: str | None = No
     The table also keeps ``loaded_at``, which settles ties with later arrivals.
     """
     arrivals = STANDARD.project(history.where(IS_BAAN), ["loaded_at", "1L AS rows_seen"])
-    winner = F.expr(f"max_by(struct({', '.join(SILVER_COLUMNS)}, loaded_at), ({', '.join(BAAN_PRECEDENCE)}))")
-
-    def best_per_number(rows: DataFrame) -> DataFrame:
-        numbers = rows.groupBy("invoice_number").agg(winner.alias("row"), F.sum("rows_seen").alias("rows_seen"))
-        return numbers.select("row.*", "rows_seen")
-
-    def apply(batch: Batch) -> None:
-        batch.merge(table, batch.rows, ["invoice_number"], best_per_number)
-
-    run_stream(arrivals, table, apply, interval=interval)
+    run_stream(arrivals, table, lambda batch: batch.merge(table, batch.rows, _LATEST_BAAN), interval=interval)
 
 
 def follow_sap_changes(feed: DataFrame, table: Table, interval: str | None = None) -> None:
-    """Keep the last change of each SAP invoice in ``table``, in Silver's form; read it with ``live_rows``.
+    """Keep the last change of each SAP invoice in ``table``, in Silver's form.
 
-    A delete leaves a marker row behind, so that a late, older change can't bring the invoice back.
+    A delete leaves a hidden marker row behind, so that a late, older change can't bring the invoice back.
     """
     tagged = feed.withColumn("source_system", F.lit(SAP.name))
     changes = STANDARD.project(tagged, ["change_seq", f"{IS_DELETE} AS is_deleted"])
-
-    def apply(batch: Batch) -> None:
-        batch.merge(table, batch.rows, ["invoice_id"], latest_changes)
-
-    run_stream(changes, table, apply, interval=interval)
+    run_stream(changes, table, lambda batch: batch.merge(table, batch.rows, _LATEST_CHANGE), interval=interval)
 
 
 def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +54,15 @@ def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_baan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest copy of every Baan invoice after Bronze has been streamed in several batches."""
+def stream_baan_latest(spark: SparkSession, data_dir: str, reader: type[StreamInputs] = StreamInputs) -> DataFrame:
+    """The latest copy of every Baan invoice after Bronze has been streamed."""
     table = Table.scratch(spark)
-    keep_latest_baan(BackfillInputs(spark, data_dir).history([BAAN]), table)
+    keep_latest_baan(reader(spark, data_dir).history([BAAN]), table)
     return table.read().drop("loaded_at")
 
 
-def stream_sap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every changed SAP invoice after the feed has been streamed in several batches."""
+def stream_sap_changes(spark: SparkSession, data_dir: str, reader: type[StreamInputs] = StreamInputs) -> DataFrame:
+    """The current state of every changed SAP invoice after the feed has been streamed."""
     table = Table.scratch(spark)
-    follow_sap_changes(BackfillInputs(spark, data_dir).table("sap_change_feed"), table)
-    return live_rows(table)
+    follow_sap_changes(reader(spark, data_dir).table("sap_change_feed"), table)
+    return table.read()

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payloom.functions.money import total
 from payloom.gold.rates import RateCalendar
 from payloom.operators.frames import null_safe_join
 from payloom.schema import PENDING, VENDOR
 from payloom.silver.rules import BAAN_PRECEDENCE, IS_BAAN, IS_NOT_BAAN, STANDARD, latest_baan
 from payloom.sources.inputs import Inputs
-from payloom.sources.streams import BackfillInputs
+from payloom.sources.streams import StreamInputs
+from payloom.storage.merging import Merging, Rule
 from payloom.storage.stream_sink import Batch, run_stream
 from payloom.storage.table import Table
 
+_SUMS = dict.fromkeys(("invoice_count", "total_usd", "pending_usd"), "sum")
+_TOTALS = Merging([Rule(VENDOR, totals=_SUMS)], visible="invoice_count != 0")
+_COUNTED_BAAN = Merging([Rule(["invoice_number"], BAAN_PRECEDENCE)])
+
 
 def track_vendor_spend(
     history: DataFrame, rates: RateCalendar, totals: Table, counted_baan: Table, interval: str | None = None
@@ -41,8 +45,8 @@ def track_vendor_spend(
             "sign * amount_usd AS total_usd",
             "IF(is_pending, sign * amount_usd, NULL) AS pending_usd",
         )
-        batch.merge(totals, differences, VENDOR, _add_up)
-        batch.merge(counted_baan, baan, ["invoice_number"], latest_baan)
+        batch.merge(totals, differences, _TOTALS)
+        batch.merge(counted_baan, baan, _COUNTED_BAAN)
 
     run_stream(arrivals, totals, apply, cache=True, interval=interval)
 
@@ -57,20 +61,10 @@ def _takeovers(counted: DataFrame, challengers: DataFrame) -> DataFrame:
     return contest.withColumn("sign", wins.cast("int") - F.col("counted")).where("sign != 0").drop("counted")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*VENDOR)
-        .agg(
-            F.sum("invoice_count").alias("invoice_count"),
-            total("total_usd").alias("total_usd"),
-            total("pending_usd").alias("pending_usd"),
-        )
-        .where("invoice_count != 0")
-    )
-
-
-def stream_gold_vendor_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per vendor after the four Bronze tables have been streamed in several batches."""
+def stream_gold_vendor_spend(
+    spark: SparkSession, data_dir: str, reader: type[StreamInputs] = StreamInputs
+) -> DataFrame:
+    """Spend per vendor after the four Bronze tables have been streamed."""
     totals, rates = Table.scratch(spark), RateCalendar(Inputs(spark, data_dir).table("fx_rates"))
-    track_vendor_spend(BackfillInputs(spark, data_dir).history(), rates, totals, Table.scratch(spark))
+    track_vendor_spend(reader(spark, data_dir).history(), rates, totals, Table.scratch(spark))
     return totals.read()

@@ -13,7 +13,7 @@ from payloom.operators.windows import with_group_stats, with_lower_median
 from payloom.per_source import is_from
 from payloom.schema import VENDOR
 from payloom.silver.rules import read_silver
-from payloom.storage.scratch import materialize
+from payloom.storage.scratch import materialize, materialize_if_large
 
 _MONEY = ("invoice_amount", "currency_code")
 _BILL = ("name_key", *_MONEY)
@@ -63,7 +63,7 @@ def amount_outliers(silver: DataFrame, min_rows: int = 10, factor: int = 20) ->
     """
     group = [*VENDOR, "currency_code"]
     shown = ["source_system", "invoice_id", "invoice_number", "vendor_id", "currency_code", "invoice_amount"]
-    rows = silver.where("invoice_amount > 0").dropna(subset=group).select(*shown)
+    rows = materialize_if_large(silver.where("invoice_amount > 0").dropna(subset=group).select(*shown))
     return (
         with_lower_median(rows, group, "invoice_amount", amount_band("invoice_amount"))
         .where((F.col("group_size") >= min_rows) & (F.col("invoice_amount") > factor * F.col("median")))

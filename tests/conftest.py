@@ -6,14 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from payloom.sources.inputs import read_history
+from payloom.gold.enrich import Lookups
+from payloom.sources.inputs import Inputs, read_history
 from payloom.storage.table import Table, Warehouse
 from tests.messy import write_messy_tables
 from tests.support import LARGE_PLANS, spark_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_dir(tmp_path_factory):
+    """The session's ``spark.checkpoint.dir``."""
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir):
     """A session in a zone with daylight saving time, which must not affect any result."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -25,6 +32,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(shared_dir))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,6 +62,16 @@ def messy_history(spark, messy_dir):
     return read_history(spark, messy_dir)
 
 
+@pytest.fixture(scope="session")
+def messy_arrivals(spark, messy_dir):
+    return Inputs(spark, messy_dir).arrivals()
+
+
+@pytest.fixture(scope="session")
+def lookups(spark, messy_dir):
+    return Lookups.read(Inputs(spark, messy_dir))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

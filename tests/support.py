@@ -17,7 +17,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from payloom.erp import Erp
+from payloom.erp import SAP, Erp
 from payloom.operators.frames import small_frame
 from payloom.schema import COMMON_COLUMNS, COMMON_TYPES
 from payloom.settings import HOT_KEY_ROWS, SMALL_TABLE_BYTES
@@ -100,6 +100,12 @@ def add_invoices(folder: Path | str, erp: Erp, *changes: dict) -> None:
     add_file(folder, erp.table, [as_bronze(erp, invoice(erp, **changed)) for changed in changes])
 
 
+def add_changes(folder: Path | str, *changes: dict) -> None:
+    """Deliver a file of SAP's change feed with one update of a sound invoice per set of changed values."""
+    envelope = {"change_type": "U", "changed_at": datetime(2025, 7, 1), "arrived_at": datetime(2025, 7, 1)}
+    add_file(folder, "sap_change_feed", [envelope | invoice(SAP, **changed) for changed in changes])
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables; those not given are empty."""
     for name in DECLARED:
@@ -107,6 +113,16 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time when it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def rows_written_since(earlier: Mapping[Path, int], folder: Path | str) -> int:
+    """The rows in those files below a folder that ``files_in`` didn't list earlier."""
+    return sum(pq.read_metadata(path).num_rows for path in files_in(folder).keys() - earlier.keys())
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows without their order, but with their repeats."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -151,13 +167,17 @@ def assert_near_ranks(ascending: list, estimates: Mapping[float, object], tolera
 
 @contextmanager
 def spark_settings(spark, settings: Mapping[str, object]):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):

@@ -120,6 +120,15 @@ def test_later_jobs_see_what_was_ingested(warehouse, messy_dir):
     )
 
 
+def test_a_streamed_warehouse_can_be_checked_restated_and_withdrawn_from(warehouse, messy_dir, capsys):
+    commands = ["stream --sources BAAN WORKDAY", "withdraw WORKDAY BAAN,2025-01-01,2025-02-01", "gold-restate"]
+    assert [payloom(warehouse, command, messy_dir) for command in commands] == [0] * len(commands)
+    assert_as_defined(warehouse.table("withdrawal_log").read().drop("withdrawal_no"), messy_dir, "delivery_withdrawal")
+    assert payloom(warehouse, "check") == 1
+    shown = [int(line.split("\t")[0]) for line in capsys.readouterr().out.splitlines() if line[:1].isdigit()]
+    assert shown == column(warehouse.table("refresh_check_evidence").read(), "line_no")
+
+
 def test_tables_can_be_read_and_written_by_qualified_name(spark, warehouse, messy_dir):
     with scratch_schema(spark) as schema:
         for erp in ERPS:

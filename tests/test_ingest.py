@@ -11,7 +11,7 @@ from payloom.erp import ORACLE, SAP
 from payloom.ingest.audit import schema_drift
 from payloom.ingest.baan import ingest_files
 from payloom.ingest.hourly import ingest_oracle, ingest_workday, judge_records
-from payloom.ingest.sap import live_rows, merge_changes
+from payloom.ingest.sap import merge_changes
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
 from tests.support import add_file, assert_as_defined, bag, column, spark_settings, stopped_before_commit_to
@@ -92,7 +92,8 @@ def test_each_baan_file_is_loaded_once(landing, warehouse, bronze, quarantine, s
 def test_values_of_a_payload(spark, landing):
     payload = """{"ORA_INVOICE_ID": null, "INV_ID": "second", "ORA_VENDOR_ID": "", "SUPPLIER_ID": "unused",
                   "ora_status": "other key", "ORA_AMOUNT": 12345678.90, "ORA_PO_NUMBER": 1.50, "ORA_CURRENCY": true,
-                  "ORA_LINE_DESC": {"n":1.5}, "ORACLE_SOURCE": "early", "ORACLE_SOURCE": "No. \\"7\\": 1.0"}"""
+                  "ORA_LINE_DESC": {"n":[12345678.90,"1.50"]},
+                  "ORACLE_SOURCE": "early", "ORACLE_SOURCE": "No. \\"7\\": 1.0"}"""
     deliver(landing, "ORACLE", [(1, payload)])
     records = Inputs(spark, landing).table(RECORDS)
     record = judge_records(records, ORACLE).select("reason", *ORACLE.record_types).first()
@@ -102,7 +103,7 @@ def test_values_of_a_payload(spark, landing):
         "ora_amount": Decimal("12345678.90"),
         "ora_po_number": "1.50",
         "ora_currency": "true",
-        "ora_line_desc": '{"n":1.5}',
+        "ora_line_desc": '{"n":[12345678.90,"1.50"]}',
         "oracle_source": 'No. "7": 1.0',
     }
     assert set(column(schema_drift(records), "record_count")) == {1}
@@ -152,4 +153,4 @@ def test_the_sap_feed_can_be_merged_in_parts_in_any_order_and_again(spark, messy
     assert bag(table.read()) == before
     for part in (feed.where("change_seq < 150"), feed.where("change_seq < 50")):
         merge_changes(bronze, part, table)
-    assert_as_defined(live_rows(table).drop("change_seq"), messy_dir, "sap_change_merge")
+    assert_as_defined(table.read().drop("change_seq"), messy_dir, "sap_change_merge")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from payloom.erp import ORACLE, SAP, WORKDAY
 from payloom.gold.enrich import Lookups, build_gold
 from payloom.gold.rates import read_converted
+from payloom.models import vendor_matching
 from payloom.models.accounts import predict, suggest_accounts
 from payloom.models.anomalies import anomaly_scores, invoice_anomaly_scores
-from payloom.models.forecast import Horizon, daily_counts, expectations, forecast_high_values
+from payloom.models.forecast import Horizon, daily_counts, expectations, forecast_high_values, with_alerts
 from payloom.models.vendor_matching import match_vendors, vendor_match_model
+from payloom.operators.frames import small_frame
 from payloom.silver.rules import build_silver, read_silver
 from payloom.sources.inputs import Inputs
 from payloom.sql_definitions import expand
@@ -85,6 +87,16 @@ def test_the_forecast_is_accurate_and_alerts_sparingly(spark, data_root, warehou
     assert warehouse.table("high_value_forecast_error").read().first()[:2] == pytest.approx((error, baseline))
 
 
+def test_the_upper_limit_follows_a_bursty_series(spark):
+    dice, horizon = random.Random(0), Horizon()
+    days = [horizon.first_day + timedelta(days) for days in range(547)]
+    rows = [("SAP", day, 100, dice.randrange(10, 30) if dice.random() < 0.1 else 0) for day in days]
+    daily = small_frame(spark, rows, "source_system string, created_date date, invoices long, actual_count long")
+    forecast = with_alerts(daily, expectations(daily, horizon.last_known_day)).collect()
+    assert all(row.upper_limit > 10 * row.expected_count for row in forecast)
+    assert mean(row.alert for row in forecast) <= 0.02
+
+
 def test_later_rows_never_affect_the_forecast(spark, data_dir):
     horizon, gold = Horizon(), read_converted(spark, data_dir)
     with_later, without = (
@@ -120,38 +132,56 @@ def test_every_invoice_gets_a_score(spark, data_dir):
     assert_matches_sql(scored.select("source_system", "invoice_id", "amount_usd"), data_dir, expand(invoices))
 
 
-def test_vendor_matching_tells_misspelled_firms_from_lookalikes(spark):
-    dice, systems = random.Random(0), (ORACLE, SAP, WORKDAY)
+class MadeUpFirms:
+    """Invented names and billing habits, and invoices that follow them."""
+
+    def __init__(self):
+        self.dice, self.rows = random.Random(0), []
+
+    def word(self):
+        return "".join(self.dice.choices("abcdefghijklmnopqrstuvwxyz", k=7))
 
-    def word():
-        return "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+    def habits(self):
+        return 10 ** self.dice.uniform(2, 6), self.dice.choice([30, 60]), self.word()
 
-    def bills(erp, vendor_id, name, amount, days, goods):
+    def bill(self, erp, vendor_id, name, amount, days, goods):
         terms = {agreed: spelling for spelling, agreed in erp.terms.items()}[days]
-        usual = {"vendor_id": vendor_id, "vendor_name": name, "payment_terms": terms}
-        return [
-            invoice(erp, invoice_amount=round(amount * dice.uniform(0.5, 2)), line_description=goods, **usual)
-            for _ in range(5)
-        ]
+        usual = {"vendor_id": vendor_id, "vendor_name": name, "payment_terms": terms, "line_description": goods}
+        self.rows += [invoice(erp, invoice_amount=round(amount * self.dice.uniform(0.5, 2)), **usual) for _ in range(5)]
 
-    def habits():
-        return 10 ** dice.uniform(2, 6), dice.choice([30, 60]), word()
 
-    rows = []
+def test_vendor_matching_tells_misspelled_firms_from_lookalikes(spark):
+    firms, systems = MadeUpFirms(), (ORACLE, SAP, WORKDAY)
     for number in range(80):
-        name, own = f"{word()} {word()}", habits()
+        name, own = f"{firms.word()} {firms.word()}", firms.habits()
         for erp, spelling in zip(systems, (f"{name} Ltd", f"{name.upper()} & Co., Ltd.", f"{name[1:]} Ltd")):
-            rows += bills(erp, f"firm {number}", spelling, *own)
+            firms.bill(erp, f"firm {number}", spelling, *own)
         if number % 2:
-            rows += bills(SAP, f"lookalike {number}", f"{name[:-1]}0 Ltd", *habits())
+            firms.bill(SAP, f"lookalike {number}", f"{name[:-1]}0 Ltd", *firms.habits())
 
-    pairs = match_vendors(history_of(spark, rows)).collect()
+    pairs = match_vendors(history_of(spark, firms.rows)).collect()
     assert sum("lookalike" in row.vendor_id_a + row.vendor_id_b for row in pairs) == 80
     found = {row[:4] for row in pairs if row.match_probability > 0.5}
     true = {(a.name, f"firm {n}", b.name, f"firm {n}") for n in range(80) for a, b in combinations(systems, 2)}
     assert len(found & true) >= 0.95 * max(len(true), len(found))
 
 
+def test_two_firms_under_one_name_get_every_pair_scored_and_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(vendor_matching, "_RECORDS_PER_SALT", 1)
+    firms, systems = MadeUpFirms(), (ORACLE, SAP, WORKDAY)
+    for number in range(80):
+        name = f"{firms.word()} {firms.word()}"
+        for vendor_id in [f"firm {number}", f"namesake {number}"][: 2 if number < 5 else 1]:
+            own = firms.habits()
+            for erp in systems:
+                firms.bill(erp, vendor_id, name, *own)
+
+    pairs = match_vendors(history_of(spark, firms.rows)).collect()
+    assert len(pairs) == 3 * (75 + 5 * 4)
+    assert all(row.match_probability > 0.5 for row in pairs if row.vendor_id_a == row.vendor_id_b)
+    assert mean(row.match_probability < 0.5 for row in pairs if row.vendor_id_a != row.vendor_id_b) >= 0.8
+
+
 def test_vendor_pairs_are_unique_and_cross_systems(spark, data_dir):
     pairs = vendor_match_model(spark, data_dir).collect()
     assert len({row[:4] for row in pairs}) == len(pairs)

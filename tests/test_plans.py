@@ -1,56 +1,81 @@
 """Runs that span layers can be stopped between any two of them."""
 
+from dataclasses import replace
 from datetime import datetime
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from payloom.erp import BAAN, WORKDAY
-from payloom.gold.enrich import Lookups
+from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY
+from payloom.errors import VerificationError
+from payloom.gold.enrich import build_gold
 from payloom.gold.publish import GOLD_TABLE
+from payloom.gold.rates import RateCalendar
+from payloom.gold.restatement import RESTATEMENT_LOG, restate_gold
+from payloom.ingest.bronze import ExtendedInputs
 from payloom.ingest.hourly import WORKDAY_SIGN_OFF
+from payloom.ingest.sap import ingest_changes
 from payloom.plans.downstream import LOG_TABLE, QUARTER_CLOSE_LIMITS, refresh_gold
 from payloom.plans.landing_to_gold import LandingRun
+from payloom.plans.withdrawal import DOUBTFUL_LOADS, withdraw_loads
 from payloom.quality.suites import REFRESH_SUITE
 from payloom.silver.incremental import refresh_silver
-from payloom.silver.rules import STANDARD
+from payloom.silver.rules import STANDARD, build_silver
+from payloom.silver.withdrawn import WithdrawnLoads, is_withdrawn
 from payloom.sources.inputs import Inputs
-from tests.support import add_file, assert_as_defined, bag, column, stopped_before_commit_to, write_tables
-
-
-@pytest.fixture(scope="module")
-def lookups(spark, messy_dir):
-    return Lookups.read(Inputs(spark, messy_dir))
-
-
-def files_in(folder) -> dict:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
-
-
-def test_gold_resumes_after_a_stop_at_any_layer(messy_history, messy_dir, lookups, warehouse):
+from payloom.sources.streams import StreamInputs
+from tests.support import (
+    add_changes,
+    add_file,
+    add_invoices,
+    assert_as_defined,
+    bag,
+    column,
+    files_in,
+    rows_written_since,
+    stopped_before_commit_to,
+    write_tables,
+)
+
+
+def assert_as_rebuilt(warehouse, history, lookups):
+    expected = build_gold(build_silver(history), lookups).collect()
+    assert bag(warehouse.table(GOLD_TABLE).read()) == bag(expected)
+    silver = warehouse.table(STANDARD.table).read().select(*STANDARD.columns)
+    assert bag(silver) == bag(row[: len(STANDARD.columns)] for row in expected)
+
+
+def assert_log_ends_with_golds_totals(log, warehouse):
+    last = log.where(F.col("refresh_no") == max(column(log, "refresh_no"))).where("row_count > 0")
+    gold = warehouse.table(GOLD_TABLE).read().fillna(0)
+    totals = gold.groupBy("source_system").agg(F.count("*"), F.sum("amount_usd"))
+    assert bag(last.select("source_system", "row_count", "total_usd")) == bag(totals)
+
+
+def test_gold_resumes_after_a_stop_at_any_layer(messy_arrivals, messy_dir, lookups, warehouse):
     first, *later = QUARTER_CLOSE_LIMITS
-    refresh_gold(messy_history, lookups, warehouse, first)
+    refresh_gold(messy_arrivals, lookups, warehouse, first)
     for limit, stop_at in zip(later, (STANDARD.table, LOG_TABLE, GOLD_TABLE), strict=True):
         with stopped_before_commit_to(warehouse.table(stop_at)):
-            refresh_gold(messy_history, lookups, warehouse, limit)
-        log = refresh_gold(messy_history, lookups, warehouse, limit)
+            refresh_gold(messy_arrivals, lookups, warehouse, limit)
+        log = refresh_gold(messy_arrivals, lookups, warehouse, limit)
     assert_as_defined(log, messy_dir, "gold_downstream_refresh")
     assert_as_defined(warehouse.table(GOLD_TABLE).read(), messy_dir, "gold_ap_invoices")
 
     written = files_in(warehouse.path)
-    refresh_gold(messy_history, lookups, warehouse)
+    refresh_gold(messy_arrivals, lookups, warehouse)
     assert files_in(warehouse.path) == written
 
 
-def test_gold_catches_up_with_a_silver_that_moved_on_or_was_rebuilt(messy_history, messy_dir, lookups, warehouse):
+def test_gold_catches_up_with_a_silver_that_moved_on_or_was_rebuilt(messy_arrivals, messy_dir, lookups, warehouse):
     silver, gold = warehouse.table(STANDARD.table), warehouse.table(GOLD_TABLE)
-    refresh_gold(messy_history, lookups, warehouse, datetime(2025, 1, 1))
-    refresh_silver(messy_history, silver, datetime(2026, 1, 1))
-    refresh_silver(messy_history, silver)
-    refresh_gold(messy_history, lookups, warehouse)
+    refresh_gold(messy_arrivals, lookups, warehouse, datetime(2025, 1, 1))
+    refresh_silver(messy_arrivals, silver, datetime(2026, 1, 1))
+    refresh_silver(messy_arrivals, silver)
+    refresh_gold(messy_arrivals, lookups, warehouse)
     assert_as_defined(gold.read(), messy_dir, "gold_ap_invoices")
 
-    log = refresh_gold(messy_history, lookups, warehouse, full=True)
+    log = refresh_gold(messy_arrivals, lookups, warehouse, full=True)
     assert column(log, "refresh_no") == [0] * 4
     assert sum(column(log, "row_count")) == gold.read().count()
 
@@ -92,3 +117,105 @@ def test_the_next_run_takes_new_deliveries_and_the_released_backlog(spark, tmp_p
     assert run("monday", None) == (2, bag([(BAAN.name, "third line")]))
     add_file(folder, "baan_extract_lines", extract("c.csv", "later file"))
     assert run("tuesday", WORKDAY_SIGN_OFF) == (4, bag([(BAAN.name, "later file"), (WORKDAY.name, "held")]))
+
+
+def test_later_bronze_rows_count_and_nothing_is_copied_or_replayed(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "given")
+    add_invoices(folder, SAP, {"invoice_id": "kept"}, {"invoice_id": "deleted"})
+    add_changes(folder, {"invoice_id": "deleted", "change_seq": 1, "change_type": "D"})
+    LandingRun(Inputs(spark, folder), warehouse, "monday", cleared=[SAP, ORACLE]).run()
+    ingested = files_in(warehouse.table(SAP.table).path)
+    assert rows_written_since({}, warehouse.table(SAP.table).path) == 1
+
+    add_invoices(folder, ORACLE, {"invoice_id": "late"})
+    add_invoices(folder, SAP, {"invoice_id": "deleted"})
+    LandingRun(Inputs(spark, folder), warehouse, "tuesday", cleared=[SAP, ORACLE]).run()
+    assert column(warehouse.table(GOLD_TABLE).read(), "invoice_id") == ["kept", "late"]
+    assert files_in(warehouse.table(SAP.table).path) == ingested
+
+
+def test_refreshes_equal_a_rebuild_after_backdated_files_and_an_ended_clearance(spark, tmp_path, warehouse, lookups):
+    def refresh(cleared):
+        arrivals = Inputs(spark, tmp_path).arrivals(cleared)
+        log = refresh_gold(arrivals, lookups, warehouse)
+        assert_as_rebuilt(warehouse, arrivals, lookups)
+        return log
+
+    for erp in (ORACLE, BAAN, WORKDAY):
+        add_invoices(tmp_path, erp, {"invoice_id": "1"}, {"invoice_id": "2", "invoice_number": "N-2"})
+    refresh([ORACLE, BAAN, WORKDAY])
+    before = files_in(warehouse.path)
+    add_invoices(tmp_path, ORACLE, {"invoice_id": "loaded at the same moment"})
+    add_invoices(tmp_path, BAAN, {"invoice_id": "backdated re-send", "loaded_at": datetime(2020, 1, 1)})
+    assert_log_ends_with_golds_totals(refresh([ORACLE, BAAN, WORKDAY]), warehouse)
+    assert rows_written_since(before, warehouse.table(GOLD_TABLE).path) == 2
+    refresh([ORACLE, BAAN])
+
+
+def test_gold_follows_its_lookups_and_logs_each_change_once(messy_arrivals, messy_dir, lookups, warehouse):
+    silver, gold, changes = map(warehouse.table, (STANDARD.table, GOLD_TABLE, RESTATEMENT_LOG))
+    euro_rates = RateCalendar(lookups.rates.fx_rates.where("currency_code = 'EUR'"))
+    early = replace(lookups, rates=euro_rates, chart=lookups.chart.withColumn("account_name", F.lit("misspelled")))
+    refresh_gold(messy_arrivals, early, warehouse, datetime(2025, 3, 1))
+    stale, silver_files = bag(gold.read()), files_in(silver.path)
+    with pytest.raises(VerificationError, match="2 rows for"):
+        restate_gold(replace(lookups, chart=lookups.chart.union(lookups.chart)), warehouse)
+    with stopped_before_commit_to(gold):
+        restate_gold(lookups, warehouse)
+    assert bag(gold.read()) == stale
+    with stopped_before_commit_to(changes):
+        restate_gold(lookups, warehouse)
+    restated = (stale - bag(gold.read())).total()
+    assert restated and files_in(silver.path) == silver_files
+
+    assert_log_ends_with_golds_totals(refresh_gold(messy_arrivals, lookups, warehouse), warehouse)
+    assert_as_defined(gold.read(), messy_dir, "gold_ap_invoices")
+    assert column(changes.read(), "refresh_no") == [1] * restated
+    refresh_gold(messy_arrivals, early, warehouse)
+    assert_as_rebuilt(warehouse, messy_arrivals, early)
+
+
+def test_a_change_to_any_lookup_table_changes_the_fingerprint(lookups):
+    tables = {name: getattr(lookups, name).limit(1) for name in ("account_map", "chart", "cost_center_map")}
+    tables["rates"] = RateCalendar(lookups.rates.fx_rates.limit(1))
+    assert len({lookups.fingerprint, *(replace(lookups, **{name: tables[name]}).fingerprint for name in tables)}) == 5
+    assert replace(lookups, chart=lookups.chart.repartition(3)).fingerprint == lookups.fingerprint
+
+
+def test_a_withdrawal_survives_a_stop_a_repeat_and_a_rebuild(spark, messy_arrivals, messy_dir, lookups, warehouse):
+    remaining = messy_arrivals.where(~is_withdrawn(DOUBTFUL_LOADS))
+    refresh_gold(messy_arrivals, lookups, warehouse)
+    with stopped_before_commit_to(warehouse.table(GOLD_TABLE)):
+        withdraw_loads(DOUBTFUL_LOADS, messy_arrivals, lookups, warehouse)
+    refresh_gold(messy_arrivals, lookups, warehouse)
+    assert_as_rebuilt(warehouse, remaining, lookups)
+
+    written = files_in(warehouse.path)
+    log = withdraw_loads(DOUBTFUL_LOADS, messy_arrivals, lookups, warehouse)
+    assert_as_defined(log.drop("withdrawal_no"), messy_dir, "delivery_withdrawal")
+    assert files_in(warehouse.path) == written
+    refresh_gold(messy_arrivals, lookups, warehouse, full=True)
+    assert_as_rebuilt(warehouse, remaining, lookups)
+    assert ExtendedInputs(Inputs(spark, messy_dir), warehouse).history(ERPS).count() == remaining.count()
+
+
+def test_withdrawing_sap_changes_brings_back_the_rows_that_they_replaced(spark, tmp_path, warehouse, lookups):
+    inputs, gold = ExtendedInputs(Inputs(spark, tmp_path), warehouse), warehouse.table(GOLD_TABLE)
+    add_invoices(tmp_path, SAP, {"invoice_id": "a"}, {"invoice_id": "a"}, {"invoice_id": "b"})
+    for change in ({"invoice_id": "b", "change_seq": 1, "change_type": "D"}, {"invoice_id": "a", "change_seq": 2}):
+        add_changes(tmp_path, change)
+        ingest_changes(StreamInputs(spark, tmp_path).table("sap_change_feed"), warehouse.table(SAP.table))
+        refresh_gold(inputs.arrivals([SAP]), lookups, warehouse)
+    assert column(gold.read(), "invoice_id") == ["a"]
+
+    log = withdraw_loads([WithdrawnLoads.parse("SAP,2025-07-01")], inputs.arrivals([SAP]), lookups, warehouse)
+    assert column(log, "action") == ["REMOVED"] + ["RESTORED"] * 3
+    add_invoices(tmp_path, SAP, {"invoice_id": "c"})
+    assert_log_ends_with_golds_totals(refresh_gold(inputs.arrivals([SAP]), lookups, warehouse), warehouse)
+    assert column(gold.read(), "invoice_id") == ["a", "a", "b", "c"]
+
+
+@pytest.mark.parametrize("text", ["sap", "BAAN,2025-02-01,2025-01-01"])
+def test_unknown_systems_and_empty_periods_cannot_be_withdrawn(text):
+    with pytest.raises(ValueError, match="unknown source|is empty"):
+        WithdrawnLoads.parse(text)

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY
 from payloom.quality.baan import match_credit_memos
-from payloom.quality.completeness import optional_fill_rates
+from payloom.quality.completeness import dq_rows_by_source, optional_fill_rates
 from payloom.quality.loads import approx_load_lag, freshness, outages
 from payloom.quality.profiles import approx_distinct_counts, distinct_growth, update_monthly_sketches
-from payloom.quality.suites import REFRESH_SUITE, SUITES, all_passed, run_suite, silver_validation_findings
+from payloom.quality.suites import (
+    REFRESH_SUITE,
+    SUITES,
+    all_passed,
+    run_suite,
+    silver_check_evidence,
+    silver_validation_findings,
+)
+from payloom.quality.values import dq_currency_codes, dq_payment_terms, dq_status_distribution
 from payloom.silver.rules import build_silver
 from payloom.sql_definitions import expand
 from tests.support import assert_matches_sql, assert_near_ranks, bag, column, history_of, invoice, run_sql
@@ -22,6 +30,18 @@ def test_sound_rows_pass_every_suite(spark, warehouse, name):
     silver = build_silver(history_of(spark, map(invoice, ERPS)), suite.definition)
     assert all_passed(run_suite(suite, silver, warehouse))
     assert suite.details(warehouse).read().isEmpty()
+    evidence = suite.evidence(warehouse).read().collect()
+    counting_checks = {number for number, check in enumerate(suite.checks.values(), start=1) if check.count}
+    assert {row.check_no for row in evidence} == counting_checks
+    assert all(row.is_expected for row in evidence)
+
+
+@pytest.mark.parametrize(
+    "report", [dq_rows_by_source, dq_status_distribution, dq_currency_codes, dq_payment_terms, silver_check_evidence]
+)
+def test_small_reports_come_in_order_with_nulls_last(spark, messy_dir, report):
+    keys = [(row[0], row[1] is None, row[1]) for row in report(spark, messy_dir).collect()]
+    assert len(keys) > 3 and keys == sorted(keys)
 
 
 @pytest.mark.parametrize(

@@ -3,12 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from payloom.erp import ORACLE
 from payloom.gold.enrich import read_gold
 from payloom.gold.spend import gold_top_vendors
+from payloom.models.accounts import suggest_accounts
+from payloom.models.anomalies import anomaly_scores
+from payloom.operators.sampling import stratified_sample
 from payloom.quality.values import dq_currency_codes
+from payloom.silver.ledger import after_taking, rows_not_taken
 from payloom.silver.publish import silver_as_of, store_silver
 from payloom.silver.rules import IS_BAAN, read_silver
+from payloom.sources.inputs import Inputs
+from payloom.storage.scratch import materialize
+from payloom.vendors.suspects import amount_outliers
+from tests.support import add_invoices
 
 
 @pytest.fixture
@@ -20,6 +30,11 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def messy_gold(spark, messy_dir):
+    return materialize(read_gold(spark, messy_dir))
+
+
 def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -57,3 +72,33 @@ def test_the_vendor_ranking_reads_gold_once_and_limits_before_its_shuffle(spark,
     plan = plan_of(gold_top_vendors(spark, sample_dir))
     assert steps(plan, "Scan parquet") == 5
     assert "row_number(), 11, Partial" in plan
+
+
+def test_a_refresh_reads_rows_only_from_new_files(spark, tmp_path):
+    add_invoices(tmp_path, ORACLE, {"invoice_id": "old"})
+    ledger = after_taking(Inputs(spark, tmp_path).arrivals([ORACLE]), None, None)
+    (old_file,) = (tmp_path / f"{ORACLE.table}.parquet").iterdir()
+    add_invoices(tmp_path, ORACLE, {"invoice_id": "new"})
+    waiting = rows_not_taken(Inputs(spark, tmp_path).arrivals([ORACLE]), ledger)
+    old_file.write_text("no longer readable")
+    assert [row.invoice_id for row in waiting.collect()] == ["new"]
+
+
+@pytest.mark.parametrize(
+    ("job", "passes", "shuffles"), [("anomalies", 1, 2), ("outliers", 1, 6), ("accounts", 1, 0), ("sample", 2, 4)]
+)
+def test_models_and_samples_do_not_recompute_their_input_for_hot_keys(
+    spark, messy_gold, lookups, warehouse, large_plans, plan_of, job, passes, shuffles
+):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: computed.add(1) is None, "boolean").asNondeterministic()
+    counted = messy_gold.where(counting())
+    result = {
+        "anomalies": lambda: anomaly_scores(counted),
+        "outliers": lambda: amount_outliers(counted),
+        "accounts": lambda: suggest_accounts(counted.drop("account_code"), lookups.account_map, warehouse),
+        "sample": lambda: stratified_sample(counted, ["source_system"], 50, seed=0),
+    }[job]()
+    assert steps(plan_of(result), "Exchange") <= shuffles
+    result.collect()
+    assert 0 < computed.value <= passes * messy_gold.count()

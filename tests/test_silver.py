@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -93,36 +94,60 @@ def test_a_held_source_is_never_opened_and_can_be_cleared_later(spark, tmp_path,
         publish_silver(inputs, table, cleared=["sap"])
 
 
-def test_refreshes_resume_and_repeat_without_effect(messy_history, table, either_plan):
-    refresh_silver(messy_history, table, FEBRUARY)
-    appended = {file for file in table.read().inputFiles() if "=BAAN/" not in file}
+def test_refreshes_resume_and_repeat_without_effect(messy_arrivals, table, either_plan):
+    refresh_silver(messy_arrivals, table, FEBRUARY)
+    appended = set(table.read().inputFiles())
     with stopped_before_commit_to(table):
-        refresh_silver(messy_history, table, APRIL)
-    assert bag(silver_columns(table)) == bag(silver_before(messy_history, FEBRUARY))
+        refresh_silver(messy_arrivals, table, APRIL)
+    assert bag(silver_columns(table)) == bag(silver_before(messy_arrivals, FEBRUARY))
 
-    refresh_silver(messy_history, table, APRIL)
-    assert bag(silver_columns(table)) == bag(silver_before(messy_history, APRIL))
+    refresh_silver(messy_arrivals, table, APRIL)
+    assert bag(silver_columns(table)) == bag(silver_before(messy_arrivals, APRIL))
     assert appended <= set(table.read().inputFiles())
 
     state = table.progress(), set(table.read().inputFiles())
-    refresh_silver(messy_history, table, APRIL)
-    refresh_silver(messy_history, table, FEBRUARY)
+    refresh_silver(messy_arrivals, table, APRIL)
+    refresh_silver(messy_arrivals, table, FEBRUARY)
     assert (table.progress(), set(table.read().inputFiles())) == state
 
 
-def test_a_refresh_catches_up_with_a_source_that_lagged(messy_history, table):
-    refresh_silver(messy_history.where(is_from(SAP, ORACLE)), table)
-    refresh_silver(messy_history, table)
-    assert bag(silver_columns(table)) == bag(build_silver(messy_history))
+def test_a_refresh_catches_up_with_a_source_that_lagged(messy_arrivals, table):
+    refresh_silver(messy_arrivals.where(is_from(SAP, ORACLE)), table)
+    refresh_silver(messy_arrivals, table)
+    assert bag(silver_columns(table)) == bag(build_silver(messy_arrivals))
     assert column(table.read().select("refresh_no").distinct(), "refresh_no") == [0, 1]
 
 
-def test_a_table_without_usable_progress_is_rebuilt(spark, messy_history, table):
+def test_a_table_without_usable_progress_is_rebuilt(spark, messy_arrivals, table):
     table.replace(spark.range(1), progress={"refresh_no": 7})
-    refresh_silver(messy_history, table)
-    assert bag(silver_columns(table)) == bag(build_silver(messy_history))
-    refresh_silver(messy_history, table, definition=TRACEABLE)
-    assert bag(table.read().select(*TRACEABLE.columns)) == bag(build_silver(messy_history, TRACEABLE))
+    refresh_silver(messy_arrivals, table)
+    assert bag(silver_columns(table)) == bag(build_silver(messy_arrivals))
+    refresh_silver(messy_arrivals, table, definition=TRACEABLE)
+    assert bag(table.read().select(*TRACEABLE.columns)) == bag(build_silver(messy_arrivals, TRACEABLE))
+
+
+def test_a_limit_holds_rows_back_file_by_file(spark, tmp_path, table):
+    def refreshed(limit):
+        refresh_silver(Inputs(spark, tmp_path).arrivals([ORACLE]), table, limit)
+        return "".join(column(table.read(), "invoice_id"))
+
+    def deliver(**loads):
+        add_invoices(tmp_path, ORACLE, *({"invoice_id": name, "loaded_at": moment} for name, moment in loads.items()))
+
+    deliver(a=JANUARY, b=FEBRUARY, c=MARCH)
+    assert refreshed(MARCH) == "ab"
+    deliver(d=JANUARY, e=FEBRUARY)
+    assert refreshed(FEBRUARY) == "abd"
+    assert refreshed(None) == "abcde"
+
+
+def test_a_file_that_changes_in_place_leads_to_a_rebuild(spark, tmp_path, table):
+    add_invoices(tmp_path, ORACLE, {"invoice_id": "1"})
+    refresh_silver(Inputs(spark, tmp_path).arrivals([ORACLE]), table)
+    (path,) = (tmp_path / f"{ORACLE.table}.parquet").iterdir()
+    pq.write_table(pq.read_table(path).take([0, 0]), path)
+    refresh_silver(Inputs(spark, tmp_path).arrivals([ORACLE]), table)
+    assert column(table.read(), "refresh_no") == [0, 0]
 
 
 def test_the_usual_mappings_give_the_standard_silver(spark, sample_dir):

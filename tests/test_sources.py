@@ -8,10 +8,12 @@ import pytest
 
 from payloom.erp import ORACLE, SAP
 from payloom.errors import SchemaError
-from payloom.sources.inputs import Inputs, read_history
+from payloom.sources.inputs import CatalogInputs, Inputs, read_history
 from payloom.sources.mapping_sheet import read_mapping_sheet
 from payloom.sources.schemas import DECLARED
 from payloom.sources.streams import StreamInputs
+from payloom.storage.catalog import register_files, scratch_schema
+from payloom.storage.stream_sink import run_stream
 from tests.support import assert_as_defined, bag
 
 
@@ -40,6 +42,63 @@ def test_missing_and_mistyped_columns_are_all_named(spark, messy_dir, tmp_path,
         reader(spark, tmp_path).table(SAP.table)
 
 
+def write_file(folder, erp, name, rows):
+    (folder / f"{erp.table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"{erp.table}.parquet" / name)
+
+
+def test_files_under_both_namings_give_all_rows_in_batch_stream_and_catalog(spark, messy_dir, tmp_path, table):
+    rows = stored(messy_dir, ORACLE)
+    write_file(tmp_path, ORACLE, "july.parquet", rows[:30])
+    second_names = [ORACLE.aliases.get(name, name).upper() for name in rows.column_names]
+    write_file(tmp_path, ORACLE, "august.parquet", rows[30:].rename_columns(second_names))
+    expected = bag(read_history(spark, messy_dir, [ORACLE]))
+    assert bag(read_history(spark, tmp_path, [ORACLE])) == expected
+
+    run_stream(StreamInputs(spark, tmp_path).history([ORACLE]), table, lambda batch: batch.append(table, batch.rows))
+    assert bag(table.read()) == expected
+    with scratch_schema(spark) as schema:
+        register_files(spark, f"{schema}.{ORACLE.table}", Inputs(spark, tmp_path).address(ORACLE.table))
+        arrivals = CatalogInputs(spark, schema).arrivals([ORACLE])
+        assert bag(arrivals.drop("load_id")) == expected
+        assert arrivals.select("load_id").distinct().count() == 2
+
+
+@pytest.mark.parametrize("name", ["a first.parquet", "z last.parquet"])
+@pytest.mark.parametrize("fault", ["is missing", "is double"])
+def test_one_faulty_file_among_several_is_named(spark, messy_dir, tmp_path, name, fault):
+    rows = stored(messy_dir, SAP)
+    faulty = rows.drop(["sap_amount"])
+    if fault == "is double":
+        faulty = faulty.append_column("sap_amount", rows["sap_amount"].cast("double"))
+    write_file(tmp_path, SAP, "sound.parquet", rows)
+    write_file(tmp_path, SAP, name, faulty)
+    with pytest.raises(SchemaError, match=f"{name}: column sap_amount {fault}"):
+        Inputs(spark, tmp_path).table(SAP.table)
+
+
+@pytest.mark.parametrize("name", ["sap_change_feed", "fx_rates", "field_mappings"])
+def test_a_missing_column_of_any_type_is_noticed(spark, messy_dir, tmp_path, name):
+    rows = pq.read_table(Path(messy_dir) / f"{name}.parquet")
+    for column in {kind: column for column, kind in DECLARED[name].items()}.values():
+        folder = tmp_path / column / f"{name}.parquet"
+        folder.mkdir(parents=True)
+        pq.write_table(rows, folder / "sound.parquet")
+        pq.write_table(rows.drop([column]), folder / "faulty.parquet")
+        with pytest.raises(SchemaError, match=f"faulty.parquet: column {column} is missing"):
+            Inputs(spark, folder.parent).table(name)
+
+
+def test_a_faulty_file_that_comes_later_stops_a_stream(spark, messy_dir, tmp_path, table):
+    rows = stored(messy_dir, SAP)
+    write_file(tmp_path, SAP, "sound.parquet", rows)
+    stream = StreamInputs(spark, tmp_path).table(SAP.table)
+    write_file(tmp_path, SAP, "later.parquet", rows.drop(["sap_due_date"]))
+    with pytest.raises(SchemaError, match="later.parquet: column sap_due_date is missing"):
+        run_stream(stream, table, lambda batch: batch.append(table, batch.rows))
+    assert not table.exists()
+
+
 def test_a_stream_can_start_on_an_empty_folder(spark, tmp_path):
     (tmp_path / "sap_change_feed.parquet").mkdir()
     assert dict(StreamInputs(spark, tmp_path).table("sap_change_feed").dtypes) == DECLARED["sap_change_feed"]

@@ -7,11 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from payloom.errors import StorageError, VerificationError
+from payloom.session import side_by_side
 from payloom.storage import files
+from payloom.storage import table as table_module
 from payloom.storage.catalog import CatalogTable, scratch_schema
-from payloom.storage.scratch import materialize
-from payloom.storage.table import same_row_count
-from tests.support import bag, column, stopped_before_commit_to
+from payloom.storage.merging import Merging, Rule
+from payloom.storage.scratch import materialize, short_lived_scratch
+from payloom.storage.table import Table, same_row_count
+from tests.support import bag, column, files_in, rows_written_since, stopped_before_commit_to
 
 
 def keyed(spark, *rows):
@@ -56,18 +59,52 @@ def test_appending_other_columns_is_refused(spark, table):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, table, large_plans):
-    table.replace(keyed(spark, "(1, 'a')", "(2, 'b')", "(NULL, 'c')"))
+def test_an_upsert_replaces_rows_without_rewriting_any_file(spark, table, either_plan):
+    table.upsert(keyed(spark, "(1, 'a')", "(2, 'b')", "(NULL, 'c')"), ["key"])
     before = set(table.read().inputFiles())
-    assert len(before) == 3
-
     table.upsert(keyed(spark, "(NULL, 'C')", "(4, 'D')"), ["key"])
-    assert len(before & set(table.read().inputFiles())) == 2
     table.upsert(keyed(spark, "(1, 'A')"), ["key"])
-    assert len(before & set(table.read().inputFiles())) == 1
+    assert before < set(table.read().inputFiles())
     assert bag(table.read()) == bag([(1, "A"), (2, "b"), (None, "C"), (4, "D")])
 
 
+def test_a_scattered_batch_writes_only_its_own_rows_to_a_table_of_many_files(spark, table):
+    merging = Merging([Rule(["key"], ["version"], totals={"seen": "sum"})])
+    held = spark.range(20_000, numPartitions=20).selectExpr("id AS key", "1 AS version", "1L AS seen")
+    table.replace(held, merging=merging)
+    before = files_in(table.path)
+    batch = held.where("key % 1000 = 0").withColumn("version", F.expr("int(key % 2000 DIV 500)"))
+    table.merge(batch.union(batch), merging)
+    assert rows_written_since(before, table.path) == 20
+
+    expected = {(1, 1): 19_980, (1, 3): 10, (2, 3): 10}
+    assert bag(Table(spark, table.path).read().select("version", "seen")) == expected
+    assert column(table.read_few("version != 1"), "version") == [2] * 10
+    table.compact()
+    assert bag(spark.read.parquet(*files.source_files(table.read())).select("version", "seen")) == expected
+
+
+def test_small_writes_are_compacted_without_the_large_one(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MOST_WRITES", 4)
+    table.replace(spark.range(100, 100_000, numPartitions=1))
+    (large,) = table.read().inputFiles()
+    for number in range(11):
+        table.append(spark.range(number, number + 1, numPartitions=1), progress={"last": number})
+        assert Table(spark, table.path).progress() == {"last": number}
+    assert large in table.read().inputFiles() and len(table.read().inputFiles()) < 12
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert column(table.read().where("id < 100"), "id") == list(range(11))
+
+
+def test_a_rewrite_leaves_the_folders_without_an_affected_row(spark, table):
+    table.replace(keyed(spark, "(1, 'a')", "(2, 'b')"), partition_by="value")
+    table.append(keyed(spark, "(3, 'a')", "(4, 'a')", "(5, 'b')"))
+    before = files_in(table.path)
+    table.rewrite(lambda rows: rows.where("key = 3"), lambda rows: rows.where("key != 3"), keyed(spark, "(6, 'c')"))
+    assert column(table.read(), "key") == [1, 2, 4, 5, 6]
+    assert rows_written_since(before, table.path) == 2
+
+
 def test_compaction_keeps_rows_progress_and_old_files(spark, table):
     for number in range(12):
         table.append(spark.range(number, number + 1, numPartitions=1), progress={"last": number})
@@ -90,7 +127,21 @@ def test_a_failed_build_leaves_the_catalog_table_as_it_was(spark):
     assert not spark.catalog.databaseExists(schema)
 
 
-def test_scratch_data_goes_to_the_shared_folder(spark):
-    rows = materialize(spark.range(3))
-    assert column(rows, "id") == [0, 1, 2]
-    assert all(spark.conf.get("spark.checkpoint.dir", "") in path for path in files.source_files(rows))
+def test_scratch_data_goes_to_the_shared_folder_and_a_block_frees_only_its_own(spark, shared_dir):
+    earlier = set(shared_dir.iterdir())
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        side_by_side(spark, materialize, [lasting, lasting])
+        assert len(set(shared_dir.iterdir()) - earlier) == 3
+    files.remove_temporary_folder(spark, str(shared_dir))
+    assert len(set(shared_dir.iterdir()) - earlier) == 1
+    assert column(lasting, "id") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("file_count", [1, 20])
+def test_many_rows_are_not_small_however_well_they_compress(spark, file_count):
+    def like_rows(count):
+        return materialize(spark.range(count, numPartitions=file_count).selectExpr("7 AS key"))
+
+    assert files.is_small(like_rows(1_000_000))
+    assert not files.is_small(like_rows(1_000_001))

@@ -8,14 +8,20 @@ import pytest
 
 from payloom.erp import BAAN, ERPS
 from payloom.errors import StorageError
+from payloom.gold.publish import GOLD_TABLE
 from payloom.gold.rates import RateCalendar
-from payloom.ingest.sap import live_rows
+from payloom.plans.downstream import LOG_TABLE
+from payloom.quality.suites import REFRESH_SUITE
+from payloom.silver.rules import STANDARD
 from payloom.sources.inputs import Inputs
-from payloom.sources.streams import BackfillInputs, StreamInputs
+from payloom.sources.streams import StreamInputs
+from payloom.storage.scratch import materialize
+from payloom.storage.stream_sink import run_stream
+from payloom.streaming.layers import follow_sources
 from payloom.streaming.monitors import monitor_quality, raise_alerts
 from payloom.streaming.silver import append_to_silver, follow_sap_changes, keep_latest_baan
 from payloom.streaming.vendor_spend import track_vendor_spend
-from tests.support import add_file, add_invoices, assert_as_defined, stopped_before_commit_to
+from tests.support import add_file, add_invoices, assert_as_defined, bag, column, stopped_before_commit_to
 
 FEED = "sap_change_feed"
 
@@ -55,7 +61,7 @@ def test_latest_baan_rows(run_with_a_stop, table, messy_dir):
 
 def test_sap_changes(run_with_a_stop, table, messy_dir):
     run_with_a_stop(lambda streams: follow_sap_changes(streams.table(FEED), table), table)
-    assert_as_defined(live_rows(table), messy_dir, "stream_sap_changes")
+    assert_as_defined(table.read(), messy_dir, "stream_sap_changes")
 
 
 def test_quality_metrics(spark, run_with_a_stop, table, messy_dir, either_plan):
@@ -85,9 +91,39 @@ def test_a_vendor_disappears_when_its_only_invoice_is_replaced(spark, tmp_path,
     assert totals.read().collect() == [("BAAN", "winner", 1, 100, 0)]
 
 
-def test_a_backfill_takes_several_batches(spark, messy_dir, table):
-    keep_latest_baan(BackfillInputs(spark, messy_dir, batches=4).history([BAAN]), table)
+def test_a_backfill_streams_files_where_they_lie_and_a_restart_doubles_nothing(spark, tmp_path, table):
+    for _ in range(4):
+        add_invoices(tmp_path, BAAN, {})
+    for _ in range(2):
+        keep_latest_baan(StreamInputs(spark, tmp_path, files_per_batch=1).history([BAAN]), table)
     assert table.progress() == {"last_batch": 3}
+    assert column(table.read(), "rows_seen") == [4]
+
+
+def test_a_batch_leaves_no_scratch_data_behind(spark, tmp_path, table, shared_dir):
+    add_invoices(tmp_path, BAAN, {})
+    earlier, stream = set(shared_dir.iterdir()), StreamInputs(spark, tmp_path).history([BAAN])
+    run_stream(stream, table, lambda batch: batch.append(table, materialize(batch.rows)))
+    assert table.read().count() == 1
+    assert set(shared_dir.iterdir()) == earlier
+
+
+def test_one_silver_table_feeds_gold_and_the_checks(run_with_a_stop, warehouse, messy_dir, lookups):
+    silver, gold = warehouse.table(STANDARD.table), warehouse.table(GOLD_TABLE)
+    run_with_a_stop(lambda streams: follow_sources(streams, lookups, warehouse), gold)
+    assert_as_defined(gold.read(), messy_dir, "stream_silver_to_gold")
+    assert bag(silver.read().select(*STANDARD.columns)) == bag(gold.read().select(*STANDARD.columns))
+
+    per_source = bag(gold.read().groupBy("source_system").count())
+    checked = REFRESH_SUITE.evidence(warehouse).read().where("check_no = 1")
+    logged = warehouse.table(LOG_TABLE).read().where("refresh_no = 2")
+    assert [bag(rows.select("source_system", "row_count")) for rows in (checked, logged)] == [per_source] * 2
+
+
+def test_the_stream_refuses_a_silver_table_that_a_batch_job_built(spark, messy_dir, warehouse, lookups):
+    warehouse.table(STANDARD.table).replace(spark.range(1))
+    with pytest.raises(StorageError, match="wasn't streamed"):
+        follow_sources(StreamInputs(spark, messy_dir), lookups, warehouse)
 
 
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, messy_dir, table):
