@@ -18,7 +18,7 @@ from payloom.llm.language_id import fit_profiles, keep_known_languages
 from payloom.llm.near_duplicates import drop_near_duplicates
 from payloom.llm.secret_scan import redact_secrets
 from payloom.session import get_session
-from payloom.storage.scratch import materialize
+from payloom.storage.scratch import scratch_folder, short_lived_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +64,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. What a stage keeps is written as Parquet and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 

@@ -52,13 +52,14 @@ class Training:
         rank: the number of factors per feature; with 0 the model is purely additive.
         steps: the number of batches, each drawn equally from both classes.
         learning_rate: AdaGrad's.
-        sparsity: the L1 penalty, which holds features that only happen to fit the sample at zero.
+        sparsity: the L1 penalty, which holds features that only happen to fit the sample at zero. It is divided by the
+            square root of the rows in the rarer class, because such chance fits fade at that rate.
     """
 
     rank: int = 8
     steps: int = 1200
     learning_rate: float = 1.0
-    sparsity: float = 1e-3
+    sparsity: float = 0.018
 
 
 def fit_machine(features: SparseRows, labels: np.ndarray, training: Training) -> FactorizationMachine:
@@ -69,7 +70,8 @@ def fit_machine(features: SparseRows, labels: np.ndarray, training: Training) ->
     machine = FactorizationMachine(np.zeros(1, np.float32), np.zeros(features.n_columns, np.float32), factors)
     parameters = machine.bias, machine.weights, machine.factors
     squares = [np.full_like(values, 1e-3) for values in parameters]
-    penalties = 0, training.sparsity, training.sparsity
+    sparsity = training.sparsity / min(map(len, classes), default=1) ** 0.5
+    penalties = 0, sparsity, sparsity
 
     for _ in range(training.steps if classes else 0):
         chosen = np.concatenate([random.choice(rows, _ROWS_PER_CLASS) for rows in classes])
