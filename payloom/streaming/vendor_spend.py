@@ -42,8 +42,8 @@ def track_vendor_spend(
         differences = _takeovers(counted, latest_baan(baan)).unionByName(added).selectExpr(
             *VENDOR,
             "CAST(sign AS BIGINT) AS invoice_count",
-            "sign * amount_usd AS total_usd",
-            "IF(is_pending, sign * amount_usd, NULL) AS pending_usd",
+            "coalesce(sign * amount_usd, 0) AS total_usd",
+            "IF(is_pending, total_usd, 0) AS pending_usd",
         )
         batch.merge(totals, differences, _TOTALS)
         batch.merge(counted_baan, baan, _COUNTED_BAAN)
