@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from payloom.cli.context import Context
 from payloom.gold import gaps, review, spend, timing
 from payloom.ingest import audit, sap
-from payloom.models import anomalies, vendor_matching
+from payloom.models import anomalies, vendor_matching, vendor_reviews
 from payloom.quality import baan, completeness, formats, loads, profiles, values
 from payloom.silver import lineage, publish, terms, timeline
 from payloom.silver.rules import TRACEABLE
@@ -24,6 +24,11 @@ def _distinct_growth(context: Context) -> DataFrame:
     return profiles.distinct_growth(sketches.read())
 
 
+def _review_agreement(context: Context) -> DataFrame:
+    matches = vendor_matching.match_vendors(context.silver())
+    return vendor_reviews.review_agreement(matches, context.inputs.table("vendor_pair_reviews"))
+
+
 REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     # Landing
     "landing_delivery_audit": lambda c: audit.delivery_audit(*_landing(c)),
@@ -62,6 +67,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "vendor_directory": lambda c: identity.directory(c.silver()),
     "vendor_identity_clusters": lambda c: identity.firms(c.silver()),
     "vendor_match_model": lambda c: vendor_matching.match_vendors(c.silver()),
+    "vendor_match_review_agreement": _review_agreement,
     "vendor_name_encoding_check": lambda c: formats.name_encodings(c.silver()),
     "vendor_name_near_matches": lambda c: identity.near_names(c.silver()),
     # Traceable Silver

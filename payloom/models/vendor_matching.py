@@ -23,7 +23,7 @@ from payloom.session import all_at_once
 from payloom.settings import shuffle_partitions
 from payloom.silver.rules import read_silver
 from payloom.silver.terms import agreed_days
-from payloom.storage.scratch import materialize
+from payloom.storage.scratch import materialize, materialize_if_large
 
 # Legal forms at the end of a firm's name, in lower case and without dots.
 _LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd", "nv", "plc", "sa")
@@ -32,9 +32,10 @@ _LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd"
 _LOOKALIKES_PER_TYPO = 10
 _MIN_LENGTH_FOR_TYPOS = 8
 
-# However rare a name is, about one pair in twenty that shares it is two firms, such as a buyer and the firm it took
-# over. So a name alone never settles a match, and habits can overrule it.
+# However rare a name is, two firms may share it. So a name alone never settles a match, and habits can overrule it.
 _MAX_NAME_LOG_ODDS = 3
+# A name that a record took on later is mostly its buyer's, and a firm that was taken over stays a firm of its own.
+_MAX_ADOPTED_NAME_LOG_ODDS = -4
 _MIN_NAME_LOG_ODDS = -10
 _RECORDS_PER_SALT = 100
 
@@ -102,37 +103,38 @@ def _pairs(invoices: DataFrame) -> DataFrame:
 
 
 def _spellings(invoices: DataFrame) -> DataFrame:
-    """Each name that a vendor has used, as its ``stem`` without legal form and as its ``parts``."""
+    """Each name that a vendor has used, as its ``stem`` without legal form and its ``parts``, and if it came later."""
     undotted = F.translate(F.lower("vendor_name"), ".", "")
     bare = F.regexp_replace(undotted, rf"(?:[\s,&]++(?:{'|'.join(_LEGAL_FORMS)})\b)++\s*\z", "")
     parts = F.array_distinct(F.regexp_extract_all("bare", F.lit(r"[\p{L}0-9]+"), 0))
-    return (
+    names = (
         invoices.groupBy(*VENDOR, "vendor_name")
-        .count()
+        .agg(F.min("invoice_date").alias("since"))
         .withColumn("bare", bare)
         .groupBy(F.struct(*VENDOR).alias("vendor"), name_key("bare").alias("stem"))
-        .agg(F.sum("count").alias("invoices"), F.min(parts).alias("parts"))
+        .agg(F.min("since").alias("since"), F.min(parts).alias("parts"))
         .where("stem != ''")
     )
+    dated = with_group_stats(materialize_if_large(names), ["vendor"], {"first": F.min("since")})
+    return dated.selectExpr("vendor", "stem", "parts", "(since > first) IS TRUE AS is_adopted")
 
 
 def _with_rarity(spellings: DataFrame, name_count: int) -> DataFrame:
     """Add ``rarity``: minus the logarithm of how many names would be like this one if words met by chance."""
     uses = with_group_stats(spellings.withColumn("parts", F.explode("parts")), ["parts"], {"users": F.count("*")})
     rarity = -F.sum(F.log(F.col("users") / name_count)) - math.log(name_count)
-    return uses.groupBy("vendor", "stem", "invoices").agg(rarity.alias("rarity"))
+    return uses.groupBy("vendor", "stem", "is_adopted").agg(rarity.alias("rarity"))
 
 
 def _as_partners(names: DataFrame, block: str) -> DataFrame:
-    return names.selectExpr(block, "vendor AS partner", "rarity AS partner_rarity", "0 AS typos")
+    return names.selectExpr(block, "struct(vendor, rarity, is_adopted) AS partner", "0 AS typos")
 
 
 def _candidates(names: DataFrame) -> DataFrame:
     stems = names.where(F.length("stem") >= _MIN_LENGTH_FOR_TYPOS).selectExpr("stem AS text")
     partners = _as_partners(names, "stem")
     through_typos = partners.join(close_pairs(stems).withColumnRenamed("a", "stem"), "stem")
-    through_typos = through_typos.select("b", "partner", "partner_rarity", "edit_distance")
-    return _pair_up(names, partners.union(through_typos), "stem")
+    return _pair_up(names, partners.union(through_typos.select("b", "partner", "edit_distance")), "stem")
 
 
 def _pair_up(names: DataFrame, partners: DataFrame, block: str) -> DataFrame:
@@ -144,12 +146,13 @@ def _pair_up(names: DataFrame, partners: DataFrame, block: str) -> DataFrame:
         join_per_key(side, sizes, [block], "left").withColumn("salt", salt).repartition(tasks, block, "salt")
         for side, salt in ((names, one_salt), (partners, every_salt))
     )
-    log_odds = F.max(F.least("rarity", "partner_rarity") - F.col("typos") * math.log(_LOOKALIKES_PER_TYPO))
-    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_NAME_LOG_ODDS)), F.lit(_MIN_NAME_LOG_ODDS))
+    log_odds = F.least("rarity", "partner.rarity") - F.col("typos") * math.log(_LOOKALIKES_PER_TYPO)
+    most = F.expr(f"IF(is_adopted OR partner.is_adopted, {_MAX_ADOPTED_NAME_LOG_ODDS}, {_MAX_NAME_LOG_ODDS})")
+    bounded = F.greatest(F.max(F.least(log_odds, most)), F.lit(_MIN_NAME_LOG_ODDS))
     return (
         salted.join(repeated, [block, "salt"])
-        .where("vendor.source_system != partner.source_system")
-        .groupBy(F.least("vendor", "partner").alias("a"), F.greatest("vendor", "partner").alias("b"))
+        .where("vendor.source_system != partner.vendor.source_system")
+        .groupBy(F.least("vendor", "partner.vendor").alias("a"), F.greatest("vendor", "partner.vendor").alias("b"))
         .agg(F.round(bounded).cast("int").alias("name_log_odds"))
     )
 

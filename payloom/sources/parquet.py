@@ -19,7 +19,8 @@ from payloom.errors import SchemaError
 from payloom.sources.schemas import DECLARED, accepted_names, as_ddl, stored_names
 from payloom.storage.files import is_file
 
-# The default of each declared type: a value far outside those of any real table.
+# The default of each declared type: a value far outside those of any real table. A boolean has none, so its
+# files are only suspects until their own schemas are read.
 _MARKS = {
     "string": "'\U0010ffff missing'",
     "bigint": "-9223372036854775801L",

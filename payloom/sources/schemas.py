@@ -41,6 +41,15 @@ DECLARED: dict[str, dict[str, str]] = {
         "is_required": "boolean",
         "value_map": "array<struct<raw_value:string,silver_value:string>>",
     },
+    "vendor_pair_reviews": {
+        "review_id": "bigint",
+        "source_a": "string",
+        "vendor_id_a": "string",
+        "source_b": "string",
+        "vendor_id_b": "string",
+        "same_firm": "boolean",
+        "reviewed_at": "timestamp_ntz",
+    },
 }
 
 _SECOND_NAMES = {erp.table: erp.aliases for erp in ERPS}

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 from statistics import mean
 
@@ -17,9 +17,11 @@ from payloom.models.accounts import predict, suggest_accounts
 from payloom.models.anomalies import anomaly_scores, invoice_anomaly_scores
 from payloom.models.forecast import Horizon, daily_counts, expectations, forecast_high_values, with_alerts
 from payloom.models.vendor_matching import match_vendors, vendor_match_model
+from payloom.models.vendor_reviews import review_agreement, vendor_match_review_agreement
 from payloom.operators.frames import small_frame
 from payloom.silver.rules import build_silver, read_silver
 from payloom.sources.inputs import Inputs
+from payloom.sources.schemas import DECLARED, as_ddl
 from payloom.sql_definitions import expand
 from tests.support import assert_matches_sql, bag, column, history_of, invoice, run_sql
 
@@ -186,3 +188,20 @@ def test_vendor_pairs_are_unique_and_cross_systems(spark, data_dir):
     pairs = vendor_match_model(spark, data_dir).collect()
     assert len({row[:4] for row in pairs}) == len(pairs)
     assert all(row.source_system_a < row.source_system_b and 0 <= row.match_probability <= 1 for row in pairs)
+
+
+def test_agreement_counts_each_pair_once_by_its_last_decided_review(spark):
+    verdicts = [("sure", False), ("sure", True), ("sure", None), ("doubtful", False), ("missed", True)]
+    rows = [(n, "SAP", name, "BAAN", name, same, datetime(2025, 7, 1)) for n, (name, same) in enumerate(verdicts)]
+    matches = small_frame(
+        spark,
+        [("BAAN", name, "SAP", name, chance) for name, chance in (("sure", 1.0), ("doubtful", 0.55), ("unseen", 0.3))],
+        "source_system_a string, vendor_id_a string, source_system_b string, vendor_id_b string, chance double",
+    ).withColumnRenamed("chance", "match_probability")
+    agreement = review_agreement(matches, small_frame(spark, rows, as_ddl(DECLARED["vendor_pair_reviews"])))
+    assert agreement.collect() == [(0.9, 1, 1, 1.0, 0.5), (0.5, 1, 0, 0.5, 0.5), (None, 1, 1, 2 / 3, 1.0)]
+
+
+def test_the_vendor_model_agrees_with_the_clerks(spark, sample_dir):
+    accepted = vendor_match_review_agreement(spark, sample_dir).where("probability_from >= 0.5").collect()[-1]
+    assert accepted.precision >= 0.9 and accepted.recall >= 0.9
