@@ -29,6 +29,10 @@ from payloom.storage import files
 # Settings that make small tables take the plans for large, skewed ones.
 LARGE_PLANS = {SMALL_TABLE_BYTES: 0, HOT_KEY_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# The columns and types on which the consumers of each job rely.
+_RESULT_LINES = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8").splitlines()
+RESULT_COLUMNS = dict(line.split(": ") for line in _RESULT_LINES)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -151,7 +155,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert found == expected, f"extra: {list(found - expected)[:3]}, missing: {list(expected - found)[:3]}"
 
 
+def assert_published_columns(result: DataFrame, name: str) -> None:
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+
+
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
+    if name in RESULT_COLUMNS:
+        assert_published_columns(result, name)
     assert_matches_sql(result, data_dir, sql_definition(name))
 
 

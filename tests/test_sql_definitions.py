@@ -1,4 +1,4 @@
-"""Every job that has an SQL definition of its name returns exactly that definition's rows."""
+"""Every job that has an SQL definition of its name returns exactly that definition's rows, in its published types."""
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
@@ -8,7 +8,12 @@ from pkgutil import iter_modules
 import pytest
 
 import payloom
-from tests.support import LARGE_PLANS, assert_as_defined, spark_settings
+from payloom.gold.review import approx_amount_quantiles, audit_sample
+from payloom.models.accounts import account_classifier
+from payloom.models.forecast import high_value_count_forecast
+from payloom.quality.loads import approx_load_lag
+from payloom.quality.profiles import approx_distinct_counts
+from tests.support import LARGE_PLANS, assert_as_defined, assert_published_columns, spark_settings
 
 
 def _defined_jobs():
@@ -22,6 +27,15 @@ def _defined_jobs():
 
 JOBS = list(_defined_jobs())
 
+ESTIMATES = (
+    account_classifier,
+    approx_amount_quantiles,
+    approx_distinct_counts,
+    approx_load_lag,
+    audit_sample,
+    high_value_count_forecast,
+)
+
 CASES = {
     "sample tables": ("sample_dir", {}),
     "messy tables": ("messy_dir", {}),
@@ -35,7 +49,7 @@ def comparisons(request, spark):
     """The outcome of comparing each selected job. Small jobs mostly wait, so several run at a time."""
     fixture, settings = CASES[request.param]
     data_dir = request.getfixturevalue(fixture)
-    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params.get("job") for item in request.session.items if item.module is request.module}
 
     def compare(job):
         assert_as_defined(job(spark, data_dir), data_dir, job.__name__)
@@ -47,3 +61,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_returns_the_rows_of_its_definition(comparisons, job):
     comparisons[job].result()
+
+
+@pytest.mark.parametrize("estimate", ESTIMATES, ids=lambda estimate: estimate.__name__)
+def test_jobs_without_a_definition_have_their_published_types(spark, empty_dir, estimate):
+    assert_published_columns(estimate(spark, empty_dir), estimate.__name__)
