@@ -58,7 +58,8 @@ def test_passages_with_the_most_edits_allowed_reach_the_target_recall(lengths):
 
 def test_nothing_beyond_the_tolerance_is_reported():
     item = [f"w{number}" for number in range(20)]
-    at_limit, beyond = (["other" if 0 < at <= 3 * n and at % 3 == 0 else w for at, w in enumerate(item)] for n in (4, 5))
+    at_limit = ["other" if at in (3, 6, 9, 12) else word for at, word in enumerate(item)]
+    beyond = [*at_limit[:15], "other", *at_limit[16:]]
     texts = [at_limit, beyond, item[:10], item[10:], item[::-1], ["too", "short"], at_limit + ["x"] * 99 + item]
     assert search([item, ["too", "short"], []], texts) == [(0, 0, 4), (6, 0, 0)]
 
