@@ -5,8 +5,9 @@
    centres that it meets most often, so the number of pairs is linear in the number of documents.
 3. Two members of a bucket may be alike although neither is like the centre. So wherever a bucket still spans
    several groups, each member outside the largest is the centre of a further star. These stars are counted
-   inside tasks, in tiles of bounded size, and only links that join two groups come out. Members with too few
-   shingles in other groups to reach the threshold, such as pages that share only boilerplate, are ruled out first.
+   inside tasks, in tiles of bounded size, and only links that join two groups come out. The number of a member's
+   shingles that any other group has limits the size of its partners. That rules out most members beforehand, such as
+   pages that share only boilerplate.
 
 The groups are therefore the same as if all pairs of every bucket had been compared.
 """
@@ -27,6 +28,7 @@ from payloom.operators.windows import with_group_stats
 from payloom.storage.scratch import materialize
 
 _CENTRES_TRIED_FIRST = 3
+_SIZE_CLASS_WIDTH = 0.01
 
 
 def near_duplicate_groups(
@@ -134,34 +136,48 @@ def _doubtful_members(members: DataFrame, groups: DataFrame, sets: DataFrame, si
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("in_several"))
     in_others = shingles.join(spread.where("in_several").hint("rebalance"), "shingle", "left_semi")
     linkable = in_others.groupBy("id", "size").count().where(similarity.holds(F.col("count"), F.col("size")))
-    return materialize(pooled.join(linkable.drop("count"), "id"))
+    return materialize(pooled.join(linkable.withColumnRenamed("count", "shareable"), "id"))
 
 
 def _missed_links(doubtful: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Compare each block of a pool's members outside its anchor with each block of all its members."""
-    is_centre = F.col("component") != F.col("anchor")
-    totals = {"centre_total": F.sum(F.when(is_centre, F.col("size"))), "member_total": F.sum("size")}
-    pools = with_group_stats(doubtful, ["anchor"], totals).where("centre_total > 0 AND member_total > size")
-
-    def block_count(side: str) -> Column:
-        return F.ceil(F.col(f"{side}_total") / tile_shingles)
-
-    def tiles_as(side: str, other: str) -> Column:
-        def tile(other_block: Column) -> Column:
-            blocks = {side: F.pmod(F.xxhash64("id"), block_count(side)), other: other_block}
-            numbers = (blocks[name].alias(f"{name}_block") for name in ("centre", "member"))
-            return F.struct(*numbers, F.lit(side == "centre").alias("is_centre"))
-
-        return F.transform(F.sequence(F.lit(0), block_count(other) - 1), tile)
-
-    as_member, as_centre = tiles_as("member", "centre"), tiles_as("centre", "member")
-    tiles = F.inline(F.when(is_centre, F.concat(as_member, as_centre)).otherwise(as_member))
-    tiled = pools.join(sets, ["id", "size"]).select("anchor", "component", "shingles", tiles)
+    """Compare a pool's members outside its anchor, block by block, with those members that have a fitting size."""
+    size, is_centre = F.col("size"), F.col("is_centre")
+    least_partner = F.greatest(F.floor(size * similarity.threshold), F.lit(1))
+    greatest_partner = F.round(F.col("shareable") * (1 + 1 / similarity.threshold) - size)
+    partner_classes = F.explode(F.sequence(_size_class(least_partner), _size_class(greatest_partner)))
+    centres = doubtful.where("component != anchor").select("*", partner_classes, F.lit(True))
+    roles = doubtful.withColumns({"size_class": _size_class(size), "is_centre": F.lit(False)}).union(centres)
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.when(side, F.col("centre_shingles")).otherwise(F.col("member_shingles")) / tile_shingles)
+
+    stats = {
+        "centre_shingles": F.sum(F.when(is_centre, size)),
+        "member_shingles": F.sum(F.when(~is_centre, size)),
+        "first": F.min("component"),
+        "last": F.max("component"),
+    }
+    grids = with_group_stats(roles, ["anchor", "size_class"], stats)
+    placed = grids.where("centre_shingles > 0 AND member_shingles > 0 AND first < last").join(sets, ["id", "size"])
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), blocks(is_centre)))
+    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks(~is_centre) - 1))).selectExpr(
+        "anchor",
+        "size_class",
+        "IF(is_centre, own, other) AS centre_block",
+        "IF(is_centre, other, own) AS member_block",
+        "is_centre",
+        "component",
+        "shingles",
+    )
     schema = doubtful.selectExpr("component AS a", "component AS b").schema
-    by_tile = tiled.groupBy("anchor", "centre_block", "member_block")
+    by_tile = tiled.groupBy("anchor", "size_class", "centre_block", "member_block")
     return by_tile.applyInArrow(lambda tile: _links_in_tile(tile, similarity), schema)
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(size) / _SIZE_CLASS_WIDTH)
+
+
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """A spanning forest of the links between the tile's centres and members, counted in an inverted index."""
     components = tile["component"].combine_chunks().dictionary_encode()
