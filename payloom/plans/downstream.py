@@ -97,13 +97,16 @@ def follow_silver(lookups: Lookups, warehouse: Warehouse) -> None:
     """Make Gold what a rebuild from the incrementally kept Silver table and the present lookups would give.
 
     That finishes a stopped withdrawal, restates the held rows if a lookup table has changed, and carries over the
-    rows of the refreshes that Gold hasn't seen, or all after Silver was rebuilt.
+    rows of the refreshes that Gold hasn't seen, or all after Silver was rebuilt. The refresh log takes a scan of the
+    held rows, so it isn't kept for the frequent batches of a stream.
     """
     silver, gold, log = (warehouse.table(name) for name in (STANDARD.table, GOLD_TABLE, LOG_TABLE))
     target, last = SilverProgress.of(silver), _LogEntry.of(gold)
     if target is None:
         return
-    _write_log(gold, log)
+    is_streamed = target.ledger is None
+    if not is_streamed:
+        _write_log(gold, log)
     with short_lived_scratch(warehouse.spark):
         _finish_withdrawal(warehouse, silver, gold)
         if last is None or last.build_id != target.build_id:
@@ -111,20 +114,29 @@ def follow_silver(lookups: Lookups, warehouse: Warehouse) -> None:
         else:
             restate_gold(lookups, warehouse)
             if last.refresh_no < target.refresh_no:
-                _extend(gold, silver, lookups, target, last)
-    _write_log(gold, log)
+                (_pass_on if is_streamed else _extend)(gold, silver, lookups, target, last)
+    if not is_streamed:
+        _write_log(gold, log)
 
 
 def _rebuild(gold: Table, silver: Table, lookups: Lookups, target: SilverProgress) -> None:
     merging = replace(silver.merging(), hidden=[*silver.merging().hidden, "loaded_at", "refresh_no"])
 
     def progress(written: DataFrame) -> Progress:
-        return asdict(_counted(target.build_id, target.refresh_no, written, merging)) | {"lookups": lookups.fingerprint}
+        entry = _counted(target.build_id, target.refresh_no, written, merging)
+        return asdict(entry) | {"lookups": lookups.fingerprint, "silver_version": silver.version()}
 
     rows = build_gold(silver.read(with_hidden=True), lookups)
     gold.replace(rows, partition_by="source_system", merging=merging, progress=progress)
 
 
+def _pass_on(gold: Table, silver: Table, lookups: Lookups, target: SilverProgress, last: _LogEntry) -> None:
+    """Append Silver's new rows whether they win or not, which reads no held row of either table."""
+    new = silver.written_since(gold.progress()["silver_version"]).where(f"refresh_no > {last.refresh_no}")
+    progress = {"refresh_no": target.refresh_no, "silver_version": silver.version()}
+    gold.append(build_gold(silver.merging().reduce(new), lookups), progress=progress)
+
+
 def _extend(gold: Table, silver: Table, lookups: Lookups, target: SilverProgress, last: _LogEntry) -> None:
     """The figures come from the rows as written, and from one narrow scan for the held rows that they displace."""
     merging, held = gold.merging(), gold.read(with_hidden=True)

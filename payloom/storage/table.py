@@ -71,7 +71,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._last_commit().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._last_commit().version
 
     def progress(self) -> Progress:
         """What the last writer noted about how far it got; empty if nothing."""
@@ -94,6 +98,11 @@ class Table:
         commit = self._existing_commit()
         return commit.merging.survivors(self._rows(commit, commit.parts), condition)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of the folders that came after a version, as stored: unreduced, and with any that were compacted."""
+        commit, earlier = self._existing_commit(), self._read_commit(version)
+        return self._rows(commit, [part for part in commit.parts if part not in earlier.parts])
+
     def replace(
         self,
         rows: DataFrame,
@@ -108,7 +117,7 @@ class Table:
         ``verify`` sees the written rows before anyone else, and may raise to keep the table as it was.
         What it returns is passed on.
         """
-        commit = _Commit(self._last_commit().version, rows.schema.jsonValue(), partition_by, merging)
+        commit = _Commit(self.version(), rows.schema.jsonValue(), partition_by, merging)
         written = self._write(commit, rows)
         verdict = verify(self._rows(commit, written)) if verify else None
         self._commit(commit, written, progress)
@@ -132,7 +141,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], *, progress: Progress | None = None) -> None:
         """Merge one row per key into a table that only upserts write to. Each replaces the held row of its key."""
-        stamped = rows.withColumn("_version", F.lit(self._last_commit().version))
+        stamped = rows.withColumn("_version", F.lit(self.version()))
         self.merge(stamped, Merging([Rule(keys, ["_version"])], hidden=["_version"]), progress=progress)
 
     def rewrite(
@@ -219,10 +228,13 @@ class Table:
             step *= 2
         if step > 1:
             last = bisect_left(range(seen + step), True, seen + step // 2 + 1, key=is_missing) - 1
-            saved = json.loads(files.read_text(self.spark, self._commit_path(last)))
-            self._seen = _Commit(**saved | {"merging": Merging.from_dict(saved["merging"])})
+            self._seen = self._read_commit(last)
         return self._seen
 
+    def _read_commit(self, version: int) -> _Commit:
+        saved = json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return _Commit(**saved | {"merging": Merging.from_dict(saved["merging"])})
+
     def _existing_commit(self) -> _Commit:
         commit = self._last_commit()
         if not commit.version:

@@ -10,18 +10,18 @@ from payloom.erp import BAAN, ERPS
 from payloom.errors import StorageError
 from payloom.gold.publish import GOLD_TABLE
 from payloom.gold.rates import RateCalendar
-from payloom.plans.downstream import LOG_TABLE
 from payloom.quality.suites import REFRESH_SUITE
 from payloom.silver.rules import STANDARD
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
 from payloom.storage.scratch import materialize
 from payloom.storage.stream_sink import run_stream
+from payloom.streaming import layers
 from payloom.streaming.layers import follow_sources
 from payloom.streaming.monitors import monitor_quality, raise_alerts
 from payloom.streaming.silver import append_to_silver, follow_sap_changes, keep_latest_baan
 from payloom.streaming.vendor_spend import track_vendor_spend
-from tests.support import add_file, add_invoices, assert_as_defined, bag, column, stopped_before_commit_to
+from tests.support import add_file, add_invoices, assert_as_defined, bag, column, files_in, stopped_before_commit_to
 
 FEED = "sap_change_feed"
 
@@ -114,10 +114,22 @@ def test_one_silver_table_feeds_gold_and_the_checks(run_with_a_stop, warehouse,
     assert_as_defined(gold.read(), messy_dir, "stream_silver_to_gold")
     assert bag(silver.read().select(*STANDARD.columns)) == bag(gold.read().select(*STANDARD.columns))
 
-    per_source = bag(gold.read().groupBy("source_system").count())
     checked = REFRESH_SUITE.evidence(warehouse).read().where("check_no = 1")
-    logged = warehouse.table(LOG_TABLE).read().where("refresh_no = 2")
-    assert [bag(rows.select("source_system", "row_count")) for rows in (checked, logged)] == [per_source] * 2
+    assert bag(checked.select("source_system", "row_count")) == bag(gold.read().groupBy("source_system").count())
+
+
+def test_a_streamed_batch_reaches_gold_without_reading_a_held_row(spark, tmp_path, warehouse, lookups, monkeypatch):
+    monkeypatch.setattr(layers, "run_suite", lambda *_: None)
+    add_invoices(tmp_path, BAAN, {"invoice_id": "1"}, {"invoice_id": "9", "invoice_number": "N-2"})
+    follow_sources(StreamInputs(spark, tmp_path), lookups, warehouse, [BAAN])
+    held = {path: path.read_bytes() for path in files_in(warehouse.path)}
+    for path in held:
+        path.write_text("unreadable for the length of this batch")
+    add_invoices(tmp_path, BAAN, {"invoice_id": "2"}, {"invoice_id": "8", "invoice_number": "N-2"})
+    follow_sources(StreamInputs(spark, tmp_path), lookups, warehouse, [BAAN])
+    for path, content in held.items():
+        path.write_bytes(content)
+    assert column(warehouse.table(GOLD_TABLE).read(), "invoice_id") == ["2", "9"]
 
 
 def test_the_stream_refuses_a_silver_table_that_a_batch_job_built(spark, messy_dir, warehouse, lookups):
