@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.llm.batches import chunks, per_text, whole_text
@@ -133,8 +133,7 @@ def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape(), *, tex
     partial_counts = texts.mapInArrow(_count_task, "token string, count long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    short = counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
-    common = short.orderBy(F.desc("count"), "token").limit(shape.common_tokens).toArrow()
+    common = _commonest(counts, shape.common_tokens)
 
     def vocabulary(size: int) -> Vocabulary:
         first = common.take(np.arange(min(size, len(common))))
@@ -178,6 +177,15 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_
     ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` short tokens by falling count. A histogram gives the cut, so only they leave their tasks."""
+    short = counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
+    histogram = short.groupBy("count").agg(F.count("*").alias("tokens"))
+    at_least = histogram.withColumn("tokens", F.sum("tokens").over(Window.orderBy(F.desc("count"))))
+    too_rare = at_least.where(F.col("tokens") > most).agg(F.max("count")).first()[0] or 0
+    return short.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _tokens(texts: pa.Array) -> Words:
     lowered = pc.ascii_lower(texts).cast(pa.string())
     return Words(pc.binary_join_element_wise(lowered, _END, " "))
