@@ -49,7 +49,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``lang`` and ``source``, with ``token_ids`` and ``n_tokens``; none for a null text."""
-    encoded = docs.select("doc_id", "lang", "source", encode("text", Tokenizer.load()).alias("token_ids"))
+    # By now the shuffles have filled the executors' heaps, which leaves Python less room than in a job of its own.
+    tokenizer = Tokenizer.load(cached_strings=80_000)
+    encoded = docs.select("doc_id", "lang", "source", encode("text", tokenizer).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

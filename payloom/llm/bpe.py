@@ -67,12 +67,12 @@ def merge_symbols(symbols: list[int], ranks: Mapping[tuple[int, int], int], merg
 class _Encodings(dict):
     """The packed ids of the short strings that a task has met. It starts afresh when it is full."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], bytes], capacity: int):
+        self._encode, self._capacity = encode, capacity
 
     def __missing__(self, string: str) -> bytes:
         packed = self._encode(string)
-        if len(self) >= _CACHED_STRINGS:
+        if len(self) >= self._capacity:
             self.clear()
         if len(string) <= _LONGEST_CACHED_STRING:
             self[string] = packed
@@ -84,9 +84,11 @@ class Tokenizer:
 
     Special tokens are recognised in a text but never added to it, and nothing is truncated or padded. A file that
     asks for any step not implemented here is refused with a ``ValueError``.
+
+    A task remembers the ids of up to ``cached_strings`` words and as many pieces, which trades memory for speed.
     """
 
-    def __init__(self, spec: Mapping):
+    def __init__(self, spec: Mapping, cached_strings: int = _CACHED_STRINGS):
         model, added = spec["model"], spec["added_tokens"]
         _refuse_options(model, "dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
         for token in added:
@@ -110,7 +112,8 @@ class Tokenizer:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [ids[left + right] for left, right in pairs]
-        self._words, self._pieces = _Encodings(self._encode_text), _Encodings(self._encode_piece)
+        self._words = _Encodings(self._encode_text, cached_strings)
+        self._pieces = _Encodings(self._encode_piece, cached_strings)
 
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
         spell = (lambda token: bytes(map(byte_of.get, token))) if decoders else str.encode
@@ -120,10 +123,10 @@ class Tokenizer:
         self._separator = b"" if decoders else b" "
 
     @classmethod
-    def load(cls, path: str | Path | None = None) -> "Tokenizer":
+    def load(cls, path: str | Path | None = None, cached_strings: int = _CACHED_STRINGS) -> "Tokenizer":
         """Read a vocabulary file; by default ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
         path = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_VOCABULARY
-        return cls(json.loads(path.read_text(encoding="utf-8")))
+        return cls(json.loads(path.read_text(encoding="utf-8")), cached_strings)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

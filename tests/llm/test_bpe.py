@@ -13,7 +13,6 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from payloom.llm import bpe
 from payloom.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, decode, encode, merge_symbols, token_report
 from tests.llm.support import ODD_TEXTS, applied, by_id
 
@@ -36,14 +35,14 @@ def test_the_report_equals_the_library(spark, corpus_dir, corpus_texts):
 
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, LOSSLESS_VOCABULARY])
-def test_random_unicode_equals_the_library_even_when_the_cache_overflows(name, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_STRINGS", 50)
+def test_random_unicode_equals_the_library_even_when_the_cache_overflows(name):
     dice = random.Random(0)
     assigned = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
     common = [*" \n\t\x1c\x85 Σİa1'.́", "'LL", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
     texts = ["".join(dice.choice(dice.choice([assigned, common])) for _ in range(30)) for _ in range(1000)]
 
-    ours, library = Tokenizer.load(vocabulary(name)), tokenizers.Tokenizer.from_file(vocabulary(name))
+    ours = Tokenizer.load(vocabulary(name), cached_strings=50)
+    library = tokenizers.Tokenizer.from_file(vocabulary(name))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     ids = ours.encode(pa.array(texts))
     assert ids.to_pylist() == expected
