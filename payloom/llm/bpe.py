@@ -4,7 +4,6 @@ import json
 import os
 import re
 import unicodedata
-from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -29,10 +28,13 @@ _SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _BARE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-_CHUNK_BYTES = 1 << 21
-_CACHED_STRINGS = 400_000
+_CHUNK_BYTES = 1 << 20
+_CACHED_STRINGS = 300_000
 _LONGEST_CACHED_STRING = 64
 _NO_SYMBOL = -1
+_IDS = pa.list_(pa.int32())
+# UTF-8 never uses this byte, so it tells a special token from an ordinary piece of the same spelling.
+_SPECIAL_MARK = b"\xff"
 
 
 def merge_symbols(symbols: list[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]) -> list[int]:
@@ -64,19 +66,34 @@ def merge_symbols(symbols: list[int], ranks: Mapping[tuple[int, int], int], merg
     return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
-class _Encodings(dict):
-    """The packed ids of the short strings that a task has met. It starts afresh when it is full."""
+class _Encodings:
+    """The ids of the short strings that a task has met most recently.
 
-    def __init__(self, encode: Callable[[str], bytes], capacity: int):
+    They are held in Arrow, where an entry takes a sixth of what it would in a dict, and looked up a chunk at a time.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], pa.ListArray], capacity: int):
         self._encode, self._capacity = encode, capacity
+        self._held = pa.record_batch({"string": pa.array([], pa.binary()), "ids": pa.array([], _IDS)})
+
+    def joined(self, strings: pa.Array, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+        """The ids of each run ``strings[bounds[i]:bounds[i + 1]]``. Only strings that aren't held are encoded."""
+        coded = strings.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        places = pc.index_in(self._held["string"], distinct)
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(distinct)), hits)
+        new = distinct.take(misses)
+        encoded = pa.record_batch({"string": new, "ids": self._encode(new.to_pylist())})
+        used = pa.concat_batches([self._held.filter(places.is_valid()), encoded])
+
+        short = used.filter(pc.less_equal(pc.binary_length(used["string"]), _LONGEST_CACHED_STRING))
+        self._held = pa.concat_batches([short, self._held.filter(places.is_null())])[: self._capacity]
+        # Arrow's allocator would keep the replaced copies, which together outweigh what is held.
+        pa.default_memory_pool().release_unused()
 
-    def __missing__(self, string: str) -> bytes:
-        packed = self._encode(string)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(string) <= _LONGEST_CACHED_STRING:
-            self[string] = packed
-        return packed
+        ids = used["ids"].take(np.argsort(np.concatenate([hits, misses]))[coded.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
 
 class Tokenizer:
@@ -97,7 +114,7 @@ class Tokenizer:
         if model["type"] != "BPE" or decoders not in ([], ["ByteLevel"]):
             raise ValueError(f"a {model['type']} model with the decoders {decoders} isn't supported")
 
-        self._special = {token["content"]: array("i", [token["id"]]).tobytes() for token in added}
+        self._special = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._piece_pattern = regex.compile(_piece_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
@@ -112,8 +129,8 @@ class Tokenizer:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [ids[left + right] for left, right in pairs]
-        self._words = _Encodings(self._encode_text, cached_strings)
-        self._pieces = _Encodings(self._encode_piece, cached_strings)
+        self._words = _Encodings(self._encode_texts, cached_strings)
+        self._pieces = _Encodings(self._encode_pieces, cached_strings)
 
         byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
         spell = (lambda token: bytes(map(byte_of.get, token))) if decoders else str.encode
@@ -131,12 +148,9 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         if not self._by_word:
-            return _as_lists([self._encode_text(text) for text in texts.to_pylist()])
+            return self._encode_texts(texts.cast(pa.binary()).to_pylist())
         words = Words(texts)
-        distinct = words.strings.dictionary_encode()
-        per_word = _as_lists([self._words[word] for word in distinct.dictionary.to_numpy(zero_copy_only=False)])
-        per_word = per_word.take(distinct.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
+        return self._words.joined(words.strings, words.bounds)
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The vocabulary strings of each list of ids, concatenated.
@@ -149,25 +163,30 @@ class Tokenizer:
         joined = pc.binary_join(spelled, self._separator).to_pylist()
         return [None if text is None else text.decode(errors="replace") for text in joined]
 
-    def _encode_text(self, text: str) -> bytes:
-        parts = self._special_pattern.split(text)
-        return b"".join([self._special.get(part) or self._encode_plain(part) for part in parts])
-
-    def _encode_plain(self, text: str) -> bytes:
-        for normalize in self._normalizers:
-            text = normalize(text)
-        return b"".join([self._pieces[piece] for piece in self._piece_pattern.findall(text, concurrent=False)])
-
-    def _encode_piece(self, piece: str) -> bytes:
-        raw = piece.encode()
-        symbols = [self._inner_ids[byte] for byte in raw]
-        symbols[-1] = self._final_ids[raw[-1]]
-        return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
-
-
-def _as_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, packed)]) // np.dtype(np.intc).itemsize
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.intc))
+    def _encode_texts(self, texts: list[bytes]) -> pa.ListArray:
+        pieces = pa.array([self._cut(text.decode()) for text in texts], pa.list_(pa.binary()))
+        return self._pieces.joined(pieces.values, pieces.offsets)
+
+    def _cut(self, text: str) -> list[str | bytes]:
+        pieces = []
+        for part in self._special_pattern.split(text):
+            if part in self._special:
+                pieces.append(_SPECIAL_MARK + part.encode())
+                continue
+            for normalize in self._normalizers:
+                part = normalize(part)
+            pieces += self._piece_pattern.findall(part, concurrent=False)
+        return pieces
+
+    def _encode_pieces(self, pieces: list[bytes]) -> pa.ListArray:
+        return pa.array([self._encode_piece(piece) for piece in pieces], _IDS)
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        if piece.startswith(_SPECIAL_MARK):
+            return [self._special[piece.removeprefix(_SPECIAL_MARK).decode()]]
+        symbols = [self._inner_ids[byte] for byte in piece]
+        symbols[-1] = self._final_ids[piece[-1]]
+        return merge_symbols(symbols, self._ranks, self._merged)
 
 
 def _steps(stage: Mapping | None, members: str) -> list[Mapping]:

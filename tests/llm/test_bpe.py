@@ -14,7 +14,7 @@ import pytest
 import tokenizers
 
 from payloom.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, decode, encode, merge_symbols, token_report
-from tests.llm.support import ODD_TEXTS, applied, by_id
+from tests.llm.support import ODD_TEXTS, applied, by_id, made_up_words
 
 LOSSLESS_VOCABULARY = "byte_bpe_50k.json"
 
@@ -49,6 +49,18 @@ def test_random_unicode_equals_the_library_even_when_the_cache_overflows(name):
     assert ours.decode(ids[3:]) == [library.decode(row, skip_special_tokens=False) for row in expected[3:]]
 
 
+@pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, LOSSLESS_VOCABULARY])
+@pytest.mark.parametrize("cached_strings", [0, 20, 10_000])
+def test_what_earlier_chunks_left_in_the_cache_changes_no_id(name, cached_strings):
+    dice = random.Random(0)
+    words = [*made_up_words(dice, 60), "It's", "naïve,", "long" * 40, "<|endoftext|>", "<|ENDOFTEXT|>"]
+    ours, library = Tokenizer.load(vocabulary(name), cached_strings), tokenizers.Tokenizer.from_file(vocabulary(name))
+    for _ in range(100):
+        texts = [" ".join(dice.choices(words, k=dice.randrange(15))) for _ in range(dice.randrange(4))]
+        chunk = pa.array(texts, dice.choice([pa.string(), pa.large_string()]))
+        assert ours.encode(chunk).to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_the_queue_merges_like_a_search_for_the_best_pair():
     dice = random.Random(0)
     for _ in range(300):
