@@ -32,37 +32,47 @@ _CHUNK_BYTES = 1 << 20
 _CACHED_STRINGS = 300_000
 _LONGEST_CACHED_STRING = 64
 _NO_SYMBOL = -1
+_SYMBOL_BITS = 31
 _IDS = pa.list_(pa.int32())
 # UTF-8 never uses this byte, so it tells a special token from an ordinary piece of the same spelling.
 _SPECIAL_MARK = b"\xff"
 
 
-def merge_symbols(symbols: list[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]) -> list[int]:
-    """Merge neighbours until no pair with a rank is left. The pair of rank r becomes the symbol ``merged[r]``.
+def pair_key(left: int, right: int) -> int:
+    """Two neighbouring symbols as one integer, which is looked up faster than a tuple and takes less memory."""
+    return left << _SYMBOL_BITS | right
+
+
+def merge_symbols(symbols: list[int], ranks: Mapping[int, int], merged: Sequence[int]) -> list[int]:
+    """Merge neighbours until no ``pair_key`` with a rank is left. The pair of rank r becomes the symbol ``merged[r]``.
 
     The lowest rank goes first, and the leftmost among equals. Symbols form a doubly linked list and pairs wait in a
-    heap. A merge leaves the entries of its old neighbours there; they are stale, and skipped when they come up.
+    heap, as ``rank * size + left``. A merge leaves the entries of its old neighbours there; they are stale, and
+    skipped when they come up.
     """
     # One extra node lies after the last symbol and, as index -1, before the first.
     symbols = [*symbols, _NO_SYMBOL]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-    current_rank = [*map(ranks.get, pairwise(symbols)), None]
-    queue = [(rank, left) for left, rank in enumerate(current_rank) if rank is not None]
+    size, rank_of = len(symbols), ranks.get
+    before, after = list(range(-1, size)), list(range(1, size))
+    current_rank = [rank_of(left << _SYMBOL_BITS | right) for left, right in pairwise(symbols)]
+    queue = [rank * size + left for left, rank in enumerate(current_rank) if rank is not None]
+    current_rank.append(None)
     heapify(queue)
     while queue:
-        rank, left = heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         if current_rank[left] != rank:
             continue
         right = after[left]
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        symbols[left], symbols[right], current_rank[right] = merged[rank], _NO_SYMBOL, None
-        current_rank[previous] = rank = ranks.get((symbols[previous], symbols[left]))
+        symbols[left] = symbol = merged[rank]
+        symbols[right], current_rank[right] = _NO_SYMBOL, None
+        current_rank[previous] = rank = rank_of(symbols[previous] << _SYMBOL_BITS | symbol)
         if rank is not None:
-            heappush(queue, (rank, previous))
-        current_rank[left] = rank = ranks.get((symbols[left], symbols[following]))
+            heappush(queue, rank * size + previous)
+        current_rank[left] = rank = rank_of(symbol << _SYMBOL_BITS | symbols[following])
         if rank is not None:
-            heappush(queue, (rank, left))
+            heappush(queue, rank * size + left)
     return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
@@ -127,7 +137,7 @@ class Tokenizer:
         self._inner_ids = [ids[letter] for letter in alphabet]
         self._final_ids = [ids[letter + (model["end_of_word_suffix"] or "")] for letter in alphabet]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
+        self._ranks = {pair_key(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)}
         self._merged = [ids[left + right] for left, right in pairs]
         self._words = _Encodings(self._encode_texts, cached_strings)
         self._pieces = _Encodings(self._encode_pieces, cached_strings)

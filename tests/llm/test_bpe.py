@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from payloom.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, decode, encode, merge_symbols, token_report
+from payloom.llm.bpe import DEFAULT_VOCABULARY, Tokenizer, decode, encode, merge_symbols, pair_key, token_report
 from tests.llm.support import ODD_TEXTS, applied, by_id, made_up_words
 
 LOSSLESS_VOCABULARY = "byte_bpe_50k.json"
@@ -72,7 +72,7 @@ def test_the_queue_merges_like_a_search_for_the_best_pair():
         while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(expected)) if pair in ranks]:
             rank, at = min(ranked)
             expected[at : at + 2] = [merged[rank]]
-        assert merge_symbols(symbols, ranks, merged) == expected
+        assert merge_symbols(symbols, {pair_key(*pair): rank for pair, rank in ranks.items()}, merged) == expected
 
 
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):
