@@ -1,15 +1,17 @@
 """Scoring how likely each text is under a neural language model that is trained on the corpus itself.
 
-A text's tokens are its words between ASCII white space, with A to Z in lower case, and then one end token. The
-commonest tokens are predicted by a log-bilinear model. All others share one symbol, whose probability is split
-among them by their smoothed counts, with one more share for any unseen token. So probabilities add up to 1.
-
-Counts are exact and cover every token. Tasks carry those of a bounded number of common tokens; the long tail stays
-in a table and is joined.
+A text's tokens are its words between ASCII white space, with A to Z in lower case, and then one end token. A
+log-bilinear model predicts every token from the two before it. Each token with a minimum count has vectors of its
+own, however many such tokens there are, on top of the vectors of its ending. A rarer or unseen token is known by its
+ending alone, whose probability is split among its rare tokens by their smoothed counts, with one more share for any
+unseen token. So probabilities add up to 1.
+
+Counts are exact and cover every token. Tasks carry those of the modelled and other common tokens; the long tail
+stays in a table and is joined.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from payloom.llm.batches import chunks, per_text, whole_text
 from payloom.llm.corpus import in_fold, read_table
 from payloom.llm.hashing import mix
-from payloom.llm.log_bilinear import LogBilinear, Scorer, Trainer
+from payloom.llm.log_bilinear import LogBilinear, Scorer, Trainer, untrained
 from payloom.llm.words import Words
 from payloom.operators.joins import salted_join
 from payloom.storage.scratch import materialize
@@ -35,7 +37,9 @@ _END = "END"
 _LONGEST_COMMON_TOKEN = 64
 _CHUNK_BYTES = 1 << 21
 _COUNTING_CHUNK_BYTES = 1 << 23
-# Parameters are added up as multiples of this, in integers, so that the order of the tasks doesn't matter.
+# Changes of parameters travel in blocks of this many.
+_BLOCK = 1 << 15
+# They are added up as multiples of this, in integers, so that the order of the tasks doesn't matter.
 _PARAMETER_UNIT = 2.0**-40
 
 # The counts and the unigram score of ``fluency_report`` in DuckDB SQL, given a function ``crc32``.
@@ -62,55 +66,57 @@ class ModelShape:
     """The sizes of a language model.
 
     Attributes:
-        common_tokens: the tokens whose counts tasks carry. This bounds memory and changes no count.
-        targets: the tokens that the neural model tells apart when it predicts.
-        contexts: the tokens that it tells apart when it looks back.
-        endings: the classes into which it hashes any other token there, by its last three bytes.
+        common_tokens: the tokens whose counts tasks carry, if fewer are modelled. This changes no result.
+        min_count: how often a token must occur to get vectors of its own, as a target and as context.
+        endings: the classes into which the last three bytes of all tokens are hashed.
         dimensions: the length of its vectors.
         epochs: the passes over all training texts.
     """
 
     common_tokens: int = 200_000
-    targets: int = 4096
-    contexts: int = 512
-    endings: int = 512
+    min_count: int = 5
+    endings: int = 1 << 18
     dimensions: int = 16
     epochs: int = 1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest ``tokens`` by falling count, with the corpus's numbers of all and of distinct tokens."""
+    """The symbols of a model: one per modelled token, one per ending of the corpus, and one for all other endings.
+
+    Attributes:
+        tokens: the commonest tokens by falling count, of which the first ``modelled`` have their own symbols.
+        counts: their counts.
+        total: the number of all tokens of the corpus, of which ``distinct`` differ.
+        endings: for each class of endings, its place among those that have a symbol.
+        masses: the smoothed count of each symbol.
+    """
 
     tokens: pa.Array
     counts: np.ndarray
+    modelled: int
     total: int
     distinct: int
-    shape: ModelShape
-
-    @property
-    def rare(self) -> int:
-        """The target symbol of all tokens without one of their own."""
-        return min(self.shape.targets, len(self.tokens))
+    endings: np.ndarray
+    masses: np.ndarray
 
-    def masses(self) -> np.ndarray:
-        """The smoothed count of each target symbol."""
-        own = self.counts[: self.rare]
-        return np.append(own + SMOOTHING, self.total - own.sum() + SMOOTHING * (self.distinct - self.rare + 1))
+    def endings_of(self, tokens: pa.StringArray) -> np.ndarray:
+        """The place of each token's ending."""
+        return self.endings[_ending_classes(tokens, len(self.endings))]
 
-    def ranks(self, tokens: Words) -> np.ndarray:
-        """Each token's place among the common ones; one past the last if it isn't there."""
-        return pc.index_in(tokens.strings, self.tokens).fill_null(len(self.tokens)).to_numpy()
+    def shared_rows(self) -> np.ndarray:
+        """For each symbol, the row of a model in training that it shares with all symbols of its ending."""
+        of_rare = np.arange(len(self.masses) - self.modelled)
+        return len(self.masses) + np.append(self.endings_of(self.tokens[: self.modelled]), of_rare)
 
-    def examples(self, tokens: Words, ranks: np.ndarray) -> np.ndarray:
-        """Each token's two context symbols and its target symbol. Context symbol 0 lies before a text."""
-        known = min(self.shape.contexts, len(self.tokens))
-        symbols = 1 + np.where(ranks < known, ranks, known + _ending_classes(tokens.strings, self.shape.endings))
-        last = np.roll(symbols, 1)
-        last[tokens.bounds[:-1]] = 0
-        second_last = np.roll(last, 1)
-        second_last[tokens.bounds[:-1]] = 0
-        return np.stack([second_last, last, np.minimum(ranks, self.rare)])
+    def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place among the common ones, one past the last if it isn't there, and its symbol."""
+        encoded = tokens.strings.dictionary_encode()
+        places = pc.index_in(self.tokens, encoded.dictionary).fill_null(-1).to_numpy()
+        ranks = np.full(len(encoded.dictionary), len(self.tokens))
+        ranks[places[places >= 0]] = np.flatnonzero(places >= 0)
+        symbols = np.where(ranks < self.modelled, ranks, self.modelled + self.endings_of(encoded.dictionary))
+        return ranks.take(encoded.indices), symbols.take(encoded.indices)
 
 
 @dataclass(frozen=True)
@@ -132,22 +138,19 @@ def fit_language_model(docs: DataFrame, shape: ModelShape = ModelShape(), *, tex
     texts = docs.select(whole_text(text).alias("text"))
     partial_counts = texts.mapInArrow(_count_task, "token string, count long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    common = _commonest(counts, shape.common_tokens)
-
-    def vocabulary(size: int) -> Vocabulary:
-        first = common.take(np.arange(min(size, len(common))))
-        return Vocabulary(first["token"].combine_chunks(), first["count"].to_numpy(), total, distinct, shape)
-
-    modelled = vocabulary(max(shape.targets, shape.contexts))
-    masses = modelled.masses()
-    network = LogBilinear(1 + shape.contexts + shape.endings, masses / masses.sum(), shape.dimensions)
-    for epoch in range(shape.epochs if total else 0):
-        task = partial(_train_task, vocabulary=modelled, start=network, epoch=epoch)
-        shares = texts.mapInArrow(task, "position long, share long").groupBy("position")
-        average = shares.agg(F.sum("share").alias("value")).toArrow().sort_by("position")
-        network = network.with_parameters(average["value"].to_numpy() * _PARAMETER_UNIT)
-    return LanguageModel(counts, vocabulary(shape.common_tokens), network)
+    vocabulary = _vocabulary(counts, shape)
+    start = partial(_untrained, vocabulary, shape.dimensions)
+    network = start()
+    for epoch in range(shape.epochs if vocabulary.total else 0):
+        task = partial(_train_task, vocabulary=vocabulary, start=start, epoch=epoch)
+        changes = texts.mapInArrow(task, "first long, weight double, changed binary, amounts binary")
+        averages = materialize(changes.groupBy("first").applyInArrow(_average, "first long, amounts binary"))
+        for first, amounts in averages.toLocalIterator():
+            block = network.parameters[first : first + _BLOCK]
+            block += np.frombuffer(amounts, np.float16, len(block))
+        start = partial(network.with_parameters, network.parameters)
+    rows = np.stack([np.arange(len(vocabulary.masses)), vocabulary.shared_rows()])
+    return LanguageModel(counts, vocabulary, network.summed(rows, rows))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,7 +161,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_
     ``perplexity``. A null or empty text has just its end token. A model trained on nothing scores every text 0.
     """
     schema = "n_tokens long, base_score double, score double, tail array<string>"
-    compute = partial(_score, vocabulary=model.vocabulary, scorer=Scorer(model.network))
+    # A worker holds a broadcast once, but a large closure both as bytes and unpacked for each task.
+    sent = docs.sparkSession.sparkContext.broadcast((model.vocabulary, Scorer(model.network)))
+
+    def compute(texts: pa.Array) -> dict:
+        return _score(texts, *sent.value)
+
     scored = docs.select(F.col(id_column).alias("doc_id"), per_text(text, compute, schema, _CHUNK_BYTES).alias("found"))
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"))
 
@@ -177,13 +185,45 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_
     ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """Up to ``most`` short tokens by falling count. A histogram gives the cut, so only they leave their tasks."""
-    short = counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
-    histogram = short.groupBy("count").agg(F.count("*").alias("tokens"))
+def _vocabulary(counts: DataFrame, shape: ModelShape) -> Vocabulary:
+    common = _commonest(counts, shape)
+    tokens, own = common["token"].combine_chunks(), common["count"].to_numpy()
+    modelled = int((own >= shape.min_count).sum())
+
+    by_ending = counts.mapInArrow(partial(_ending_task, classes=shape.endings), "ending int, count long")
+    rare = F.when(F.col("count") < shape.min_count, F.col("count"))
+    sums = by_ending.groupBy("ending").agg(F.sum("count"), F.count("*"), F.zeroifnull(F.sum(rare)), F.count(rare))
+    seen, total, distinct, rare_total, rare_distinct = (c.to_numpy() for c in sums.toArrow().sort_by("ending").columns)
+    endings = np.full(shape.endings, len(seen), np.int32)
+    endings[seen] = np.arange(len(seen))
+    masses = np.concatenate([own[:modelled], rare_total + SMOOTHING * rare_distinct, [0]]) + SMOOTHING
+    return Vocabulary(tokens, own, modelled, int(total.sum()), int(distinct.sum()), endings, masses)
+
+
+def _commonest(counts: DataFrame, shape: ModelShape) -> pa.Table:
+    """The modelled tokens and the commonest short ones, by falling count.
+
+    A histogram gives the cut, so only they leave their tasks.
+    """
+    short = F.octet_length("token") <= _LONGEST_COMMON_TOKEN
+    histogram = counts.where(short).groupBy("count").agg(F.count("*").alias("tokens"))
     at_least = histogram.withColumn("tokens", F.sum("tokens").over(Window.orderBy(F.desc("count"))))
-    too_rare = at_least.where(F.col("tokens") > most).agg(F.max("count")).first()[0] or 0
-    return short.where(F.col("count") > too_rare).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    too_rare = at_least.where(F.col("tokens") > shape.common_tokens).agg(F.max("count")).first()[0] or 0
+    carried = counts.where((F.col("count") >= shape.min_count) | short & (F.col("count") > too_rare))
+    return carried.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
+def _untrained(vocabulary: Vocabulary, dimensions: int) -> LogBilinear:
+    masses = vocabulary.masses
+    return untrained(masses / masses.sum(), len(masses) - vocabulary.modelled, dimensions)
+
+
+def _examples(tokens: Words, symbols: np.ndarray) -> np.ndarray:
+    """Each token's two context symbols and its own. What lies before a text counts as end tokens."""
+    last = np.roll(symbols, 1)
+    second_last = np.roll(last, 1)
+    second_last[tokens.bounds[:-1]] = symbols[-1]
+    return np.stack([second_last, last, symbols])
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -192,6 +232,8 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _ending_classes(tokens: pa.StringArray, classes: int) -> np.ndarray:
+    if not len(tokens):
+        return np.zeros(0, np.int32)
     _, offsets, data = tokens.buffers()
     offsets = np.frombuffer(offsets, np.int32)[tokens.offset : tokens.offset + len(tokens) + 1]
     endings = np.zeros(len(tokens), np.uint32)
@@ -205,33 +247,58 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
             counted = _tokens(batch["text"][chunk]).strings.value_counts()
             yield pa.record_batch(counted.flatten(), names=["token", "count"])
+    # The worker lives on, and needs the room for the model.
+    pa.default_memory_pool().release_unused()
+
+
+def _ending_task(batches: Iterator[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        endings = _ending_classes(batch["token"].cast(pa.string()), classes)
+        yield pa.record_batch({"ending": endings, "count": batch["count"]})
 
 
 def _train_task(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: LogBilinear, epoch: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: Callable[[], LogBilinear], epoch: int
 ) -> Iterator[pa.RecordBatch]:
-    trainer, seen = Trainer(start, seed=epoch << 32 | TaskContext.get().partitionId()), 0
+    """For each block of parameters, a bit mask of those that the partition changed, and by how much."""
+    model, seen = start(), 0
+    trainer = Trainer(model, vocabulary.shared_rows(), seed=epoch << 32 | TaskContext.get().partitionId())
     for batch in batches:
         for chunk in chunks(batch["text"], _CHUNK_BYTES):
             tokens = _tokens(batch["text"][chunk])
-            trainer.learn(vocabulary.examples(tokens, vocabulary.ranks(tokens)))
+            trainer.learn(_examples(tokens, vocabulary.look_up(tokens)[1]))
             seen += len(tokens.strings)
-    if seen:
-        shares = trainer.model.parameters.astype(np.float64) * (seen / vocabulary.total / _PARAMETER_UNIT)
-        yield pa.record_batch({"position": np.arange(len(shares)), "share": shares.round().astype(np.int64)})
+    del trainer
+    pa.default_memory_pool().release_unused()
+    before = start().parameters
+    for first in range(0, len(before), _BLOCK):
+        change = model.parameters[first : first + _BLOCK] - before[first : first + _BLOCK]
+        if (changed := change != 0).any():
+            mask, amounts = np.packbits(changed).tobytes(), change[changed].astype(np.float16).tobytes()
+            row = {"first": first, "weight": seen / vocabulary.total, "changed": mask, "amounts": amounts}
+            yield pa.RecordBatch.from_pylist([row])
+
+
+def _average(changes: pa.Table) -> pa.Table:
+    sums = np.zeros(_BLOCK, np.int64)
+    for weight, mask, amounts in zip(changes["weight"], changes["changed"], changes["amounts"], strict=True):
+        shares = np.frombuffer(amounts.as_py(), np.float16).astype(np.float64) * (weight.as_py() / _PARAMETER_UNIT)
+        sums[np.flatnonzero(np.unpackbits(np.frombuffer(mask.as_py(), np.uint8)))] += shares.round().astype(np.int64)
+    return pa.table({"first": changes["first"][:1], "amounts": [(sums * _PARAMETER_UNIT).astype(np.float16).tobytes()]})
 
 
 def _score(texts: pa.Array, vocabulary: Vocabulary, scorer: Scorer) -> dict:
     tokens = _tokens(texts)
-    ranks, masses = vocabulary.ranks(tokens), vocabulary.masses()
-    log_counts = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)[ranks]
-    of_symbols = scorer.log_probabilities(vocabulary.examples(tokens, ranks)) / math.log(10)
-    within_rare = np.where(ranks >= vocabulary.rare, log_counts - math.log10(masses[-1]), 0)
+    ranks, symbols = vocabulary.look_up(tokens)
+    log_counts = np.log10(np.append(vocabulary.counts, 0)[ranks] + SMOOTHING)
+    log_total = math.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1))
+    of_symbols = scorer.log_probabilities(_examples(tokens, symbols)) / math.log(10)
+    within_rare = log_counts - np.log10(vocabulary.masses[symbols])
     tail = np.flatnonzero(ranks == len(vocabulary.tokens))
     offsets = pa.array(np.searchsorted(tail, tokens.bounds), pa.int32())
     return {
         "n_tokens": np.diff(tokens.bounds),
-        "base_score": tokens.sum_per_text(log_counts - math.log10(masses.sum())),
+        "base_score": tokens.sum_per_text(log_counts - log_total),
         "score": tokens.sum_per_text(of_symbols + within_rare),
         "tail": pa.ListArray.from_arrays(offsets, tokens.strings.take(tail)),
     }

@@ -3,18 +3,26 @@
 The context symbols' vectors, each through the matrix of its position, add up to a prediction. A target's score is
 its own vector times the prediction, plus its bias. Training only has to tell true targets from a few drawn from the
 unigram distribution, and never normalises (Mnih and Teh, "A Fast and Simple Algorithm for Training Neural
-Probabilistic Language Models", 2012). Scoring does normalise, exactly.
+Probabilistic Language Models", 2012). Scoring does normalise, exactly, one class of targets at a time.
 """
 
+import heapq
+import math
+from itertools import pairwise
+
 import numpy as np
 
+from payloom.llm.hashing import run_starts
+
 _NOISE_SAMPLES = 8
 # This many examples share their noise samples, which makes their scores one matrix product.
 _GROUP = 32
 _BATCH = 4096
 _LEARNING_RATE = 0.15
-_NOISE_TABLE = 1 << 20
-_TARGETS_AT_ONCE = 512
+# So few targets need no classes.
+_FEW_TARGETS = 1024
+_CLASSES = 128
+_SCORES_AT_ONCE = 1 << 16
 
 
 class LogBilinear:
@@ -30,11 +38,11 @@ class LogBilinear:
             contexts = np.random.default_rng(0).normal(0, 0.1, n_contexts * dimensions)
             positions = np.tile(np.eye(dimensions).ravel(), 2)
             parameters = np.concatenate([contexts, positions, np.zeros(len(unigram) * (dimensions + 1))])
-        self.parameters = parameters.astype(np.float32)
+        self.parameters = parameters.astype(np.float32, copy=False)
 
     def with_parameters(self, parameters: np.ndarray) -> "LogBilinear":
         """A model of the same shape with a copy of ``parameters``."""
-        return LogBilinear(self.n_contexts, self.unigram, self.dimensions, parameters)
+        return LogBilinear(self.n_contexts, self.unigram, self.dimensions, parameters.astype(np.float32))
 
     def parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The context vectors, the two position matrices, the target vectors and the corrections in ``flat``."""
@@ -44,27 +52,81 @@ class LogBilinear:
         )
         return contexts.reshape(-1, d), positions.reshape(2, d, d), targets.reshape(-1, d), corrections
 
+    def summed(self, context_rows: np.ndarray, target_rows: np.ndarray) -> "LogBilinear":
+        """A model with one symbol per column of the arguments, whose parameters are the sums of the two rows named."""
+        d, n_contexts, unigram = self.dimensions, context_rows.shape[1], self.unigram[target_rows[0]]
+        flat = np.empty(n_contexts * d + 2 * d * d + len(unigram) * (d + 1), np.float32)
+        model, named = LogBilinear(n_contexts, unigram, d, flat), (context_rows, None, target_rows, target_rows)
+        for sums, values, rows in zip(model.parts(flat), self.parts(self.parameters), named, strict=True):
+            sums[:] = values if rows is None else values.take(rows[0], axis=0)
+            if rows is not None:
+                sums += values.take(rows[1], axis=0)
+        return model
+
+
+def untrained(unigram: np.ndarray, n_shared: int, dimensions: int) -> LogBilinear:
+    """A model with a row for each symbol and then ``n_shared`` rows to share, which alone start at random."""
+    rows = len(unigram) + n_shared
+    parameters = np.zeros(rows * (2 * dimensions + 1) + 2 * dimensions**2, np.float32)
+    model = LogBilinear(rows, np.pad(unigram, (0, n_shared)), dimensions, parameters)
+    contexts, positions, _, _ = model.parts(model.parameters)
+    contexts[len(unigram) :] = np.random.default_rng(0).normal(0, 0.1, (n_shared, dimensions))
+    positions[:] = np.eye(dimensions)
+    return model
+
 
 class Trainer:
-    """Improves its own copy of a model with AdaGrad, one batch of examples at a time."""
+    """Improves a model in place with AdaGrad. A batch of examples costs only the rows that it touches.
 
-    def __init__(self, start: LogBilinear, seed: int):
-        self.model = start.with_parameters(start.parameters)
-        self._squares = np.ones_like(start.parameters)
+    A symbol's parameters are the sum of its own row and the row that ``shared`` names for it, so a rare symbol
+    learns from all that share its row.
+    """
+
+    def __init__(self, model: LogBilinear, shared: np.ndarray, seed: int):
+        self.model, self._shared = model, shared
+        self._squares = np.ones_like(model.parameters)
         self._random = np.random.default_rng(seed)
-        quantiles = (np.arange(_NOISE_TABLE) + 0.5) / _NOISE_TABLE
-        self._noise = np.searchsorted(np.cumsum(start.unigram), quantiles).astype(np.int32)
+        self._cumulative = np.cumsum(model.unigram)
+        self._slots = np.zeros(model.n_contexts, np.int32)
 
     def learn(self, examples: np.ndarray) -> None:
         """Go once through all ``examples`` in random order. The last group is filled up with a few repeats."""
         count = examples.shape[1]
         order = np.resize(self._random.permutation(count), count + -count % _GROUP)
+        lots = np.sort(self._random.uniform(0, self._cumulative[-1], len(order) // _GROUP * _NOISE_SAMPLES))
+        noise = self._random.permutation(np.searchsorted(self._cumulative, lots)).reshape(-1, _NOISE_SAMPLES)
         for first in range(0, len(order), _BATCH):
             batch = examples.take(order[first : first + _BATCH], axis=1)
-            noise = self._random.choice(self._noise, (batch.shape[1] // _GROUP, _NOISE_SAMPLES))
-            gradient = contrastive_gradient(self.model, batch, noise)
-            self._squares += gradient * gradient
-            self.model.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            self._step(batch, noise[first // _GROUP : (first + _BATCH) // _GROUP])
+
+    def _step(self, batch: np.ndarray, noise: np.ndarray) -> None:
+        contexts, in_contexts = self._distinct(batch[:2].ravel())
+        targets, in_targets = self._distinct(np.append(batch[2], noise))
+        true, drawn = np.split(in_targets, [batch.shape[1]])
+        small = self.model.summed(*(np.stack([rows, self._shared[rows]]) for rows in (contexts, targets)))
+        gradient = contrastive_gradient(small, np.append(in_contexts, true).reshape(3, -1), drawn.reshape(noise.shape))
+        parts = self.model.parts(self.model.parameters), self.model.parts(self._squares), small.parts(gradient)
+        for values, squares, slopes, rows in zip(*parts, (contexts, None, targets, targets), strict=True):
+            _ascend(values, squares, np.arange(2) if rows is None else rows, slopes)
+            if rows is not None:
+                shared, in_shared = self._distinct(self._shared[rows])
+                pooled = np.zeros((len(shared), *slopes.shape[1:]), np.float32)
+                _add_rows(pooled, in_shared, slopes)
+                _ascend(values, squares, shared, pooled)
+
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``rows`` and the place of each row among them, without sorting."""
+        places = np.arange(len(rows), dtype=np.int32)
+        self._slots[rows] = places
+        distinct = rows[self._slots.take(rows) == places]
+        self._slots[distinct] = places[: len(distinct)]
+        return distinct, self._slots.take(rows)
+
+
+def _ascend(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """One step of AdaGrad on distinct ``rows``."""
+    squares[rows] = summed = squares.take(rows, axis=0) + gradient * gradient
+    values[rows] = values.take(rows, axis=0) + _LEARNING_RATE * gradient / np.sqrt(summed)
 
 
 def contrastive_gradient(model: LogBilinear, examples: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -103,26 +165,96 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 
 
 class Scorer:
-    """Exactly normalised log-probabilities under a model.
+    """Exactly normalised log-probabilities under a model, without a sum over all its targets.
 
-    The exponential of a score is a product of one factor per context position. So the sums over all targets, for
-    all pairs of context symbols at once, are a product of two matrices, taken here in batches of targets.
+    A probability is the product of three softmaxes: of the target's class, of its group within the class, and of the
+    target within the group (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A class holds targets with
+    similar vectors, and a group those of similar frequency. Either scores as the mean of its members, so the product
+    is close to one softmax over all targets. For few targets it is just that.
     """
 
     def __init__(self, model: LogBilinear):
-        contexts, positions, self._targets, corrections = model.parts(model.parameters)
-        self._biases = np.log(model.unigram) + corrections
-        self._second_last, self._last = contexts @ positions
-        sums = np.zeros((model.n_contexts, model.n_contexts))
-        for first in range(0, len(self._targets), _TARGETS_AT_ONCE):
-            batch = slice(first, first + _TARGETS_AT_ONCE)
-            vectors = self._targets[batch].T.astype(np.float64)
-            sums += np.exp(self._second_last @ vectors + self._biases[batch]) @ np.exp(self._last @ vectors).T
-        self._log_sums = np.log(sums).astype(np.float32)
+        contexts, positions, targets, corrections = model.parts(model.parameters)
+        self._contexts, self._positions = contexts.copy(), positions.copy()
+        if len(targets) <= _FEW_TARGETS:
+            classes = [[np.arange(len(targets))]]
+        else:
+            classes = [_by_frequency(members, model.unigram) for members in _similar(targets, model.unigram)]
+        groups = [group for of_class in classes for group in of_class]
+        order = np.concatenate(groups)
+        self._places = np.argsort(order).astype(np.int32)
+
+        # From targets up to classes: each option's vector with its bias appended, and the bounds of the choices.
+        self._levels = []
+        vectors, masses = np.column_stack([targets, corrections])[order], model.unigram[order]
+        for choices in (groups, classes, [classes]):
+            bounds = np.cumsum([0, *map(len, choices)])
+            totals = np.add.reduceat(masses, bounds[:-1])
+            shares = masses / np.repeat(totals, np.diff(bounds))
+            means = np.array([shares[first:end] @ vectors[first:end] for first, end in pairwise(bounds)], np.float32)
+            vectors[:, -1] += np.log(shares)
+            self._levels.append((vectors, bounds))
+            vectors, masses = means, totals
 
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability after its context."""
-        second_last, last, targets = examples
-        predictions = self._second_last.take(second_last, axis=0) + self._last.take(last, axis=0)
-        scores = np.einsum("ed,ed->e", predictions, self._targets.take(targets, axis=0)) + self._biases[targets]
-        return scores - self._log_sums[second_last, last]
+        order = np.argsort(self._places[examples[2]])
+        parts = [slice(first, first + _BATCH) for first in range(0, len(order), _BATCH)]
+        predictions = np.ones((len(order), self._contexts.shape[1] + 1), np.float32)
+        for part in parts:
+            second_last, last = self._contexts.take(examples[:2].take(order[part], axis=1), axis=0) @ self._positions
+            predictions[part, :-1] = second_last + last
+        chosen, found = self._places[examples[2][order]], np.zeros(len(order))
+        for vectors, bounds in self._levels:
+            spans = np.searchsorted(chosen, bounds)
+            for part in parts:
+                found[part] += np.einsum("ed,ed->e", predictions[part], vectors.take(chosen[part], axis=0))
+            found -= _log_sums(predictions, spans, vectors, bounds)
+            chosen = np.repeat(np.arange(len(bounds) - 1), np.diff(spans))
+        found[order] = found.copy()
+        return found
+
+
+def _log_sums(predictions: np.ndarray, spans: np.ndarray, options: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The log of each softmax's denominator. ``spans`` and ``bounds`` cut predictions and options into choices."""
+    sums, made = np.empty(len(predictions), predictions.dtype), np.flatnonzero(np.diff(spans))
+    ones = np.ones(np.diff(bounds).max(), predictions.dtype)
+    choices = np.column_stack([spans[made], spans[made + 1], bounds[made], bounds[made + 1]])
+    with np.errstate(all="ignore"):
+        for start, end, low, high in choices.tolist():
+            step = max(_SCORES_AT_ONCE // (high - low), 1)
+            for first in range(start, end, step):
+                part = slice(first, min(first + step, end))
+                scores = options[low:high].dot(predictions[part].T)
+                sums[part] = ones[: high - low].dot(np.exp(scores, out=scores))
+        logs = np.log(sums)
+    if predictions.dtype == np.float32 and not np.isfinite(logs).all():
+        return _log_sums(predictions.astype(np.float64), spans, options, bounds)
+    return logs
+
+
+def _similar(vectors: np.ndarray, masses: np.ndarray) -> list[np.ndarray]:
+    """Classes of rows. The most scattered one is cut across its main axis, again and again."""
+
+    def entry(members: np.ndarray) -> tuple:
+        offsets, weights = vectors.take(members, axis=0), masses[members].astype(np.float32)
+        offsets -= weights @ offsets / weights.sum()
+        offsets *= np.sqrt(weights)[:, None]
+        scatters, axes = np.linalg.eigh(offsets.T @ offsets)
+        beyond = offsets @ axes[:, -1] > 0
+        return -scatters[-1] if beyond.any() and not beyond.all() else 0, members[0], members, beyond
+
+    heap = [entry(np.arange(len(vectors)))]
+    while len(heap) < _CLASSES and heap[0][0] < 0:
+        _, _, members, beyond = heapq.heappop(heap)
+        for half in (members[beyond], members[~beyond]):
+            heapq.heappush(heap, entry(half))
+    return [members for _, _, members, _ in heap]
+
+
+def _by_frequency(members: np.ndarray, masses: np.ndarray) -> list[np.ndarray]:
+    """Groups with equal sums of the roots of their masses, which makes the expected size of a group least."""
+    members = members[np.argsort(-masses[members], kind="stable")]
+    roots = np.cumsum(np.sqrt(masses[members] / masses[members].sum()))
+    groups = np.ceil(roots / roots[-1] * math.ceil(roots[-1] / 2))
+    return np.split(members, np.flatnonzero(run_starts(groups))[1:])

@@ -1,6 +1,7 @@
 """The language model: exact counts, a true gradient, probabilities that add up, and held-out gains."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,6 +50,38 @@ def test_averaged_copies_learn_word_order(spark):
     assert scores[1].score < scores[0].base_score < scores[0].score - 10
 
 
+def test_context_tells_apart_the_rarest_of_thousands_of_words_with_one_ending(spark):
+    dice = random.Random(0)
+    ours, theirs = ([f"{language}{number}ing" for number in range(3000)] for language in "xy")
+    texts = [" ".join(dice.choices(words, k=50)) for _ in range(4000) for words in (ours, theirs)]
+    model = fit_language_model(docs_of(spark, texts).coalesce(1))
+    rarest = [word for word, _ in Counter(" ".join(texts).split()).most_common()[-200:]]
+    ours, theirs = ([word for word in rarest if word[0] == language][:50] for language in "xy")
+    apart, mixed = " ".join(ours + theirs), " ".join(map(" ".join, zip(ours, theirs, strict=True)))
+    scores = by_id(score_texts(docs_of(spark, [apart, mixed]), model))
+    assert scores[0].base_score == pytest.approx(scores[1].base_score)
+    assert scores[0].score > scores[0].base_score + 10 > scores[1].score + 10
+
+
+def test_context_bears_on_rare_and_unseen_words_by_their_endings(spark):
+    texts = [text for number in range(9000) for text in (f"a {number}ing", f"e {number}ung")]
+    model = fit_language_model(docs_of(spark, texts).coalesce(1))
+    scores = by_id(score_texts(docs_of(spark, ["a 999ing", "a 999ung", "e newung", "e newing"]), model))
+    assert scores[0].score > scores[1].score + 0.3 and scores[2].score > scores[3].score + 0.3
+
+
+def test_probabilities_by_class_add_up_to_one_and_stay_near_the_softmax():
+    random_bits = np.random.default_rng(0)
+    untrained = LogBilinear(4, random_bits.dirichlet(np.ones(20_000)), 3)
+    network = untrained.with_parameters(random_bits.normal(0, 0.5, len(untrained.parameters)))
+    scorer, targets = Scorer(network), np.arange(20_000)
+    for context in [(0, 0), (1, 3), (3, 1)]:
+        weights = np.exp(raw_scores(network, network.parameters, *context)) * network.unigram
+        found = np.exp(scorer.log_probabilities(np.stack(np.broadcast_arrays(*context, targets))))
+        assert found.sum() == pytest.approx(1, rel=1e-5)
+        assert found @ np.log(found * weights.sum() / weights) < 0.01
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     scores = score_texts(docs_of(spark, [None, "some words"]), fit_language_model(docs_of(spark, [])))
     assert sorted(scores.collect()) == [pytest.approx(row) for row in [(0, 1, 0, 0, 0, 0, 1), (1, 3, 0, 0, 0, 0, 1)]]
