@@ -4,11 +4,12 @@ Besides its own weight, each feature has a short vector of factors. Two features
 of their vectors, so the model can weigh a pair differently from the sum of its parts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
-from payloom.llm.hashing import equal_positions
+from payloom.llm.hashing import equal_positions, run_starts
 
 _ROWS_PER_CLASS = 48
 
@@ -20,14 +21,30 @@ class SparseRows:
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    n_rows: int
     n_columns: int
 
-    def dense(self, chosen: np.ndarray) -> np.ndarray:
-        """The chosen rows in full."""
-        cells, places = equal_positions(self.rows, chosen.astype(self.rows.dtype))
-        matrix = np.zeros((len(chosen), self.n_columns), np.float32)
-        matrix[places, self.columns[cells]] = self.values[cells]
-        return matrix
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "SparseRows":
+        """The cells of a full matrix."""
+        cells = matrix.nonzero()
+        return cls(*cells, matrix[cells], *matrix.shape)
+
+    def narrowed(self, chosen: np.ndarray) -> tuple["SparseRows", np.ndarray]:
+        """The chosen rows without the columns that are empty in all of them, and the columns that remain."""
+        cells, rows = equal_positions(self.rows, chosen.astype(self.rows.dtype))
+        columns, filled = self.columns[cells], np.zeros(self.n_columns, bool)
+        filled[columns] = True
+        used, places = np.flatnonzero(filled), np.empty(self.n_columns, np.intp)
+        places[used] = np.arange(len(used))
+        return SparseRows(rows, places[columns], self.values[cells], len(chosen), len(used)), used
+
+    def row_sums(self, per_cell: np.ndarray) -> np.ndarray:
+        """One value or vector per cell, added up for each row."""
+        firsts = np.flatnonzero(run_starts(self.rows))
+        sums = np.zeros((self.n_rows, *per_cell.shape[1:]), per_cell.dtype)
+        sums[self.rows[firsts]] = np.add.reduceat(per_cell, firsts)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -38,10 +55,15 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    @cached_property
+    def squared_lengths(self) -> np.ndarray:
+        """The product of each feature's factors with themselves."""
+        return np.einsum("cf,cf->c", self.factors, self.factors)
+
+    def probabilities(self, features: SparseRows | np.ndarray) -> np.ndarray:
         """The chance of a yes for each row. All pairs of features are summed in time linear in their number."""
-        pairs = ((features @ self.factors) ** 2).sum(axis=1) - features**2 @ (self.factors**2).sum(axis=1)
-        return 0.5 + 0.5 * np.tanh(0.5 * (self.bias + features @ self.weights + 0.5 * pairs))
+        cells = features if isinstance(features, SparseRows) else SparseRows.of(features)
+        return _logistic(_logits(self, replace(cells, values=cells.values.astype(np.float64)))[0])
 
 
 @dataclass(frozen=True)
@@ -63,29 +85,79 @@ class Training:
 
 
 def fit_machine(features: SparseRows, labels: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the logistic loss, with both classes weighing the same, by proximal AdaGrad."""
+    """Minimise the logistic loss, with both classes weighing the same.
+
+    With far more features than rows, the factors would learn the rows by heart before the weights had found what
+    single features tell. So weights are fitted first, and then a whole machine to what they leave unexplained.
+    """
+    matrix, occurring = features.narrowed(np.arange(features.n_rows))
+    additive = _descend(matrix, labels, np.zeros(len(labels)), replace(training, rank=0))
+    rest = _descend(matrix, labels, _logits(additive, matrix)[0], training)
+    weights, factors = (np.zeros((features.n_columns, *more), np.float32) for more in ([], [training.rank]))
+    weights[occurring], factors[occurring] = additive.weights + rest.weights, rest.factors
+    return FactorizationMachine(additive.bias + rest.bias, weights, factors)
+
+
+def _descend(features: SparseRows, labels: np.ndarray, given: np.ndarray, training: Training) -> FactorizationMachine:
+    """A machine to add to the ``given`` logits, by AdaGrad with dual averaging (Duchi, Hazan and Singer, 2011).
+
+    A parameter follows from the sum of its gradients, less the penalty of all steps so far. So a step touches only
+    the features of its batch, and a rare feature pays for the steps that it sat out.
+    """
     random = np.random.default_rng(0)
     classes = [rows for label in (False, True) if len(rows := np.flatnonzero(labels == label))]
-    factors = random.normal(0, 0.05, (features.n_columns, training.rank)).astype(np.float32)
-    machine = FactorizationMachine(np.zeros(1, np.float32), np.zeros(features.n_columns, np.float32), factors)
-    parameters = machine.bias, machine.weights, machine.factors
-    squares = [np.full_like(values, 1e-3) for values in parameters]
+    steps = training.steps if classes else 0
     sparsity = training.sparsity / min(map(len, classes), default=1) ** 0.5
-    penalties = 0, sparsity, sparsity
 
-    for _ in range(training.steps if classes else 0):
+    # A row is about a feature's weight and then its factors.
+    sums = np.zeros((features.n_columns, 1 + training.rank), np.float32)
+    bias, bias_square, squares = np.zeros(1, np.float32), 1e-3, np.full_like(sums, 1e-3)
+    sums[:, 1:] = random.normal(0, 0.05, sums[:, 1:].shape) * np.sqrt(squares[:, 1:]) / training.learning_rate
+
+    def machine(summed: np.ndarray, square: np.ndarray, step: int) -> FactorizationMachine:
+        values = training.learning_rate * _shrunk(summed, step * sparsity) / np.sqrt(square)
+        return FactorizationMachine(bias, values[:, 0], values[:, 1:])
+
+    for step in range(steps):
         chosen = np.concatenate([random.choice(rows, _ROWS_PER_CLASS) for rows in classes])
-        gradients = _gradients(machine, features.dense(chosen), labels[chosen])
-        for values, gradient, square, penalty in zip(parameters, gradients, squares, penalties, strict=True):
-            square += gradient**2
-            rate = training.learning_rate / np.sqrt(square)
-            moved = values - rate * gradient
-            values[:] = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
-    return machine
-
-
-def _gradients(machine: FactorizationMachine, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-    errors = (machine.probabilities(features) - labels) / len(labels)
-    with_all = features.T @ (errors[:, None] * (features @ machine.factors))
-    with_itself = (errors @ features**2)[:, None] * machine.factors
-    return errors.sum(), errors @ features, with_all - with_itself
+        batch, used = features.narrowed(chosen)
+        summed, square = sums.take(used, axis=0), squares.take(used, axis=0)
+        on_bias, gradient = _gradients(machine(summed, square, step), batch, labels[chosen], given[chosen])
+        sums[used], squares[used] = summed - gradient, square + gradient**2
+        bias_square += on_bias**2
+        bias -= training.learning_rate / bias_square**0.5 * on_bias
+    return machine(sums, squares, steps)
+
+
+def _shrunk(values: np.ndarray, amount: float) -> np.ndarray:
+    return values - values.clip(-amount, amount)
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+
+
+def _logits(machine: FactorizationMachine, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's logit, and its sum of each factor."""
+    lengths = machine.squared_lengths[features.columns]
+    live = np.flatnonzero(lengths > 0)
+    paired = replace(features, rows=features.rows[live], columns=features.columns[live], values=features.values[live])
+    sums = paired.row_sums(machine.factors[paired.columns] * paired.values[:, None])
+    alone = (machine.weights[features.columns] - 0.5 * lengths * features.values) * features.values
+    return machine.bias + features.row_sums(alone) + 0.5 * (sums**2).sum(axis=1), sums
+
+
+def _gradients(
+    machine: FactorizationMachine, features: SparseRows, labels: np.ndarray, given: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The gradient on the bias, and a row for each feature of a batch with that on its weight and its factors."""
+    logits, sums = _logits(machine, features)
+    errors = (_logistic(given + logits) - labels) / len(labels)
+    per_cell = errors[features.rows] * features.values
+    gradient = np.empty((features.n_columns, 1 + sums.shape[1]), np.float32)
+    gradient[:, 0] = np.bincount(features.columns, per_cell, features.n_columns)
+    with_itself = np.bincount(features.columns, per_cell * features.values, features.n_columns)
+    for factor, per_row in enumerate(sums.T.astype(np.float64)):
+        with_all = np.bincount(features.columns, per_cell * per_row.take(features.rows), features.n_columns)
+        gradient[:, 1 + factor] = with_all - with_itself * machine.factors[:, factor]
+    return errors.sum(), gradient

@@ -22,7 +22,7 @@ from payloom.storage.scratch import materialize
 
 TOXIC_FROM = 0.7
 
-_HASH_BITS = 24
+_HASH_BITS = 20
 _STEM_LENGTH = 5
 # BM25's k1 and b, and the number of terms in a text of ordinary length.
 _SATURATION, _LENGTH_WEIGHT, _USUAL_LENGTH = 1.2, 0.75, 300
@@ -30,9 +30,8 @@ _SATURATION, _LENGTH_WEIGHT, _USUAL_LENGTH = 1.2, 0.75, 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets that serve as features, and the machine over them."""
+    """A machine with one feature for every hash bucket."""
 
-    buckets: np.ndarray
     machine: FactorizationMachine
 
 
@@ -42,23 +41,21 @@ def fit_toxicity(
     training: Training = Training(),
     *,
     max_rows_per_class: int = 6000,
-    max_features: int = 1024,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    Spark draws up to ``max_rows_per_class`` documents of either class by the hashes of their ids, and finds the
-    ``max_features`` hash buckets whose weights differ most between the classes. Only that matrix is fetched.
+    Spark draws up to ``max_rows_per_class`` documents of either class by the hashes of their ids. Their sparse
+    matrix is fetched with all its terms, since one that says nothing alone may matter in a pair.
 
     Null ids and labels are ignored, as are other columns. An id counts once: as toxic if any of its labels is, and
     with the greatest of its texts. With no labelled document every score is 0.5; with one class, it tends to that.
     """
     sample = materialize(_labelled_sample(docs, labels, max_rows_per_class))
-    buckets = _telling_buckets(sample, max_features)
-    table = sample.select("doc_id", "toxic", _terms("text", buckets).alias("terms")).toArrow().sort_by("doc_id")
+    table = sample.select("doc_id", "toxic", _terms("text").alias("terms")).toArrow().sort_by("doc_id")
     terms = table["terms"].combine_chunks()
     columns, weights = (values.to_numpy() for values in terms.flatten().flatten())
-    features = SparseRows(pc.list_parent_indices(terms).to_numpy(), columns, weights, len(buckets))
-    return ToxicityModel(buckets, fit_machine(features, table["toxic"].to_numpy(), training))
+    features = SparseRows(pc.list_parent_indices(terms).to_numpy(), columns, weights, len(terms), 1 << _HASH_BITS)
+    return ToxicityModel(fit_machine(features, table["toxic"].to_numpy(), training))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -68,8 +65,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """
 
     def compute(texts: pa.Array) -> dict:
-        features = _weighted_terms(texts, model.buckets).dense(np.arange(len(texts)))
-        return {"score": model.machine.probabilities(features.astype(np.float64)).round(12)}
+        return {"score": model.machine.probabilities(_weighted_terms(texts)).round(12)}
 
     return per_text(text, compute, "score double")["score"]
 
@@ -91,19 +87,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
     return first_per_key(drawn, ["doc_id"], [F.desc("text")])
 
 
-def _telling_buckets(sample: DataFrame, count: int) -> np.ndarray:
-    """The buckets with the greatest chi-squared statistic."""
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    weight = F.col("weight").cast("double")
-    by_bucket = sample.select("toxic", F.inline(_terms("text", None))).groupBy("bucket")
-    surplus = F.sum(weight * F.col("toxic").cast("double")) - toxic_share * F.sum(weight)
-    ranked = by_bucket.agg(F.round(surplus * surplus / F.sum(weight), 6).alias("contrast"))
-    return ranked.orderBy(F.desc("contrast"), "bucket").limit(count).toArrow()["bucket"].to_numpy()
-
-
-def _terms(text: str, buckets: np.ndarray | None) -> Column:
+def _terms(text: str) -> Column:
     def compute(texts: pa.Array) -> dict:
-        found = _weighted_terms(texts, buckets)
+        found = _weighted_terms(texts)
         cells = pa.StructArray.from_arrays([found.columns, found.values], ["bucket", "weight"])
         offsets = pa.array(np.searchsorted(found.rows, np.arange(len(texts) + 1)), pa.int32())
         return {"terms": pa.ListArray.from_arrays(offsets, cells)}
@@ -111,19 +97,16 @@ def _terms(text: str, buckets: np.ndarray | None) -> Column:
     return per_text(text, compute, "terms array<struct<bucket: int, weight: float>>")["terms"]
 
 
-def _weighted_terms(texts: pa.Array, buckets: np.ndarray | None) -> SparseRows:
-    """One row per text, and one column per hash bucket: for all of them, or for those given."""
+def _weighted_terms(texts: pa.Array) -> SparseRows:
+    """One row per text, and one column per hash bucket."""
     terms = Terms(texts)
     hashes = np.stack([terms.hashes(), terms.stem_hashes(_STEM_LENGTH)]) >> (64 - _HASH_BITS)
-    rows, columns, width = np.tile(terms.owners, 2), hashes.ravel().astype(np.int32), 1 << _HASH_BITS
-    if buckets is not None:
-        places = pc.index_in(pa.array(columns), pa.array(buckets, pa.int32())).fill_null(-1).to_numpy()
-        rows, columns, width = rows[places >= 0], places[places >= 0], len(buckets)
+    rows, columns = np.tile(terms.owners, 2), hashes.ravel().astype(np.int32)
     cells, counts = np.unique(rows << _HASH_BITS | columns, return_counts=True)
     rows, columns = np.divmod(cells, 1 << _HASH_BITS)
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * np.diff(terms.bounds) / _USUAL_LENGTH)
     weights = counts / (counts + damping[rows])
-    return SparseRows(rows, columns.astype(np.int32), weights.astype(np.float32), width)
+    return SparseRows(rows, columns.astype(np.int32), weights.astype(np.float32), len(texts), 1 << _HASH_BITS)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:

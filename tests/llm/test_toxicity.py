@@ -51,6 +51,17 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     assert accuracy(rank=0) <= 0.8
 
 
+def test_a_pair_of_neutral_words_is_learned_among_tens_of_thousands_of_others(spark):
+    dice = random.Random(0)
+    filler = made_up_words(dice, 40_000)
+    pairs = [("slimy", "trolls"), ("rusty", "robots"), ("slimy", "robots"), ("rusty", "trolls")] * 600
+    texts = [" ".join([insult, *dice.choices(filler, k=40), group]) for insult, group in pairs]
+    truth = [1, 1, 0, 0] * 600
+    model = fit_toxicity(docs_of(spark, texts), labels_of(spark, enumerate(truth[:2000])))
+    scores = applied(spark, toxicity("text", model), texts[2000:])
+    assert mean((score >= 0.5) == label for score, label in zip(scores, truth[2000:])) >= 0.97
+
+
 def test_the_machine_sums_every_pair_once():
     random_bits = np.random.default_rng(0)
     weights, factors, x = random_bits.normal(size=6), random_bits.normal(size=(6, 3)), random_bits.random(6)
