@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payloom.llm.batches import per_text, whole_text
 from payloom.llm.corpus import read_table
-from payloom.llm.edit_search import ItemIndex, Tolerance
+from payloom.llm.edit_search import PARTIAL, SHORT, WHOLE, ItemIndex, Tolerance
 from payloom.llm.words import Terms
 from payloom.operators.frames import union_all
 from payloom.operators.joins import join_per_key
@@ -30,6 +30,7 @@ def with_leaks(
     *,
     text: str = "text",
     block_bytes: int = 4_000_000,
+    traces: bool = False,
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and word ``edits`` of each item of ``benchmark`` in a row's text, by item.
 
@@ -39,7 +40,24 @@ def with_leaks(
     A passage with exactly the most edits allowed is a leak. Null and empty texts hold nothing and are found nowhere,
     and an empty benchmark finds nothing. Repeated items count once, an item may have a null id, and repeated
     documents get the same result. An existing column called ``leaks`` is replaced.
+
+    With ``traces``, two more columns are added or replaced: ``short_item_ids`` for exact copies of items under the
+    tolerance's ``min_words``, and ``partial_item_ids`` for items of which the text holds only a part.
     """
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("leaks", lambda leak: leak.kind == kind)
+
+    found = _with_findings(docs, benchmark, tolerance, text, block_bytes)
+    if traces:
+        found = found.withColumns({f"{kind}_item_ids": of_kind(kind)["item_id"] for kind in (SHORT, PARTIAL)})
+    return found.withColumn("leaks", F.transform(of_kind(WHOLE), lambda leak: leak.dropFields("kind")))
+
+
+def _with_findings(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, text: str, block_bytes: int
+) -> DataFrame:
+    """Add ``leaks`` with the findings of every ``kind``."""
     items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 0
     if size <= block_bytes:
@@ -61,32 +79,43 @@ def with_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), *, text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``with_leaks`` finds nothing, with all their columns as they were."""
+    """The rows of ``docs`` in which ``with_leaks`` finds no item, whole or in part, with all their columns.
+
+    A short item costs no row its place: one such as "yes" would take much of any corpus with it.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return with_leaks(rows, benchmark, tolerance).where(F.size("leaks") == 0).select("row.*")
+    found = with_leaks(rows, benchmark, tolerance, traces=True)
+    return found.where(F.size("leaks") + F.size("partial_item_ids") == 0).select("row.*")
 
 
 def _leaks(text: str, items: DataFrame, tolerance: Tolerance) -> Column:
     block = items.toArrow()
     index = ItemIndex(Terms(block["text"].combine_chunks()), tolerance)
-    schema = f"leaks array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, edits: int>>"
+    id_type = items.schema["item_id"].dataType.simpleString()
+    schema = f"leaks array<struct<item_id: {id_type}, edits: int, kind: string>>"
     return per_text(text, partial(_search, index=index, item_ids=block["item_id"].to_pylist()), schema)["leaks"]
 
 
 def _search(texts: pa.Array, index: ItemIndex, item_ids: list) -> dict:
     leaks = [[] for _ in range(len(texts))]
-    for match in index.search(Terms(texts)):
-        leaks[match.text].append((item_ids[match.item], match.edits))
+    for kind, matches in index.findings(Terms(texts)).items():
+        for match in matches:
+            leaks[match.text].append((item_ids[match.item], match.edits, kind))
     return {"leaks": leaks}
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, which ones, and the word edits in the nearest passage."""
+    """Whether each document holds a benchmark item, which ones, and the word edits in the nearest passage.
+
+    Copies of short items and parts of long ones are listed apart, and don't count towards ``contaminated``.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_leaks(documents, read_table(spark, data_dir, "benchmark")).selectExpr(
+    return with_leaks(documents, read_table(spark, data_dir, "benchmark"), traces=True).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_items",
         "leaks.item_id AS item_ids",
         "array_min(leaks.edits) AS least_edits",
+        "short_item_ids",
+        "partial_item_ids",
     )

@@ -6,6 +6,8 @@ they meet again, so a small edit distance becomes a small Hamming distance (Chak
 "Streaming Algorithms for Embedding and Computing Edit Distance in the Low Distance Regime", 2016). A few sampled
 places of the embedding make a bucket key, and walks are repeated until the target recall is reached. Every item that
 shares a bucket with a window of the text is then verified by its exact edit distance.
+
+Items too short for that, and excerpts of longer ones, are looked up by the hashes of their words.
 """
 
 from collections import defaultdict
@@ -16,9 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from payloom.llm.hashing import RollingHash, equal_positions
+from payloom.llm.hashing import RollingHash, equal_positions, run_starts
 from payloom.llm.words import Terms
 
+WHOLE, SHORT, PARTIAL = "whole", "short", "partial"
+
 _SAMPLED_PLACES = 5
 # The coins are fair, so a walk takes two steps per word.
 _STEPS_PER_WORD = 2
@@ -39,15 +43,17 @@ class Tolerance:
     Attributes:
         max_edit_share: the insertions, deletions and replacements of words allowed per word of the item.
         recall: the chance of finding a passage with the most edits allowed. Exact copies are always found.
-        min_words: the least length of an item. A shorter one is an everyday phrase and no sign of a leak.
+        min_words: an item with fewer may be an everyday phrase. It must match exactly, and is reported apart.
+        excerpt_words: so many of an item's words in a row are a part of it, as is a piece within its share of edits.
     """
 
     max_edit_share: float = 0.2
     recall: float = 0.99
     min_words: int = 5
+    excerpt_words: int = 13
 
     def __post_init__(self):
-        if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
+        if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall < 1 and min(self.min_words, self.excerpt_words) > 0):
             raise ValueError(f"{self} is out of range")
 
     def edits(self, words: int) -> int:
@@ -134,7 +140,7 @@ class Match(NamedTuple):
 
     text: int
     item: int
-    edits: int
+    edits: int | None
 
 
 class _Piece(NamedTuple):
@@ -176,6 +182,29 @@ def _parts(count: int) -> Iterator[slice]:
     return (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, count, _WINDOWS_AT_ONCE))
 
 
+class _Phrases:
+    """Every run of ``width`` words in the ``chosen`` items, for exact look-up."""
+
+    def __init__(self, terms: Terms, rolling: RollingHash, chosen: np.ndarray, width: int):
+        self.width = width
+        self._hashes, self._holders = self._distinct(terms, rolling, np.flatnonzero(chosen[terms.owners]))
+
+    def search(self, terms: Terms, rolling: RollingHash, starts: np.ndarray) -> set[tuple[int, int]]:
+        """The pairs of a text and an item that share a run at one of ``starts``."""
+        hashes, texts = self._distinct(terms, rolling, starts)
+        in_index, in_texts = equal_positions(self._hashes, hashes)
+        return set(zip(texts[in_texts].tolist(), self._holders[in_index].tolist(), strict=True))
+
+    def _distinct(self, terms: Terms, rolling: RollingHash, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the runs that lie within one text, once per text, and their texts."""
+        starts = starts[starts + self.width <= terms.bounds[terms.owners[starts] + 1]]
+        hashes = rolling.of(starts, starts + self.width)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], terms.owners[starts[order]].astype(np.int32)
+        new = run_starts(hashes) | run_starts(owners)
+        return hashes[new], owners[new]
+
+
 class ItemIndex:
     """Items to look for, each a sequence of word hashes."""
 
@@ -194,46 +223,78 @@ class ItemIndex:
             by_size[-1].append(piece)
         self._sizes = [_Buckets(pieces, self._items, tolerance) for pieces in by_size]
 
+        lengths, rolling = np.diff(terms.bounds), RollingHash(words)
+        short = lengths < tolerance.min_words
+        self._excerpts = _Phrases(terms, rolling, ~short, tolerance.excerpt_words)
+        self._short = [_Phrases(terms, rolling, lengths == size, size) for size in np.unique(lengths[short]) if size]
+
     def search(self, terms: Terms) -> list[Match]:
-        """Every item that a text holds, with the edits in its nearest passage, ordered by text and item."""
-        words, nearest = terms.hashes(), {}
-        for item, places in self._candidates(words).items():
+        """The whole items among the ``findings``."""
+        return self.findings(terms)[WHOLE]
+
+    def findings(self, terms: Terms) -> dict[str, list[Match]]:
+        """What the texts hold, by kind and ordered by text and item.
+
+        ``WHOLE`` items come with the edits in their nearest passage, and ``SHORT`` ones are exact. An item is
+        ``PARTIAL``, with no number of edits, if a text holds an excerpt or a piece of it but not the whole.
+        """
+        words = terms.hashes()
+        padded = np.pad(words, (0, max(_LONGEST_PIECE, self._tolerance.min_words, self._tolerance.excerpt_words)))
+        strange = np.concatenate([[0], np.cumsum(~self._known_pairs[self._pair_slots(padded)])])
+
+        def starts(width: int, edits: int) -> np.ndarray:
+            """One edit makes at most two pairs of neighbours that no item has. A window with more is no passage."""
+            return np.flatnonzero(strange[width - 1 :][: len(words)] - strange[: len(words)] <= 2 * edits)
+
+        rolling, candidates = RollingHash(padded), defaultdict(list)
+        for size in self._sizes:
+            for item, places in size.candidates(padded, rolling, starts(size.width, size.max_edits)):
+                candidates[item].append(places)
+        nearest, partial = self._verify(terms, words, candidates)
+        partial |= self._excerpts.search(terms, rolling, starts(self._excerpts.width, 0))
+        short = (pair for size in self._short for pair in size.search(terms, rolling, starts(size.width, 0)))
+        return {
+            WHOLE: sorted(Match(*pair, edits) for pair, edits in nearest.items()),
+            SHORT: sorted(Match(*pair, 0) for pair in short),
+            PARTIAL: sorted(Match(*pair, None) for pair in partial - nearest.keys()),
+        }
+
+    def _verify(self, terms: Terms, words: np.ndarray, candidates: dict[int, list[np.ndarray]]) -> tuple[dict, set]:
+        """The least edits for each text and item within the tolerance, and the pairs for which just a piece is."""
+        nearest, partial = {}, set()
+        for item, places in candidates.items():
             wanted = self._items[item].tolist()
             allowed = self._tolerance.edits(len(wanted))
+            pieces = [wanted[offset:end] for offset, end in _cuts(len(wanted))]
             for first, end in _regions(np.unique(np.concatenate(places)), len(wanted), len(words)):
                 for text in range(terms.owners[first], terms.owners[end - 1] + 1):
-                    passage = words[max(first, terms.bounds[text]) : min(end, terms.bounds[text + 1])]
-                    edits = least_edits(wanted, passage.tolist())
+                    passage = words[max(first, terms.bounds[text]) : min(end, terms.bounds[text + 1])].tolist()
+                    edits = least_edits(wanted, passage)
                     if edits <= nearest.get((text, item), allowed):
                         nearest[text, item] = edits
-        return sorted(Match(text, item, edits) for (text, item), edits in nearest.items())
+                    elif len(pieces) > 1 and any(self._holds(passage, piece) for piece in pieces):
+                        partial.add((text, item))
+        return nearest, partial
 
-    def _candidates(self, words: np.ndarray) -> dict[int, list[np.ndarray]]:
-        """By item, the places at which the buckets suggest it. A window starts at every word.
-
-        One edit makes at most two pairs of neighbours that no item has. A window with more such pairs than its edits
-        could explain is no passage, and isn't walked.
-        """
-        padded = np.pad(words, (0, _LONGEST_PIECE))
-        strange = np.concatenate([[0], np.cumsum(~self._known_pairs[self._pair_slots(padded)])])
-        rolling, found = RollingHash(padded), defaultdict(list)
-        for size in self._sizes:
-            in_window = strange[size.width - 1 :][: len(words)] - strange[: len(words)]
-            for item, places in size.candidates(padded, rolling, np.flatnonzero(in_window <= 2 * size.max_edits)):
-                found[item].append(places)
-        return found
+    def _holds(self, passage: list[int], piece: list[int]) -> bool:
+        return least_edits(piece, passage) <= self._tolerance.edits(len(piece))
 
     def _pieces(self) -> Iterator[_Piece]:
         for item, words in enumerate(self._items):
             if len(words) >= self._tolerance.min_words:
-                count = -(-len(words) // _LONGEST_PIECE)
-                for offset, end in pairwise(len(words) * cut // count for cut in range(count + 1)):
+                for offset, end in _cuts(len(words)):
                     yield _Piece(end - offset, item, offset)
 
     def _pair_slots(self, words: np.ndarray) -> np.ndarray:
         return ((words[:-1] * 3 + words[1:]) >> (64 - self._pair_bits)).view(np.int64)
 
 
+def _cuts(length: int) -> Iterator[tuple[int, int]]:
+    """Where the pieces of an item of ``length`` words begin and end."""
+    count = -(-length // _LONGEST_PIECE)
+    return pairwise(length * cut // count for cut in range(count + 1))
+
+
 def _regions(places: np.ndarray, length: int, n_words: int) -> Iterator[tuple[int, int]]:
     """The stretches to verify for an item of ``length`` words that begins near sorted ``places``."""
     for run in np.split(places, np.flatnonzero(np.diff(places) > 2 * length) + 1):

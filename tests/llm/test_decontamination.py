@@ -11,7 +11,7 @@ from payloom.llm.decontamination import contamination_report, drop_contaminated,
 from payloom.llm.edit_search import ItemIndex, Tolerance, least_edits
 from payloom.llm.words import Terms
 from payloom.operators.frames import small_frame
-from tests.llm.support import by_id, docs_of, made_up_words, read_rows
+from tests.llm.support import by_id, docs_of, made_up_words, read_rows, write_corpus
 
 
 def plain_least_edits(item, text):
@@ -95,3 +95,26 @@ def test_dropping_leaves_the_other_rows_as_they_were(spark):
     benchmark = small_frame(spark, [("named", item)], "item_id string, text string")
     assert drop_contaminated(docs, benchmark).collect() == [(1, "clean", "own")]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 2
+
+
+def test_short_items_and_parts_of_long_ones_are_reported_apart(spark, tmp_path):
+    words = [f"w{number}" for number in range(59)]
+    edited_piece = ["other" if at in (10, 20) else word for at, word in enumerate(words[:29])]
+    parts = [words[first : first + 47] for first in range(13)] + [words[23:36], edited_piece]
+    expected = {" ".join(part): ([], [], [0]) for part in parts} | {
+        " ".join(words): ([0], [], []),
+        " ".join(words[:12]): ([], [], []),
+        " ".join(words[12:24]): ([], [], []),
+        "The CAPITAL, of Peru is Lima": ([], [1, 2], []),
+        "capital of Limassol": ([], [], []),
+    }
+    items = list(enumerate([" ".join(words), "capital of Peru", "Lima"]))
+    folder = write_corpus(
+        tmp_path,
+        documents=[{"doc_id": key, "text": text} for key, text in enumerate(expected)],
+        benchmark=[{"item_id": key, "text": text} for key, text in items],
+    )
+    found = sorted(contamination_report(spark, folder).collect())
+    assert [(row.item_ids, row.short_item_ids, row.partial_item_ids) for row in found] == list(expected.values())
+    kept = drop_contaminated(docs_of(spark, expected), small_frame(spark, items, "item_id long, text string"))
+    assert [row.text for row in sorted(kept.collect())] == list(expected)[-4:]
