@@ -38,16 +38,27 @@ DEFAULT_ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which keys are written. A run of it is suspect if some ``window`` has ``min_bits`` of entropy."""
+    """An alphabet in which keys are written. A run of it is suspect if some ``window`` has ``min_bits`` of entropy.
+
+    A shorter run of at least ``min_length`` is one window. Its limit is the same share of the most that it could have.
+    """
 
     characters: str
     window: int
     min_bits: float
+    min_length: int = 16
 
     @property
     def candidates(self) -> str:
         """The pattern of the runs that are long enough to judge."""
-        return f"[{self.characters}]{{{self.window},}}"
+        return f"[{self.characters}]{{{min(self.min_length, self.window)},}}"
+
+    def looks_random(self, run: str) -> bool:
+        """Whether a candidate reaches the limit for its length."""
+        window, limit = min(len(run), self.window), self.min_bits
+        if window < self.window:
+            limit *= math.log(window, self.window)
+        return any(bits >= limit for bits in window_entropies(run, window))
 
 
 # Base64, base32 with its kin, and hexadecimal. Each limit is reached by at least 95% of the random windows.
@@ -124,7 +135,7 @@ def find_spans(text: str, rules: SecretRules) -> list[Span]:
             run = settled[match.start() : match.end()]
             if run.all() or any(re.fullmatch(pattern, match[0]) for pattern in rules.allow_list):
                 run[:] = True
-            elif any(bits >= alphabet.min_bits for bits in window_entropies(match[0], alphabet.window)):
+            elif alphabet.looks_random(match[0]):
                 spans.append(Span(ENTROPY, *match.span()))
                 run[:] = True
     return sorted(spans, key=lambda span: span.start)

@@ -54,6 +54,19 @@ def test_entropy_finds_random_keys_of_every_class(alphabet):
     assert sum(find_spans(f"use {key} here", SecretRules()) == [(ENTROPY, 4, 44)] for key in keys) >= 495
 
 
+@pytest.mark.parametrize("length", range(16, 24))
+def test_entropy_finds_keys_shorter_than_a_window(length):
+    dice = random.Random(0)
+    keys = ["".join(dice.choices(string.ascii_letters + string.digits + "+/", k=length)) for _ in range(500)]
+    assert sum(find_spans(f"use {key} here", SecretRules()) == [(ENTROPY, 4, 4 + length)] for key in keys) >= 450
+
+
+def test_a_short_key_is_redacted_and_long_words_are_not(spark):
+    harmless = "uncopyrightables getUserByEmailAddress aB3aB3aB3aB3aB3aB3"
+    found = redact_secrets(docs_of(spark, [f"use {KEY[:22]} here", harmless]))
+    assert [row.text for row in sorted(found.collect())] == ["use [REDACTED] here", harmless]
+
+
 def test_a_window_finds_a_key_that_padding_would_hide():
     text = "A" * 5000 + KEY + "A" * 5000
     assert find_spans(text, SecretRules()) == [(ENTROPY, 0, len(text))]
