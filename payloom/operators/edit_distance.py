@@ -2,15 +2,18 @@
 
 Cut a text into six segments. Two edits touch at most two of them, so a close pair agrees on everything
 outside some two segments, and meets in an equality join on that rest. Where many texts share one rest,
-say a long common suffix, they are split further by what remains of those two segments after deleting up
-to two characters, on which a close pair also agrees. Neither step loses a pair.
+say a long common suffix, those two segments are within two edits as well and are cut in the same way. Once
+they are short, the texts are split by what remains of them after deleting up to two characters, on which a
+close pair also agrees. No step loses a pair.
 """
 
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.frames import union_all
 from payloom.operators.joins import join_per_key, salted_join
 from payloom.settings import shuffle_partitions
 from payloom.storage.files import is_small
@@ -19,6 +22,9 @@ from payloom.storage.scratch import materialize
 _SEGMENTS = 6
 _LONG_TEXT = 64
 
+# Up to this many free characters have fewer deletions than cuts.
+_FEW_FREE = 10
+
 # Gives -1 for more than two edits.
 _DISTANCE = "levenshtein(a, b, 2)"
 
@@ -31,29 +37,42 @@ _GROWTH_APART = (*_GROWTH_OF_NEIGHBOURS, (0, 1), (1, -1))
 def close_pairs(texts: DataFrame, crowd_size: int = 32) -> DataFrame:
     """Every pair ``a`` < ``b`` of values of the column ``text`` at an ``edit_distance`` of 1 or 2.
 
-    Texts with one rest are split further if there are more than ``crowd_size``. Splitting costs each text the
-    square of its free characters, so beyond ten of those the bar rises in step. Either way the work per text
-    depends on its length, and not on how many texts there are.
+    Texts with one rest are split further if there are more than ``crowd_size``. Splitting costs more for long texts,
+    so beyond ten free characters the bar rises with their square. Either way the work per text depends on its
+    length, and not on how many texts there are.
     """
     distinct = materialize(texts.select("text").dropna().distinct())
+    uncut = distinct.selectExpr("text", "0L AS bucket", "text AS free", "int(NULL) AS excess")
+    pairs = union_all(_search(uncut, crowd_size))
+    # Unlike a filter, the explode isn't moved ahead of the distinct.
+    return pairs.distinct().withColumn("edit_distance", F.explode(F.expr(f"array_remove(array({_DISTANCE}), -1)")))
+
+
+def _search(texts: DataFrame, crowd_size: int) -> Iterator[DataFrame]:
+    """Likely pairs, among them all close ones that share a ``bucket`` and differ in their ``free`` characters."""
     # Every text becomes dozens of cuts, so the texts are spread more thinly than their size would suggest.
     spark = texts.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(distinct) else shuffle_partitions(spark)
-    cuts = _cuts(distinct.repartition(tasks, "text"))
+    tasks = spark.sparkContext.defaultParallelism if is_small(texts) else shuffle_partitions(spark)
+    cuts = _cuts(texts.repartition(tasks, "text"))
     sizes = cuts.where("is_own").groupBy("bucket", F.length("free").alias("width")).count()
-    crowded = materialize(sizes.where(f"count > {crowd_size} * greatest(1, pow(width / 10, 2))").select("bucket"))
-    pairs = _likely_pairs(join_per_key(cuts, crowded, ["bucket"], "left_anti"))
-    if not crowded.isEmpty():
-        pairs = pairs.union(_likely_pairs(_split_by_deletions(join_per_key(cuts, crowded, ["bucket"], "left_semi"))))
-    # Unlike a filter, the explode isn't moved ahead of the distinct.
-    return pairs.distinct().withColumn("edit_distance", F.explode(F.expr(f"array_remove(array({_DISTANCE}), -1)")))
+    too_many = sizes.where(f"count > {crowd_size} * greatest(1, pow(width / {_FEW_FREE}, 2))")
+    crowded = materialize(too_many.selectExpr("bucket", f"width > {_FEW_FREE} AS is_wide"))
+    narrow, wide = crowded.where("NOT is_wide"), crowded.where("is_wide")
+
+    yield _likely_pairs(join_per_key(cuts, crowded, ["bucket"], "left_anti"))
+    if not narrow.isEmpty():
+        yield _likely_pairs(_split_by_deletions(join_per_key(cuts, narrow, ["bucket"], "left_semi")))
+    if not wide.isEmpty():
+        members = join_per_key(cuts, wide, ["bucket"], "left_semi").drop("is_own").distinct()
+        yield from _search(materialize(members), crowd_size)
 
 
 def _cuts(texts: DataFrame) -> DataFrame:
-    """Each way to free two segments of a text: the ``bucket`` of the rest, and the ``free`` characters.
+    """Each way to keep two segments of a text's ``free`` characters free, with the finer ``bucket`` of the rest.
 
     Segment borders are those of the pair's shorter text. ``is_own`` marks the cuts in which that is the
-    text itself; the others look for a shorter or shifted partner.
+    text itself; the others look for a shorter or shifted partner. ``excess`` is how much shorter, which the first
+    cut settles for all later ones.
     """
     choices = ", ".join(
         f"struct({i} AS i, {j} AS j, {first} AS shift, {first + second} AS growth)"
@@ -62,10 +81,11 @@ def _cuts(texts: DataFrame) -> DataFrame:
     )
 
     def part(start: str, end: str) -> str:
-        return f"substr(text, {start} + 1, {end} - {start})"
+        return f"substr(free, {start} + 1, {end} - {start})"
 
     return (
-        texts.selectExpr("text", "length(text) AS n", f"inline(array({choices}))")
+        texts.selectExpr("*", "length(free) AS n", f"inline(array({choices}))")
+        .where("excess IS NULL OR growth = excess")
         .selectExpr(
             "*",
             f"i * (n - growth) DIV {_SEGMENTS} AS i_start",
@@ -76,30 +96,29 @@ def _cuts(texts: DataFrame) -> DataFrame:
         .selectExpr(
             "text",
             "shift = 0 AND growth = 0 AS is_own",
-            f"""xxhash64(n - growth, i, j, {part("0", "i_start")}, {part("i_end", "j_start")},
+            f"""xxhash64(bucket, n - growth, i, j, {part("0", "i_start")}, {part("i_end", "j_start")},
                          {part("j_end", "n")}) AS bucket""",
             f"concat({part('i_start', 'i_end')}, {part('j_start', 'j_end')}) AS free",
+            "growth AS excess",
         )
     )
 
 
 def _split_by_deletions(cuts: DataFrame) -> DataFrame:
     """Finer buckets. A position past the end deletes nothing; in a run of one letter, all delete the same."""
-    return (
-        cuts.selectExpr("*", "explode(sequence(1, length(free) + 1)) AS p")
-        .selectExpr("*", "explode(sequence(p + 1, greatest(p, length(free)) + 1)) AS q")
-        .selectExpr("text", "is_own", "xxhash64(bucket, overlay(overlay(free, '', q, 1), '', p, 1)) AS bucket")
-        .distinct()
-    )
+    bucket = "xxhash64(bucket, overlay(overlay(free, '', q, 1), '', p, 1))"
+    from_p = f"transform(sequence(p + 1, greatest(p, length(free)) + 1), q -> {bucket})"
+    buckets = f"array_distinct(flatten(transform(sequence(1, length(free) + 1), p -> {from_p})))"
+    return cuts.withColumn("bucket", F.explode(F.expr(buckets)))
 
 
 def _likely_pairs(cuts: DataFrame) -> DataFrame:
-    """The close pairs within each bucket. Long texts are all let through, to be compared once per pair later."""
+    """The close pairs within each bucket. Long texts are judged by their free characters, and in full only later."""
+    texts = cuts.withColumn("free", F.when(F.length("text") > _LONG_TEXT, F.col("free")))
     # Spark takes the cuts to be as small as the texts, and would broadcast them without the hint.
-    shorter = cuts.where("is_own").selectExpr("bucket", "text AS other").hint("merge")
+    shorter = texts.where("is_own").selectExpr("bucket", "text AS other", "free AS other_free").hint("merge")
     return (
-        salted_join(cuts, shorter, ["bucket"])
-        .where("text != other")
+        salted_join(texts, shorter, ["bucket"])
+        .where("text != other AND coalesce(levenshtein(free, other_free, 2), levenshtein(text, other, 2)) >= 0")
         .selectExpr("least(text, other) AS a", "greatest(text, other) AS b")
-        .where(f"length(a) > {_LONG_TEXT} OR {_DISTANCE} > 0")
     )

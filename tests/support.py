@@ -127,6 +127,21 @@ def rows_written_since(earlier: Mapping[Path, int], folder: Path | str) -> int:
     return sum(pq.read_metadata(path).num_rows for path in files_in(folder).keys() - earlier.keys())
 
 
+def shuffled_bytes(collected: DataFrame) -> int:
+    """The bytes, before compression, that went into the shuffles of a frame that has been collected."""
+
+    def below(step) -> int:
+        name, children = step.nodeName(), step.children()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Rows without their order, but with their repeats."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

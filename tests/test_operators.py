@@ -17,7 +17,7 @@ from payloom.operators.sampling import stratified_sample
 from payloom.operators.skew import find_hot_keys
 from payloom.operators.windows import with_group_stats, with_lower_median, with_preceding
 from payloom.settings import HOT_KEY_ROWS
-from tests.support import bag, column, spark_settings
+from tests.support import bag, column, shuffled_bytes, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +168,24 @@ def test_equal_deletions_from_a_run_give_each_pair_once(spark):
     assert close_pairs(texts, crowd_size=0).count() == math.comb(40, 2)
 
 
+@pytest.mark.parametrize(("firms", "bytes_per_text"), [(200, 16_000), (400, 50_000)])
+def test_texts_with_one_long_ending_are_paired_exactly_in_a_small_shuffle(spark, firms, bytes_per_text):
+    dice, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    ending = "".join(dice.choices(letters, k=70))
+    texts = ["".join(dice.choices(letters, k=14)) + ending for _ in range(firms)]
+    true = set()
+    for text in texts[: firms // 5]:
+        typo = text
+        for at in dice.choices(range(28), k=2):
+            typo = typo[:at] + dice.choice(["", "0"]) + typo[at + dice.randrange(2) :]
+        if typo != text:
+            texts.append(typo)
+            true.add((*sorted([text, typo]), edit_distance(text, typo)))
+    found = close_pairs(small_frame(spark, zip(texts), "text string"))
+    assert bag(found) == bag(true)
+    assert 0 < shuffled_bytes(found) < bytes_per_text * len(texts)
+
+
 def test_samples_have_exact_sizes_and_count_copies_separately(spark):
     sizes = {"one": 1, "ten": 10, "eleven": 11, None: 6000}
     rows = [(stratum, 0 if number % 2 else number) for stratum, size in sizes.items() for number in range(1, size + 1)]
