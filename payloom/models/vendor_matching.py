@@ -99,7 +99,7 @@ def _pairs(invoices: DataFrame) -> DataFrame:
     lots = math.ceil(name_count / _NAMES_PER_RANDOM_GROUP)
     shuffled = names.withColumn("lot", F.pmod(F.xxhash64("vendor"), F.lit(lots)))
     unrelated = _pair_up(shuffled, _as_partners(shuffled, "lot"), "lot").select("a", "b")
-    return _candidates(names).unionByName(unrelated, allowMissingColumns=True)
+    return materialize(_candidates(names).unionByName(unrelated, allowMissingColumns=True))
 
 
 def _spellings(invoices: DataFrame) -> DataFrame:
@@ -133,7 +133,8 @@ def _as_partners(names: DataFrame, block: str) -> DataFrame:
 def _candidates(names: DataFrame) -> DataFrame:
     stems = names.where(F.length("stem") >= _MIN_LENGTH_FOR_TYPOS).selectExpr("stem AS text")
     partners = _as_partners(names, "stem")
-    through_typos = partners.join(close_pairs(stems).withColumnRenamed("a", "stem"), "stem")
+    # Each large join further on samples its input for hot keys, which would repeat the whole search.
+    through_typos = partners.join(materialize(close_pairs(stems)).withColumnRenamed("a", "stem"), "stem")
     return _pair_up(names, partners.union(through_typos.select("b", "partner", "edit_distance")), "stem")
 
 
@@ -158,45 +159,55 @@ def _pair_up(names: DataFrame, partners: DataFrame, block: str) -> DataFrame:
 
 
 def _habits(invoices: DataFrame) -> DataFrame:
-    """How each vendor bills: its typical amount and terms, and which words it uses more than others do.
+    """How each vendor bills: its typical amount and terms, and the ``uses`` of words in its ``described`` invoices.
 
     Words are hashed into a fixed number of bins, so a vendor's habits stay small however much it bills.
     """
     bins_used = f"aggregate(words, 0L, (bins, word) -> bins | shiftleft(1L, pmod(hash(word), {_WORD_BINS})))"
-    shares = (f"try_divide(sum(bit_get(bins_used, {n})), count_if(bins_used != 0))" for n in range(_WORD_BINS))
-    habits = materialize(
+    uses = (f"sum(bit_get(bins_used, {number}))" for number in range(_WORD_BINS))
+    return materialize(
         invoices.withColumn("words", words("line_description"))
         .withColumn("bins_used", F.expr(bins_used))
         .groupBy(*VENDOR)
         .agg(
             F.avg(F.log(F.abs("invoice_amount"))).alias("log_amount"),
             F.avg(agreed_days()).alias("days"),
-            F.array(*map(F.expr, shares)).alias("shares"),
+            F.expr("count_if(bins_used != 0)").alias("described"),
+            F.array(*map(F.expr, uses)).alias("uses"),
         )
     )
-    usual = habits.selectExpr(*(f"avg(shares[{number}])" for number in range(_WORD_BINS))).first()
-    wording = F.zip_with("shares", F.lit(list(usual)).cast("array<double>"), lambda own, others: own - others)
-    return habits.select(
-        F.struct(*VENDOR).alias("vendor"), F.struct("log_amount", "days", wording.alias("words")).alias("habits")
-    )
 
 
 def _grade(pairs: DataFrame, habits: DataFrame) -> DataFrame:
-    def dot(first: str, second: str) -> str:
-        return f"aggregate(zip_with({first}.words, {second}.words, (x, y) -> x * y), 0D, (x, y) -> x + y)"
+    """Wording is compared by which words a vendor uses more than others do.
+
+    Every pair takes one side's word counts through a shuffle, so they travel as text, a quarter of an array's size.
+    """
+    usual = habits.selectExpr(*(f"avg(try_divide(uses[{number}], described))" for number in range(_WORD_BINS))).first()
+
+    def wording(uses: Column, described: str) -> Column:
+        shares = F.lit(list(usual)).cast("array<double>")
+        return F.zip_with(uses, shares, lambda own, others: F.try_divide(own, described) - others)
+
+    def dot(first: Column, second: Column) -> Column:
+        return F.aggregate(F.zip_with(first, second, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
 
     def grade(gap: str, *bounds: float) -> Column:
         return F.expr(" + ".join(f"int({gap} <= {bound})" for bound in bounds))
 
+    own = wording(F.col("uses"), "described")
+    packed = habits.withColumns({"square": dot(own, own), "uses": F.to_json("uses")})
+    carried = F.struct("log_amount", "days", "described", "uses", "square")
     for side in "ab":
-        pairs = join_per_key(pairs, habits.selectExpr(f"vendor AS {side}", f"habits AS of_{side}"), [side])
-    cosine = f"try_divide({dot('of_a', 'of_b')}, sqrt({dot('of_a', 'of_a')} * {dot('of_b', 'of_b')}))"
+        pairs = join_per_key(pairs, packed.select(F.struct(*VENDOR).alias(side), carried.alias(f"of_{side}")), [side])
+    wordings = (wording(F.from_json(f"of_{side}.uses", "array<bigint>"), f"of_{side}.described") for side in "ab")
+    cosine = F.try_divide(dot(*wordings), F.expr("sqrt(of_a.square * of_b.square)"))
     grades = (
         grade("abs(of_a.log_amount - of_b.log_amount)", 0.3, 0.7, 1.5),
         grade("abs(of_a.days - of_b.days)", 3, 8, 16),
         grade("wording_gap", 0.4, 0.6, 0.8),
     )
-    return pairs.withColumn("wording_gap", 1 - F.expr(cosine)).select(
+    return pairs.withColumn("wording_gap", 1 - cosine).select(
         "a", "b", "name_log_odds", *(value.alias(habit) for habit, value in zip(_HABITS, grades))
     )
 

@@ -18,12 +18,13 @@ from payloom.models.anomalies import anomaly_scores, invoice_anomaly_scores
 from payloom.models.forecast import Horizon, daily_counts, expectations, forecast_high_values, with_alerts
 from payloom.models.vendor_matching import match_vendors, vendor_match_model
 from payloom.models.vendor_reviews import review_agreement, vendor_match_review_agreement
+from payloom.operators.edit_distance import close_pairs
 from payloom.operators.frames import small_frame
 from payloom.silver.rules import build_silver, read_silver
 from payloom.sources.inputs import Inputs
 from payloom.sources.schemas import DECLARED, as_ddl
 from payloom.sql_definitions import expand
-from tests.support import assert_matches_sql, bag, column, history_of, invoice, run_sql
+from tests.support import assert_matches_sql, bag, column, history_of, invoice, run_sql, shuffled_bytes
 
 
 def test_account_suggestions_beat_the_vendors_usual_account(spark, sample_dir, warehouse):
@@ -184,6 +185,29 @@ def test_two_firms_under_one_name_get_every_pair_scored_and_are_told_apart(spark
     assert mean(row.match_probability < 0.5 for row in pairs if row.vendor_id_a != row.vendor_id_b) >= 0.8
 
 
+def test_misspelled_names_are_searched_for_only_once(spark, large_plans, monkeypatch):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: computed.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(vendor_matching, "close_pairs", lambda stems: close_pairs(stems).where(counting()))
+    firms = MadeUpFirms()
+    for erp, name in ((ORACLE, "Example Freight"), (SAP, "Exampel Freight")):
+        firms.bill(erp, "firm", name, *firms.habits())
+    assert match_vendors(history_of(spark, firms.rows)).count() == 1
+    assert computed.value == 1
+
+
+def test_a_vendor_pair_carries_few_bytes_to_its_grading(spark, large_plans):
+    firms, numbers = MadeUpFirms(), [str(number) for number in range(100)]
+    for number in numbers:
+        firms.bill(SAP, number, firms.word(), *firms.habits())
+    vendor = "struct<source_system: string, vendor_id: string>"
+    rows = [((SAP.name, a), (SAP.name, b), 0) for a, b in combinations(numbers, 2)]
+    pairs = small_frame(spark, rows, f"a {vendor}, b {vendor}, name_log_odds int")
+    graded = vendor_matching._grade(pairs, vendor_matching._habits(history_of(spark, firms.rows)))
+    assert sum(row.wording_agreement is not None for row in graded.collect()) == len(rows)
+    assert 0 < shuffled_bytes(graded) < 500 * len(rows)
+
+
 def test_vendor_pairs_are_unique_and_cross_systems(spark, data_dir):
     pairs = vendor_match_model(spark, data_dir).collect()
     assert len({row[:4] for row in pairs}) == len(pairs)
