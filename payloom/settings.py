@@ -1,7 +1,9 @@
 """Tuning settings, read from the Spark session. They change plans, never results."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,13 @@ SMALL_TABLE_ROWS = "spark.payloom.smallTableRows"
 HOT_KEY_ROWS = "spark.payloom.hotKeyRows"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task that meets more partitions than this sorts its remaining rows after all.
+_OPEN_FILES_PER_TASK = 8
+
+_unsorted_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
 
 
 def small_table_bytes(spark: SparkSession) -> int:
@@ -42,3 +51,25 @@ def using_shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have the block's tasks keep a file open per partition. By default they sort, and so spill, all that they write.
+
+    Blocks may overlap in several threads. A session that has its own number of open files keeps it.
+    """
+    with _writers_lock:
+        applies = spark in _unsorted_writers or spark.conf.get(_OPEN_FILES, None) is None
+        if applies:
+            spark.conf.set(_OPEN_FILES, _OPEN_FILES_PER_TASK)
+            _unsorted_writers[spark] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _writers_lock:
+                _unsorted_writers[spark] -= 1
+                if not _unsorted_writers[spark]:
+                    del _unsorted_writers[spark]
+                    spark.conf.unset(_OPEN_FILES)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from payloom.errors import StorageError, VerificationError
 from payloom.operators.frames import small_frame
 from payloom.session import all_at_once
+from payloom.settings import writing_unsorted
 from payloom.storage import files
 from payloom.storage.merging import Merging, Rule
 from payloom.storage.scratch import scratch_folder
@@ -211,7 +212,8 @@ class Table:
         if dict(rows.dtypes) != expected:
             raise StorageError(f"{self.path} has the columns {expected}, not {dict(rows.dtypes)}")
         folder = f"write_id=w{uuid4().hex}"
-        rows.write.parquet(f"{self._data}/{folder}", partitionBy=commit.partition_by)
+        with writing_unsorted(rows.sparkSession):
+            rows.write.parquet(f"{self._data}/{folder}", partitionBy=commit.partition_by, compression="zstd")
         parts = [folder]
         if commit.partition_by:
             parts = [f"{folder}/{name}" for name in files.names_in(self.spark, f"{self._data}/{folder}") if "=" in name]

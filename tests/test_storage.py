@@ -2,19 +2,24 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from payloom.errors import StorageError, VerificationError
 from payloom.session import side_by_side
+from payloom.settings import writing_unsorted
 from payloom.storage import files
 from payloom.storage import table as table_module
 from payloom.storage.catalog import CatalogTable, scratch_schema
 from payloom.storage.merging import Merging, Rule
 from payloom.storage.scratch import materialize, short_lived_scratch
 from payloom.storage.table import Table, same_row_count
-from tests.support import bag, column, files_in, rows_written_since, stopped_before_commit_to
+from tests.support import bag, column, files_in, rows_written_since, spark_settings, stopped_before_commit_to
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def keyed(spark, *rows):
@@ -145,3 +150,21 @@ def test_many_rows_are_not_small_however_well_they_compress(spark, file_count):
 
     assert files.is_small(like_rows(1_000_000))
     assert not files.is_small(like_rows(1_000_001))
+
+
+def test_partitions_are_written_side_by_side_and_tightly_compressed(spark, table):
+    open_files = F.udf(lambda: int(TaskContext.get().getLocalProperty(OPEN_FILES) or 0), "int")
+    rows = spark.range(0, 40, 1, 1).select("id", (F.col("id") % 20).alias("part"), open_files().alias("open_files"))
+    table.replace(rows, partition_by="part")
+    assert column(table.read().where("open_files >= 4 AND part = id % 20"), "id") == list(range(40))
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files_in(table.path)} == {"ZSTD"}
+
+
+def test_overlapping_writes_leave_the_sessions_setting_as_it_was(spark):
+    with writing_unsorted(spark):
+        with writing_unsorted(spark):
+            during = spark.conf.get(OPEN_FILES)
+        assert spark.conf.get(OPEN_FILES) == during != "0"
+    assert spark.conf.get(OPEN_FILES, None) is None
+    with spark_settings(spark, {OPEN_FILES: 2}), writing_unsorted(spark):
+        assert spark.conf.get(OPEN_FILES) == "2"
