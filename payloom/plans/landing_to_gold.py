@@ -63,9 +63,10 @@ class LandingRun:
     def run(self) -> DataFrame:
         """Do the stages that aren't finished, layer by layer, and summarize the run per system."""
         side_by_side(self._spark, self._ingest, self._cleared)
-        self._build_silver()
+        history = self._inputs.history(self._cleared)
+        self._build_silver(history)
         all_at_once(self._spark, self._check_silver, self._build_gold)
-        return self._summary()
+        return self._summary(history)
 
     def _is_due(self, table: Table) -> bool:
         is_due = table.progress().get("run_id") != self._stamp["run_id"]
@@ -88,9 +89,9 @@ class LandingRun:
         if bronze.exists():
             bronze.note_progress(self._stamp)
 
-    def _build_silver(self) -> None:
+    def _build_silver(self, history: DataFrame) -> None:
         if self._is_due(self._silver):
-            rows = build_silver(self._inputs.history(self._cleared))
+            rows = build_silver(history, keys_first=True)
             self._silver.replace(rows, partition_by="source_system", progress=self._stamp)
 
     def _check_silver(self) -> None:
@@ -101,11 +102,11 @@ class LandingRun:
         if self._is_due(self._gold):
             publish_gold(self._silver.read(), Lookups.read(self._inputs), self._gold, self._stamp)
 
-    def _summary(self) -> DataFrame:
+    def _summary(self, history: DataFrame) -> DataFrame:
         """Each stored table contributes flags for the figures that it knows, and one pass counts them all."""
         layers = [
             source_names(self._spark).withColumn("rejected", F.lit(False)),
-            self._inputs.history(self._cleared).selectExpr("source_system", "true AS input_rows"),
+            history.selectExpr("source_system", "true AS input_rows"),
             self._silver.read().selectExpr(
                 "source_system", "true AS silver_rows", f"approval_status = '{UNKNOWN}' AS unknown_status_rows"
             ),

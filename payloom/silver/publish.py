@@ -21,7 +21,7 @@ def store_silver(
     history: DataFrame, target: Table | CatalogTable, definition: Definition = STANDARD
 ) -> DataFrame:
     """Create or replace the Silver table and return its rows. The earlier table stays readable meanwhile."""
-    target.replace(build_silver(history, definition), partition_by="source_system")
+    target.replace(build_silver(history, definition, keys_first=True), partition_by="source_system")
     return target.read()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from payloom.erp import BAAN, ERPS, ORACLE, SAP, WORKDAY, Erp
 from payloom.functions.text import sql_string
 from payloom.operators.frames import first_per_key
+from payloom.operators.key_filters import key_counts, reduce_repeats
 from payloom.schema import SILVER_COLUMNS, UNKNOWN
 from payloom.sources.inputs import read_history
 
@@ -85,14 +86,20 @@ def latest_baan(baan_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_per_key(baan_rows, ["invoice_number", *within], order)
 
 
-def kept_rows(history: DataFrame) -> DataFrame:
-    """The rows that Silver keeps: all of them, repeats included, but for the Baan rows that lose."""
-    return history.where(IS_NOT_BAAN).unionByName(latest_baan(history.where(IS_BAAN)))
+def kept_rows(history: DataFrame, *, keys_first: bool = False) -> DataFrame:
+    """The rows that Silver keeps: all of them, repeats included, but for the Baan rows that lose.
+
+    With ``keys_first``, Baan's invoice numbers are counted right away, so that rows with a number of their own need no
+    shuffle. That pays when all columns are read.
+    """
+    baan, keys = history.where(IS_BAAN), ["invoice_number"]
+    latest = reduce_repeats(baan, key_counts(baan, keys), keys, latest_baan) if keys_first else latest_baan(baan)
+    return history.where(IS_NOT_BAAN).unionByName(latest)
 
 
-def build_silver(history: DataFrame, definition: Definition = STANDARD) -> DataFrame:
-    """Silver over a Bronze history. Only Baan's rows are shuffled."""
-    return definition.project(kept_rows(history))
+def build_silver(history: DataFrame, definition: Definition = STANDARD, *, keys_first: bool = False) -> DataFrame:
+    """Silver over a Bronze history. Only Baan's rows are shuffled, and with ``keys_first`` only the contested ones."""
+    return definition.project(kept_rows(history, keys_first=keys_first))
 
 
 def read_silver(

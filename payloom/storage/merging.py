@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.operators.frames import first_per_key, union_all
-from payloom.operators.joins import join_per_key
+from payloom.operators.key_filters import filter_by_keys, key_counts, reduce_repeats
 from payloom.storage.scratch import materialize_if_large
 
 
@@ -35,11 +35,12 @@ class Rule:
     def reduce(self, rows: DataFrame) -> DataFrame:
         """What is left of the rows in the rule's scope."""
         ranked = self.ranked(rows)
-        winners = self._with_totals(ranked) if self.totals else first_per_key(ranked, self.keys, self._best_first())
         if not self.spares_unranked:
-            return winners
+            return self._winners(ranked)
+        counts = materialize_if_large(key_counts(ranked, self.keys))
+        winners = reduce_repeats(ranked, counts, self.keys, self._winners)
         unranked = rows.where(self.scope).where(f"{self.precedence[0]} IS NULL")
-        return winners.unionByName(self.matched(unranked, ranked, "left_anti"))
+        return winners.unionByName(filter_by_keys(unranked, counts, self.keys, "left_anti"))
 
     def ranked(self, rows: DataFrame) -> DataFrame:
         """The rows that can take the place of others."""
@@ -49,7 +50,10 @@ class Rule:
     def matched(self, rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
         """The rows in scope that share a key with ``others``, or with ``left_anti`` those that don't."""
         keys = materialize_if_large(others.where(self.scope).select(*self.keys).distinct())
-        return join_per_key(rows.where(self.scope), keys, self.keys, how, match_nulls=True)
+        return filter_by_keys(rows.where(self.scope), keys, self.keys, how)
+
+    def _winners(self, ranked: DataFrame) -> DataFrame:
+        return self._with_totals(ranked) if self.totals else first_per_key(ranked, self.keys, self._best_first())
 
     def _best_first(self) -> list:
         return [F.expr(value).desc_nulls_last() for value in self.precedence]

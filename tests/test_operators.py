@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from payloom.operators.edit_distance import close_pairs
-from payloom.operators.frames import have_same_rows, repeat_rows, small_frame
+from payloom.operators.frames import first_per_key, have_same_rows, repeat_rows, small_frame
 from payloom.operators.graphs import ancestors, connected_components
 from payloom.operators.joins import join_per_key
+from payloom.operators.key_filters import filter_by_keys, key_counts, reduce_repeats, split_by_keys
 from payloom.operators.sampling import stratified_sample
 from payloom.operators.skew import find_hot_keys
 from payloom.operators.windows import with_group_stats, with_lower_median, with_preceding
-from payloom.settings import HOT_KEY_ROWS
+from payloom.settings import HOT_KEY_ROWS, SMALL_TABLE_ROWS
 from tests.support import bag, column, shuffled_bytes, spark_settings
 
 
@@ -186,6 +187,31 @@ def test_texts_with_one_long_ending_are_paired_exactly_in_a_small_shuffle(spark,
     assert 0 < shuffled_bytes(found) < bytes_per_text * len(texts)
 
 
+def test_a_split_by_keys_misses_no_row_and_lets_few_others_in(spark):
+    with spark_settings(spark, {SMALL_TABLE_ROWS: 100}):
+        candidates, others = split_by_keys(spark.range(11_000), spark.range(1000), ["id"])
+    candidates, others = column(candidates, "id"), column(others, "id")
+    assert candidates[:1000] == list(range(1000))
+    assert len(candidates) < 2000
+    assert sorted(candidates + others) == list(range(11_000))
+
+
+@pytest.mark.parametrize("words", [1, 1_000_000], ids=["overfull filter", "roomy filter"])
+def test_steps_behind_a_key_filter_stay_exact(spark, skewed, large_plans, words):
+    rows, frame = skewed
+    keys = {None, *(f"k{number}" for number in range(0, 400, 2))}
+    wanted = small_frame(spark, zip(keys), "key string")
+
+    def latest(rivals):
+        return first_per_key(rivals, ["key"], [F.desc("position")])
+
+    with spark_settings(spark, {SMALL_TABLE_ROWS: words}):
+        assert bag(filter_by_keys(frame, wanted, ["key"], "left_semi")) == bag(r for r in rows if r[0] in keys)
+        assert bag(filter_by_keys(frame, wanted, ["key"], "left_anti")) == bag(r for r in rows if r[0] not in keys)
+        reduced = reduce_repeats(frame, key_counts(frame, ["key"]), ["key"], latest)
+        assert bag(reduced) == bag({row[0]: row for row in rows}.values())
+
+
 def test_samples_have_exact_sizes_and_count_copies_separately(spark):
     sizes = {"one": 1, "ten": 10, "eleven": 11, None: 6000}
     rows = [(stratum, 0 if number % 2 else number) for stratum, size in sizes.items() for number in range(1, size + 1)]

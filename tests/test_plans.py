@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from payloom.silver.rules import STANDARD, build_silver
 from payloom.silver.withdrawn import WithdrawnLoads, is_withdrawn
 from payloom.sources.inputs import Inputs
 from payloom.sources.streams import StreamInputs
+from payloom.storage.table import Table
 from tests.support import (
     add_changes,
     add_file,
@@ -33,6 +35,7 @@ from tests.support import (
     column,
     files_in,
     rows_written_since,
+    shuffled_bytes,
     stopped_before_commit_to,
     write_tables,
 )
@@ -134,6 +137,31 @@ def test_later_bronze_rows_count_and_nothing_is_copied_or_replayed(spark, tmp_pa
     assert files_in(warehouse.table(SAP.table).path) == ingested
 
 
+@pytest.mark.parametrize("erp", [SAP, BAAN], ids=lambda erp: erp.name)
+def test_a_run_shuffles_only_the_invoices_that_have_a_rival(spark, tmp_path, warehouse, large_plans, erp):
+    text = "A made-up description. " * 100
+
+    def invoices(numbers, **changes):
+        return [{"invoice_id": f"I{n}", "invoice_number": f"N{n}", "line_description": text} | changes for n in numbers]
+
+    folder = write_tables(tmp_path / "given")
+    add_invoices(folder, erp, *invoices(range(200), vendor_id="old", created_at=datetime(2025, 1, 1)))
+    if erp is SAP:
+        add_changes(folder, *(invoices([n], vendor_id="new", change_seq=n)[0] for n in range(195, 400)))
+    else:
+        later = dict.fromkeys(("created_at", "loaded_at"), datetime(2025, 6, 1))
+        add_invoices(folder, erp, *invoices(range(195, 400), vendor_id="new", **later))
+    with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as writes:
+        LandingRun(Inputs(spark, folder), warehouse, "monday", cleared=[erp]).run()
+
+    silver = warehouse.table(STANDARD.table)
+    expected = bag((f"I{n}", "old" if n < 195 else "new") for n in range(400))
+    assert bag(silver.read().select("invoice_id", "vendor_id")) == expected
+    (written,) = (call.args[1] for call in writes.call_args_list if call.args[0].path == silver.path)
+    assert len(written.collect()) == 400
+    assert 0 < shuffled_bytes(written) < 40 * len(text)
+
+
 def test_refreshes_equal_a_rebuild_after_backdated_files_and_an_ended_clearance(spark, tmp_path, warehouse, lookups):
     def refresh(cleared):
         arrivals = Inputs(spark, tmp_path).arrivals(cleared)
